@@ -1,0 +1,252 @@
+"""Live views for the operations desk: takings, undelivered and stuck orders, and shifts.
+
+None uses a watermark, because rows come in weeks late and must still count.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dishledger.functions.money import TOTAL, line_total, or_zero
+from dishledger.functions.times import hour_start, moment, month_text
+from dishledger.model import facts
+from dishledger.model.dimensions import FINAL_STATUSES, OPEN, closed
+from dishledger.model.tables import ddl
+from dishledger.operators.joins import lookup, not_among
+from dishledger.operators.merge import differences
+from dishledger.operators.screening import accepted, first_true
+from dishledger.operators.sessions import sessions
+from dishledger.operators.tallies import Tally
+from dishledger.operators.winners import first_per_key, latest_time
+from dishledger.scratch import cached, pin
+from dishledger.session import in_parallel
+from dishledger.sources.staging import DELIVERIES, EVENTS, ORDERS
+from dishledger.sources.warehouse import Snapshot, Table, Update
+from dishledger.sources.writes import rewrite
+from dishledger.streaming.journal import Journal
+from dishledger.streaming.runner import Frames, StreamJob
+from dishledger.streaming.star import DELIVERY_RECORDS
+
+_TAKINGS = {
+    "line_count": "bigint",
+    "total_sum": TOTAL,
+    "bonus_payment_sum": TOTAL,
+    "bonus_granted_sum": TOTAL,
+}
+_HOUR_TALLY = Tally(("hour_start",), "event_count", _TAKINGS)
+EVENT_TAKINGS = Journal(
+    Table(
+        "event_takings",
+        f"event_id bigint, loaded_at timestamp_ntz, hour_start timestamp_ntz, {ddl(_TAKINGS)}",
+        key=("event_id",),
+    ),
+    partial(first_per_key, key=["event_id"], order=["loaded_at"]),
+)
+HOURLY_SALES = Table(
+    "hourly_sales",
+    f"hour_start timestamp_ntz, {ddl(_HOUR_TALLY.measures)}, month string",
+    key=_HOUR_TALLY.key,
+    derived={"month": partial(month_text, "hour_start")},
+    partition="month",
+)
+
+CLOSINGS = Journal(
+    Table("closings", "order_key string, closed_ts timestamp_ntz", key=("order_key",)),
+    lambda rows: rows.groupBy("order_key").agg(F.min("closed_ts").alias("closed_ts")),
+)
+_TRIP = ("order_key", "delivery_id", "order_ts")
+TRIPS = Journal(
+    Table("trips", "order_key string, delivery_id string, order_ts timestamp_ntz", key=_TRIP),
+    lambda rows: rows.select(*_TRIP).distinct(),
+)
+MATCHES = Journal(
+    Table(
+        "order_matches",
+        """order_key string, closed_ts timestamp_ntz, delivery_count bigint,
+        first_order_ts timestamp_ntz, matched boolean""",
+        key=("order_key",),
+    )
+)
+
+WATCHED_ORDERS = Table(
+    "watched_orders",
+    "order_key string, opened_ts timestamp_ntz, finished_ts timestamp_ntz, state string",
+    key=("order_key",),
+)
+
+# A shift that late records have dissolved is written once more, without an end.
+SHIFTS = Journal(
+    Table(
+        "courier_shifts",
+        """courier_id string, shift_start timestamp_ntz, shift_end timestamp_ntz,
+        delivery_count bigint, tip_sum decimal(24,2), rate_avg double""",
+        key=("courier_id", "shift_start"),
+    )
+)
+_SHIFT_MEASURES = ("shift_end", "delivery_count", "tip_sum", "rate_avg")
+
+
+def hourly_sales_job() -> StreamJob:
+    """Takings and bonuses per clock hour, straight from the loyalty events; each counts once."""
+
+    def add_up(amounts: Column) -> Column:
+        zero = F.lit(0).cast(TOTAL)
+        return or_zero(F.aggregate(amounts, zero, lambda so_far, x: (so_far + or_zero(x)).cast(TOTAL)))
+
+    def apply(update: Update, batch: Frames) -> None:
+        events = facts.sale_events(EVENTS.sound(batch[EVENTS])).where("event_ts is not null")
+        line_totals = F.transform("lines", lambda line: line_total(line["count"], line["price"]))
+        takings = events.select(
+            "event_id",
+            "loaded_at",
+            hour_start("event_ts").alias("hour_start"),
+            or_zero(F.array_size("lines"), "bigint").alias("line_count"),
+            add_up(line_totals).alias("total_sum"),
+            add_up(F.col("lines.bonus_payment")).alias("bonus_payment_sum"),
+            add_up(F.col("lines.bonus_grant")).alias("bonus_granted_sum"),
+        )
+        ids = EVENT_TAKINGS.upsert(update, takings).select("event_id")
+        change = _HOUR_TALLY.change(
+            added=EVENT_TAKINGS.read(update, ids), withdrawn=EVENT_TAKINGS.read(update.base, ids)
+        )
+        rewrite(update, HOURLY_SALES, change, lambda stored: _HOUR_TALLY.apply(stored, change))
+
+    def result(state: Snapshot) -> DataFrame:
+        return state.read(HOURLY_SALES).select("hour_start", "event_count", *_TAKINGS)
+
+    return StreamJob("hourly_sales", (EVENTS,), apply, result, (EVENT_TAKINGS,))
+
+
+def delivery_match_job(window: timedelta = timedelta(hours=24)) -> StreamJob:
+    """Count, for each closed order, the deliveries ordered within `window` before it closed."""
+
+    def apply(update: Update, batch: Frames) -> None:
+        closings = closed(ORDERS.sound(batch[ORDERS])).selectExpr("order_key", "ts as closed_ts")
+        trips = DELIVERIES.sound(batch[DELIVERIES]).withColumnRenamed("order_id", "order_key")
+        new_closings, new_trips = in_parallel(
+            update.spark,
+            [
+                lambda: CLOSINGS.upsert(update, closings.dropna()),
+                lambda: TRIPS.upsert(update, trips.dropna(subset=_TRIP)),
+            ],
+        )
+        affected = new_closings.select("order_key").union(new_trips.select("order_key")).distinct()
+        in_time = F.col("order_ts").between(F.col("closed_ts") - window, F.col("closed_ts"))
+        orders = CLOSINGS.read(update, affected)
+        found = (
+            lookup(TRIPS.read(update, affected), orders, "order_key", how="inner")
+            .where(in_time)
+            .groupBy("order_key")
+            .agg(
+                F.count_distinct("delivery_id").alias("delivery_count"),
+                F.min("order_ts").alias("first_order_ts"),
+            )
+        )
+        counted = orders.join(found, "order_key", "left").fillna(0, ["delivery_count"])
+        MATCHES.upsert(update, counted.withColumn("matched", F.col("delivery_count") > 0))
+
+    journals = (CLOSINGS, TRIPS, MATCHES)
+    return StreamJob("delivery_match", (ORDERS, DELIVERIES), apply, MATCHES.read, journals)
+
+
+def stuck_orders_job(patience: timedelta = timedelta(hours=2)) -> StreamJob:
+    """Alert on orders that took, or have so far taken, longer than `patience` to finish.
+
+    Spark's state store follows every order. The stored table holds only the alerts and the orders
+    still open, which turn into alerts as the latest time seen in the stream moves on.
+    """
+
+    def follow_orders(stream: DataFrame) -> DataFrame:
+        status, time = F.col("order_status"), F.col("ts")
+        return (
+            ORDERS.sound(stream)
+            .dropna(subset=["order_key", "ts"])
+            .groupBy("order_key")
+            .agg(
+                F.min(F.when(status == OPEN, time)).alias("opened_ts"),
+                F.min(F.when(status.isin(*FINAL_STATUSES), time)).alias("finished_ts"),
+                F.max(time).alias("latest_ts"),
+            )
+        )
+
+    def apply(update: Update, batch: Frames) -> None:
+        columns = ["order_key", "opened_ts", "finished_ts"]
+        with cached(batch[ORDERS]) as changed:
+            times = [latest_time(changed, "latest_ts"), update.cursor_time(WATCHED_ORDERS.name)]
+            now = max(filter(None, times), default=None)
+            deadline, finished_ts = F.col("opened_ts") + patience, F.col("finished_ts")
+            state = first_true(
+                finished_late=finished_ts > deadline,
+                still_open=finished_ts.isNull() & (moment(now) > deadline),
+            )
+            unchanged = not_among(update.read(WATCHED_ORDERS), changed, "order_key")
+            orders = unchanged.select(columns).union(changed.select(columns))
+            watched = orders.withColumn("state", state).where(
+                "state is not null or (opened_ts is not null and finished_ts is null)"
+            )
+            update.replace(WATCHED_ORDERS, watched.hint("rebalance"))
+        update.save_cursor(WATCHED_ORDERS.name, update_ts=now)
+
+    def result(state: Snapshot) -> DataFrame:
+        alerts = state.read(WATCHED_ORDERS).where("state is not null")
+        return alerts.select("order_key", "opened_ts", "finished_ts", "state")
+
+    return StreamJob("stuck_orders", (ORDERS,), apply, result, upstream=follow_orders)
+
+
+def shifts_job(gap: timedelta = timedelta(hours=2)) -> StreamJob:
+    """Group each courier's deliveries into shifts; a pause of more than `gap` ends one.
+
+    A batch reopens a courier's shifts only from the earliest record that it adds or displaces.
+    """
+
+    def read_shifts(state: Snapshot, wanted: DataFrame | None = None) -> DataFrame:
+        return SHIFTS.read(state, wanted).where("shift_end is not null")
+
+    def by_courier(records: DataFrame) -> DataFrame:
+        named = records.withColumnRenamed("recorded_courier_id", "courier_id")
+        return named.where("courier_id is not null")
+
+    def apply(update: Update, batch: Frames) -> None:
+        records = accepted(facts.screen_deliveries(DELIVERIES.sound(batch[DELIVERIES])))
+        arrived = DELIVERY_RECORDS.upsert(update, records)
+        displaced = DELIVERY_RECORDS.read(update.base, arrived.select("delivery_id"))
+        changed = (
+            by_courier(arrived.select(*displaced.columns).union(displaced))
+            .groupBy("courier_id")
+            .agg(F.min("order_ts").alias("since"))
+        )
+        within_reach = lookup(read_shifts(update), changed, "courier_id", how="inner").where(
+            F.col("shift_end") >= F.col("since") - gap
+        )
+        reopened = pin(within_reach.drop("since"))
+        starts = reopened.selectExpr("courier_id", "shift_start as since").union(changed)
+        starts = starts.groupBy("courier_id").agg(F.min("since").alias("since"))
+
+        def from_start(rows: DataFrame) -> DataFrame:
+            return lookup(by_courier(rows), starts, "courier_id").where("order_ts >= since")
+
+        candidates = from_start(update.read(DELIVERY_RECORDS.table)).select("delivery_id")
+        shifts = _shifts(from_start(DELIVERY_RECORDS.read(update, candidates)), gap)
+        changes = differences(reopened, shifts, SHIFTS.table.key, _SHIFT_MEASURES)
+        measures = [f"new.{name}" for name in _SHIFT_MEASURES]
+        SHIFTS.upsert(update, changes.select(*SHIFTS.table.key, *measures))
+
+    return StreamJob("shifts", (DELIVERIES,), apply, read_shifts, (DELIVERY_RECORDS, SHIFTS))
+
+
+def _shifts(records: DataFrame, gap: timedelta) -> DataFrame:
+    counted = records.selectExpr("*", "1 as delivery_count", "int(rate is not null) as rated")
+    added = ["delivery_count", "tip_sum", "rate", "rated"]
+    return sessions(counted, "courier_id", "order_ts", gap, added).selectExpr(
+        "courier_id",
+        "first_ts as shift_start",
+        "last_ts as shift_end",
+        "delivery_count",
+        f"cast(tip_sum as {TOTAL}) as tip_sum",
+        "try_divide(rate, rated) as rate_avg",
+    )
