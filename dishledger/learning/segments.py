@@ -15,7 +15,7 @@ from dishledger.model.dimensions import closed
 from dishledger.model.star import Star
 from dishledger.operators.winners import latest_time
 from dishledger.reports.customers import closed_orders_with_revenue
-from dishledger.scratch import pin_and_count
+from dishledger.scratch import pin
 from dishledger.session import in_parallel
 
 _TRAITS = ("recency_days", "orders_count", "revenue")
@@ -28,7 +28,7 @@ def customer_segments(star: Star, segments: int = 5, attempts: int = 3) -> DataF
     single start into spending a whole segment on it.
     """
     today = moment(latest_time(closed(star.orders), "ts")).cast("date")
-    users, user_count = pin_and_count(
+    users = pin(
         closed_orders_with_revenue(star)
         .groupBy("user_id")
         .agg(
@@ -37,10 +37,11 @@ def customer_segments(star: Star, segments: int = 5, attempts: int = 3) -> DataF
             F.greatest(total("revenue"), F.lit(0)).cast(TOTAL).alias("revenue"),
         )
     )
-    if not user_count:
+    traits = _standardised(users)
+    if not traits:
         return users.withColumn("segment", F.lit(0))
 
-    described = users.withColumn("features", array_to_vector(F.array(*_standardised(users))))
+    described = users.withColumn("features", array_to_vector(F.array(*traits)))
     starts = [KMeans(k=segments, seed=seed, tol=0.005) for seed in range(attempts)]
     models = in_parallel(star.spark, [partial(start.fit, described) for start in starts])
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
@@ -52,10 +53,7 @@ def customer_segments(star: Star, segments: int = 5, attempts: int = 3) -> DataF
 
 
 def _standardised(users: DataFrame) -> list[Column]:
-    """The logarithm of each trait, scaled to mean 0 and variance 1; 0 if it is constant."""
+    """The logarithm of each trait in which users differ, scaled to mean 0 and variance 1."""
     logs = [F.log1p(name) for name in _TRAITS]
     moments = users.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    return [
-        (log - mean) / spread if spread > 1e-12 else F.lit(0.0)
-        for log, (mean, spread) in zip(logs, moments)
-    ]
+    return [(log - mean) / spread for log, (mean, spread) in zip(logs, moments) if spread]

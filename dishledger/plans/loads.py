@@ -61,8 +61,8 @@ class StagedLoad:
     """How one table is filled from one staging table.
 
     `unnest` turns documents into candidate rows, and `selected_by` is the time that is compared
-    with the cursor. `screen` takes those rows and the stored `parents`. `store` writes the accepted
-    rows and reports the new cursor as `latest`.
+    with the cursor. `screen` takes those rows and the `required` parent tables. `store` writes the
+    accepted rows and reports the new cursor as `latest`.
     """
 
     table: Table
@@ -70,7 +70,7 @@ class StagedLoad:
     selected_by: str | None
     screen: Callable[..., DataFrame]
     store: Callable[[Update, DataFrame], Written]
-    parents: tuple[Table, ...] = ()
+    required: tuple[Table, ...] = ()
     unnest: Callable[[DataFrame], DataFrame] | None = None
 
     def __call__(self, update: Update) -> Written:
@@ -83,11 +83,11 @@ class StagedLoad:
         cursor = update.cursor_time(name)
         is_due = is_after(self.selected_by, cursor) if self.selected_by and cursor else F.lit(True)
 
-        screened = self.screen(rows.where(is_due | is_new), *map(update.read, self.parents))
+        screened = self.screen(rows.where(is_due | is_new), *map(update.read, self.required))
         screened = screened.withColumn(
             "reason", F.when(~is_due, "behind_cursor").otherwise(F.col("reason"))
         )
-        with cached(screened) if self.parents else nullcontext():
+        with cached(screened) if self.required else nullcontext():
             written, _ = in_parallel(
                 update.spark,
                 [
@@ -143,10 +143,13 @@ def _store_orders(update: Update, versions: DataFrame) -> Written:
 def _store_sales(update: Update, lines: DataFrame) -> Written:
     """The cursor is the latest line, stored or repeated, of the products that got a new sale."""
     table, product = FCT_PRODUCT_SALES, DM_PRODUCTS.key
+    if not update.folders(table):
+        written = update.append(table, facts.sales(lines))
+        return replace(written, latest=latest_time(lines, "event_ts"))
+
     # A sale lies in the month of its order, so only those months can hold the same key.
-    months = partitions_of(table, lines) if update.folders(table) else ()
-    new_sales = not_among(facts.sales(lines), update.read(table, months), *table.key)
-    written = update.append(table, new_sales)
+    stored = update.read(table, partitions_of(table, lines))
+    written = update.append(table, not_among(facts.sales(lines), stored, *table.key))
     last_lines = lines.groupBy(*product).agg(F.max("event_ts").alias("event_ts"))
     sold = update.read_new(table).select(*product).distinct()
     return replace(written, latest=latest_time(among(last_lines, sold, *product), "event_ts"))
@@ -188,7 +191,7 @@ STAGED_LOADS = (
         "active_from",
         dimensions.screen_menu_entries,
         _store_products,
-        parents=(DM_RESTAURANTS,),
+        required=(DM_RESTAURANTS,),
         unnest=dimensions.menu_entries,
     ),
     StagedLoad(
@@ -197,7 +200,7 @@ STAGED_LOADS = (
         "ts",
         dimensions.screen_orders,
         _store_orders,
-        parents=(DM_USERS, DM_RESTAURANTS, DM_TIMESTAMPS),
+        required=(DM_USERS, DM_RESTAURANTS, DM_TIMESTAMPS),
     ),
     StagedLoad(
         FCT_PRODUCT_SALES,
@@ -205,20 +208,23 @@ STAGED_LOADS = (
         "event_ts",
         facts.screen_sale_lines,
         _store_sales,
-        parents=(DM_ORDERS, DM_PRODUCTS),
+        required=(DM_ORDERS, DM_PRODUCTS),
         unnest=facts.sale_lines,
     ),
     StagedLoad(FCT_DELIVERIES, DELIVERIES, "order_ts", facts.screen_deliveries, _store_deliveries),
 )
 
 # The tables of the daily load, layer by layer, each with the tables that it reads.
-LAYERS: tuple[dict[Table, tuple[Table, ...]], ...] = (
+Layer = dict[Table, tuple[Table, ...]]
+DIMENSION_LAYERS: tuple[Layer, ...] = (
     {DM_USERS: (), DM_RESTAURANTS: (), DM_TIMESTAMPS: (), DM_COURIERS: ()},
     {DM_PRODUCTS: (DM_RESTAURANTS,), DM_ORDERS: (DM_USERS, DM_RESTAURANTS, DM_TIMESTAMPS)},
+)
+MEASURE_LAYERS: tuple[Layer, ...] = (
     {FCT_PRODUCT_SALES: (DM_ORDERS, DM_PRODUCTS), FCT_DELIVERIES: (DM_ORDERS, DM_COURIERS)},
     {DM_SETTLEMENT_REPORT: (FCT_PRODUCT_SALES, DM_RESTAURANTS)},
 )
-DAILY_TABLES = tuple(table for layer in LAYERS for table in layer)
+DAILY_TABLES = tuple(table for layer in DIMENSION_LAYERS + MEASURE_LAYERS for table in layer)
 
 
 def run_loads(
@@ -229,32 +235,49 @@ def run_loads(
 ) -> dict[str, int]:
     """Bring the `targets` and all they depend on up to date; return the rows changed in each.
 
-    The tables of a layer load side by side. If one fails, no later layer starts.
+    The tables of a layer load side by side. If one fails, no later layer starts. The facts' sources
+    are parsed while the dimensions load.
     """
-    needed = set(targets)
-    for layer in reversed(LAYERS):
-        needed.update(*(parents for table, parents in layer.items() if table in needed))
-
+    spark, needed, changed = warehouse.spark, _with_ancestors(targets), {}
     loads: dict[Table, Callable[[Update], Written]] = {load.table: load for load in STAGED_LOADS}
     loads[DM_SETTLEMENT_REPORT] = partial(load_settlement, tariff=tariff)
 
-    def run(table: Table) -> tuple[str, int]:
-        with warehouse.update() as update:
-            written = loads[table](update)
-            if written.latest is not None:
-                update.save_cursor(table.name, update_ts=written.latest)
-        log.info("%s: %s", table.name, f"{written.rows} rows written" if written.rows else "unchanged")
-        return table.name, written.rows
-
-    sources = dict.fromkeys(load.source for load in STAGED_LOADS if load.table in needed)
-    in_parallel(warehouse.spark, [partial(take_in, warehouse, staging, each) for each in sources])
-    changed = {}
-    for layer in LAYERS:
-        steps = [partial(run, table) for table in layer if table in needed]
-        changed.update(in_parallel(warehouse.spark, steps))
+    def parse_sources(layers: tuple[Layer, ...]) -> None:
+        tables = needed.intersection(table for layer in layers for table in layer)
+        sources = {load.source for load in STAGED_LOADS if load.table in tables}
+        in_parallel(spark, [partial(take_in, warehouse, staging, source) for source in sources])
+
+    def load_layers(layers: tuple[Layer, ...]) -> None:
+        for layer in layers:
+            due = [table for table in layer if table in needed]
+            steps = [partial(_publish_load, warehouse, table, loads[table]) for table in due]
+            changed.update(zip([table.name for table in due], in_parallel(spark, steps)))
+
+    def load_dimensions() -> None:
+        parse_sources(DIMENSION_LAYERS)
+        load_layers(DIMENSION_LAYERS)
+
+    in_parallel(spark, [load_dimensions, partial(parse_sources, MEASURE_LAYERS)])
+    load_layers(MEASURE_LAYERS)
     return changed
 
 
+def _with_ancestors(targets: Iterable[Table]) -> set[Table]:
+    needed = set(targets)
+    for layer in reversed(DIMENSION_LAYERS + MEASURE_LAYERS):
+        needed |= {parent for table in needed for parent in layer.get(table, ())}
+    return needed
+
+
+def _publish_load(warehouse: Warehouse, table: Table, load: Callable[[Update], Written]) -> int:
+    with warehouse.update() as update:
+        written = load(update)
+        if written.latest is not None:
+            update.save_cursor(table.name, update_ts=written.latest)
+    log.info("%s: %s", table.name, f"{written.rows} rows written" if written.rows else "unchanged")
+    return written.rows
+
+
 def take_in(warehouse: Warehouse, staging: Staging, source: Source) -> Written:
     """Parse the rows that have reached staging since the last run, quarantining the broken ones.
 

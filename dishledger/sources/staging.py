@@ -9,10 +9,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dishledger.files import total_bytes
 from dishledger.functions.times import moment
 from dishledger.operators.payloads import INT, MONEY, SOUND, TEXT, TIME, Field, read_payloads
 from dishledger.session import prepare
 
+# Spark reads at least this much of a file in one task, which is a second or more of JSON parsing.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 400 << 10
+
 
 @dataclass(frozen=True)
 class Input:
@@ -173,9 +178,11 @@ class Staging:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Staging:
         """Inputs kept as `<folder>/<name>.parquet`, each a file or a folder of files."""
-        return cls(
-            spark, lambda table: spark.read.schema(table.schema).parquet(input_path(folder, table))
-        )
+
+        def read(table: Input) -> DataFrame:
+            return _spread(spark.read.schema(table.schema).parquet(input_path(folder, table)))
+
+        return cls(spark, read)
 
     def before(self, cutoff: datetime | date | str) -> Staging:
         """The staging tables as they were just before `cutoff`."""
@@ -194,3 +201,15 @@ class Staging:
 def input_path(folder: str, table: Input) -> str:
     """Where an input folder keeps a table."""
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Share out a table that is too small to occupy the cores. Larger ones are never shuffled."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(paths) > cores:
+        return rows
+    size = total_bytes(spark, paths)
+    splits = max(len(paths), size // _SMALLEST_SPLIT_BYTES, 1)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
