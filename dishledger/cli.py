@@ -11,10 +11,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dishledger.functions.times import as_moment
 from dishledger.model.star import StoredStar
 from dishledger.plans import daily, exchange, exports, ingest, monthly, repairs
 from dishledger.queries.catalog import QUERIES
-from dishledger.reports import audits, couriers, customers, restaurants
+from dishledger.reports import audits, couriers, customers, restaurants, warehouse_health
 from dishledger.session import build_session
 from dishledger.sources.database import Database
 from dishledger.sources.pages import Feed
@@ -59,6 +60,7 @@ REPORTS = {
 
 REPAIRS = {
     "dimensions": repairs.rebuild_dimensions,
+    "star": repairs.rebuild_star,
     "delivery-keys": repairs.repair_delivery_keys,
     "settlement": repairs.repair_settlement,
     "ledger": repairs.repair_ledger,
@@ -156,6 +158,11 @@ def repair(run: Context) -> DataFrame | None:
     return REPAIRS[run.args.part](run.warehouse())
 
 
+def reload_late_rows(run: Context) -> DataFrame:
+    """Load the skipped rows from the first date on, and restate the settlement."""
+    return repairs.reload_late_rows(run.warehouse(), as_moment(run.args.first))
+
+
 def export(run: Context) -> None:
     """Write the flat sales table and the monthly statements, and print their folders."""
     warehouse = run.warehouse()
@@ -205,6 +212,18 @@ def status(run: Context) -> DataFrame:
     return daily.summary(run.warehouse())
 
 
+def check_integrity(run: Context) -> None:
+    """Fail if a stored key is repeated or a surrogate id has no parent."""
+    broken = warehouse_health.integrity(run.warehouse()).where("violating_rows > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(map(str, broken)))
+
+
+def rows_left_out(run: Context) -> DataFrame:
+    """Count the quarantined and rejected rows by reason."""
+    return warehouse_health.rows_left_out(run.warehouse())
+
+
 def unused_folders(run: Context) -> None:
     """Print the folders that the newest state no longer refers to."""
     print(*run.warehouse().unused_folders(), sep="\n")
@@ -219,6 +238,7 @@ _COMMANDS: dict[Callable[[Context], DataFrame | None], tuple[str, ...]] = {
     stage_days: ("--warehouse", "--first", "--last", *_STAGING),
     resume_feeds: ("--warehouse", *_STAGING),
     repair: ("part", "--warehouse", "--output"),
+    reload_late_rows: ("--warehouse", "--first", "--output"),
     export: ("--warehouse",),
     send_marts: ("--warehouse", "--url", "--secrets", "--schema"),
     stream: ("stream", "--input", "--warehouse", "--every", "--files-per-batch"),
@@ -227,6 +247,8 @@ _COMMANDS: dict[Callable[[Context], DataFrame | None], tuple[str, ...]] = {
     report: ("report", "--warehouse", "--output"),
     query: ("query", "--input", "--output"),
     status: ("--warehouse",),
+    check_integrity: ("--warehouse",),
+    rows_left_out: ("--warehouse", "--output"),
     unused_folders: ("--warehouse",),
 }
 

@@ -5,11 +5,9 @@ They go through Hadoop's file system API, so every location that Spark can write
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_location(spark: SparkSession, path: str):
@@ -26,10 +24,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
-    """The combined size of the files at the given URIs."""
-    locations = (hadoop_location(spark, unquote(path)) for path in paths)
-    return sum(system.getFileStatus(location).getLen() for system, location in locations)
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size of a frame, which for a scan is that of its files. Nothing is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

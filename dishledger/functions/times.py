@@ -6,7 +6,7 @@ results are the same in every zone and across daylight saving changes.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 OPEN_END = datetime(2099, 12, 31)
 
 
+def utc_now() -> datetime:
+    """The clock time in UTC, without a zone like every other stored time."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def as_moment(value: datetime | date | str) -> datetime:
     """Read a job parameter as a zoneless time. A date means its midnight."""
     if isinstance(value, str):

@@ -17,9 +17,9 @@ _SWEEPS_PER_PLAN = 2
 def adjusted_ratings(star: Star, sweeps: int = 10, damping: int = 5) -> DataFrame:
     """Each courier's mean rating, plain and with the restaurants' effects taken out.
 
-    A rating is modelled as the overall mean plus an effect of the restaurant and one of the courier.
-    The two are fitted in turn. `damping` acts like that many average ratings, so that a handful of
-    deliveries cannot produce an extreme effect.
+    A rating is modelled as the overall mean plus an effect of the restaurant and one of the
+    courier. The two are fitted in turn. `damping` acts like that many average ratings, so that a
+    handful of deliveries cannot produce an extreme effect.
     """
     pairs = pin(
         closed(star.deliveries)
@@ -43,7 +43,9 @@ def adjusted_ratings(star: Star, sweeps: int = 10, damping: int = 5) -> DataFram
         )
 
     couriers = pairs.groupBy("courier_id").agg(
-        F.sum("rated").alias("rated_count"), plain_mean.alias("rate_avg"), F.lit(0.0).alias("effect")
+        F.sum("rated").alias("rated_count"),
+        plain_mean.alias("rate_avg"),
+        F.lit(0.0).alias("effect"),
     )
     for done in range(sweeps):
         if done and done % _SWEEPS_PER_PLAN == 0:

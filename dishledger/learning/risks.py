@@ -1,4 +1,4 @@
-"""The chance of a poor rating and of a cancellation, learnt from the past by logistic regression."""
+"""The chance of a poor rating and of a cancellation, learnt by logistic regression."""
 
 from __future__ import annotations
 

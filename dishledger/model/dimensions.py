@@ -87,7 +87,7 @@ def couriers(records: DataFrame) -> DataFrame:
 
 
 def menu_entries(documents: DataFrame) -> DataFrame:
-    """One row per entry of each menu. Menus go by the payload's key and time, not the envelope's."""
+    """One row per entry of each menu, under the payload's key and time, not the envelope's."""
     return (
         documents.select("*", F.posexplode("menu").alias("place", "entry"))
         .select("*", "entry.product_id", "entry.product_name", "entry.product_price")

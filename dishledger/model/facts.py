@@ -48,7 +48,8 @@ def sale_lines(events: DataFrame) -> DataFrame:
 def screen_sale_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Match lines with their order, and with their product at every restaurant that lists it.
 
-    Orders are joined last, which leaves the rows partitioned for the grouping by order that follows.
+    Orders are joined last, which leaves the rows partitioned for the grouping by order that
+    follows.
     """
     matched = lookup(lines, products.select("product_id", "restaurant_id"), "product_id")
     matched = lookup(matched, orders.select("order_key", "order_status", "ts"), "order_key")
@@ -83,7 +84,7 @@ def first_records(records: DataFrame) -> DataFrame:
 
 
 def deliveries(records: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Link records to their order and courier. An unknown parent gives a null key, not a lost row."""
+    """Link records to their order and courier. An unknown parent leaves the key null."""
     known_couriers = couriers.select(F.col("courier_id").alias("recorded_courier_id"))
     known_orders = orders.selectExpr(
         "order_key as recorded_order_id", "order_status", "ts", "user_id", "restaurant_id"

@@ -25,6 +25,17 @@ from dishledger.sources.staging import (
 from dishledger.sources.typed import sound_rows
 from dishledger.sources.warehouse import Snapshot
 
+# The members of a star that a warehouse stores, and their tables.
+DIMENSIONS = {
+    "users": tables.DM_USERS,
+    "restaurants": tables.DM_RESTAURANTS,
+    "timestamps": tables.DM_TIMESTAMPS,
+    "couriers": tables.DM_COURIERS,
+    "products": tables.DM_PRODUCTS,
+    "orders": tables.DM_ORDERS,
+}
+FACTS = {"sales": tables.FCT_PRODUCT_SALES, "deliveries": tables.FCT_DELIVERIES}
+
 
 class Star:
     """Dimensions, facts and marts as one load of all sound rows gives them, built on demand."""
@@ -155,11 +166,5 @@ class StoredStar(RebuiltStar):
 
     def __init__(self, state: Snapshot, tariff: Tariff = STANDARD_TARIFF):
         super().__init__(state, tariff)
-        self.users = state.read(tables.DM_USERS)
-        self.restaurants = state.read(tables.DM_RESTAURANTS)
-        self.timestamps = state.read(tables.DM_TIMESTAMPS)
-        self.couriers = state.read(tables.DM_COURIERS)
-        self.products = state.read(tables.DM_PRODUCTS)
-        self.orders = state.read(tables.DM_ORDERS)
-        self.sales = state.read(tables.FCT_PRODUCT_SALES)
-        self.deliveries = state.read(tables.FCT_DELIVERIES)
+        for member, table in (DIMENSIONS | FACTS).items():
+            setattr(self, member, state.read(table))

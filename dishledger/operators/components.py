@@ -37,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     ends = links.toDF("a", "b").where("a != b")
-    return pin_and_count(ends.selectExpr("least(a, b) as one", "greatest(a, b) as other").distinct())
+    edges = ends.selectExpr("least(a, b) as one", "greatest(a, b) as other")
+    return pin_and_count(edges.distinct())
 
 
 def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:

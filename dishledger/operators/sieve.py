@@ -1,0 +1,40 @@
+"""Keep a long history out of the shuffle when only a few of its keys are wanted.
+
+Spark broadcasts the wanted keys while they are small and otherwise shuffles both sides. Between
+those cases lies the usual one: millions of new keys against billions of stored ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dishledger.files import estimated_bytes
+from dishledger.operators.joins import among
+
+# A smaller history is shuffled faster than a sieve is built.
+LARGE_HISTORY_BYTES = 256 << 20
+
+# The sieve is a Bloom filter of at most 2^22 words, each key setting three bits of one word. With
+# 30 million wanted keys it lets about 3% of the others through; with more it only gets less sharp.
+_WORD_BITS = 22
+
+
+def sift(history: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Discard, while scanning, most rows of `history` whose key is not in `wanted`.
+
+    No row with a wanted key is lost, so a join on the key gives the same result as without it.
+    """
+    if estimated_bytes(history) < LARGE_HISTORY_BYTES:
+        return history
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"shiftrightunsigned({hashed}, {64 - _WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    passes = F.expr(f"{word} = _word and ({bits}) & ~_bits = 0")
+    return history.join(F.broadcast(words), passes, "left_semi")
+
+
+def search(history: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Exactly the rows of `history` whose key is in `wanted`."""
+    return among(sift(history, wanted, *key), wanted, *key)

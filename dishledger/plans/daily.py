@@ -13,10 +13,10 @@ from dishledger.functions.times import moment
 from dishledger.model.tables import DM_COURIERS, DM_SETTLEMENT_REPORT, FCT_PRODUCT_SALES
 from dishledger.operators.merge import union_all
 from dishledger.plans.ingest import stage_courier_roster, stage_delivery_days
-from dishledger.plans.loads import DAILY_TABLES, run_loads
+from dishledger.plans.layers import DAILY_TABLES, run_loads
 from dishledger.session import in_parallel
-from dishledger.sources.pages import Feed
-from dishledger.sources.staging import COURIER_PAGES, DELIVERIES, DELIVERY_PAGES, Staging
+from dishledger.sources.pages import Feed, recent_pulls
+from dishledger.sources.staging import COURIER_PAGES, DELIVERIES, DELIVERY_PAGES, Input, Staging
 from dishledger.sources.warehouse import Snapshot, Table, Warehouse
 
 _RUNS = "daily_runs"
@@ -28,16 +28,21 @@ def refresh(
 ) -> dict[str, int]:
     """Stage both feeds and run the daily load; return the rows changed in each table.
 
-    Deliveries are staged from the run date or the day of the feed's cursor, whichever is earlier.
-    The first run stages all days.
+    The first run stages everything. Later ones start at the run date or the day of the feed's
+    cursor, whichever is earlier, and do not parse the pulls that had ended before that day.
     """
     staged_until = warehouse.cursor_time(DELIVERIES.name, "last_order_ts")
     first_day = min(run_date, staged_until.date()) if staged_until else date.min
+
+    def feed(log: Input) -> Feed:
+        responses = staging.raw(log)
+        return Feed(recent_pulls(responses, first_day) if staged_until else responses)
+
     in_parallel(
         warehouse.spark,
         [
-            lambda: stage_delivery_days(warehouse, Feed(staging.raw(DELIVERY_PAGES)), first_day),
-            lambda: stage_courier_roster(warehouse, Feed(staging.raw(COURIER_PAGES))),
+            lambda: stage_delivery_days(warehouse, feed(DELIVERY_PAGES), first_day),
+            lambda: stage_courier_roster(warehouse, feed(COURIER_PAGES)),
         ],
     )
     return load_day(warehouse, staging, run_date, tariff)

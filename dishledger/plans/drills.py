@@ -7,7 +7,7 @@ from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
-from dishledger.plans.loads import run_loads
+from dishledger.plans.layers import run_loads
 from dishledger.sources.staging import Staging
 from dishledger.sources.warehouse import Table, Update, Warehouse
 

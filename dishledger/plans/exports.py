@@ -97,7 +97,10 @@ def export_roster_pages(warehouse: Warehouse, roster: DataFrame, page_size: int
     if page_size < 1:
         raise ValueError(f"A page holds at least one record, not {page_size}")
     listed = with_position(
-        roster.select("city_id", "courier_id", "object_value"), ["city_id"], ["courier_id"], "number"
+        roster.select("city_id", "courier_id", "object_value"),
+        group=["city_id"],
+        order=["courier_id"],
+        name="number",
     ).withColumn("page_offset", F.col("number") - F.col("number") % page_size)
     in_order = F.sort_array(F.collect_list(F.struct("number", "object_value")))["object_value"]
     filled = listed.groupBy("city_id", "page_offset").agg(in_order.alias("records"))

@@ -12,7 +12,7 @@ from dishledger.operators.joins import not_among
 from dishledger.operators.merge import union_all
 from dishledger.operators.payloads import SOUND
 from dishledger.operators.winners import first_per_key
-from dishledger.plans.loads import take_in
+from dishledger.plans.layers import take_in
 from dishledger.session import in_parallel
 from dishledger.sources.staging import EVENTS, SOURCES, Source, Staging
 from dishledger.sources.typed import broken_rows, sound_rows, typed_columns, typed_table

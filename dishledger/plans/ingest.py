@@ -20,7 +20,7 @@ from dishledger.operators.ordered import max_of, sum_of, with_preceding
 from dishledger.operators.payloads import TIME, Field, read_payloads
 from dishledger.operators.screening import accepted, rejected, screen
 from dishledger.operators.winners import last_per_key, latest_time
-from dishledger.scratch import cached
+from dishledger.scratch import cached, pin_and_count
 from dishledger.session import in_parallel
 from dishledger.sources.pages import RECORD_KEY, Feed, read_records
 from dishledger.sources.staging import COURIERS, DELIVERIES, Source
@@ -100,14 +100,12 @@ def stage_delivery_days(
     """
 
     def store(update: Update, screened: DataFrame) -> Written:
-        wanted = day_of("order_ts").between(first_day.isoformat(), last_day.isoformat())
-        rows = latest_deliveries(screened).where(wanted)
+        wanted = F.col("load_day").between(str(first_day), str(last_day))
+        rows = STG_DELIVERY_DAYS.with_derived(latest_deliveries(screened)).where(wanted)
         # Rows that were already staged keep their audit values, so they are not taken in again.
         identity = ["delivery_id", "loaded_at", "object_value"]
-        stored = update.read(STG_DELIVERY_DAYS)
-        stored = stored.where(F.col("load_day").between(first_day.isoformat(), last_day.isoformat()))
-        rows = rows.join(stored.select(*identity, *AUDIT_COLUMNS), identity, "left")
-        by_day = STG_DELIVERY_DAYS.with_derived(rows).hint("rebalance", "load_day")
+        stored = update.read(STG_DELIVERY_DAYS).where(wanted).select(*identity, *AUDIT_COLUMNS)
+        by_day = rows.join(stored, identity, "left").hint("rebalance", "load_day")
         written = update.replace_partitions(STG_DELIVERY_DAYS, by_day, latest="order_ts")
         _advance_time_cursor(update, written)
         return written
@@ -123,6 +121,8 @@ def stage_next_deliveries(
     def store(update: Update, screened: DataFrame) -> Written:
         start = update.cursor_time(DELIVERIES.name, "next_load_ts") or default_start
         rows = latest_deliveries(screened).where(F.col("order_ts") >= moment(start))
+        if rows.isEmpty():
+            return Written()
         written = update.append(STG_DELIVERIES, rows, latest="order_ts")
         _advance_time_cursor(update, written)
         return written
@@ -158,29 +158,29 @@ def stage_couriers_from_offset(warehouse: Warehouse, feed: Feed) -> Written:
     This is cheaper than the roster but misses changes earlier in the list. A pull leaves the offset
     at the length of the longest list so far, so all pulls can be handled in one pass.
     """
+    pulls = with_preceding(
+        feed.complete_pulls, ["city_id"], ["pull_id"], longest=max_of("record_count")
+    )
+    longer_lists, found = pin_and_count(
+        lookup(pulls, warehouse.read(COURIER_OFFSETS).drop(*AUDIT_COLUMNS), "city_id")
+        .withColumn("start", F.greatest("longest", "saved_offset", F.lit(0)))
+        .where("record_count > start")
+    )
+    if not found:
+        return Written()
+
+    pages = with_preceding(
+        feed.pages_of(longer_lists), ["pull_id"], ["page_no"], page_offset=sum_of("record_count")
+    )
+    records = (
+        _courier_records(pages)
+        .withColumn("list_position", F.expr("coalesce(page_offset, 0) + place"))
+        .where("list_position >= start")
+    )
+    ends = longer_lists.groupBy("city_id").agg(F.max("record_count").alias("saved_offset"))
     with warehouse.update() as update:
-        pulls = with_preceding(
-            feed.complete_pulls, ["city_id"], ["pull_id"], longest=max_of("record_count")
-        )
-        longer_lists = (
-            lookup(pulls, update.read(COURIER_OFFSETS).drop(*AUDIT_COLUMNS), "city_id")
-            .withColumn("start", F.greatest("longest", "saved_offset", F.lit(0)))
-            .where("record_count > start")
-        )
-        sizes = feed.pages.select("pull_id", "page_no", "record_count")
-        page_offsets = with_preceding(
-            sizes, ["pull_id"], ["page_no"], page_offset=sum_of("record_count")
-        ).drop("record_count")
-        records = (
-            _courier_records(feed.pages_of(longer_lists).join(page_offsets, ["pull_id", "page_no"]))
-            .withColumn("list_position", F.expr("coalesce(page_offset, 0) + place"))
-            .where("list_position >= start")
-        )
-        written = update.append(STG_COURIERS, records)
-        if written.rows:
-            ends = longer_lists.groupBy("city_id").agg(F.max("record_count").alias("saved_offset"))
-            merge_into(update, COURIER_OFFSETS, ends, overwrite=["saved_offset"])
-    return written
+        merge_into(update, COURIER_OFFSETS, ends, overwrite=["saved_offset"])
+        return update.append(STG_COURIERS, records)
 
 
 def inherited_start(settings: DataFrame) -> datetime:

@@ -1,24 +1,23 @@
 """Cursor loads of the six dimensions, the two facts and the settlement.
 
-A load takes the rows whose time is strictly after its cursor, or all rows on its first run, and
-publishes its table together with the new cursor. A row that arrives with a time at or behind the
-cursor is not loaded; it is set aside as `behind_cursor`, and `plans.repairs` corrects the payouts.
+A load takes the rows whose time is strictly after its cursor, or all rows on its first run. A row
+that arrives with a time at or behind the cursor is not loaded; it is set aside as `behind_cursor`
+until one of the jobs in `plans.repairs` picks it up. `plans.layers` runs the loads in order.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
-from functools import partial
+from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.tariff import STANDARD_TARIFF, Tariff
-from dishledger.functions.times import is_after
+from dishledger.functions.tariff import Tariff
+from dishledger.functions.times import is_after, utc_now
 from dishledger.model import dimensions, facts, marts
 from dishledger.model.tables import (
     DM_COURIERS,
@@ -35,266 +34,260 @@ from dishledger.model.tables import (
 from dishledger.operators.joins import among, not_among
 from dishledger.operators.merge import unseen
 from dishledger.operators.screening import accepted, rejected
+from dishledger.operators.sieve import sift
 from dishledger.operators.winners import latest_time
-from dishledger.plans.ingest import FETCHED_TABLES
 from dishledger.scratch import cached
 from dishledger.session import in_parallel
-from dishledger.sources.staging import (
-    COURIERS,
-    DELIVERIES,
-    EVENTS,
-    ORDERS,
-    RESTAURANTS,
-    USERS,
-    Source,
-    Staging,
-)
+from dishledger.sources import staging
+from dishledger.sources.staging import Source
 from dishledger.sources.typed import sound_rows, typed_table
-from dishledger.sources.warehouse import Table, Update, Warehouse, Written
-from dishledger.sources.writes import insert_new, merge_into, partitions_of, set_aside
-
-log = logging.getLogger(__name__)
+from dishledger.sources.warehouse import Table, Update, Written
+from dishledger.sources.writes import merge_into, partitions_of, set_aside
 
 
 @dataclass(frozen=True)
-class StagedLoad:
-    """How one table is filled from one staging table.
-
-    `unnest` turns documents into candidate rows, and `selected_by` is the time that is compared
-    with the cursor. `screen` takes those rows and the `required` parent tables. `store` writes the
-    accepted rows and reports the new cursor as `latest`.
-    """
-
-    table: Table
-    source: Source
-    selected_by: str | None
-    screen: Callable[..., DataFrame]
-    store: Callable[[Update, DataFrame], Written]
-    required: tuple[Table, ...] = ()
-    unnest: Callable[[DataFrame], DataFrame] | None = None
-
-    def __call__(self, update: Update) -> Written:
+class Load(ABC):
+    """One run of the job that fills `table` from a staging `source` and its `parents`."""
+
+    table: ClassVar[Table]
+    source: ClassVar[Source | None] = None
+    parents: ClassVar[tuple[Table, ...]] = ()
+
+    update: Update
+    cursor: datetime | None
+    tariff: Tariff
+
+    @abstractmethod
+    def run(self) -> Written:
+        """Write what is due, and report the new cursor as `latest`."""
+
+    def has_new_input(self) -> bool:
+        """Whether the source or a parent has changed since the load last ran."""
+        inputs = [*self.parents, typed_table(self.source)] if self.source else self.parents
+        return max(map(self.update.last_written, inputs)) > self.update.seen(self.table.name)
+
+
+class StagedLoad(Load):
+    """A load that screens the staged rows whose time `selected_by` is after the cursor."""
+
+    selected_by: ClassVar[str | None]
+
+    def candidates(self, documents: DataFrame) -> DataFrame:
+        """The rows that sound documents offer to the table."""
+        return documents
+
+    @abstractmethod
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """Give a reason to the rows that cannot be loaded."""
+
+    @abstractmethod
+    def store(self, rows: DataFrame) -> Written:
+        """Write the accepted rows."""
+
+    def run(self) -> Written:
         """Store the accepted rows, and set aside the others unless an earlier run has."""
-        name = self.table.name
-        rows = sound_rows(update, self.source)
-        if self.unnest:
-            rows = self.unnest(rows)
-        is_new = F.col("created_in") > update.cursor(name).get("seen", 0)
-        cursor = update.cursor_time(name)
-        is_due = is_after(self.selected_by, cursor) if self.selected_by and cursor else F.lit(True)
-
-        screened = self.screen(rows.where(is_due | is_new), *map(update.read, self.required))
+        name, seen = self.table.name, self.update.seen(self.table.name)
+        cursor = self.cursor if self.selected_by else None
+        is_new = F.col("created_in") > seen
+        is_due = is_after(self.selected_by, cursor) if cursor else F.lit(True)
+
+        rows = self.candidates(sound_rows(self.update, self.source, seen, cursor))
+        screened = self.screen(rows.where(is_due | is_new))
         screened = screened.withColumn(
             "reason", F.when(~is_due, "behind_cursor").otherwise(F.col("reason"))
         )
-        with cached(screened) if self.required else nullcontext():
+        # Without parents there are no joins, and reading the rows twice is cheaper than caching.
+        with cached(screened) if self.parents else nullcontext():
             written, _ = in_parallel(
-                update.spark,
+                self.update.spark,
                 [
-                    lambda: self.store(update, accepted(screened)),
-                    lambda: set_aside(update, name, rejected(screened).where(is_new)),
+                    lambda: self.store(accepted(screened)),
+                    lambda: set_aside(self.update, name, rejected(screened).where(is_new)),
                 ],
             )
-        update.save_cursor(name, seen=update.version)
         return written
 
+    def stored(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
+        """At least those rows of a stored table that share a key with `rows`."""
+        history = self.update.read(table)
+        return sift(history, rows, key) if self.cursor else history
 
-def utc_now() -> datetime:
-    """The clock time in UTC, without a zone like every other stored time."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    def absent(self, winners: DataFrame, rows: DataFrame) -> DataFrame:
+        """The winners among `rows` whose key is not stored yet: the first write wins."""
+        return not_among(winners, self.stored(self.table, rows, *self.table.key), *self.table.key)
 
 
-def _store_users(update: Update, versions: DataFrame) -> Written:
-    rows = dimensions.users(versions)
-    overwrite = ["user_name", "user_login", "update_ts", "row_id"]
-    return merge_into(update, DM_USERS, rows, overwrite, latest="update_ts")
+class UsersLoad(StagedLoad):
+    """Overwrites name and login, even with null."""
 
+    table = DM_USERS
+    source = staging.USERS
+    selected_by = "update_ts"
 
-def _store_restaurants(update: Update, versions: DataFrame) -> Written:
-    """A stored restaurant changes its name but keeps its validity dates."""
-    rows = dimensions.restaurants(versions)
-    overwrite = ["restaurant_name", "update_ts", "row_id"]
-    return merge_into(update, DM_RESTAURANTS, rows, overwrite, latest="update_ts")
+    def screen(self, rows: DataFrame) -> DataFrame:
+        return dimensions.screen_users(rows)
 
+    def store(self, rows: DataFrame) -> Written:
+        overwrite = ["user_name", "user_login", "update_ts", "row_id"]
+        users = dimensions.users(rows)
+        return merge_into(self.update, self.table, users, overwrite, latest="update_ts")
 
-def _store_timestamps(update: Update, versions: DataFrame) -> Written:
-    """Rows are selected by envelope time, but the cursor is the latest payload time inserted."""
-    return insert_new(update, DM_TIMESTAMPS, dimensions.timestamps(versions), latest="ts")
 
+class RestaurantsLoad(StagedLoad):
+    """Overwrites the name but keeps the validity dates."""
 
-def _store_couriers(update: Update, records: DataFrame) -> Written:
-    """Couriers have no time, so all are compared and the cursor only notes when."""
-    stored = update.read(DM_COURIERS)
-    changes = unseen(dimensions.couriers(records), stored, ["courier_id", "courier_name"])
-    written = merge_into(update, DM_COURIERS, changes, ["courier_name", "loaded_at"])
-    return replace(written, latest=utc_now())
+    table = DM_RESTAURANTS
+    source = staging.RESTAURANTS
+    selected_by = "update_ts"
 
+    def screen(self, rows: DataFrame) -> DataFrame:
+        return dimensions.screen_restaurants(rows)
 
-def _store_products(update: Update, entries: DataFrame) -> Written:
-    rows = dimensions.products(entries)
-    overwrite = ["product_name", "product_price", "active_from", "row_id", "place"]
-    return merge_into(update, DM_PRODUCTS, rows, overwrite, latest="active_from")
+    def store(self, rows: DataFrame) -> Written:
+        overwrite = ["restaurant_name", "update_ts", "row_id"]
+        restaurants = dimensions.restaurants(rows)
+        return merge_into(self.update, self.table, restaurants, overwrite, latest="update_ts")
 
 
-def _store_orders(update: Update, versions: DataFrame) -> Written:
-    return insert_new(update, DM_ORDERS, dimensions.orders(versions), latest="ts")
+class TimestampsLoad(StagedLoad):
+    """Selects by envelope time, but its cursor is the latest payload time inserted."""
 
+    table = DM_TIMESTAMPS
+    source = staging.ORDERS
+    selected_by = "update_ts"
 
-def _store_sales(update: Update, lines: DataFrame) -> Written:
-    """The cursor is the latest line, stored or repeated, of the products that got a new sale."""
-    table, product = FCT_PRODUCT_SALES, DM_PRODUCTS.key
-    if not update.folders(table):
-        written = update.append(table, facts.sales(lines))
-        return replace(written, latest=latest_time(lines, "event_ts"))
+    def screen(self, rows: DataFrame) -> DataFrame:
+        return dimensions.screen_order_times(rows)
 
-    # A sale lies in the month of its order, so only those months can hold the same key.
-    stored = update.read(table, partitions_of(table, lines))
-    written = update.append(table, not_among(facts.sales(lines), stored, *table.key))
-    last_lines = lines.groupBy(*product).agg(F.max("event_ts").alias("event_ts"))
-    sold = update.read_new(table).select(*product).distinct()
-    return replace(written, latest=latest_time(among(last_lines, sold, *product), "event_ts"))
+    def store(self, rows: DataFrame) -> Written:
+        new_times = self.absent(dimensions.timestamps(rows), rows)
+        return self.update.append(self.table, new_times, latest="ts")
 
 
-def _store_deliveries(update: Update, records: DataFrame) -> Written:
-    """The cursor is the latest record taken, whether or not its delivery was new."""
-    new = not_among(facts.first_records(records), update.read(FCT_DELIVERIES), "delivery_id")
-    rows = facts.deliveries(new, update.read(DM_ORDERS), update.read(DM_COURIERS))
-    return replace(update.append(FCT_DELIVERIES, rows), latest=latest_time(records, "order_ts"))
+class CouriersLoad(StagedLoad):
+    """Compares all staged couriers with the stored ones; its cursor only notes when it did."""
 
+    table = DM_COURIERS
+    source = staging.COURIERS
+    selected_by = None
 
-def load_settlement(update: Update, tariff: Tariff = STANDARD_TARIFF) -> Written:
-    """Add the orders that closed after the cursor to their restaurant-days."""
-    table = DM_SETTLEMENT_REPORT
-    cursor = update.cursor_time(table.name)
-    first_month = cursor.isoformat()[:7] if cursor else ""
-    months = [month for month in update.partitions(FCT_PRODUCT_SALES) if month >= first_month]
-    sales = update.read(FCT_PRODUCT_SALES, months).where(is_after("ts", cursor))
-    days = marts.settlement(marts.settled_orders(sales), tariff)
-    named = marts.with_restaurant_name(days, update.read(DM_RESTAURANTS))
-    return merge_into(
-        update, table, named, ["last_order_ts"], list(SETTLEMENT_MEASURES), latest="last_order_ts"
-    )
-
-
-STAGED_LOADS = (
-    StagedLoad(DM_USERS, USERS, "update_ts", dimensions.screen_users, _store_users),
-    StagedLoad(
-        DM_RESTAURANTS, RESTAURANTS, "update_ts", dimensions.screen_restaurants, _store_restaurants
-    ),
-    StagedLoad(
-        DM_TIMESTAMPS, ORDERS, "update_ts", dimensions.screen_order_times, _store_timestamps
-    ),
-    StagedLoad(DM_COURIERS, COURIERS, None, dimensions.screen_couriers, _store_couriers),
-    StagedLoad(
-        DM_PRODUCTS,
-        RESTAURANTS,
-        "active_from",
-        dimensions.screen_menu_entries,
-        _store_products,
-        required=(DM_RESTAURANTS,),
-        unnest=dimensions.menu_entries,
-    ),
-    StagedLoad(
-        DM_ORDERS,
-        ORDERS,
-        "ts",
-        dimensions.screen_orders,
-        _store_orders,
-        required=(DM_USERS, DM_RESTAURANTS, DM_TIMESTAMPS),
-    ),
-    StagedLoad(
-        FCT_PRODUCT_SALES,
-        EVENTS,
-        "event_ts",
-        facts.screen_sale_lines,
-        _store_sales,
-        required=(DM_ORDERS, DM_PRODUCTS),
-        unnest=facts.sale_lines,
-    ),
-    StagedLoad(FCT_DELIVERIES, DELIVERIES, "order_ts", facts.screen_deliveries, _store_deliveries),
-)
+    def has_new_input(self) -> bool:
+        return True
 
-# The tables of the daily load, layer by layer, each with the tables that it reads.
-Layer = dict[Table, tuple[Table, ...]]
-DIMENSION_LAYERS: tuple[Layer, ...] = (
-    {DM_USERS: (), DM_RESTAURANTS: (), DM_TIMESTAMPS: (), DM_COURIERS: ()},
-    {DM_PRODUCTS: (DM_RESTAURANTS,), DM_ORDERS: (DM_USERS, DM_RESTAURANTS, DM_TIMESTAMPS)},
-)
-MEASURE_LAYERS: tuple[Layer, ...] = (
-    {FCT_PRODUCT_SALES: (DM_ORDERS, DM_PRODUCTS), FCT_DELIVERIES: (DM_ORDERS, DM_COURIERS)},
-    {DM_SETTLEMENT_REPORT: (FCT_PRODUCT_SALES, DM_RESTAURANTS)},
-)
-DAILY_TABLES = tuple(table for layer in DIMENSION_LAYERS + MEASURE_LAYERS for table in layer)
-
-
-def run_loads(
-    warehouse: Warehouse,
-    staging: Staging,
-    targets: Iterable[Table] = DAILY_TABLES,
-    tariff: Tariff = STANDARD_TARIFF,
-) -> dict[str, int]:
-    """Bring the `targets` and all they depend on up to date; return the rows changed in each.
-
-    The tables of a layer load side by side. If one fails, no later layer starts. The facts' sources
-    are parsed while the dimensions load.
-    """
-    spark, needed, changed = warehouse.spark, _with_ancestors(targets), {}
-    loads: dict[Table, Callable[[Update], Written]] = {load.table: load for load in STAGED_LOADS}
-    loads[DM_SETTLEMENT_REPORT] = partial(load_settlement, tariff=tariff)
-
-    def parse_sources(layers: tuple[Layer, ...]) -> None:
-        tables = needed.intersection(table for layer in layers for table in layer)
-        sources = {load.source for load in STAGED_LOADS if load.table in tables}
-        in_parallel(spark, [partial(take_in, warehouse, staging, source) for source in sources])
-
-    def load_layers(layers: tuple[Layer, ...]) -> None:
-        for layer in layers:
-            due = [table for table in layer if table in needed]
-            steps = [partial(_publish_load, warehouse, table, loads[table]) for table in due]
-            changed.update(zip([table.name for table in due], in_parallel(spark, steps)))
-
-    def load_dimensions() -> None:
-        parse_sources(DIMENSION_LAYERS)
-        load_layers(DIMENSION_LAYERS)
-
-    in_parallel(spark, [load_dimensions, partial(parse_sources, MEASURE_LAYERS)])
-    load_layers(MEASURE_LAYERS)
-    return changed
-
-
-def _with_ancestors(targets: Iterable[Table]) -> set[Table]:
-    needed = set(targets)
-    for layer in reversed(DIMENSION_LAYERS + MEASURE_LAYERS):
-        needed |= {parent for table in needed for parent in layer.get(table, ())}
-    return needed
-
-
-def _publish_load(warehouse: Warehouse, table: Table, load: Callable[[Update], Written]) -> int:
-    with warehouse.update() as update:
-        written = load(update)
-        if written.latest is not None:
-            update.save_cursor(table.name, update_ts=written.latest)
-    log.info("%s: %s", table.name, f"{written.rows} rows written" if written.rows else "unchanged")
-    return written.rows
-
-
-def take_in(warehouse: Warehouse, staging: Staging, source: Source) -> Written:
-    """Parse the rows that have reached staging since the last run, quarantining the broken ones.
-
-    Rows are recognised as new by `loaded_at`, so those that share one must appear together.
-    """
-    table = typed_table(source)
-    with warehouse.update() as update:
-        raw = staging.raw(source)
-        arrived = raw.where(is_after("loaded_at", update.cursor_time(table.name)))
-        arrived = arrived.withColumn("staged_at", F.col("loaded_at"))
-        is_new = F.col("created_in") > update.cursor(table.name).get("seen", 0)
-        for fetched in FETCHED_TABLES.get(source, ()):
-            rows = update.read(fetched).where(is_new).select(*raw.columns)
-            arrived = arrived.unionByName(rows, allowMissingColumns=True)
-
-        written = update.append(table, source.parse(arrived), latest="staged_at")
-        update.save_cursor(table.name, seen=update.version)
-        if written.latest is not None:
-            update.save_cursor(table.name, update_ts=written.latest)
-    return written
+    def screen(self, rows: DataFrame) -> DataFrame:
+        return dimensions.screen_couriers(rows)
+
+    def store(self, rows: DataFrame) -> Written:
+        stored = self.update.read(self.table)
+        changes = unseen(dimensions.couriers(rows), stored, ["courier_id", "courier_name"])
+        written = merge_into(self.update, self.table, changes, ["courier_name", "loaded_at"])
+        return replace(written, latest=utc_now())
+
+
+class ProductsLoad(StagedLoad):
+    """Overwrites name, price and the start of validity; never removes a product."""
+
+    table = DM_PRODUCTS
+    source = staging.RESTAURANTS
+    parents = (DM_RESTAURANTS,)
+    selected_by = "active_from"
+
+    def candidates(self, documents: DataFrame) -> DataFrame:
+        return dimensions.menu_entries(documents)
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        return dimensions.screen_menu_entries(rows, self.update.read(DM_RESTAURANTS))
+
+    def store(self, rows: DataFrame) -> Written:
+        overwrite = ["product_name", "product_price", "active_from", "row_id", "place"]
+        products = dimensions.products(rows)
+        return merge_into(self.update, self.table, products, overwrite, latest="active_from")
+
+
+class OrdersLoad(StagedLoad):
+    """Appends new orders; a stored order never changes."""
+
+    table = DM_ORDERS
+    source = staging.ORDERS
+    parents = (DM_USERS, DM_RESTAURANTS, DM_TIMESTAMPS)
+    selected_by = "ts"
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        parents = [self.stored(parent, rows, *parent.key) for parent in self.parents]
+        return dimensions.screen_orders(rows, *parents)
+
+    def store(self, rows: DataFrame) -> Written:
+        new_orders = self.absent(dimensions.orders(rows), rows)
+        return self.update.append(self.table, new_orders, latest="ts")
+
+
+class SalesLoad(StagedLoad):
+    """Appends new sales. Its cursor is the latest line, new or repeated, of the products sold."""
+
+    table = FCT_PRODUCT_SALES
+    source = staging.EVENTS
+    parents = (DM_ORDERS, DM_PRODUCTS)
+    selected_by = "event_ts"
+
+    def candidates(self, documents: DataFrame) -> DataFrame:
+        return facts.sale_lines(documents)
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        orders = self.stored(DM_ORDERS, rows, "order_key")
+        return facts.screen_sale_lines(rows, orders, self.stored(DM_PRODUCTS, rows, "product_id"))
+
+    def store(self, rows: DataFrame) -> Written:
+        update, table, product = self.update, self.table, DM_PRODUCTS.key
+        if not update.folders(table):
+            written = update.append(table, facts.sales(rows))
+            return replace(written, latest=latest_time(rows, "event_ts"))
+
+        # A sale lies in the month of its order, so only those months can hold the same key.
+        stored = sift(update.read(table, partitions_of(table, rows)), rows, "order_key")
+        written = update.append(table, not_among(facts.sales(rows), stored, *table.key))
+        last_lines = rows.groupBy(*product).agg(F.max("event_ts").alias("event_ts"))
+        sold = update.read_new(table).select(*product).distinct()
+        return replace(written, latest=latest_time(among(last_lines, sold, *product), "event_ts"))
+
+
+class DeliveriesLoad(StagedLoad):
+    """Appends new deliveries. Its cursor is the latest record taken, new or not."""
+
+    table = FCT_DELIVERIES
+    source = staging.DELIVERIES
+    parents = (DM_ORDERS, DM_COURIERS)
+    selected_by = "order_ts"
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        return facts.screen_deliveries(rows)
+
+    def store(self, rows: DataFrame) -> Written:
+        order_keys = rows.select(F.col("recorded_order_id").alias("order_key"))
+        new_deliveries = facts.deliveries(
+            self.absent(facts.first_records(rows), rows),
+            self.stored(DM_ORDERS, order_keys, "order_key"),
+            self.update.read(DM_COURIERS),
+        )
+        written = self.update.append(self.table, new_deliveries)
+        return replace(written, latest=latest_time(rows, "order_ts"))
+
+
+class SettlementLoad(Load):
+    """Adds the orders that closed after the cursor to their restaurant-days."""
+
+    table = DM_SETTLEMENT_REPORT
+    parents = (FCT_PRODUCT_SALES, DM_RESTAURANTS)
+
+    def run(self) -> Written:
+        # Earlier runs have moved the cursor past all the sales they saw, so those are not read.
+        is_new = F.col("created_in") > self.update.seen(self.table.name)
+        sales = self.update.read(FCT_PRODUCT_SALES).where(is_new & is_after("ts", self.cursor))
+        days = marts.settlement(marts.settled_orders(sales), self.tariff)
+        return merge_into(
+            self.update,
+            self.table,
+            marts.with_restaurant_name(days, self.update.read(DM_RESTAURANTS)),
+            overwrite=["last_order_ts"],
+            add=list(SETTLEMENT_MEASURES),
+            latest="last_order_ts",
+        )

@@ -33,7 +33,8 @@ def store_rejected_orders(warehouse: Warehouse, star: Star, raw_orders: DataFram
     """Store the finished order documents that are not their order's winner, as they were staged."""
     winners = star.orders.select("order_key", F.col("row_id").alias("winning_row_id"))
     reason = F.expr("coalesce(reason, if(row_id = winning_row_id, null, 'superseded'))")
-    losers = rejected(lookup(star.screened_orders, winners, "order_key").withColumn("reason", reason))
+    versions = lookup(star.screened_orders, winners, "order_key")
+    losers = rejected(versions.withColumn("reason", reason))
     payloads = raw_orders.select("row_id", "object_value")
     return warehouse.store(REJECTED_ORDERS, payloads.join(losers, "row_id"))
 
@@ -41,8 +42,10 @@ def store_rejected_orders(warehouse: Warehouse, star: Star, raw_orders: DataFram
 def store_rejected_sale_lines(warehouse: Warehouse, star: Star) -> DataFrame:
     """Store the event lines that win no row of the sales fact. Identical rows count once."""
     # One restaurant per product id is enough to know that a line has a match.
-    products = star.products.groupBy("product_id").agg(F.min("restaurant_id").alias("restaurant_id"))
-    lines = pin(facts.screen_sale_lines(facts.sale_lines(star.sound(EVENTS)), star.orders, products))
+    any_restaurant = F.min("restaurant_id").alias("restaurant_id")
+    products = star.products.groupBy("product_id").agg(any_restaurant)
+    lines = facts.sale_lines(star.sound(EVENTS))
+    lines = pin(facts.screen_sale_lines(lines, star.orders, products))
 
     precedence = F.struct("event_ts", *facts.LINE_KEY)
     contested = (

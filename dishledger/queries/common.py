@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dishledger.functions.times import moment
 from dishledger.model.star import StagedStar, Star
 from dishledger.operators.screening import first_true
-from dishledger.plans.loads import run_loads
+from dishledger.plans.layers import run_loads
 from dishledger.scratch import scratch_folder
 from dishledger.sources.staging import Staging
 from dishledger.sources.warehouse import Snapshot, Table, Warehouse

@@ -132,7 +132,8 @@ def feed_time_range(
 
 def feed_offset_pages(spark: SparkSession, data_dir: str, page_size: int = 20) -> DataFrame:
     """Write each city's roster as JSON pages that can be replayed, and describe every page."""
-    return exports.export_roster_pages(scratch_warehouse(spark), _roster(spark, data_dir), page_size)
+    roster = _roster(spark, data_dir)
+    return exports.export_roster_pages(scratch_warehouse(spark), roster, page_size)
 
 
 def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:

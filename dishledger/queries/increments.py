@@ -13,8 +13,11 @@ from dishledger.queries.common import TwoRuns, loaded_twice
 from dishledger.sources.warehouse import Table
 
 
-def _outcome(spark: SparkSession, data_dir: str, table: Table, columns: tuple[str, ...]) -> DataFrame:
-    return loaded_twice(spark, data_dir, table).outcome(table).select(*columns, "action", "cursor_ts")
+def _outcome(
+    spark: SparkSession, data_dir: str, table: Table, columns: tuple[str, ...]
+) -> DataFrame:
+    rows = loaded_twice(spark, data_dir, table).outcome(table)
+    return rows.select(*columns, "action", "cursor_ts")
 
 
 def _with_previous(runs: TwoRuns, table: Table, column: str, name: str) -> DataFrame:
@@ -72,5 +75,6 @@ def settlement_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def courier_ledger_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """All months are closed after each run; the second close replaces the measures."""
     runs = loaded_twice(spark, data_dir, *LEDGER_INPUTS, then=update_ledger)
-    rows = _with_previous(runs, tables.DM_COURIER_LEDGER, "courier_reward_sum", "previous_reward_sum")
+    ledger = tables.DM_COURIER_LEDGER
+    rows = _with_previous(runs, ledger, "courier_reward_sum", "previous_reward_sum")
     return rows.select(*LEDGER_COLUMNS, "previous_reward_sum", "action")

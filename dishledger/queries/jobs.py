@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,9 @@ from dishledger.model.tables import (
     FCT_PRODUCT_SALES,
 )
 from dishledger.plans import daily, drills, monthly, repairs
-from dishledger.plans.loads import run_loads
+from dishledger.plans.layers import DAILY_TABLES, run_loads
 from dishledger.queries.common import FIRST_RUN_CUTOFF, loaded_twice, scratch_warehouse
+from dishledger.reports import warehouse_health
 from dishledger.sources.staging import Staging
 from dishledger.sources.warehouse import Warehouse
 
@@ -88,3 +89,18 @@ def courier_ledger_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = loaded_twice(spark, data_dir, *monthly.LEDGER_INPUTS).warehouse
     monthly.update_ledger(warehouse)
     return repairs.repair_ledger(warehouse)
+
+
+def late_rows_reload(
+    spark: SparkSession, data_dir: str, look_back: timedelta = timedelta(days=14)
+) -> DataFrame:
+    """Load the rows that fell up to `look_back` behind the cursors, and list the adjustments."""
+    warehouse = loaded_twice(spark, data_dir, *DAILY_TABLES).warehouse
+    return repairs.reload_late_rows(warehouse, FIRST_RUN_CUTOFF - look_back)
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After two loads, verify that keys are unique and surrogate ids point at stored parents."""
+    warehouse = loaded_twice(spark, data_dir, *DAILY_TABLES).warehouse
+    monthly.update_ledger(warehouse)
+    return warehouse_health.integrity(warehouse)

@@ -3,8 +3,9 @@
 The statements share no code with the Spark jobs, and the tests compare the two. Each file in `sql/`
 defines one relation and may select from the others by name.
 
-A file `load_<table>.sql` states one run of a cursor load. It is used as `load_<table>__<schedule><n>`
-for run n of a schedule, and refers to its own run and the one before as `__now` and `__before`.
+A file `load_<table>.sql` states one run of a cursor load. It is used as
+`load_<table>__<schedule><n>` for run n of a schedule, and refers to its own run and the one before
+as `__now` and `__before`. It sees the rows staged before `:cutoff` and takes those after `:cursor`.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ _FOLDER = files(__package__) / "sql"
 
 # The runs of each schedule see the rows staged before these times.
 _SCHEDULES = {
-    "run": ("2024-05-15 15:00:00", "infinity"),
+    "run": ("2024-05-15 15:00:00", "infinity", "infinity"),
     "day": ("2024-07-12", "2024-07-13", "2024-07-14", "infinity"),
 }
+# The third run repeats the second, looking back to this time.
+_LOOK_BACK = {"run3": "2024-05-01 15:00:00"}
 
 # `as_time(column)` and its like read text as a payload type, giving null if it does not fit.
 _PAYLOAD_TYPES = {
@@ -58,6 +61,8 @@ def _definition(relation: str) -> str:
             table = stem.removeprefix("load_")
             return f"SELECT *, '' AS action, NULL::TIMESTAMP AS cursor_ts FROM {table} WHERE false"
         text = text.replace("__now", f"__{run}").replace("__before", f"__{schedule}{number - 1}")
+        saved = "coalesce((FROM saved), '-infinity')"
+        text = text.replace(":cursor", f"least({saved}, '{_LOOK_BACK.get(run, 'infinity')}')")
         text = text.replace(":cutoff", f"TIMESTAMP '{_SCHEDULES[schedule][number - 1]}'")
     return re.sub(r"as_(time|int|money)\((\w+)\)", _expand_reader, text)
 

@@ -19,7 +19,8 @@ UNION ALL SELECT 'dm_couriers', count(*), NULL, NULL
 FROM (SELECT courier_id FROM dm_couriers UNION SELECT courier_id FROM ingest_couriers_snapshot)
 UNION ALL SELECT 'dm_products', count(*), NULL, max(active_from) FROM dm_products
 UNION ALL SELECT 'dm_orders', count(*), NULL, max(ts) FROM dm_orders
-UNION ALL SELECT 'fct_deliveries', count(DISTINCT delivery_id), NULL, max(order_ts) FROM all_deliveries
+UNION ALL SELECT 'fct_deliveries', count(DISTINCT delivery_id), NULL, max(order_ts)
+FROM all_deliveries
 UNION ALL SELECT 'fct_product_sales', count(*), sum(total_sum)::DECIMAL(28, 4),
     (SELECT max(event_ts) FROM matched_lines)
 FROM fct_product_sales

@@ -1,4 +1,5 @@
-SELECT md5(concat(length(restaurant_id), ':', restaurant_id, length(product_id), ':', product_id)) AS id,
+SELECT md5(concat(length(restaurant_id), ':', restaurant_id, length(product_id), ':', product_id))
+    AS id,
     restaurant_id, product_id, product_name, product_price, active_from, active_to
 FROM listed_products
 SEMI JOIN dm_restaurants USING (restaurant_id)

@@ -1,5 +1,6 @@
 WITH paged AS (
-    SELECT *, (row_number() OVER (PARTITION BY city_id ORDER BY courier_id) - 1) // 20 * 20 AS page_offset
+    SELECT *,
+        (row_number() OVER (PARTITION BY city_id ORDER BY courier_id) - 1) // 20 * 20 AS page_offset
     FROM ingest_couriers_snapshot
 )
 SELECT city_id, page_offset, count(*)::INTEGER AS record_count,

@@ -5,7 +5,7 @@ fresh AS (
     SEMI JOIN load_dm_restaurants__now USING (restaurant_id)
     SEMI JOIN load_dm_timestamps__now USING (ts)
     ANTI JOIN load_dm_orders__before USING (order_key)
-    WHERE order_key IS NOT NULL AND loaded_at < :cutoff AND ts > coalesce((FROM saved), '-infinity')
+    WHERE order_key IS NOT NULL AND loaded_at < :cutoff AND ts > :cursor
     QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY ts, row_id) = 1
 )
 SELECT order_key, order_status, user_id, restaurant_id, ts, action,

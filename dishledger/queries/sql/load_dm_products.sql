@@ -2,9 +2,10 @@ WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_dm_products__before),
 taken AS (
     SELECT * FROM listed_products
     SEMI JOIN load_dm_restaurants__now USING (restaurant_id)
-    WHERE loaded_at < :cutoff AND active_from > coalesce((FROM saved), '-infinity')
+    WHERE loaded_at < :cutoff AND active_from > :cursor
     QUALIFY row_number() OVER (
-        PARTITION BY restaurant_id, product_id ORDER BY active_from DESC, row_id DESC, place DESC) = 1
+        PARTITION BY restaurant_id, product_id ORDER BY active_from DESC, row_id DESC, place DESC)
+            = 1
 )
 SELECT restaurant_id, product_id,
     if(n.product_id IS NULL, o.product_name, n.product_name) AS product_name,

@@ -4,7 +4,7 @@ taken AS (
         min(update_ts) OVER (PARTITION BY object_id) AS active_from
     FROM restaurant_documents
     WHERE sound AND object_id IS NOT NULL AND loaded_at < :cutoff
-        AND update_ts > coalesce((FROM saved), '-infinity')
+        AND update_ts > :cursor
     QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, row_id DESC) = 1
 )
 SELECT restaurant_id,

@@ -1,7 +1,7 @@
 WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_dm_timestamps__before),
 fresh AS (
     SELECT ts FROM finished_versions
-    WHERE ts IS NOT NULL AND loaded_at < :cutoff AND update_ts > coalesce((FROM saved), '-infinity')
+    WHERE ts IS NOT NULL AND loaded_at < :cutoff AND update_ts > :cursor
     EXCEPT
     SELECT ts FROM load_dm_timestamps__before
 )

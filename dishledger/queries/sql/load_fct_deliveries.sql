@@ -1,7 +1,7 @@
 WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_fct_deliveries__before),
 taken AS (
     SELECT * FROM usable_deliveries
-    WHERE loaded_at < :cutoff AND order_ts > coalesce((FROM saved), '-infinity')
+    WHERE loaded_at < :cutoff AND order_ts > :cursor
 )
 SELECT * REPLACE (coalesce((SELECT max(order_ts) FROM taken), (FROM saved)) AS cursor_ts)
 FROM (

@@ -3,7 +3,7 @@ usable AS (
     SELECT sale_lines.*, restaurant_id FROM sale_lines
     SEMI JOIN load_dm_orders__now USING (order_key)
     JOIN load_dm_products__now USING (product_id)
-    WHERE loaded_at < :cutoff AND event_ts > coalesce((FROM saved), '-infinity')
+    WHERE loaded_at < :cutoff AND event_ts > :cursor
 ),
 fresh AS (
     SELECT * FROM usable

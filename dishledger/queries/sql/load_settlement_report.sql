@@ -1,7 +1,8 @@
 WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_settlement_report__before),
 added AS (
     SELECT s.restaurant_id, restaurant_name, ts::DATE AS settlement_date, max(ts) AS latest_ts,
-        count(DISTINCT order_key) AS orders_count, sum(total_sum)::DECIMAL(24, 2) AS orders_total_sum,
+        count(DISTINCT order_key) AS orders_count,
+            sum(total_sum)::DECIMAL(24, 2) AS orders_total_sum,
         sum(bonus_payment)::DECIMAL(24, 2) AS orders_bonus_payment_sum,
         sum(bonus_grant) AS orders_bonus_granted_sum,
         0.25 * orders_total_sum AS order_processing_fee,
@@ -9,7 +10,7 @@ added AS (
     FROM load_fct_product_sales__now s
     JOIN load_dm_restaurants__now USING (restaurant_id)
     JOIN load_dm_orders__now USING (order_key)
-    WHERE order_status = 'CLOSED' AND ts > coalesce((FROM saved), '-infinity')
+    WHERE order_status = 'CLOSED' AND ts > :cursor
     GROUP BY 1, 2, 3
 )
 SELECT restaurant_id, first(restaurant_name ORDER BY latest_ts NULLS FIRST) AS restaurant_name,

@@ -13,7 +13,8 @@ FROM (
         if(trips IS NULL, total_sum, 0) AS undelivered_revenue,
         total_sum * (trips - 1)::INTEGER AS repeated_revenue
     FROM closed_sales
-    LEFT JOIN (SELECT order_key, count(*) AS trips FROM paid_deliveries GROUP BY ALL) USING (order_key)
+    LEFT JOIN (SELECT order_key, count(*) AS trips FROM paid_deliveries GROUP BY ALL)
+        USING (order_key)
     UNION ALL BY NAME
     SELECT settlement_year, settlement_month, orders_total_sum AS ledger_revenue,
         courier_order_sum AS pay

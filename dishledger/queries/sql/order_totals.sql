@@ -7,6 +7,7 @@ LEFT JOIN (
     FROM fct_product_sales GROUP BY order_key
 ) USING (order_key)
 LEFT JOIN (
-    SELECT order_key, count(*) AS trips, sum(tip_sum)::DECIMAL(24, 2) AS tip_sum, avg(rate) AS rate_avg
+    SELECT order_key, count(*) AS trips, sum(tip_sum)::DECIMAL(24, 2) AS tip_sum,
+        avg(rate) AS rate_avg
     FROM fct_deliveries GROUP BY order_key
 ) USING (order_key)

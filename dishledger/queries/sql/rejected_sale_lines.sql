@@ -5,4 +5,5 @@ SELECT event_id, loaded_at, line_no, order_key, product_id, total_sum,
         ELSE 'repeated' END AS reason
 FROM sale_lines
 QUALIFY reason != 'repeated' OR row_number() OVER (
-    PARTITION BY order_key, product_id ORDER BY event_ts NULLS LAST, event_id, loaded_at, line_no) > 1
+    PARTITION BY order_key, product_id
+    ORDER BY event_ts NULLS LAST, event_id, loaded_at, line_no) > 1

@@ -1,5 +1,6 @@
 WITH RECURSIVE days AS (
-    SELECT restaurant_id, settlement_date, coalesce(restaurant_reward_sum, 0)::DECIMAL(28, 4) AS reward,
+    SELECT restaurant_id, settlement_date,
+        coalesce(restaurant_reward_sum, 0)::DECIMAL(28, 4) AS reward,
         row_number() OVER (PARTITION BY restaurant_id ORDER BY settlement_date) AS day_no
     FROM settlement_report
 ),

@@ -10,7 +10,8 @@ days AS (
         sum(revenue) OVER (PARTITION BY restaurant_id ORDER BY settlement_date ROWS 6 PRECEDING)
             ::DECIMAL(24, 2) AS revenue_7d,
         sum(revenue) OVER (
-            PARTITION BY restaurant_id, date_trunc('month', settlement_date) ORDER BY settlement_date
+            PARTITION BY restaurant_id, date_trunc('month', settlement_date)
+            ORDER BY settlement_date
         )::DECIMAL(24, 2) AS month_to_date
     FROM calendar
     LEFT JOIN settlement_report USING (restaurant_id, settlement_date)

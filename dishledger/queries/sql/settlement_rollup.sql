@@ -1,4 +1,5 @@
-SELECT ['restaurant_month', 'restaurant', 'month', 'total'][grouping(restaurant, period) + 1] AS level,
+SELECT ['restaurant_month', 'restaurant', 'month', 'total'][grouping(restaurant, period) + 1]
+    AS level,
     coalesce(restaurant, 'ALL') AS restaurant_id, coalesce(period, 'ALL') AS settlement_month,
     count(*) AS restaurant_days, sum(orders_count)::BIGINT AS orders_count,
     sum(orders_total_sum)::DECIMAL(24, 2) AS orders_total_sum,

@@ -1,5 +1,6 @@
 -- Every staged row, with `doc` null unless its payload is one JSON object.
-SELECT *, if(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', TRY_CAST(payload AS JSON), NULL) AS doc
+SELECT *, if(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', TRY_CAST(payload AS JSON), NULL)
+    AS doc
 FROM (
     SELECT 'ordersystem_users' AS source_table, * RENAME (object_value AS payload)
     FROM ordersystem_users

@@ -7,7 +7,8 @@ WITH marked AS (
 SELECT courier_id, min(order_ts) AS shift_start, max(order_ts) AS shift_end,
     count(*) AS delivery_count, sum(tip_sum)::DECIMAL(24, 2) AS tip_sum, avg(rate) AS rate_avg
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY courier_id ORDER BY order_ts) AS shift
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY courier_id ORDER BY order_ts) AS shift
     FROM marked
 )
 GROUP BY courier_id, shift

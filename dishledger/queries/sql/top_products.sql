@@ -5,7 +5,8 @@ SELECT *,
         AS revenue_share
 FROM (
     SELECT restaurant_id, date_trunc('month', ts)::DATE AS month_start, product_id, product_name,
-        coalesce(sum(count), 0)::BIGINT AS units, coalesce(sum(total_sum), 0)::DECIMAL(24, 2) AS revenue
+        coalesce(sum(count), 0)::BIGINT AS units,
+            coalesce(sum(total_sum), 0)::DECIMAL(24, 2) AS revenue
     FROM closed_sales
     JOIN dm_products USING (restaurant_id, product_id)
     GROUP BY ALL

@@ -111,8 +111,8 @@ def reconcile(
 ) -> DataFrame:
     """Explain, month by month, why the two marts show different revenue.
 
-    The ledger lacks the orders that no known courier delivered and repeats those delivered more than
-    once. Reading the result fails if that does not account for the difference to the cent.
+    The ledger lacks the orders that no known courier delivered and repeats those delivered more
+    than once. Reading the result fails if that does not account for the difference to the cent.
     """
     trips = deliveries.groupBy("order_key").agg(F.count("courier_id").alias("trips"))
     orders = marts.with_ledger_month(settled_orders).join(trips, "order_key", "left")
@@ -137,7 +137,8 @@ def reconcile(
         *[total_or_zero(name).alias(name) for name in revenues],
         *[total_or_zero(name, PAYOUT).alias(name) for name in ("fee_sum", "courier_pay_sum")],
     )
-    balanced = F.expr("ledger_revenue = settlement_revenue - undelivered_revenue + repeated_revenue")
+    explained = F.expr("settlement_revenue - undelivered_revenue + repeated_revenue")
+    balanced = F.col("ledger_revenue") == explained
     complaint = F.format_string("The revenue of %04d-%02d does not reconcile", *_MONTH)
     margin = (F.col("fee_sum") - F.col("courier_pay_sum")).cast(PAYOUT)
     checked = months.where(F.assert_true(balanced, complaint).isNull())
@@ -145,7 +146,7 @@ def reconcile(
 
 
 def status_flips(star: Star) -> DataFrame:
-    """Orders whose latest final status is not the stored one, and the revenue to settle or reclaim."""
+    """Orders whose latest final status is not the stored one, with the revenue to adjust."""
     versions = star.order_documents.where("ts is not null").selectExpr(
         "order_key", "order_status as latest_status", "ts as latest_ts", "row_id"
     )

@@ -19,17 +19,18 @@ _MONTH = ("settlement_year", "settlement_month")
 
 
 def pay_per_delivery(star: Star) -> DataFrame:
-    """What each courier-month would pay if the floor applied to every delivery, not once a month."""
+    """What each courier-month would pay if the floor applied to every single delivery."""
     paid = pin(star.paid_deliveries.select(*_KEY, "revenue", "rate", "tip_sum"))
     ledger = marts.ledger(paid, star.tariff)
     earned = star.tariff.courier_pay(F.col("rate_avg"), F.col("revenue"))
+    floor = star.tariff.pay_floor(F.col("rate_avg"))
     extra_pay = F.col("per_delivery_sum") - F.col("courier_order_sum")
     return (
         lookup(paid, ledger, *_KEY, how="inner")
         .groupBy(*_KEY, "orders_count", "courier_order_sum")
         .agg(
             total(earned, PAYOUT).alias("per_delivery_sum"),
-            F.count_if(earned == star.tariff.pay_floor(F.col("rate_avg"))).alias("floor_deliveries"),
+            F.count_if(earned == floor).alias("floor_deliveries"),
         )
         .withColumn("extra_pay", extra_pay.cast(PAYOUT))
     )

@@ -75,7 +75,7 @@ def payout_carryover(star: Star) -> DataFrame:
 
 
 def revenue_trend(star: Star) -> DataFrame:
-    """Revenue on every day from a restaurant's first settlement to its last, with running totals."""
+    """Revenue and running totals on every day from a restaurant's first settlement to its last."""
     day = F.col("settlement_date")
     days = Window.partitionBy("restaurant_id").orderBy("settlement_date")
     last_day_covered = F.coalesce(F.date_sub(F.lead(day).over(days), 1), day)
@@ -96,7 +96,8 @@ def revenue_trend(star: Star) -> DataFrame:
         }
     )
     this_week = F.col("revenue_7d").cast("double")
-    return totals.withColumn("weekly_ratio", F.try_divide(this_week, F.lag(this_week, 7).over(days)))
+    week_before = F.lag(this_week, 7).over(days)
+    return totals.withColumn("weekly_ratio", F.try_divide(this_week, week_before))
 
 
 def top_products(star: Star, top: int = 5) -> DataFrame:

@@ -193,4 +193,5 @@ def hot_keys(staging: Staging, share: float = 0.01) -> DataFrame:
 
 def _cursor_of_entity(cursors: Cursors) -> Column:
     entity = F.col("entity_name")
-    return F.coalesce(*[F.when(entity == name, moment(cursors.get(name))) for name in CURSOR_ENTITIES])
+    choices = [F.when(entity == name, moment(cursors.get(name))) for name in CURSOR_ENTITIES]
+    return F.coalesce(*choices)

@@ -23,10 +23,18 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split the hot key of a join even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Count a key as hot earlier than by default, which also suits small clusters.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Split and coalesce partitions of cached frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Write tables that have a handful of partitions without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # Keep streaming state off the heap, and checkpoint only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

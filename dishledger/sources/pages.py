@@ -7,13 +7,15 @@ complete if its pages are numbered from 0 without a gap and the last one is empt
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import array_elements
-from dishledger.operators.joins import lookup
+from dishledger.functions.times import moment
+from dishledger.operators.joins import among, lookup
 from dishledger.operators.screening import screen
 from dishledger.scratch import pin
 from dishledger.sources.staging import Source
@@ -43,6 +45,12 @@ def read_records(pages: DataFrame, source: Source) -> DataFrame:
     return source.with_fields(staged)
 
 
+def recent_pulls(log: DataFrame, since: date) -> DataFrame:
+    """All responses of the pulls that were still running on or after a day."""
+    running = log.where(F.col("fetched_at") >= moment(since)).select("pull_id").distinct()
+    return among(log, pin(running), "pull_id")
+
+
 class Feed:
     """The pages and pulls of one response log. The bodies are parsed once, on first use."""
 
@@ -109,4 +117,5 @@ class Feed:
 
     def pages_of(self, pulls: DataFrame) -> DataFrame:
         """The pages of the given pulls, with the columns of their pull."""
-        return lookup(self.pages.drop("city_id"), pulls.drop("record_count"), "pull_id", how="inner")
+        pages = self.pages.drop("city_id")
+        return lookup(pages, pulls.drop("record_count"), "pull_id", how="inner")

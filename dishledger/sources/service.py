@@ -146,7 +146,7 @@ class _Stripe(InputPartition):
 
 
 def _pull_id(endpoint: _Endpoint, moment: datetime) -> int:
-    """Distinct for up to a million cities, higher for later pulls, and the same in a retried task."""
+    """Distinct for up to a million cities, higher for later pulls, and stable under retries."""
     seconds = (moment - _EPOCH) // timedelta(seconds=1)
     return seconds * 1_000_000 + int(endpoint.options.get("city_id", 0))
 
@@ -221,7 +221,7 @@ class CourierServiceSource(DataSource):
 
 
 class CourierService:
-    """A city's endpoint of the service. `headers` carry the credentials; Spark redacts them in logs.
+    """A city's endpoint of the service. `headers` carry the credentials, which Spark redacts.
 
     Further `options` are `city_id`, `limit`, `retries`, `pause_seconds`, `slice_minutes` (the time
     that one task fetches), `stripes` (the tasks that read by offset) and `delay_minutes`. Every

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.files import total_bytes
-from dishledger.functions.times import moment
+from dishledger.files import estimated_bytes
+from dishledger.functions.times import is_after, moment
 from dishledger.operators.payloads import INT, MONEY, SOUND, TEXT, TIME, Field, read_payloads
 from dishledger.session import prepare
 
 # Spark reads at least this much of a file in one task, which is a second or more of JSON parsing.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 400 << 10
+# From this size on it pays to find out first which files hold new rows.
+LARGE_TABLE_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -31,11 +33,13 @@ class Input:
 class Source(Input):
     """A staging table: a JSON payload with plain columns, its envelope, beside it.
 
-    With `keeps_text`, sound rows keep the payload's text as well as its fields.
+    `times` are the columns by which loads select rows. With `keeps_text`, sound rows keep the
+    payload's text as well as its fields.
     """
 
     payload: str
     fields: tuple[Field, ...]
+    times: tuple[str, ...]
     keeps_text: bool = False
 
     @property
@@ -46,7 +50,7 @@ class Source(Input):
         return {name: sql_type for name, sql_type in columns if name not in superseded}
 
     def with_fields(self, raw: DataFrame) -> DataFrame:
-        """Add the payload's typed fields, which replace columns of the same name, and a `verdict`."""
+        """Add the payload's typed fields, replacing columns of the same name, and a `verdict`."""
         bare = raw.drop(*(field.column for field in self.fields))
         return read_payloads(bare, self.payload, self.fields)
 
@@ -76,6 +80,7 @@ USERS = Source(
         Field("user_name", TEXT, "name"),
         Field("user_login", TEXT, "login"),
     ),
+    times=("update_ts",),
 )
 
 _MENU_ENTRY = (
@@ -94,6 +99,7 @@ RESTAURANTS = Source(
         Field("ts", TIME, "update_ts"),
         Field("menu", _MENU_ENTRY),
     ),
+    times=("update_ts", "ts"),
 )
 
 ORDERS = Source(
@@ -109,6 +115,7 @@ ORDERS = Source(
         Field("cost", MONEY, extra=True),
         Field("comment", TEXT, extra=True),
     ),
+    times=("update_ts", "ts"),
 )
 
 _SALE_LINE = (
@@ -124,6 +131,7 @@ EVENTS = Source(
     user_id string, loaded_at timestamp_ntz""",
     payload="event_value",
     fields=(Field("order_key", TEXT, "order_id"), Field("lines", _SALE_LINE, "product_payments")),
+    times=("event_ts",),
 )
 
 COURIERS = Source(
@@ -131,6 +139,7 @@ COURIERS = Source(
     "courier_id string, object_value string, loaded_at timestamp_ntz",
     payload="object_value",
     fields=(Field("document_id", TEXT, "_id"), Field("courier_name", TEXT, "name")),
+    times=(),
 )
 
 # Deliveries have no row number, so their text settles ties between records of one load.
@@ -148,6 +157,7 @@ DELIVERIES = Source(
         Field("delivery_ts", TIME, extra=True),
         Field("address", TEXT, extra=True),
     ),
+    times=("order_ts",),
     keeps_text=True,
 )
 
@@ -168,12 +178,16 @@ SETTINGS = Input(
 )
 
 
+@dataclass(frozen=True)
 class Staging:
-    """The input tables, wherever they are kept: `read` supplies the raw rows of each."""
+    """The input tables, wherever they are kept: `raw` supplies the rows of each."""
+
+    spark: SparkSession
+    raw: Callable[[Input], DataFrame]
+    is_in_files: bool = False
 
-    def __init__(self, spark: SparkSession, read: Callable[[Input], DataFrame]):
-        self.spark = prepare(spark)
-        self.raw = read
+    def __post_init__(self) -> None:
+        prepare(self.spark)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Staging:
@@ -182,12 +196,24 @@ class Staging:
         def read(table: Input) -> DataFrame:
             return _spread(spark.read.schema(table.schema).parquet(input_path(folder, table)))
 
-        return cls(spark, read)
+        return cls(spark, read, is_in_files=True)
 
     def before(self, cutoff: datetime | date | str) -> Staging:
         """The staging tables as they were just before `cutoff`."""
         arrived = F.col("loaded_at") < moment(cutoff)
-        return Staging(self.spark, lambda source: self.raw(source).where(arrived))
+        return replace(self, raw=lambda source: self.raw(source).where(arrived))
+
+    def arrived_after(self, source: Source, cursor: datetime | None) -> DataFrame:
+        """The raw rows that reached a staging table after `cursor`.
+
+        Spark cannot skip Parquet data by a zoneless timestamp. A pass over `loaded_at` alone
+        therefore finds the oldest file with a new row, and no payload is read from older files.
+        """
+        rows = self.raw(source).where(is_after("loaded_at", cursor))
+        if cursor is None or not self.is_in_files or estimated_bytes(rows) < LARGE_TABLE_BYTES:
+            return rows
+        written_at = F.unix_micros("_metadata.file_modification_time")
+        return rows.where(written_at >= F.lit(rows.agg(F.min(written_at)).first()[0]))
 
     def parsed(self, source: Source) -> DataFrame:
         """All rows of a staging table, typed and with their verdict."""
@@ -205,11 +231,7 @@ def input_path(folder: str, table: Input) -> str:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Share out a table that is too small to occupy the cores. Larger ones are never shuffled."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * len(paths) > cores:
-        return rows
-    size = total_bytes(spark, paths)
-    splits = max(len(paths), size // _SMALLEST_SPLIT_BYTES, 1)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    splits = max(size // _SMALLEST_SPLIT_BYTES, 1)
+    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
     return rows.repartition(tasks) if tasks > 2 * splits else rows

@@ -7,11 +7,13 @@ broken ones form the quarantine and loads never read them.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishledger.functions.times import day_of
 from dishledger.operators.merge import union_all
 from dishledger.operators.payloads import SOUND
 from dishledger.sources.staging import SOURCES, Source
@@ -26,14 +28,33 @@ def typed_columns(source: Source) -> str:
 
 @cache
 def typed_table(source: Source) -> Table:
-    """The table that holds a source's parsed rows."""
-    columns = f"{typed_columns(source)}, payload string, verdict string"
-    return Table(f"typed_{source.name}", columns, partition="verdict")
+    """The table that holds a source's parsed rows.
 
+    Spark skips Parquet data by dates but not by zoneless timestamps, hence the `latest_day`.
+    """
 
-def sound_rows(state: Snapshot, source: Source) -> DataFrame:
-    """All sound rows of a source that the warehouse has taken in."""
-    return source.keep_sound(state.read(typed_table(source), [SOUND]))
+    def latest_day() -> Column:
+        return F.array_max(F.array(F.lit(None), *map(day_of, source.times)))
+
+    return Table(
+        f"typed_{source.name}",
+        f"{typed_columns(source)}, payload string, latest_day date, verdict string",
+        derived={"latest_day": latest_day},
+        partition="verdict",
+    )
+
+
+def sound_rows(
+    state: Snapshot, source: Source, seen: int = 0, since: datetime | None = None
+) -> DataFrame:
+    """The sound rows of a source that the warehouse has taken in.
+
+    With `since`, rows from before its day are left out unless they came after the update `seen`.
+    """
+    rows = state.read(typed_table(source), [SOUND])
+    if since is not None:
+        rows = rows.where((F.col("created_in") > seen) | (F.col("latest_day") >= str(since.date())))
+    return source.keep_sound(rows).drop("latest_day")
 
 
 def broken_rows(parsed: Mapping[Source, DataFrame]) -> DataFrame:

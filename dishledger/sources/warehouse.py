@@ -104,6 +104,11 @@ class Snapshot:
         """The values of the partition column that have rows, as text."""
         return sorted({_partition_value(folder) for folder in self.folders(table)})
 
+    def last_written(self, table: Table) -> int:
+        """The number of the update that wrote the table's newest files; 0 if it is empty."""
+        loads = [folder.removeprefix("load=") for folder in self._folders.get(table.name, [])]
+        return max((int(load.partition("-")[0]) for load in loads), default=0)
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of the given partitions."""
         folders = self.folders(table)
@@ -115,6 +120,10 @@ class Snapshot:
         """What an entity's job has saved about its progress; empty before its first run."""
         return dict(self._cursors.get(entity, {}))
 
+    def seen(self, entity: str) -> int:
+        """The number of the update up to which an entity's job has read its input; 0 at first."""
+        return self.cursor(entity).get("seen", 0)
+
     def cursor_time(self, entity: str, name: str = "update_ts") -> datetime | None:
         """One of the times in an entity's cursor."""
         text = self.cursor(entity).get(name)
@@ -172,6 +181,11 @@ class Update(Snapshot):
         self._cursors[entity] = {**self.cursor(entity), **texts}
         self.changed_cursors.add(entity)
 
+    def advance_cursor(self, entity: str, time: datetime | None) -> None:
+        """Move an entity's cursor to `time` if that is later."""
+        if time is not None:
+            self.save_cursor(entity, update_ts=max(time, self.cursor_time(entity) or time))
+
     def _write(
         self, table: Table, rows: DataFrame, latest: str | None
     ) -> tuple[Written, list[str]]:
@@ -245,7 +259,8 @@ class Warehouse(Snapshot):
     def publish(self, update: Update) -> None:
         """Create the next marker. It fails if another application has published meanwhile."""
         with self._lock:
-            folders = self._folders | {name: update._folders[name] for name in update.changed_tables}
+            written = {name: update._folders[name] for name in update.changed_tables}
+            folders = self._folders | written
             cursors = self._cursors | {name: update.cursor(name) for name in update.changed_cursors}
             version = self.version + 1
             marker = json.dumps({"version": version, "folders": folders, "cursors": cursors})

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from dishledger.operators.joins import among
+from dishledger.operators.sieve import search, sift
 from dishledger.operators.winners import last_per_key
 from dishledger.sources.warehouse import AUDIT_COLUMNS, Snapshot, Table, Update
 
@@ -28,17 +28,17 @@ class Journal:
         return update.read_new(self.table)
 
     def read(self, state: Snapshot, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match `wanted` in its columns, all part of the key."""
+        """The current rows, or only those that match `wanted`, whose columns are key columns."""
         versions = state.read(self.table).drop(*self.table.derived)
         if wanted is not None:
-            versions = among(versions, wanted, *wanted.columns)
+            versions = search(versions, wanted, *wanted.columns)
         if self.choose:
             return self.choose(versions)
         return last_per_key(versions, self.table.key, ["created_in"]).drop(*AUDIT_COLUMNS)
 
-    def keys(self, state: Snapshot) -> DataFrame:
-        """The keys that have a row."""
-        return state.read(self.table).select(*self.table.key).distinct()
+    def keys(self, state: Snapshot, children: DataFrame, column: str) -> DataFrame:
+        """Keys that have a row: at least all to which `children` refer by `column`."""
+        return sift(state.read(self.table).select(*self.table.key), children, column).distinct()
 
     def compact(self, update: Update) -> None:
         """Keep only the current rows."""

@@ -95,7 +95,8 @@ def hourly_sales_job() -> StreamJob:
 
     def add_up(amounts: Column) -> Column:
         zero = F.lit(0).cast(TOTAL)
-        return or_zero(F.aggregate(amounts, zero, lambda so_far, x: (so_far + or_zero(x)).cast(TOTAL)))
+        terms = F.array_compact(amounts)
+        return or_zero(F.aggregate(terms, zero, lambda so_far, term: (so_far + term).cast(TOTAL)))
 
     def apply(update: Update, batch: Frames) -> None:
         events = facts.sale_events(EVENTS.sound(batch[EVENTS])).where("event_ts is not null")
@@ -176,8 +177,8 @@ def stuck_orders_job(patience: timedelta = timedelta(hours=2)) -> StreamJob:
     def apply(update: Update, batch: Frames) -> None:
         columns = ["order_key", "opened_ts", "finished_ts"]
         with cached(batch[ORDERS]) as changed:
-            times = [latest_time(changed, "latest_ts"), update.cursor_time(WATCHED_ORDERS.name)]
-            now = max(filter(None, times), default=None)
+            update.advance_cursor(WATCHED_ORDERS.name, latest_time(changed, "latest_ts"))
+            now = update.cursor_time(WATCHED_ORDERS.name)
             deadline, finished_ts = F.col("opened_ts") + patience, F.col("finished_ts")
             state = first_true(
                 finished_late=finished_ts > deadline,
@@ -189,7 +190,6 @@ def stuck_orders_job(patience: timedelta = timedelta(hours=2)) -> StreamJob:
                 "state is not null or (opened_ts is not null and finished_ts is null)"
             )
             update.replace(WATCHED_ORDERS, watched.hint("rebalance"))
-        update.save_cursor(WATCHED_ORDERS.name, update_ts=now)
 
     def result(state: Snapshot) -> DataFrame:
         alerts = state.read(WATCHED_ORDERS).where("state is not null")
@@ -207,6 +207,10 @@ def shifts_job(gap: timedelta = timedelta(hours=2)) -> StreamJob:
     def read_shifts(state: Snapshot, wanted: DataFrame | None = None) -> DataFrame:
         return SHIFTS.read(state, wanted).where("shift_end is not null")
 
+    def within_reach(shifts: DataFrame, changed: DataFrame) -> DataFrame:
+        joined = lookup(shifts, changed, "courier_id", how="inner")
+        return joined.where(F.col("shift_end") >= F.col("since") - gap).drop("since")
+
     def by_courier(records: DataFrame) -> DataFrame:
         named = records.withColumnRenamed("recorded_courier_id", "courier_id")
         return named.where("courier_id is not null")
@@ -215,17 +219,16 @@ def shifts_job(gap: timedelta = timedelta(hours=2)) -> StreamJob:
         records = accepted(facts.screen_deliveries(DELIVERIES.sound(batch[DELIVERIES])))
         arrived = DELIVERY_RECORDS.upsert(update, records)
         displaced = DELIVERY_RECORDS.read(update.base, arrived.select("delivery_id"))
-        changed = (
+        changed = pin(
             by_courier(arrived.select(*displaced.columns).union(displaced))
             .groupBy("courier_id")
             .agg(F.min("order_ts").alias("since"))
         )
-        within_reach = lookup(read_shifts(update), changed, "courier_id", how="inner").where(
-            F.col("shift_end") >= F.col("since") - gap
-        )
-        reopened = pin(within_reach.drop("since"))
+        # Any version of a shift or record may lie within reach; then its current one is examined.
+        versions = within_reach(update.read(SHIFTS.table), changed).select(*SHIFTS.table.key)
+        reopened = pin(within_reach(read_shifts(update, versions), changed))
         starts = reopened.selectExpr("courier_id", "shift_start as since").union(changed)
-        starts = starts.groupBy("courier_id").agg(F.min("since").alias("since"))
+        starts = pin(starts.groupBy("courier_id").agg(F.min("since").alias("since")))
 
         def from_start(rows: DataFrame) -> DataFrame:
             return lookup(by_courier(rows), starts, "courier_id").where("order_ts >= since")

@@ -26,7 +26,8 @@ Frames = Mapping[Input, DataFrame]
 class StreamJob:
     """A job that `apply`s batches of its `inputs` to stored tables, from which `result` reads.
 
-    `upstream` may transform each stream before it is cut into batches, also with stateful operators.
+    `upstream` may transform each stream before it is cut into batches, also with stateful
+    operators.
     """
 
     name: str
@@ -105,7 +106,8 @@ def replay(
 ) -> Frames:
     """The tables of an input folder as streams of about `batches` batches each.
 
-    A file is the smallest unit of a stream, so a table with too few is first split in scratch space.
+    A file is the smallest unit of a stream, so a table with too few is first split in scratch
+    space.
     """
 
     def as_stream(table: Input) -> DataFrame:

@@ -13,10 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishledger.functions.money import TOTAL
 from dishledger.model import dimensions, facts, marts, tables
-from dishledger.operators.joins import among, lookup, not_among
+from dishledger.operators.joins import lookup, not_among
 from dishledger.operators.merge import union_all
 from dishledger.operators.screening import accepted, rejected
+from dishledger.operators.sieve import search, sift
 from dishledger.scratch import cached, pin
 from dishledger.session import in_parallel
 from dishledger.sources import staging
@@ -39,7 +41,7 @@ PRODUCTS = _journal(tables.DM_PRODUCTS, dimensions.products)
 ORDERS = _journal(tables.DM_ORDERS, dimensions.orders)
 SALES = _journal(tables.FCT_PRODUCT_SALES)
 DELIVERIES = _journal(
-    replace(tables.FCT_DELIVERIES, columns=f"{tables.FCT_DELIVERIES.columns}, revenue decimal(24,2)")
+    replace(tables.FCT_DELIVERIES, columns=f"{tables.FCT_DELIVERIES.columns}, revenue {TOTAL}")
 )
 DELIVERY_RECORDS = Journal(
     Table(
@@ -102,57 +104,67 @@ def update_sales(update: Update, arrived: Frames) -> DataFrame:
             lambda: _update_orders(update, arrived[staging.ORDERS]),
         ],
     )
-    first_listed = not_among(products, update.base.read(PRODUCTS.table), *PRODUCTS.table.key)
+    listed_before = sift(update.base.read(PRODUCTS.table), products, "product_id")
+    first_listed = not_among(products, listed_before, *PRODUCTS.table.key)
     earlier_lines = facts.sale_lines(sound_rows(update.base, staging.EVENTS))
     causes = [
         orders,
         facts.sale_events(arrived[staging.EVENTS]),
-        among(earlier_lines, first_listed, "product_id"),
+        search(earlier_lines, first_listed, "product_id"),
     ]
     affected = pin(union_all(rows.select("order_key") for rows in causes).distinct())
 
-    events = among(facts.sale_events(sound_rows(update, staging.EVENTS)), affected, "order_key")
+    events = search(facts.sale_events(sound_rows(update, staging.EVENTS)), affected, "order_key")
+    lines = facts.sale_lines(events)
     screened = facts.screen_sale_lines(
-        facts.sale_lines(events), ORDERS.read(update, affected), PRODUCTS.keys(update)
+        lines, ORDERS.read(update, affected), PRODUCTS.keys(update, lines, "product_id")
     )
     SALES.upsert(update, facts.sales(accepted(screened)))
     return affected
 
 
 def update_deliveries(update: Update, affected_orders: DataFrame) -> DataFrame:
-    """Write again each delivery whose record, order, revenue or courier changed; return their ids."""
+    """Rewrite each delivery whose record, order, revenue or courier changed; return their ids."""
     first_seen = not_among(
         update.read_new(COURIERS.table), update.base.read(COURIERS.table), "courier_id"
     )
     stored = update.read(DELIVERIES.table)
     causes = [
         update.read_new(DELIVERY_RECORDS.table),
-        among(stored, affected_orders.toDF("recorded_order_id"), "recorded_order_id"),
-        among(
+        search(stored, affected_orders.toDF("recorded_order_id"), "recorded_order_id"),
+        search(
             stored.where("courier_id is null"),
             first_seen.select(F.col("courier_id").alias("recorded_courier_id")),
             "recorded_courier_id",
         ),
     ]
-    affected = union_all(rows.select("delivery_id") for rows in causes).distinct()
+    affected = pin(union_all(rows.select("delivery_id") for rows in causes).distinct())
     records = pin(DELIVERY_RECORDS.read(update, affected).drop("payload"))
 
     their_orders = records.select(F.col("recorded_order_id").alias("order_key")).distinct()
-    linked = facts.deliveries(records, ORDERS.read(update, their_orders), COURIERS.keys(update))
+    their_couriers = records.select(F.col("recorded_courier_id").alias("courier_id"))
+    couriers = COURIERS.keys(update, their_couriers, "courier_id")
+    linked = facts.deliveries(records, ORDERS.read(update, their_orders), couriers)
     revenue = marts.order_revenue(SALES.read(update, their_orders))
     DELIVERIES.upsert(update, lookup(linked, revenue, "order_key"))
-    return records.select("delivery_id")
+    return affected
 
 
 def _update_products(update: Update, documents: DataFrame) -> DataFrame:
     entries = _with_waiting(update, WAITING_MENU_ENTRIES, dimensions.menu_entries(documents))
-    screened = dimensions.screen_menu_entries(entries, RESTAURANTS.keys(update))
+    restaurants = RESTAURANTS.keys(update, entries, "restaurant_id")
+    screened = dimensions.screen_menu_entries(entries, restaurants)
     return _admit(update, PRODUCTS, WAITING_MENU_ENTRIES, screened)
 
 
 def _update_orders(update: Update, documents: DataFrame) -> DataFrame:
-    parents = [journal.keys(update) for journal in (USERS, RESTAURANTS, TIMESTAMPS)]
-    screened = dimensions.screen_orders(_with_waiting(update, WAITING_ORDERS, documents), *parents)
+    versions = _with_waiting(update, WAITING_ORDERS, documents)
+    screened = dimensions.screen_orders(
+        versions,
+        USERS.keys(update, versions, "user_id"),
+        RESTAURANTS.keys(update, versions, "restaurant_id"),
+        TIMESTAMPS.keys(update, versions, "ts"),
+    )
     return _admit(update, ORDERS, WAITING_ORDERS, screened)
 
 

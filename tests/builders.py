@@ -48,7 +48,8 @@ def restaurant(key, menu, name="Alpha", time=EARLY, loaded=None, envelope=SAME,
 def order(key, time, status="CLOSED", by="u1", of="r1", loaded=None, envelope=SAME, **payload):
     document = {"_id": key, "final_status": status, "update_ts": time}
     document |= {"user": {"id": by}, "restaurant": {"id": of}, **payload}
-    return staging.ORDERS, _document(document, time if envelope is SAME else envelope, loaded or time)
+    saved = time if envelope is SAME else envelope
+    return staging.ORDERS, _document(document, saved, loaded or time)
 
 
 def line(product, price, quantity=1, paid=0, granted=0):

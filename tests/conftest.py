@@ -37,6 +37,15 @@ def messy_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("messy"), messy_rows(seed=1))
 
 
+@pytest.fixture(scope="module")
+def long_history():
+    """Make the jobs treat even the smallest table as they would a very large one."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("dishledger.operators.sieve.LARGE_HISTORY_BYTES", 1)
+        patch.setattr("dishledger.sources.staging.LARGE_TABLE_BYTES", 1)
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

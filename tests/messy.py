@@ -4,7 +4,6 @@ Everything is made up for the tests, including the deliberately corrupted payloa
 come from very small sets, so that every tie-break and boundary decides some row.
 """
 
-from datetime import timedelta
 from random import Random
 
 from dishledger.sources.staging import COURIER_PAGES, DELIVERY_PAGES
@@ -16,7 +15,8 @@ _CLOCKS = ["00:00:00", "02:00:00", "02:30:00", "04:30:00.000001", "15:00:00", "2
 _TIMES = [f"{day} {clock}" for day in _DAYS for clock in _CLOCKS]
 _NAMES = ["Anna", "anna", " Anna", "Иван", "Zoé", "Zoé", 'a "b"\\\n', "🍕", "ｚ", "", None]
 _AMOUNTS = [0, 5, 12.5, "80.25", 99.995, 400, 2500, -30, None]
-_ADDRESSES = [f"{n} Elm St" for n in range(40)] + ["1 ELM ST", " 2 Elm St ", "Ёлка", "ёлка", " ", None]
+_ADDRESSES = [f"{n} Elm St" for n in range(40)]
+_ADDRESSES += ["1 ELM ST", " 2 Elm St ", "Ёлка", "ёлка", " ", None]
 _CORRUPTED = ["", "null", "[]", '{"_id": "cut', "timed out", '{"_id": "x"} and more']
 
 
@@ -125,7 +125,8 @@ class _Mess(Random):
 
     def deliveries(self):
         place = self.place()
-        row = make.delivery(None, self.rarely(self.time_near(place), None), loaded=self.arrival(place))
+        envelope_time = self.rarely(self.time_near(place), None)
+        row = make.delivery(None, envelope_time, loaded=self.arrival(place))
         row = make.altered(row, object_value=make.dump(self.trip(place)))
         return [self.corrupted(row, nullable=False)] * self.rarely(1, 2)
 
@@ -134,7 +135,8 @@ class _Mess(Random):
         sizes = [self.randrange(1, 30) for _ in range(self.randrange(4))] + [0]
         for page_no, size in enumerate(sizes):
             for _ in range(self.choice([1, 1, 1, 1, 1, 1, 2, 2, 3, 0])):
-                body = self.rarely([record() for _ in range(size)], None, "[", '{"error": 1}', "[]]")
+                records = [record() for _ in range(size)]
+                body = self.rarely(records, None, "[", '{"error": 1}', "[]]")
                 status, fetched = self.rarely(200, 503, None), self.choice(_TIMES[-4:])
                 row = make.response(log, pull_id, page_no, body, status, city, fetched)
                 yield from [row] * self.rarely(1, 2)

@@ -9,19 +9,23 @@ import pytest
 from dishledger.model import marts, tables
 from dishledger.model.star import StoredStar
 from dishledger.plans import daily, drills, monthly
-from dishledger.plans.loads import run_loads
+from dishledger.plans.layers import run_loads
 from dishledger.reports.audits import reconcile
 from dishledger.sources.warehouse import Warehouse
 from tests import builders as make
 from tests.builders import at, line
 from tests.comparing import rows
 
+pytestmark = pytest.mark.usefixtures("long_history")
+
 APRIL_1, APRIL_2, APRIL_3 = date(2024, 4, 1), date(2024, 4, 2), date(2024, 4, 3)
 NOON = "2024-04-01 12:00:00"
 
+# Product, price, quantity, bonus paid, bonus granted.
+TWO_DISHES = [("p1", 100, 2, 20, 9), ("p2", 50, 1, 0, 3)]
 # Order, status, user, restaurant, time, lines, courier, rating, tip.
 BUSINESS = [
-    ("o1", "CLOSED", "u1", "r1", "01 10", [("p1", 100, 2, 20, 9), ("p2", 50, 1, 0, 3)], "c1", 5, 10),
+    ("o1", "CLOSED", "u1", "r1", "01 10", TWO_DISHES, "c1", 5, 10),
     ("o2", "CANCELLED", "u2", "r1", "01 11", [("p1", 100, 1, 0, 5)], "c1", 1, 0),
     ("o3", "OPEN", "u1", "r2", "01 11", [("p3", 1000, 1, 0, 0)], "c2", 2, 0),
     ("o4", "CLOSED", "u2", "r1", "01 18", [("p2", 50, 4, 10, 8)], "c1", 4, 30),
@@ -40,7 +44,8 @@ LEDGER = [
 
 @pytest.fixture(scope="module")
 def staging(stage):
-    staged = [make.user("u1", "Иван"), make.user("u2"), make.courier("c1"), make.courier("c2", "Lee")]
+    staged = [make.user("u1", "Иван"), make.user("u2")]
+    staged += [make.courier("c1"), make.courier("c2", "Lee")]
     staged += [make.restaurant("r1", {"p1": 100, "p2": 50})]
     staged += [make.restaurant("r2", {"p3": 1000}, "Beta")]
     for key, status, user, restaurant, hour, items, courier, rate, tip in BUSINESS:

@@ -34,7 +34,8 @@ def test_distinct_customers_are_within_five_percent(spark, folder):
 
 def test_quantiles_are_within_one_percent_of_rank(spark, folder):
     orders = exact("settlement_by_order", folder).dropna(subset="total_sum")
-    values = {key: sorted(map(float, sums)) for key, sums in orders.groupby("restaurant_id").total_sum}
+    totals = orders.groupby("restaurant_id").total_sum
+    values = {restaurant: sorted(map(float, sums)) for restaurant, sums in totals}
     found = business.approx_order_value_quantiles(spark, folder).collect()
     assert len(found) == len(values)
     for restaurant, n, *estimates in found:

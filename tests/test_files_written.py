@@ -30,7 +30,8 @@ def lines_of(warehouse, table):
 def test_statements_hold_exactly_the_settlement(warehouse, staging, messy_dir):
     exports.export_statements(warehouse, StagedStar(staging))
     read_back = exports.read_statements(warehouse).collect()
-    assert sorted(row.document for row in read_back) == sorted(lines_of(warehouse, exports.STATEMENTS))
+    lines = lines_of(warehouse, exports.STATEMENTS)
+    assert sorted(row.document for row in read_back) == sorted(lines)
 
     found = {}
     for row in read_back:

@@ -19,7 +19,8 @@ JULY_1, JULY_2 = date(2024, 7, 1), date(2024, 7, 2)
 EVENING = trip("d1", "2024-07-01 23:59:59.5", address="Ёлка 🏠", note=None)
 SAME_SECOND = trip("d2", "2024-07-01 23:59:59.7", rate=4.5)
 MIDNIGHT = trip("d3", "2024-07-02 00:00:00.25")
-FIRST_PULL = make.pull(DELIVERY_PAGES, 1, [EVENING, trip(None, None)], [EVENING, SAME_SECOND, MIDNIGHT])
+PAGES = [EVENING, trip(None, None)], [EVENING, SAME_SECOND, MIDNIGHT]
+FIRST_PULL = make.pull(DELIVERY_PAGES, 1, *PAGES)
 BROKEN_OFF = make.response(DELIVERY_PAGES, 2, 0, [trip("d4", "2024-07-03 10:00:00")])
 
 
@@ -47,7 +48,8 @@ def test_a_rerun_replaces_only_its_day(warehouse, feed):
     rates = rows(DELIVERIES.with_fields(warehouse.read(table)), "delivery_id", "rate")
     assert (written.rows, rates) == (1, [("d1", 1), ("d2", None), ("d3", 5)])
     assert second_day in warehouse.folders(table)
-    assert rows(warehouse.read(ingest.unusable_records_table(DELIVERIES)), "reason") == [("no_key",)]
+    unusable = warehouse.read(ingest.unusable_records_table(DELIVERIES))
+    assert rows(unusable, "reason") == [("no_key",)]
     assert warehouse.cursor(DELIVERIES.name) == {
         "last_order_ts": "2024-07-02 00:00:00.250000",
         "next_load_ts": "2024-07-02 00:00:01",
@@ -64,7 +66,7 @@ def test_resuming_from_the_saved_cursor_stages_nothing_twice(warehouse, feed):
     assert warehouse.cursor(DELIVERIES.name) == before.cursor(DELIVERIES.name)
 
 
-@pytest.mark.parametrize("text", [None, "{}", "not json", '{"next_load_ts": "2024-02-30 00:00:00"}'])
+@pytest.mark.parametrize("text", [None, "{}", "text", '{"next_load_ts": "2024-02-30 00:00:00"}'])
 def test_an_unreadable_cursor_means_the_start_of_the_feed(stage, text):
     settings = stage(make.setting("deliveries", settings=text)).raw(SETTINGS)
     assert ingest.inherited_start(settings) == datetime(2022, 1, 1)
@@ -74,7 +76,8 @@ def test_offsets_resume_across_runs_and_miss_early_ids(warehouse, feed):
     first = make.pull(COURIER_PAGES, 1, listed("b", "c"))
     second = make.pull(COURIER_PAGES, 2, listed("a", "b"), listed("c", "d"))
     logs = (first, first + second, first + second)
-    assert [ingest.stage_couriers_from_offset(warehouse, feed(*log)).rows for log in logs] == [2, 2, 0]
+    runs = [ingest.stage_couriers_from_offset(warehouse, feed(*log)) for log in logs]
+    assert [written.rows for written in runs] == [2, 2, 0]
     staged = rows(warehouse.read(ingest.STG_COURIERS), "list_position", "courier_id")
     assert staged == [(0, "b"), (1, "c"), (2, "c"), (3, "d")]
     assert rows(warehouse.read(ingest.COURIER_OFFSETS), "city_id", "saved_offset") == [(1, 4)]

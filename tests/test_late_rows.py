@@ -2,12 +2,14 @@
 
 import json
 from datetime import date
+from shutil import copytree
 
 import pytest
 
 from dishledger.model import tables
 from dishledger.plans import monthly, repairs
-from dishledger.plans.loads import run_loads
+from dishledger.plans.layers import run_loads
+from dishledger.reports.warehouse_health import integrity, rows_left_out
 from dishledger.sources.typed import quarantine
 from dishledger.sources.warehouse import Warehouse
 from dishledger.sources.writes import rejects_table
@@ -40,11 +42,20 @@ def staging(stage):
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, staging, tmp_path_factory):
+def history(spark, staging, tmp_path_factory):
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("late"))
     for visible in (staging.before(LATER), staging, staging):
         run_loads(warehouse, visible)
-    return warehouse
+    return warehouse.root
+
+
+@pytest.fixture
+def loaded(spark, history, tmp_path):
+    return Warehouse(spark, copytree(history, tmp_path / "copy"))
+
+
+def violations(warehouse):
+    return rows(integrity(warehouse).where("violating_rows > 0"), "entity_name", "rule")
 
 
 def test_updates_overwrite_only_what_they_should(loaded):
@@ -63,6 +74,13 @@ def test_unusable_rows_are_set_aside_once_with_a_reason(loaded):
     assert rows(quarantine(loaded), "source_table", "payload", "reason") == [
         ("ordersystem_users", '{"name": "cut', "not_json")
     ]
+    assert rows(rows_left_out(loaded)) == [
+        ("dm_orders", "behind_cursor", 1),
+        ("dm_orders", "unknown_user", 1),
+        ("dm_timestamps", "behind_cursor", 1),
+        ("fct_product_sales", "behind_cursor", 1),
+        ("ordersystem_users", "not_json", 1),
+    ]
 
 
 def test_the_settlement_is_restated_once(loaded, staging):
@@ -87,3 +105,23 @@ def test_delivery_keys_are_filled_once(loaded):
     fact = loaded.read(tables.FCT_DELIVERIES).where("order_ref is not null")
     assert rows(fact, "delivery_id", "month") == [("d1", "2024-04"), ("d2", "2024-04")]
     assert loaded.partitions(tables.FCT_DELIVERIES) == ["2024-04"]
+
+
+def test_a_reload_reaches_only_as_far_as_it_looks_back(loaded):
+    users, left_out = rows(loaded.read(tables.DM_USERS), "user_name"), rows(rows_left_out(loaded))
+    assert repairs.reload_late_rows(loaded, make.at(TEN)).isEmpty()
+    adjustments = repairs.reload_late_rows(loaded, make.at("2023-01-01"))
+    assert rows(adjustments, "action", "reward_adjustment") == [("update", 3000)]
+    assert rows(loaded.read(tables.FCT_PRODUCT_SALES), "total_sum") == [(100,), (4000,)]
+    assert rows(loaded.read(tables.DM_USERS), "user_name") == users
+    assert rows(rows_left_out(loaded)) == left_out
+
+
+def test_damage_is_detected_and_a_rebuild_mends_it(loaded):
+    users = loaded.read(tables.DM_USERS)
+    loaded.store(tables.DM_USERS, users.union(users))
+    loaded.store(tables.DM_COURIERS, loaded.read(tables.DM_COURIERS).where("courier_id != 'c1'"))
+    assert violations(loaded) == [("dm_users", "unique_key"), ("fct_deliveries", "courier_ref")]
+    repairs.rebuild_star(loaded)
+    assert violations(loaded) == []
+    assert loaded.read(tables.FCT_PRODUCT_SALES).count() == 2

@@ -32,7 +32,8 @@ def table(frame):
 
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    ordered_pairs = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return ordered_pairs / (positives * negatives)
 
 
 def test_adjusted_ratings_equal_the_sweeps_done_row_by_row(spark, messy_dir):
@@ -88,7 +89,9 @@ def test_the_forecast_ignores_the_days_it_predicts(spark, messy_dir):
     star = star_of(spark, messy_dir)
     revenue = {
         (restaurant, day.toordinal()): amount or 0
-        for restaurant, day, amount in rows(star.settlement, *star.settlement.columns[:2], "orders_total_sum")
+        for restaurant, day, amount in rows(
+            star.settlement, "restaurant_id", "settlement_date", "orders_total_sum"
+        )
     }
     full = rows(forecast.revenue_forecast(star, JULY_1))
     for restaurant, day, expected, actual, baseline in full:
@@ -126,7 +129,8 @@ def test_everyone_gets_as_many_new_products_as_exist(spark, messy_dir):
     past, _ = purchases(messy_dir)
     found = table(recommendations.recommend(star_of(spark, messy_dir), JUNE_17, count=12))
     for user, known in past.groupby("user_id").product_id.agg(set).items():
-        own, allowed = found[found.user_id == user].sort_values("list_rank"), set(past.product_id) - known
+        own = found[found.user_id == user].sort_values("list_rank")
+        allowed = set(past.product_id) - known
         assert list(own.list_rank) == list(range(1, min(12, len(allowed)) + 1))
         assert own.product_id.is_unique and set(own.product_id) <= allowed
         assert own.score.is_monotonic_decreasing
@@ -145,7 +149,8 @@ def test_segments_explain_most_of_the_variance(spark, sample):
     scaled = (logs - logs.mean()) / logs.std(ddof=0)
     within = scaled - scaled.groupby(users.segment).transform("mean")
     assert (within**2).sum().sum() < 0.3 * (scaled**2).sum().sum()
-    assert scaled.revenue.groupby(users.segment).mean().sort_values().index.tolist() == [0, 1, 2, 3, 4]
+    by_revenue = scaled.revenue.groupby(users.segment).mean().sort_values()
+    assert list(by_revenue.index) == [0, 1, 2, 3, 4]
 
 
 def test_models_cope_with_a_single_order(stage):

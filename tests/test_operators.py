@@ -55,7 +55,8 @@ def test_comparisons_take_null_as_equal_to_null(spark):
 
 def test_surrogate_ids_keep_key_parts_apart(spark):
     keys = [("ab", "c"), ("a", "bc"), ("abc", ""), ("1:a", "b"), ("a", None)]
-    ids = [value for (value,) in rows(spark.createDataFrame(keys, ["x", "y"]), surrogate_id("x", "y"))]
+    frame = spark.createDataFrame(keys, ["x", "y"])
+    ids = [value for (value,) in rows(frame, surrogate_id("x", "y"))]
     assert ids[0] is None and len(set(ids)) == len(keys)
 
 
@@ -109,7 +110,8 @@ def test_frequent_sets_use_each_shops_own_threshold(spark):
         expected += [(shop, list(items), size, n) for items, n in frequent.items()]
     data += [("large", 0, f"rare{n}") for n in range(300)]
 
-    found = frequent_sets(spark.createDataFrame(data, ["shop", "basket", "item"]), 3, Decimal("0.1"))
+    frame = spark.createDataFrame(data, ["shop", "basket", "item"])
+    found = frequent_sets(frame, 3, Decimal("0.1"))
     assert rows(found, "shop", "items", "all_baskets", "baskets") == sorted(expected)
     assert max(len(items) for _, items, _, _ in expected) >= 4
 
@@ -125,7 +127,8 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
             expected.append([times[-1], times[-1], 0])
         expected[-1][1:] = times[-1], expected[-1][2] + 1
 
-    frame = spark.createDataFrame([("c", time, 1) for time in times], "c string, t timestamp_ntz, n int")
+    data = [("c", time, 1) for time in times]
+    frame = spark.createDataFrame(data, "c string, t timestamp_ntz, n int")
     found = sessions(frame, "c", "t", gap, ["n"])
     assert rows(found, "first_ts", "last_ts", "n") == list(map(tuple, expected))
 

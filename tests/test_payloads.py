@@ -103,7 +103,7 @@ def test_array_elements_keep_their_values_and_unescape_letters(spark):
 
 
 def test_the_field_profile_reports_types_as_written(stage):
-    payload = '{"s": "1", "n": 1.5, "b": false, "z": null, "l": [1], "o": {"i": 1}, "r": 1, "r": ""}'
+    payload = '{"s":"1", "n":1.5, "b":false, "z":null, "l":[1], "o":{"i":1}, "r":1, "r":""}'
     staging = stage(make.altered(make.user("u1"), object_value=payload))
     assert dict(rows(field_profile(staging), "field", "json_type")) == {
         "s": "string",

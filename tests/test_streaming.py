@@ -17,6 +17,8 @@ from tests import builders as make
 from tests.builders import at, line
 from tests.comparing import rows
 
+pytestmark = pytest.mark.usefixtures("long_history")
+
 
 class Landing:
     """Folders into which files arrive. Each drain restarts the job from what is stored."""
@@ -72,7 +74,8 @@ def test_the_tier_follows_the_ratings_and_a_cancellation_withdraws_pay(landing):
     known = [make.user("u1"), make.restaurant("r1", {"p1": 1}), make.courier("c1")]
     orders = [make.order("o1", hour(10)), make.order("o2", hour(11))]
     trips = [make.delivery("d1", hour(9), "o1", rate=5), make.delivery("d2", hour(9), "o2", rate=2)]
-    assert stream.drain(*known, *orders, *trips) == [("c1", 2024, 4, 2, None, 3.5, None, 100, 0, 100)]
+    ledger = stream.drain(*known, *orders, *trips)
+    assert ledger == [("c1", 2024, 4, 2, None, 3.5, None, 100, 0, 100)]
     late = [make.order("o2", hour(8), "CANCELLED"), make.event("o1", hour(10), line("p1", 3000))]
     assert stream.drain(*late) == [("c1", 2024, 4, 1, 3000, 5.0, 750, 300, 0, 300)]
 
@@ -83,7 +86,8 @@ def test_a_batch_that_failed_before_publishing_is_not_lost(spark, landing):
     arrivals = make.user("u1", "New", hour(10)), make.altered(make.user("u2"), object_value="{")
     with pytest.raises(StreamingQueryException):
         stream.drain(*arrivals, warehouse=StoppingWarehouse(spark, stream.root, star.USERS.table))
-    assert stream.drain(make.user("u1", "Old", hour(9))) == [("u1", "New", "u1-login", at(hour(10)))]
+    users = stream.drain(make.user("u1", "Old", hour(9)))
+    assert users == [("u1", "New", "u1-login", at(hour(10)))]
     assert rows(quarantine(stream.warehouse()), "payload") == [("{",)]
 
     with pytest.raises(ValueError, match="another job"):
