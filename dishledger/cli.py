@@ -12,28 +12,43 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.functions.times import as_moment
-from dishledger.model.star import StoredStar
+from dishledger.model.star import StoredStar, create_views
 from dishledger.plans import daily, exchange, exports, ingest, monthly, repairs
 from dishledger.queries.catalog import QUERIES
-from dishledger.reports import audits, couriers, customers, restaurants, warehouse_health
+from dishledger.reports import (
+    audits,
+    couriers,
+    customers,
+    restaurants,
+    staging_health,
+    warehouse_health,
+)
 from dishledger.session import build_session
 from dishledger.sources.database import Database
 from dishledger.sources.pages import Feed
 from dishledger.sources.service import CourierService
 from dishledger.sources.staging import COURIER_PAGES, DELIVERY_PAGES, Staging, input_path
 from dishledger.sources.warehouse import Warehouse
-from dishledger.streaming import feed, operations, payouts
+from dishledger.streaming.delivery_match import DeliveryMatchStream
+from dishledger.streaming.feed import FeedIngestStream
+from dishledger.streaming.hourly_sales import HourlySalesStream
+from dishledger.streaming.payouts import LedgerStream, SettlementStream, UsersStream
 from dishledger.streaming.runner import follow_folder
+from dishledger.streaming.shifts import ShiftsStream
+from dishledger.streaming.stuck_orders import StuckOrdersStream
 
 STREAMS = {
-    "users": payouts.users_job,
-    "settlement": payouts.settlement_job,
-    "ledger": payouts.ledger_job,
-    "feed-ingest": feed.feed_ingest_job,
-    "hourly-sales": operations.hourly_sales_job,
-    "delivery-match": operations.delivery_match_job,
-    "stuck-orders": operations.stuck_orders_job,
-    "shifts": operations.shifts_job,
+    job.name: job
+    for job in (
+        UsersStream,
+        SettlementStream,
+        LedgerStream,
+        FeedIngestStream,
+        HourlySalesStream,
+        DeliveryMatchStream,
+        StuckOrdersStream,
+        ShiftsStream,
+    )
 }
 
 REPORTS = {
@@ -73,6 +88,8 @@ _OPTIONS = {
     "--run-date": {"required": True, "type": date.fromisoformat},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first date, included"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last date, included"},
+    "--since": {"default": date.min, "type": date.fromisoformat, "help": "first date, if not all"},
+    "--until": {"default": date.max, "type": date.fromisoformat, "help": "last date, if not all"},
     "--url": {"required": True},
     "--secrets": {"type": Path, "help": "JSON file of HTTP headers or JDBC properties"},
     "--schema": {"help": "database schema of the tables"},
@@ -81,6 +98,7 @@ _OPTIONS = {
     "stream": {"choices": STREAMS},
     "report": {"choices": REPORTS},
     "part": {"choices": REPAIRS},
+    "statement": {"help": "Spark SQL, such as 'select * from dm_courier_ledger'"},
     "query": {"choices": QUERIES, "metavar": "query"},
 }
 _STAGING = ("--input", "--secrets", "--schema")
@@ -131,7 +149,7 @@ def close_month(run: Context) -> None:
 
 def backfill_ledger(run: Context) -> None:
     """Compute courier pay for all months that a range of dates touches."""
-    monthly.update_ledger(run.warehouse(), run.args.first, run.args.last)
+    monthly.update_ledger(run.warehouse(), run.args.since, run.args.until)
 
 
 def pull_feeds(run: Context) -> None:
@@ -143,7 +161,7 @@ def pull_feeds(run: Context) -> None:
 def stage_days(run: Context) -> None:
     """Stage, or stage again, a range of days from the delivery response log."""
     deliveries = Feed(run.staging().raw(DELIVERY_PAGES))
-    ingest.stage_delivery_days(run.warehouse(), deliveries, run.args.first, run.args.last)
+    ingest.stage_delivery_days(run.warehouse(), deliveries, run.args.since, run.args.until)
 
 
 def resume_feeds(run: Context) -> None:
@@ -159,8 +177,8 @@ def repair(run: Context) -> DataFrame | None:
 
 
 def reload_late_rows(run: Context) -> DataFrame:
-    """Load the skipped rows from the first date on, and restate the settlement."""
-    return repairs.reload_late_rows(run.warehouse(), as_moment(run.args.first))
+    """Load the skipped rows from a date on, and restate the settlement."""
+    return repairs.reload_late_rows(run.warehouse(), as_moment(run.args.since))
 
 
 def export(run: Context) -> None:
@@ -202,6 +220,12 @@ def report(run: Context) -> DataFrame:
     return REPORTS[run.args.report](StoredStar(run.warehouse()))
 
 
+def sql(run: Context) -> DataFrame:
+    """Run SQL over the stored dimensions, facts and marts."""
+    create_views(run.warehouse())
+    return run.spark.sql(run.args.statement)
+
+
 def query(run: Context) -> DataFrame:
     """Run a query straight from a folder of input tables."""
     return QUERIES[run.args.query](run.spark, run.args.input)
@@ -212,6 +236,13 @@ def status(run: Context) -> DataFrame:
     return daily.summary(run.warehouse())
 
 
+def backlog(run: Context) -> DataFrame:
+    """Count the staged rows that lie after each of the warehouse's cursors."""
+    warehouse = run.warehouse()
+    cursors = {name: warehouse.cursor_time(name) for name in staging_health.CURSOR_ENTITIES}
+    return staging_health.backlog(run.staging(), cursors)
+
+
 def check_integrity(run: Context) -> None:
     """Fail if a stored key is repeated or a surrogate id has no parent."""
     broken = warehouse_health.integrity(run.warehouse()).where("violating_rows > 0").collect()
@@ -233,20 +264,22 @@ _COMMANDS: dict[Callable[[Context], DataFrame | None], tuple[str, ...]] = {
     daily_refresh: ("--warehouse", "--run-date", *_STAGING),
     catch_up: ("--warehouse", "--first", "--last", *_STAGING),
     close_month: ("--warehouse", "--run-date"),
-    backfill_ledger: ("--warehouse", "--first", "--last"),
+    backfill_ledger: ("--warehouse", "--since", "--until"),
     pull_feeds: ("--warehouse", "--url", "--secrets", "--first", "--last"),
-    stage_days: ("--warehouse", "--first", "--last", *_STAGING),
+    stage_days: ("--warehouse", "--since", "--until", *_STAGING),
     resume_feeds: ("--warehouse", *_STAGING),
     repair: ("part", "--warehouse", "--output"),
-    reload_late_rows: ("--warehouse", "--first", "--output"),
+    reload_late_rows: ("--warehouse", "--since", "--output"),
     export: ("--warehouse",),
     send_marts: ("--warehouse", "--url", "--secrets", "--schema"),
     stream: ("stream", "--input", "--warehouse", "--every", "--files-per-batch"),
     stream_result: ("stream", "--warehouse", "--output"),
     compact_stream: ("stream", "--warehouse"),
     report: ("report", "--warehouse", "--output"),
+    sql: ("statement", "--warehouse", "--output"),
     query: ("query", "--input", "--output"),
     status: ("--warehouse",),
+    backlog: ("--warehouse", *_STAGING),
     check_integrity: ("--warehouse",),
     rows_left_out: ("--warehouse", "--output"),
     unused_folders: ("--warehouse",),

@@ -32,6 +32,16 @@ def total_or_zero(amount: Column | str, sql_type: str = TOTAL) -> Column:
     return or_zero(F.sum(amount), sql_type)
 
 
+def array_total(amounts: Column | str, sql_type: str = TOTAL) -> Column:
+    """The sum of an array of amounts, skipping nulls; 0 if the array is empty or null."""
+    added = F.aggregate(
+        F.array_compact(amounts),
+        F.lit(0).cast(sql_type),
+        lambda so_far, amount: (so_far + amount).cast(sql_type),
+    )
+    return or_zero(added, sql_type)
+
+
 def share(amount: Column, fraction: Column | Decimal) -> Column:
     """A fraction of a total, exact for whole percentages."""
     return (amount.cast(TOTAL) * F.lit(fraction)).cast(PAYOUT)

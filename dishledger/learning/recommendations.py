@@ -17,6 +17,7 @@ from dishledger.session import in_parallel
 
 # Each user is credited with this many further orders, spread like those of the whole platform.
 _PRIOR_ORDERS = 3.0
+_BLOCK = 10_000
 
 
 def recommend(star: Star, learnt_before: date, count: int = 10) -> DataFrame:
@@ -27,50 +28,61 @@ def recommend(star: Star, learnt_before: date, count: int = 10) -> DataFrame:
     for everyone, and a user who knows k of them needs only the first k + `count`. The same holds
     for the platform's own ranking, which stands in for all the restaurants a user has not tried.
     """
-    past = F.col("ts") < moment(learnt_before)
     sales = pin(
         closed(star.sales)
-        .where(past)
+        .where(F.col("ts") < moment(learnt_before))
         .join(star.orders.select("order_key", "user_id"), "order_key")
         .select("user_id", "order_key", "restaurant_id", "product_id")
     )
-    orders = F.count_distinct("order_key")
-    visits = sales.groupBy("user_id", "restaurant_id").agg(
-        orders.alias("visits"), F.count_distinct("product_id").alias("known")
+    bought = sales.select("user_id", "product_id").distinct()
+    # Spark applies a limit on a row number in every task before it shuffles.
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (
+        _candidates(sales, bought, count)
+        .groupBy("user_id", "product_id")
+        .agg(F.max("score").alias("score"))
+        .join(bought, ["user_id", "product_id"], "left_anti")
+        .withColumn("list_rank", F.row_number().over(best_first))
+        .where(F.col("list_rank") <= count)
+        .select("user_id", "list_rank", "product_id", "score")
+    )
+
+
+def _candidates(sales: DataFrame, bought: DataFrame, count: int) -> DataFrame:
+    """Scored products from the top of each ranking that concerns a user."""
+    per_restaurant = sales.groupBy("user_id", "restaurant_id").agg(
+        F.count_distinct("order_key").alias("visits"), F.count_distinct("product_id").alias("known")
     )
-    by_popularity = [F.desc("orders"), "product_id"]
     dishes = sales.groupBy("restaurant_id", "product_id").agg(F.count("*").alias("orders"))
     products = dishes.groupBy("product_id").agg(F.max("orders").alias("orders"))
+    by_popularity = [F.desc("orders"), "product_id"]
     visits, menus, charts = in_parallel(
-        star.spark,
+        sales.sparkSession,
         [
-            lambda: pin(visits),
+            lambda: pin(per_restaurant),
             lambda: with_position(dishes, ["restaurant_id"], by_popularity, "place"),
             lambda: with_position(products, [], by_popularity, "place"),
         ],
     )
-    all_visits = visits.agg(F.sum("visits")).first()[0] or 1
-    prior = _PRIOR_ORDERS * F.col("orders") / all_visits
-    busy = visits.groupBy("restaurant_id").agg(F.sum("visits").alias("restaurant_visits"))
+    prior = _PRIOR_ORDERS * F.col("orders") / (visits.agg(F.sum("visits")).first()[0] or 1)
+    habit = F.col("visits") * F.col("orders") / F.col("all_visits")
 
-    bought = sales.select("user_id", "product_id").distinct()
-    users = bought.groupBy("user_id").agg(F.count("*").alias("known"))
-    places = F.explode(F.sequence(F.lit(0), F.col("known") + count - 1)).alias("place")
+    busy = visits.groupBy("restaurant_id").agg(F.sum("visits").alias("all_visits"))
     menus = lookup(menus, busy, "restaurant_id")
-    familiar = lookup(visits.select("*", places), menus, "restaurant_id", "place", how="inner")
-    popular = lookup(users.select("*", places), charts, "place", how="inner")
-    own_part = F.col("visits") * F.col("orders") / F.col("restaurant_visits")
-    candidates = familiar.select("user_id", "product_id", (own_part + prior).alias("score")).union(
+    familiar = lookup(_top_places(visits, count), menus, "restaurant_id", "place", how="inner")
+    users = bought.groupBy("user_id").agg(F.count("*").alias("known"))
+    popular = lookup(_top_places(users, count), charts, "place", how="inner")
+    return familiar.select("user_id", "product_id", (habit + prior).alias("score")).union(
         popular.select("user_id", "product_id", prior.alias("score"))
     )
 
-    # Spark applies a limit on a row number in every task before it shuffles.
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (
-        candidates.groupBy("user_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(bought, ["user_id", "product_id"], "left_anti")
-        .withColumn("list_rank", F.row_number().over(best_first))
-        .where(F.col("list_rank") <= count)
-        .select("user_id", "list_rank", "product_id", "score")
-    )
+
+def _top_places(rows: DataFrame, count: int) -> DataFrame:
+    """Repeat each row for the first `known` + `count` places of a ranking.
+
+    The places are dealt out in blocks, because the guest account knows much of the catalogue.
+    """
+    last = F.col("known") + count - 1
+    blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCK))))
+    places = F.sequence("block", F.least(F.col("block") + _BLOCK - 1, last))
+    return blocks.hint("rebalance").withColumn("place", F.explode(places)).drop("block")

@@ -35,6 +35,7 @@ DIMENSIONS = {
     "orders": tables.DM_ORDERS,
 }
 FACTS = {"sales": tables.FCT_PRODUCT_SALES, "deliveries": tables.FCT_DELIVERIES}
+MARTS = {"settlement": tables.DM_SETTLEMENT_REPORT, "ledger": tables.DM_COURIER_LEDGER}
 
 
 class Star:
@@ -168,3 +169,9 @@ class StoredStar(RebuiltStar):
         super().__init__(state, tariff)
         for member, table in (DIMENSIONS | FACTS).items():
             setattr(self, member, state.read(table))
+
+
+def create_views(state: Snapshot) -> None:
+    """Make the stored dimensions, facts and marts available to Spark SQL under their names."""
+    for table in (DIMENSIONS | FACTS | MARTS).values():
+        state.read(table).createOrReplaceTempView(table.name)

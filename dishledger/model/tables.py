@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.keys import surrogate_id
 from dishledger.functions.times import month_text
-from dishledger.sources.warehouse import Table
+from dishledger.sources.warehouse import Table, ddl
 
 
 def _order_month() -> Column:
@@ -130,12 +130,6 @@ LEDGER_MEASURES = {
     "courier_reward_sum": "decimal(28,4)",
 }
 
-
-def ddl(types: dict[str, str]) -> str:
-    """Column definitions for a mapping from names to SQL types."""
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
-
-
 DM_SETTLEMENT_REPORT = Table(
     "dm_settlement_report",
     f"""restaurant_id string, restaurant_name string, settlement_date date,

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.money import PAYOUT
+from dishledger.functions.money import PAYOUT, array_total
 from dishledger.functions.times import day_of, month_text
 from dishledger.model.marts import with_restaurant_name
 from dishledger.model.star import Star
-from dishledger.model.tables import SETTLEMENT_MEASURES, ddl
+from dishledger.model.tables import SETTLEMENT_MEASURES
 from dishledger.operators.joins import lookup
 from dishledger.operators.ordered import with_position
-from dishledger.sources.warehouse import AUDIT_COLUMNS, Snapshot, Table, Warehouse
+from dishledger.sources.warehouse import AUDIT_COLUMNS, Snapshot, Table, Warehouse, ddl
 
 FLAT_SALES = Table(
     "flat_sales",
@@ -73,9 +73,6 @@ def read_statements(state: Snapshot) -> DataFrame:
     ).selectExpr(
         "statement.*", "array_compact(statement.days.restaurant_reward_sum) as rewards", "document"
     )
-    reward_sum = F.aggregate(
-        "rewards", F.lit(0).cast(PAYOUT), lambda so_far, reward: (so_far + reward).cast(PAYOUT)
-    )
     return statements.select(
         "restaurant_id",
         "statement_month",
@@ -84,7 +81,7 @@ def read_statements(state: Snapshot) -> DataFrame:
         F.element_at("days.settlement_date", 1).alias("first_date"),
         F.element_at("days.settlement_date", -1).alias("last_date"),
         (F.size("days") - F.size("rewards")).alias("null_reward_days"),
-        F.when(F.size("rewards") > 0, reward_sum).alias("reward_sum"),
+        F.when(F.size("rewards") > 0, array_total("rewards", PAYOUT)).alias("reward_sum"),
         "document",
     )
 

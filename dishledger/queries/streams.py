@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.queries.common import scratch_warehouse
-from dishledger.streaming import feed, operations, payouts
+from dishledger.streaming.delivery_match import DeliveryMatchStream
+from dishledger.streaming.feed import FeedIngestStream
+from dishledger.streaming.hourly_sales import HourlySalesStream
+from dishledger.streaming.payouts import LedgerStream, SettlementStream, UsersStream
 from dishledger.streaming.runner import StreamJob, replay
+from dishledger.streaming.shifts import ShiftsStream
+from dishledger.streaming.stuck_orders import StuckOrdersStream
 
 
 def _drained(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
@@ -15,39 +20,39 @@ def _drained(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, kept current from documents that arrive out of order."""
-    return _drained(spark, data_dir, payouts.users_job())
+    return _drained(spark, data_dir, UsersStream())
 
 
 def stream_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant settlement, kept current from four streams, late rows included."""
-    return _drained(spark, data_dir, payouts.settlement_job())
+    return _drained(spark, data_dir, SettlementStream())
 
 
 def stream_courier_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-date courier pay, kept current from all six streams."""
-    return _drained(spark, data_dir, payouts.ledger_job())
+    return _drained(spark, data_dir, LedgerStream())
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct state of a delivery, staged once as its page arrives."""
-    return _drained(spark, data_dir, feed.feed_ingest_job())
+    return _drained(spark, data_dir, FeedIngestStream())
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings and bonuses per hour, before orders are settled."""
-    return _drained(spark, data_dir, operations.hourly_sales_job())
+    return _drained(spark, data_dir, HourlySalesStream())
 
 
 def stream_order_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed orders matched with their deliveries, whichever arrives first."""
-    return _drained(spark, data_dir, operations.delivery_match_job())
+    return _drained(spark, data_dir, DeliveryMatchStream())
 
 
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts on orders that stayed open for more than two hours."""
-    return _drained(spark, data_dir, operations.stuck_orders_job())
+    return _drained(spark, data_dir, StuckOrdersStream())
 
 
 def stream_courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each courier's deliveries grouped into working shifts."""
-    return _drained(spark, data_dir, operations.shifts_job())
+    return _drained(spark, data_dir, ShiftsStream())

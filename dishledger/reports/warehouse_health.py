@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.model import tables
+from dishledger.model.star import DIMENSIONS, FACTS, MARTS
 from dishledger.operators.merge import union_all
 from dishledger.sources.typed import quarantine
 from dishledger.sources.warehouse import Snapshot, Table
@@ -22,8 +23,6 @@ _PARENTS = {
     "product_ref": tables.DM_PRODUCTS,
     "order_ref": tables.DM_ORDERS,
 }
-_LOADED = (*_PARENTS.values(), tables.FCT_PRODUCT_SALES, tables.FCT_DELIVERIES)
-_MARTS = (tables.DM_SETTLEMENT_REPORT, tables.DM_COURIER_LEDGER)
 
 
 def integrity(state: Snapshot) -> DataFrame:
@@ -42,7 +41,7 @@ def integrity(state: Snapshot) -> DataFrame:
         )
 
     checks = []
-    for table in (*_LOADED, *_MARTS):
+    for table in (DIMENSIONS | FACTS | MARTS).values():
         rows = state.read(table)
         flawed = " or ".join(["count > 1", *(f"{name} is null" for name in table.key)])
         checks.append(tally(table, "unique_key", rows.groupBy(*table.key).count(), flawed))
@@ -59,7 +58,7 @@ def rows_left_out(state: Snapshot) -> DataFrame:
     broken = quarantine(state).selectExpr("source_table as entity_name", "reason")
     unusable = [
         state.read(rejects_table(table.name)).selectExpr(f"'{table.name}' as entity_name", "reason")
-        for table in _LOADED
+        for table in (DIMENSIONS | FACTS).values()
     ]
     left_out = union_all([broken, *unusable])
     return left_out.groupBy("entity_name", "reason").agg(F.count("*").alias("row_count"))

@@ -17,13 +17,12 @@ from dishledger.functions.times import day_of
 from dishledger.operators.merge import union_all
 from dishledger.operators.payloads import SOUND
 from dishledger.sources.staging import SOURCES, Source
-from dishledger.sources.warehouse import Snapshot, Table
+from dishledger.sources.warehouse import Snapshot, Table, ddl
 
 
 def typed_columns(source: Source) -> str:
     """A source's envelope columns and payload fields in DDL."""
-    envelope = [f"{name} {sql_type}" for name, sql_type in source.envelope.items()]
-    return ", ".join([*envelope, *(field.definition for field in source.fields)])
+    return ", ".join([ddl(source.envelope), *(field.definition for field in source.fields)])
 
 
 @cache

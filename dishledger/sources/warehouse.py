@@ -34,6 +34,11 @@ from dishledger.session import prepare
 AUDIT_COLUMNS = ("created_in", "changed_in")
 
 
+def ddl(types: Mapping[str, str]) -> str:
+    """Column definitions for a mapping from names to SQL types."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A stored table. `derived` computes some of its `columns` from the others at each write.

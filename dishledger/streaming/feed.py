@@ -30,33 +30,34 @@ DELIVERY_STATES = Table(
 )
 
 
-def feed_ingest_job() -> StreamJob:
-    """Stage each distinct state of a delivery once: repeats add nothing, revisions add a row."""
-
-    def result(state: Snapshot) -> DataFrame:
-        return state.read(DELIVERY_STATES).select(*DELIVERY_STATES.key)
-
-    return StreamJob("feed_ingest", (DELIVERY_PAGES,), _stage_pages, result)
+class FeedIngestStream(StreamJob):
+    """Stages each distinct state of a delivery once: repeats add nothing, revisions add a row."""
 
+    name = "feed_ingest"
+    inputs = (DELIVERY_PAGES,)
 
-def _stage_pages(update: Update, batch: Frames) -> None:
-    responses = screen_responses(batch[DELIVERY_PAGES])
-    records = screen(
-        read_records(accepted(responses), DELIVERIES),
-        not_json=F.col("verdict") == NOT_JSON,
-        bad_field=F.col("verdict") == BAD_FIELD,
-        no_key=F.isnull("delivery_id"),
-        no_time=F.isnull("order_ts"),
-    )
-    with cached(responses), cached(records):
-        in_parallel(
-            update.spark,
-            [
-                lambda: _append_new_states(update, accepted(records)),
-                lambda: set_aside(update, DELIVERY_STATES.name, rejected(records)),
-                lambda: set_aside(update, DELIVERY_PAGES.name, rejected(responses).drop("records")),
-            ],
+    def apply(self, update: Update, batch: Frames) -> None:
+        responses = screen_responses(batch[DELIVERY_PAGES])
+        failed = rejected(responses).drop("records")
+        records = screen(
+            read_records(accepted(responses), DELIVERIES),
+            not_json=F.col("verdict") == NOT_JSON,
+            bad_field=F.col("verdict") == BAD_FIELD,
+            no_key=F.isnull("delivery_id"),
+            no_time=F.isnull("order_ts"),
         )
+        with cached(responses), cached(records):
+            in_parallel(
+                update.spark,
+                [
+                    lambda: _append_new_states(update, accepted(records)),
+                    lambda: set_aside(update, DELIVERY_STATES.name, rejected(records)),
+                    lambda: set_aside(update, DELIVERY_PAGES.name, failed),
+                ],
+            )
+
+    def result(self, state: Snapshot) -> DataFrame:
+        return state.read(DELIVERY_STATES).select(*DELIVERY_STATES.key)
 
 
 def _append_new_states(update: Update, records: DataFrame) -> None:

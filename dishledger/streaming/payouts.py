@@ -6,7 +6,7 @@ contribute now. The result equals one full load, however the input is cut into b
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,10 @@ from dishledger.model.tables import (
     DM_SETTLEMENT_REPORT,
     LEDGER_MEASURES,
     SETTLEMENT_MEASURES,
-    ddl,
 )
 from dishledger.operators.tallies import Tally
 from dishledger.sources.staging import EVENTS, ORDERS, RESTAURANTS, SOURCES, USERS
-from dishledger.sources.warehouse import Snapshot, Update
+from dishledger.sources.warehouse import Snapshot, Update, ddl
 from dishledger.sources.writes import rewrite
 from dishledger.streaming import star
 from dishledger.streaming.runner import Frames, StreamJob
@@ -70,64 +69,73 @@ LIVE_LEDGER = replace(
 )
 
 
-def users_job() -> StreamJob:
-    """Keep each user's latest version; an older one that arrives later changes nothing."""
+class UsersStream(StreamJob):
+    """Keeps each user's latest version; an older one that arrives later changes nothing."""
 
-    def result(state: Snapshot) -> DataFrame:
+    name = "users"
+    inputs = (USERS,)
+    journals = (star.USERS,)
+
+    def apply(self, update: Update, batch: Frames) -> None:
+        star.take_in(update, batch)
+
+    def result(self, state: Snapshot) -> DataFrame:
         return star.USERS.read(state).select("user_id", "user_name", "user_login", "update_ts")
 
-    return StreamJob("users", (USERS,), star.take_in, result, (star.USERS,))
 
+@dataclass(frozen=True)
+class SettlementStream(StreamJob):
+    """Keeps the restaurant settlement current."""
 
-def settlement_job(tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
-    """Keep the restaurant settlement current."""
+    name = "settlement"
+    inputs = (USERS, RESTAURANTS, ORDERS, EVENTS)
+    journals = _SALES_JOURNALS
 
-    def contributions(sales: DataFrame) -> DataFrame:
-        return marts.settled_orders(sales).withColumnsRenamed(_ORDER_AMOUNTS)
+    tariff: Tariff = STANDARD_TARIFF
 
-    def apply(update: Update, batch: Frames) -> None:
+    def apply(self, update: Update, batch: Frames) -> None:
         affected = star.update_sales(update, star.take_in(update, batch))
+        now, before = update.read_new(star.SALES.table), star.SALES.read(update.base, affected)
         change = _DAY_TALLY.change(
-            added=contributions(update.read_new(star.SALES.table)),
-            withdrawn=contributions(star.SALES.read(update.base, affected)),
-        )
-        rewrite(
-            update,
-            LIVE_SETTLEMENT,
-            change,
-            lambda stored: marts.with_restaurant_payout(_DAY_TALLY.apply(stored, change), tariff),
+            added=marts.settled_orders(now).withColumnsRenamed(_ORDER_AMOUNTS),
+            withdrawn=marts.settled_orders(before).withColumnsRenamed(_ORDER_AMOUNTS),
         )
 
-    def result(state: Snapshot) -> DataFrame:
-        return state.read(LIVE_SETTLEMENT).select(*LIVE_SETTLEMENT.key, *SETTLEMENT_MEASURES)
+        def rebuild(stored: DataFrame) -> DataFrame:
+            return marts.with_restaurant_payout(_DAY_TALLY.apply(stored, change), self.tariff)
 
-    inputs = (USERS, RESTAURANTS, ORDERS, EVENTS)
-    return StreamJob("settlement", inputs, apply, result, _SALES_JOURNALS)
+        rewrite(update, LIVE_SETTLEMENT, change, rebuild)
+
+    def result(self, state: Snapshot) -> DataFrame:
+        return state.read(LIVE_SETTLEMENT).select(*LIVE_SETTLEMENT.key, *SETTLEMENT_MEASURES)
 
 
-def ledger_job(tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
-    """Keep month-to-date courier pay current, deciding the tier anew as ratings come in."""
+@dataclass(frozen=True)
+class LedgerStream(StreamJob):
+    """Keeps month-to-date courier pay current, deciding the tier anew as ratings come in."""
 
-    def contributions(deliveries: DataFrame) -> DataFrame:
-        return marts.payable(deliveries).withColumnsRenamed(_DELIVERY_AMOUNTS)
+    name = "ledger"
+    inputs = SOURCES
+    journals = (*_SALES_JOURNALS, star.COURIERS, star.DELIVERY_RECORDS, star.DELIVERIES)
 
-    def with_pay(totals: DataFrame) -> DataFrame:
-        rated = totals.withColumn("rate_avg", F.try_divide("rate_sum", "rate_sum_terms"))
-        return marts.with_courier_pay(rated, tariff)
+    tariff: Tariff = STANDARD_TARIFF
 
-    def apply(update: Update, batch: Frames) -> None:
+    def apply(self, update: Update, batch: Frames) -> None:
         affected_orders = star.update_sales(update, star.take_in(update, batch))
         affected = star.update_deliveries(update, affected_orders)
+        now = update.read_new(star.DELIVERIES.table)
+        before = star.DELIVERIES.read(update.base, affected)
         change = _MONTH_TALLY.change(
-            added=contributions(update.read_new(star.DELIVERIES.table)),
-            withdrawn=contributions(star.DELIVERIES.read(update.base, affected)),
-        )
-        rewrite(
-            update, LIVE_LEDGER, change, lambda stored: with_pay(_MONTH_TALLY.apply(stored, change))
+            added=marts.payable(now).withColumnsRenamed(_DELIVERY_AMOUNTS),
+            withdrawn=marts.payable(before).withColumnsRenamed(_DELIVERY_AMOUNTS),
         )
 
-    def result(state: Snapshot) -> DataFrame:
-        return state.read(LIVE_LEDGER).select(*LIVE_LEDGER.key, *LEDGER_MEASURES)
+        def rebuild(stored: DataFrame) -> DataFrame:
+            totals = _MONTH_TALLY.apply(stored, change)
+            rated = totals.withColumn("rate_avg", F.try_divide("rate_sum", "rate_sum_terms"))
+            return marts.with_courier_pay(rated, self.tariff)
 
-    journals = (*_SALES_JOURNALS, star.COURIERS, star.DELIVERY_RECORDS, star.DELIVERIES)
-    return StreamJob("ledger", SOURCES, apply, result, journals)
+        rewrite(update, LIVE_LEDGER, change, rebuild)
+
+    def result(self, state: Snapshot) -> DataFrame:
+        return state.read(LIVE_LEDGER).select(*LIVE_LEDGER.key, *LEDGER_MEASURES)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +23,27 @@ from dishledger.streaming.journal import Journal
 Frames = Mapping[Input, DataFrame]
 
 
-@dataclass(frozen=True)
-class StreamJob:
-    """A job that `apply`s batches of its `inputs` to stored tables, from which `result` reads.
+class StreamJob(ABC):
+    """A job that keeps stored tables current from streams of its `inputs`.
 
-    `upstream` may transform each stream before it is cut into batches, also with stateful
-    operators.
+    No job uses a watermark, because rows come in weeks late and must still count.
     """
 
-    name: str
-    inputs: tuple[Input, ...]
-    apply: Callable[[Update, Frames], None]
-    result: Callable[[Snapshot], DataFrame]
-    journals: tuple[Journal, ...] = ()
-    upstream: Callable[[DataFrame], DataFrame] = lambda stream: stream
+    name: ClassVar[str]
+    inputs: ClassVar[tuple[Input, ...]]
+    journals: ClassVar[tuple[Journal, ...]] = ()
+
+    def upstream(self, stream: DataFrame) -> DataFrame:
+        """Transform an input before it is cut into batches, for instance by stateful operators."""
+        return stream
+
+    @abstractmethod
+    def apply(self, update: Update, batch: Frames) -> None:
+        """Bring the stored tables up to date with one batch of each input."""
+
+    @abstractmethod
+    def result(self, state: Snapshot) -> DataFrame:
+        """Read the job's result from the stored tables."""
 
     def start(
         self, warehouse: Warehouse, streams: Frames, every: str | None = None

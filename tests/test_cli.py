@@ -9,7 +9,7 @@ from dishledger.queries import plain_sql
 from dishledger.sources.staging import USERS
 from dishledger.sources.warehouse import Warehouse
 from tests import builders as make
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, rows, run_sql
 
 
 def run(*words):
@@ -37,6 +37,28 @@ def test_reports_on_a_warehouse_equal_those_on_staging(spark, root, messy_dir, t
     assert_same_rows(written.toArrow(), run_sql(plain_sql.statement(name), messy_dir))
 
 
+@pytest.mark.parametrize(
+    ("words", "shown"),
+    [
+        (["sql", "select count(*) > 0 from dm_orders join dm_users using (user_id)"], "true"),
+        (["status"], "dm_settlement_report"),
+        (["rows-left-out"], "unknown_user"),
+        (["check-integrity"], ""),
+        (["unused-folders"], ""),
+    ],
+)
+def test_a_warehouse_can_be_inspected(root, capsys, words, shown):
+    run(*words, "--warehouse", root)
+    assert shown in capsys.readouterr().out
+
+
+def test_the_backlog_is_measured_from_the_warehouses_cursors(spark, root, messy_dir):
+    words = ["backlog", "--warehouse", str(root), "--input", messy_dir]
+    args = cli.build_parser().parse_args(words)
+    pending = dict(rows(args.command(cli.Context(spark, args)), "entity_name", "pending_rows"))
+    assert len(pending) == 7 and pending["dm_timestamps"] == 0
+
+
 def test_an_export_prints_its_folders(root, capsys):
     run("export", "--warehouse", root)
     printed = capsys.readouterr().out

@@ -11,7 +11,7 @@ from dishledger.plans.exchange import pull_feeds
 from dishledger.sources.pages import Feed, read_records
 from dishledger.sources.service import CourierService, CourierServiceSource
 from dishledger.sources.staging import COURIERS
-from dishledger.streaming.feed import feed_ingest_job
+from dishledger.streaming.feed import FeedIngestStream
 from tests.builders import trip
 from tests.comparing import rows
 
@@ -73,7 +73,7 @@ def test_a_lasting_failure_fails_the_job(spark, trouble, message):
 
 
 def test_a_stream_resumes_at_its_checkpoint(spark, warehouse):
-    job, service = feed_ingest_job(), connect(spark)
+    job, service = FeedIngestStream(), connect(spark)
     for hours, expected in ((6, 52), (24, len(TRIPS))):
         stream = service.follow_deliveries(DAY, DAY + timedelta(hours=hours))
         assert job.drain(warehouse, {job.inputs[0]: stream}).count() == expected

@@ -11,8 +11,14 @@ from dishledger.sources.staging import DELIVERY_PAGES
 from dishledger.sources.typed import quarantine
 from dishledger.sources.warehouse import Warehouse
 from dishledger.sources.writes import rejects_table
-from dishledger.streaming import feed, operations, payouts, star
+from dishledger.streaming import star
+from dishledger.streaming.delivery_match import DeliveryMatchStream
+from dishledger.streaming.feed import DELIVERY_STATES, FeedIngestStream
+from dishledger.streaming.hourly_sales import HourlySalesStream
+from dishledger.streaming.payouts import LedgerStream, SettlementStream, UsersStream
 from dishledger.streaming.runner import follow_folder
+from dishledger.streaming.shifts import ShiftsStream
+from dishledger.streaming.stuck_orders import StuckOrdersStream
 from tests import builders as make
 from tests.builders import at, line
 from tests.comparing import rows
@@ -55,7 +61,7 @@ def hour(number):
 
 
 def test_sales_wait_for_parents_and_move_with_a_late_winner(spark, landing):
-    stream = landing(payouts.settlement_job())
+    stream = landing(SettlementStream())
     sale = make.event("o1", hour(10), line("p1", 100, paid=5))
     assert stream.drain(make.order("o1", hour(10)), sale) == []
     assert stream.drain(make.user("u1"), make.restaurant("r1", {"p1": 1})) == [
@@ -70,7 +76,7 @@ def test_sales_wait_for_parents_and_move_with_a_late_winner(spark, landing):
 
 
 def test_the_tier_follows_the_ratings_and_a_cancellation_withdraws_pay(landing):
-    stream = landing(payouts.ledger_job())
+    stream = landing(LedgerStream())
     known = [make.user("u1"), make.restaurant("r1", {"p1": 1}), make.courier("c1")]
     orders = [make.order("o1", hour(10)), make.order("o2", hour(11))]
     trips = [make.delivery("d1", hour(9), "o1", rate=5), make.delivery("d2", hour(9), "o2", rate=2)]
@@ -81,7 +87,7 @@ def test_the_tier_follows_the_ratings_and_a_cancellation_withdraws_pay(landing):
 
 
 def test_a_batch_that_failed_before_publishing_is_not_lost(spark, landing):
-    stream = landing(payouts.users_job())
+    stream = landing(UsersStream())
     # The second payload is corrupted on purpose.
     arrivals = make.user("u1", "New", hour(10)), make.altered(make.user("u2"), object_value="{")
     with pytest.raises(StreamingQueryException):
@@ -91,11 +97,11 @@ def test_a_batch_that_failed_before_publishing_is_not_lost(spark, landing):
     assert rows(quarantine(stream.warehouse()), "payload") == [("{",)]
 
     with pytest.raises(ValueError, match="another job"):
-        operations.shifts_job().drain(stream.warehouse(), {})
+        ShiftsStream().drain(stream.warehouse(), {})
 
 
 def test_late_records_unite_and_split_shifts(landing):
-    stream = landing(operations.shifts_job())
+    stream = landing(ShiftsStream())
 
     def spans(*arrivals):
         return [(start.hour, end.hour, n) for _, start, end, n, _, _ in stream.drain(*arrivals)]
@@ -108,7 +114,7 @@ def test_late_records_unite_and_split_shifts(landing):
 
 
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, landing):
-    stream = landing(operations.stuck_orders_job())
+    stream = landing(StuckOrdersStream())
     assert stream.drain(make.order("o1", hour(8), "OPEN"), make.order("o2", hour(10))) == []
     with pytest.raises(StreamingQueryException):
         dying = DyingAfterPublishing(spark, stream.root)
@@ -120,21 +126,21 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, land
 
 
 def test_an_event_moves_to_the_hour_of_its_earliest_copy(landing):
-    stream = landing(operations.hourly_sales_job())
+    stream = landing(HourlySalesStream())
     stream.drain(make.event("o1", hour(9), line("p1", 7), loaded=hour(20), event_id=1))
     first_copy = make.event("o1", hour(8), line("p1", 5, 2), line("p1", None), event_id=1)
     assert stream.drain(first_copy, first_copy) == [(at(hour(8)), 1, 2, 10, 0, 0)]
 
 
 def test_an_earlier_closing_can_undo_a_match(landing):
-    stream = landing(operations.delivery_match_job())
+    stream = landing(DeliveryMatchStream())
     assert stream.drain(make.delivery("d1", hour(9))) == []
     assert stream.drain(make.order("o1", hour(9))) == [("o1", at(hour(9)), 1, at(hour(9)), True)]
     assert stream.drain(make.order("o1", hour(8))) == [("o1", at(hour(8)), 0, None, False)]
 
 
 def test_a_repeated_state_is_staged_once_and_a_revision_again(landing):
-    stream, record = landing(feed.feed_ingest_job()), make.trip("d1", hour(9), by=None)
+    stream, record = landing(FeedIngestStream()), make.trip("d1", hour(9), by=None)
     failure = make.response(DELIVERY_PAGES, 1, 1, [record], status=503)
     stream.drain(make.response(DELIVERY_PAGES, 1, 0, [record, make.trip("d2", None)]), failure)
     again = [{**record, "rate": "5"}, {**record, "tip_sum": 9}]
@@ -142,5 +148,5 @@ def test_a_repeated_state_is_staged_once_and_a_revision_again(landing):
         (5, 0),
         (5, 9),
     ]
-    for table, reason in ((DELIVERY_PAGES, "http_error"), (feed.DELIVERY_STATES, "no_time")):
+    for table, reason in ((DELIVERY_PAGES, "http_error"), (DELIVERY_STATES, "no_time")):
         assert rows(stream.warehouse().read(rejects_table(table.name)), "reason") == [(reason,)]
