@@ -102,6 +102,7 @@ _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "query"},
 }
 _STAGING = ("--input", "--secrets", "--schema")
+_SHOWN_ROWS = 100
 
 
 class Context:
@@ -136,6 +137,12 @@ def daily_refresh(run: Context) -> DataFrame:
     return status(run)
 
 
+def daily_load(run: Context) -> DataFrame:
+    """Run the daily load alone, after the feeds have been staged by another command."""
+    daily.load_day(run.warehouse(), run.staging(), run.args.run_date)
+    return status(run)
+
+
 def catch_up(run: Context) -> DataFrame:
     """Run the daily load for each date of a range that has not been loaded."""
     daily.catch_up(run.warehouse(), run.staging(), run.args.first, run.args.last)
@@ -262,6 +269,7 @@ def unused_folders(run: Context) -> None:
 
 _COMMANDS: dict[Callable[[Context], DataFrame | None], tuple[str, ...]] = {
     daily_refresh: ("--warehouse", "--run-date", *_STAGING),
+    daily_load: ("--warehouse", "--run-date", *_STAGING),
     catch_up: ("--warehouse", "--first", "--last", *_STAGING),
     close_month: ("--warehouse", "--run-date"),
     backfill_ledger: ("--warehouse", "--since", "--until"),
@@ -309,4 +317,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(truncate=False)
+        result.show(_SHOWN_ROWS, truncate=False)

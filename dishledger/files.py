@@ -9,6 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Most columns hold random ids. A small dictionary lets the writer give up on them early, which
+# nearly halves its time, and still serves statuses, rates and prices.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(64 << 10)}
+
 
 def hadoop_location(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path in that API's form."""

@@ -71,6 +71,8 @@ class StagedLoad(Load):
     """A load that screens the staged rows whose time `selected_by` is after the cursor."""
 
     selected_by: ClassVar[str | None]
+    # Accepted and rejected rows are written separately. Only joins are worth caching in between.
+    screen_has_joins: ClassVar[bool] = False
 
     def candidates(self, documents: DataFrame) -> DataFrame:
         """The rows that sound documents offer to the table."""
@@ -96,8 +98,7 @@ class StagedLoad(Load):
         screened = screened.withColumn(
             "reason", F.when(~is_due, "behind_cursor").otherwise(F.col("reason"))
         )
-        # Without parents there are no joins, and reading the rows twice is cheaper than caching.
-        with cached(screened) if self.parents else nullcontext():
+        with cached(screened) if self.screen_has_joins else nullcontext():
             written, _ = in_parallel(
                 self.update.spark,
                 [
@@ -191,6 +192,7 @@ class ProductsLoad(StagedLoad):
     source = staging.RESTAURANTS
     parents = (DM_RESTAURANTS,)
     selected_by = "active_from"
+    screen_has_joins = True
 
     def candidates(self, documents: DataFrame) -> DataFrame:
         return dimensions.menu_entries(documents)
@@ -211,6 +213,7 @@ class OrdersLoad(StagedLoad):
     source = staging.ORDERS
     parents = (DM_USERS, DM_RESTAURANTS, DM_TIMESTAMPS)
     selected_by = "ts"
+    screen_has_joins = True
 
     def screen(self, rows: DataFrame) -> DataFrame:
         parents = [self.stored(parent, rows, *parent.key) for parent in self.parents]
@@ -228,6 +231,7 @@ class SalesLoad(StagedLoad):
     source = staging.EVENTS
     parents = (DM_ORDERS, DM_PRODUCTS)
     selected_by = "event_ts"
+    screen_has_joins = True
 
     def candidates(self, documents: DataFrame) -> DataFrame:
         return facts.sale_lines(documents)

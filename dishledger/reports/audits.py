@@ -71,7 +71,10 @@ def order_findings(star: Star) -> DataFrame:
 
 
 def shared_products(star: Star) -> DataFrame:
-    """Product ids on several menus, and the revenue that is booked more than once through them."""
+    """Product ids on several menus, and the revenue that is booked more than once through them.
+
+    The list of a product's restaurants is part of the result, so it is gathered in one row.
+    """
     shared = pin(
         star.products.groupBy("product_id")
         .agg(

@@ -30,6 +30,8 @@ from dishledger.sources.staging import (
 Cursors = Mapping[str, datetime | None]
 
 _SECONDS_PER_DAY = 86_400
+# The sketches of all input splits are too much for one task, so they are merged in two steps.
+_MERGING_TASKS = 512
 
 
 @dataclass(frozen=True)
@@ -167,28 +169,31 @@ def hot_keys(staging: Staging, share: float = 0.01) -> DataFrame:
     """The users, restaurants and couriers that hold about `share` of the staged rows, or more.
 
     One pass fills a frequent-items sketch of fixed size, so the keys are never shuffled. Its error
-    is far below a quarter of `share`: every key at `share` is found, and none below half of it.
+    is below a quarter of `share`: every key at `share` is found, and none below half of it.
     """
     if not 0.0001 <= share <= 1:
         raise ValueError(f"The share must lie between 0.0001 and 1, not {share}")
     threshold = 0.75 * share
     most_keys = int(2 / share)
+    tracked = 10 * most_keys
 
-    def frequent(kind: str, rows: DataFrame, key: str) -> DataFrame:
-        sketched = rows.where(F.isnotnull(key)).agg(
-            F.expr(f"approx_top_k({key}, {most_keys}, {50 * most_keys}) as top"),
-            F.count("*").alias("total_rows"),
-        )
-        return sketched.selectExpr(
-            f"'{kind}' as key_kind", "inline(top) as (key_value, estimated_rows)", "total_rows"
-        )
-
-    kinds = [
-        frequent("user", staging.raw(EVENTS), "user_id"),
-        frequent("restaurant", staging.sound(ORDERS), "restaurant_id"),
-        frequent("courier", staging.sound(DELIVERIES), "courier_id"),
-    ]
-    return union_all(kinds).where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
+    keys = union_all(
+        [
+            staging.raw(EVENTS).selectExpr("'user' as key_kind", "user_id as key"),
+            staging.sound(ORDERS).selectExpr("'restaurant' as key_kind", "restaurant_id as key"),
+            staging.sound(DELIVERIES).selectExpr("'courier' as key_kind", "courier_id as key"),
+        ]
+    ).dropna()
+    sketches = keys.groupBy("key_kind", F.spark_partition_id() % _MERGING_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(key, {tracked}) as sketch"), F.count("*").alias("counted")
+    )
+    merged = sketches.groupBy("key_kind").agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"),
+        F.sum("counted").alias("total_rows"),
+    )
+    top = f"inline(approx_top_k_estimate(sketch, {most_keys})) as (key_value, estimated_rows)"
+    estimates = merged.selectExpr("key_kind", top, "total_rows")
+    return estimates.where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
 
 
 def _cursor_of_entity(cursors: Cursors) -> Column:

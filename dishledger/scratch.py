@@ -4,25 +4,40 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.files import hadoop_location
+from dishledger.files import PARQUET_OPTIONS, hadoop_location
 
 _own_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under `spark.checkpoint.dir` that lives as long as this process."""
+    """A new path under `spark.checkpoint.dir`, by default kept until the process exits."""
     shared = _shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = _make_own_folder(spark, shared)
-    return f"{_own_folders[shared]}/{label}-{uuid4().hex[:12]}"
+        _own_folders[shared], remove = _make_folder(spark, shared)
+        atexit.register(remove)
+    return f"{_block_folder.get() or _own_folders[shared]}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block puts into scratch space when it ends; a stream may run for months."""
+    folder, remove = _make_folder(spark, _shared_folder(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        remove()
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -32,7 +47,7 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "pinned")
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -62,15 +77,14 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def _make_own_folder(spark: SparkSession, shared: str) -> str:
-    """Make a uniquely named folder for this process; it alone is removed at exit."""
-    folder = f"{shared}/dishledger-{uuid4().hex}"
+def _make_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Make a uniquely named folder; return it and a function that removes that folder alone."""
+    folder = f"{parent}/dishledger-{uuid4().hex}"
     system, location = hadoop_location(spark, folder)
     system.mkdirs(location)
 
-    @atexit.register
-    def remove_own_folder() -> None:
+    def remove() -> None:
         with suppress(Py4JError, OSError):
             system.delete(location, True)
 
-    return folder
+    return folder, remove

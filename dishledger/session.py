@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Split and coalesce partitions of cached frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Cached frames are mostly random ids, which do not compress.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Write tables that have a handful of partitions without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
     # Keep streaming state off the heap, and checkpoint only its changes.
@@ -75,5 +78,8 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T
     if len(steps) <= 1:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]

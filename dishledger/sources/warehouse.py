@@ -33,6 +33,8 @@ from dishledger.session import prepare
 # Every stored row notes the number of the update that inserted it and that last wrote it.
 AUDIT_COLUMNS = ("created_in", "changed_in")
 
+_WRITER_OPTIONS = {"parquet": files.PARQUET_OPTIONS, "json": LOSSLESS}
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """Column definitions for a mapping from names to SQL types."""
@@ -209,8 +211,8 @@ class Update(Snapshot):
         )
         load = f"load={self.version}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{load}"
-        writer = table.arrange(observed).write.format(table.format).options(**LOSSLESS)
-        writer.save(path, partitionBy=table.partition)
+        writer = table.arrange(observed).write.options(**_WRITER_OPTIONS[table.format])
+        writer.save(path, table.format, partitionBy=table.partition)
 
         seen = observation.get
         time = seen["latest"] and datetime.fromisoformat(seen["latest"])

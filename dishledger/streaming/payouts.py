@@ -33,6 +33,7 @@ _SALES_JOURNALS = (
     star.TIMESTAMPS,
     star.PRODUCTS,
     star.ORDERS,
+    star.EVENT_LOG,
     star.SALES,
 )
 

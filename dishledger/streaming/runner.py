@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dishledger.operators.merge import union_all
-from dishledger.scratch import cached, scratch_folder
+from dishledger.scratch import cached, scratch_folder, short_lived_scratch
 from dishledger.session import in_parallel
 from dishledger.sources.staging import Input, input_path
 from dishledger.sources.warehouse import Snapshot, Update, Warehouse
@@ -22,6 +22,10 @@ from dishledger.streaming.journal import Journal
 
 Frames = Mapping[Input, DataFrame]
 
+_BATCHES_PER_COMPACTION = 100
+# Small row groups let several tasks share one replayed file.
+_REPLAY_ROW_GROUP_BYTES = 2 << 20
+
 
 class StreamJob(ABC):
     """A job that keeps stored tables current from streams of its `inputs`.
@@ -87,13 +91,15 @@ class StreamJob(ABC):
         """Publish a batch's changes to all tables in one step, unless that has been done before."""
         if batch_id <= warehouse.cursor(self.name).get("batch_id", -1):
             return False
-        with warehouse.update() as update:
+        if batch_id and batch_id % _BATCHES_PER_COMPACTION == 0:
+            self.compact(warehouse)
+        with short_lived_scratch(warehouse.spark), warehouse.update() as update:
             self.apply(update, batch)
             update.save_cursor(self.name, batch_id=batch_id)
         return True
 
     def compact(self, warehouse: Warehouse) -> None:
-        """Drop superseded versions and merge small files. Run it now and then, between drains."""
+        """Drop superseded versions and merge small files, as a running job does now and then."""
         with warehouse.update() as update:
             for journal in self.journals:
                 journal.compact(update)
@@ -123,7 +129,8 @@ def replay(
         rows = spark.read.schema(table.schema).parquet(folder)
         if len(rows.inputFiles()) < max(batches, 2):
             folder = scratch_folder(spark, table.name)
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+            writer = rows.write.option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES)
+            writer.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
             rows = spark.read.schema(table.schema).parquet(folder)
         return follow_folder(spark, table, folder, ceil(len(rows.inputFiles()) / batches))
 

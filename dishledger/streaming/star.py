@@ -53,6 +53,8 @@ DELIVERY_RECORDS = Journal(
     ),
     facts.first_records,
 )
+# Every event stays, because a product that is listed later can still match its lines.
+EVENT_LOG = Journal(typed_table(staging.EVENTS), lambda events: events)
 
 WAITING_MENU_ENTRIES = Table(
     "waiting_menu_entries",

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from dishledger.queries import business, plain_sql, staging_checks
+from dishledger.reports.staging_health import hot_keys
 from tests.comparing import run_sql
 
 
@@ -60,3 +61,7 @@ def test_hot_keys_are_all_found_and_closely_counted(spark, folder):
         for key, row in listed.items():
             assert row.total_rows == total and counts[key] >= 0.005 * total
             assert abs(row.estimated_rows - counts[key]) <= 0.005 * total
+
+
+def test_empty_staging_has_no_hot_keys(stage):
+    assert hot_keys(stage()).isEmpty()

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
-from dishledger.scratch import scratch_folder
+from dishledger.scratch import pin, scratch_folder, short_lived_scratch
+from dishledger.session import in_parallel
 from dishledger.sources.warehouse import Table, Warehouse
 from dishledger.sources.writes import insert_new, merge_into
 from tests.builders import at
@@ -80,3 +82,14 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_a_block_removes_its_own_scratch_files_and_no_others(spark):
+    def pinned_file():
+        return Path(urlsplit(pin(spark.range(1)).inputFiles()[0]).path)
+
+    earlier = pinned_file()
+    with short_lived_scratch(spark):
+        inside = in_parallel(spark, [pinned_file, pinned_file])
+        assert all(path.exists() for path in inside)
+    assert earlier.exists() and not any(path.exists() for path in inside)
