@@ -6,15 +6,18 @@ learnt from the platform as a whole, and each restaurant contributes only its re
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from statistics import median
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import or_zero
 from dishledger.model.star import Star
 from dishledger.operators.joins import lookup
-from dishledger.operators.ordered import sum_of, with_preceding
 from dishledger.scratch import pin
 
 
@@ -32,8 +35,10 @@ def revenue_forecast(star: Star, origin: date, days: int = 14, half_life: int =
         )
     )
     history = revenue.where("day < 0").withColumn("revenue", F.expr("double(greatest(revenue, 0))"))
-    platform = F.lit(_platform_forecast(history, days))
-    calendar = _shares(history, half_life).select("*", F.posexplode(platform).alias("day", "total"))
+    # One row per calendar day, however many restaurants there are.
+    totals = dict(history.groupBy("day").sum("revenue").collect())
+    platform = F.posexplode(F.lit(_platform_forecast(totals, days))).alias("day", "total")
+    calendar = _shares(history, totals, half_life).select("*", platform)
 
     actual = revenue.withColumnRenamed("revenue", "actual")
     last_week = revenue.where("day between -7 and -1").selectExpr(
@@ -53,41 +58,54 @@ def revenue_forecast(star: Star, origin: date, days: int = 14, half_life: int =
     )
 
 
-def _platform_forecast(history: DataFrame, days: int) -> list[float]:
-    """A straight line through the platform's daily revenue, times a factor for each weekday."""
-    totals = history.groupBy("day").agg(F.sum("revenue").alias("total"))
-    fits = totals.rollup(F.pmod("day", F.lit(7)).alias("weekday")).agg(
-        F.count("*").alias("days"),
-        F.avg("total").alias("mean"),
-        F.regr_intercept("total", "day").alias("level"),
-        F.regr_slope("total", "day").alias("slope"),
-    )
-    by_weekday = {fit.weekday: fit for fit in fits.collect()}
-    overall = by_weekday.pop(None, None)
-    if overall is None or not overall.mean:
-        return [0.0] * days
-
-    # In less than four weeks the weekly rhythm would pass for a trend.
-    level, slope = (overall.level, overall.slope) if overall.days >= 28 else (overall.mean, 0.0)
-    return [
-        max(level + slope * day, 0.0) * by_weekday.get(day % 7, overall).mean / overall.mean
-        for day in range(days)
+def _platform_forecast(totals: Mapping[int, float], days: int) -> list[float]:
+    """A straight line through the platform's daily revenue, times a factor for each weekday.
+
+    All estimates are medians, so a freak day does not move them. The slope is the Theil-Sen
+    estimate, from pairs of days that lie whole weeks apart and at most a year.
+    """
+    slopes = [
+        (total - totals[day - span]) / span
+        for day, total in totals.items()
+        for span in range(7, 365, 7)
+        if day - span in totals
     ]
+    # A trend seen in less than four weeks is more likely noise.
+    slope = median(slopes) if slopes and len(totals) >= 28 else 0.0
+    level = median([total - slope * day for day, total in totals.items()] or [0.0])
 
+    def line(day: int) -> float:
+        return max(level + slope * day, 0.0)
 
-def _shares(history: DataFrame, half_life: int) -> DataFrame:
-    """Each restaurant's weighted part of the platform's revenue since its own first day."""
-    weighted = F.sum(F.col("revenue") * F.pow(2.0, F.col("day") / half_life))
-    restaurants = history.groupBy("restaurant_id").agg(
-        F.min("day").alias("first_day"), weighted.alias("own")
-    )
-    platform = (
-        history.groupBy(F.col("day").alias("first_day"))
-        .agg(weighted.alias("that_day"))
-        .transform(with_preceding, [], [F.desc("first_day")], later=sum_of("that_day"))
-    )
-    shares = lookup(restaurants, platform, "first_day").selectExpr(
-        "restaurant_id", "coalesce(try_divide(own, that_day + coalesce(later, 0)), 0) as share"
+    def weekday_factor(day: int) -> float:
+        alike = [other for other in totals if (other - day) % 7 == 0 and line(other)]
+        return median([totals[other] / line(other) for other in alike] or [1.0])
+
+    return [line(day) * weekday_factor(day) for day in range(days)]
+
+
+def _shares(history: DataFrame, totals: Mapping[int, float], half_life: int) -> DataFrame:
+    """Each restaurant's weighted part of the platform's revenue since its own first day.
+
+    A freak day counts no more than one with twice the usual revenue.
+    """
+    days = np.array(sorted(totals, reverse=True), dtype=np.int32)
+    revenue = np.array([totals[day] for day in days])
+    counted = np.minimum(revenue, 2 * median(totals.values() or [0.0]))
+    recency = 2.0 ** (days / half_life)
+    columns = {
+        "day": days,
+        "weight": recency * counted / np.where(revenue > 0, revenue, 1.0),
+        "platform_since": np.cumsum(recency * counted),
+    }
+    calendar = history.sparkSession.createDataFrame(pa.table(columns))
+
+    shares = (
+        lookup(history, calendar, "day")
+        .groupBy("restaurant_id")
+        .agg(F.min("day").alias("day"), F.expr("sum(revenue * weight) as own"))
+        .transform(lookup, calendar, "day")
+        .selectExpr("restaurant_id", "coalesce(try_divide(own, platform_since), 0) as share")
     )
     # Newcomers are measured over fewer days than the others, so the shares need not add up to 1.
     return shares.withColumn("share", F.col("share") / (shares.agg(F.sum("share")).first()[0] or 1))

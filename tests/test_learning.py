@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import islice
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -103,6 +104,19 @@ def test_the_forecast_ignores_the_days_it_predicts(spark, messy_dir):
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in full])
 
 
+def test_one_freak_day_hardly_moves_the_forecast(spark):
+    def forecast_with(freak):
+        days = spark.range(1, 181).selectExpr(
+            "string(id % 2) as restaurant_id",
+            "date_sub(date'2024-07-01', int((id + 1) div 2)) as settlement_date",
+            f"if(id = 61, {freak}, 100) as orders_total_sum",
+        )
+        return rows(forecast.revenue_forecast(SimpleNamespace(settlement=days), JULY_1), "forecast")
+
+    np.testing.assert_allclose(forecast_with(100), 100)
+    np.testing.assert_allclose(forecast_with(1_000_000), 100, rtol=0.05)
+
+
 def purchases(folder):
     sales = exact("closed_sales", folder)
     is_past = sales.ts < str(JUNE_17)
