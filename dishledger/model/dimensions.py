@@ -113,6 +113,14 @@ def products(entries: DataFrame) -> DataFrame:
     return last_per_key(columns, key, order).withColumn("active_to", moment(OPEN_END))
 
 
+def distinct_versions(documents: DataFrame) -> DataFrame:
+    """Finished order documents with their copies merged, so that those never reach a join."""
+    content = ["order_key", "order_status", "ts", "user_id", "restaurant_id", "cost"]
+    versions = finished(documents)
+    firsts = [F.min(name).alias(name) for name in versions.drop(*content).columns]
+    return versions.groupBy(*content).agg(*firsts)
+
+
 def screen_orders(
     documents: DataFrame,
     known_users: DataFrame,

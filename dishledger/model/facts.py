@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.money import line_total
 from dishledger.operators.joins import flag_known, lookup
-from dishledger.operators.screening import screen
+from dishledger.operators.screening import accepted, screen
 from dishledger.operators.winners import first_per_key
 
 # The type of the loyalty events that carry an order's sale lines.
@@ -45,11 +45,24 @@ def sale_lines(events: DataFrame) -> DataFrame:
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first timed line for each order and product id, with the time of the last repeat.
+
+    Repeats are not added. Lines of one order and product id match the same parents, so the winner
+    can be chosen before any join, and a flood of copies never leaves the task that reads it.
+    """
+    return first_per_key(
+        lines.where("event_ts is not null"),
+        key=["order_key", "product_id"],
+        order=["event_ts", *LINE_KEY],
+        last_event_ts=F.max("event_ts"),
+    )
+
+
 def screen_sale_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Match lines with their order, and with their product at every restaurant that lists it.
 
-    Orders are joined last, which leaves the rows partitioned for the grouping by order that
-    follows.
+    Orders are joined last, which leaves the rows partitioned for adding them up by order.
     """
     matched = lookup(lines, products.select("product_id", "restaurant_id"), "product_id")
     matched = lookup(matched, orders.select("order_key", "order_status", "ts"), "order_key")
@@ -61,11 +74,10 @@ def screen_sale_lines(lines: DataFrame, orders: DataFrame, products: DataFrame)
     )
 
 
-def sales(matched_lines: DataFrame) -> DataFrame:
-    """The first line reported for each order and product; repeats are not added to it."""
-    order = ["event_ts", *LINE_KEY]
-    columns = matched_lines.select(*SALE_KEY, *order, *SALE_MEASURES, "order_status", "ts")
-    return first_per_key(columns, SALE_KEY, order)
+def sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order, product and restaurant that lists the product."""
+    matched = accepted(screen_sale_lines(first_lines(lines), orders, products))
+    return matched.select(*SALE_KEY, *SALE_MEASURES, "order_status", "ts")
 
 
 def screen_deliveries(records: DataFrame) -> DataFrame:

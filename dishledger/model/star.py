@@ -90,23 +90,22 @@ class Star:
         return dimensions.products(accepted(screened))
 
     @cached_property
-    def screened_orders(self) -> DataFrame:
-        """The finished order documents, each with the reason why it cannot be used, if any."""
-        restaurants, times = in_parallel(
-            self.spark, [lambda: self.restaurants, lambda: self.timestamps]
-        )
-        return dimensions.screen_orders(self.order_documents, self.users, restaurants, times)
+    def order_parents(self) -> list[DataFrame]:
+        """The users, restaurants and times that an order can refer to, prepared side by side."""
+        steps = [lambda: self.users, lambda: self.restaurants, lambda: self.timestamps]
+        return in_parallel(self.spark, steps)
 
     @cached_property
     def orders(self) -> DataFrame:
         """The order dimension. Nearly everything joins it, so it is computed only once."""
-        return pin(dimensions.orders(accepted(self.screened_orders)))
+        parents = self.order_parents
+        versions = dimensions.distinct_versions(self.order_documents)
+        return pin(dimensions.orders(accepted(dimensions.screen_orders(versions, *parents))))
 
     @cached_property
     def sales(self) -> DataFrame:
         """The sales fact."""
-        lines = facts.sale_lines(self.sound(EVENTS))
-        return facts.sales(accepted(facts.screen_sale_lines(lines, self.orders, self.products)))
+        return facts.sales(facts.sale_lines(self.sound(EVENTS)), self.orders, self.products)
 
     @cached_property
     def deliveries(self) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.tariff import Tariff
-from dishledger.functions.times import is_after, utc_now
+from dishledger.functions.times import is_after, moment, utc_now
 from dishledger.model import dimensions, facts, marts
 from dishledger.model.tables import (
     DM_COURIERS,
@@ -32,8 +32,8 @@ from dishledger.model.tables import (
     SETTLEMENT_MEASURES,
 )
 from dishledger.operators.joins import among, not_among
-from dishledger.operators.merge import unseen
-from dishledger.operators.screening import accepted, rejected
+from dishledger.operators.merge import union_all, unseen
+from dishledger.operators.screening import accepted, rejected, screen
 from dishledger.operators.sieve import sift
 from dishledger.operators.winners import latest_time
 from dishledger.scratch import cached
@@ -41,7 +41,7 @@ from dishledger.session import in_parallel
 from dishledger.sources import staging
 from dishledger.sources.staging import Source
 from dishledger.sources.typed import sound_rows, typed_table
-from dishledger.sources.warehouse import Table, Update, Written
+from dishledger.sources.warehouse import AUDIT_COLUMNS, Table, Update, Written
 from dishledger.sources.writes import merge_into, partitions_of, set_aside
 
 
@@ -88,22 +88,23 @@ class StagedLoad(Load):
 
     def run(self) -> Written:
         """Store the accepted rows, and set aside the others unless an earlier run has."""
-        name, seen = self.table.name, self.update.seen(self.table.name)
-        cursor = self.cursor if self.selected_by else None
-        is_new = F.col("created_in") > seen
-        is_due = is_after(self.selected_by, cursor) if cursor else F.lit(True)
-
-        rows = self.candidates(sound_rows(self.update, self.source, seen, cursor))
-        screened = self.screen(rows.where(is_due | is_new))
-        screened = screened.withColumn(
-            "reason", F.when(~is_due, "behind_cursor").otherwise(F.col("reason"))
-        )
+        name, seen, time = self.table.name, self.update.seen(self.table.name), self.selected_by
+        documents = sound_rows(self.update, self.source, seen, self.cursor if time else None)
+        rows = self.candidates(documents)
+        screened = self.screen(rows.where(is_after(time, self.cursor)) if time else rows)
+
+        left_out = [rejected(screened)]
+        if time:
+            is_late = F.col(time) <= moment(self.cursor)
+            left_out.append(rejected(screen(rows, no_time=F.isnull(time), behind_cursor=is_late)))
+        newly_left_out = union_all(left_out).where(F.col("created_in") > seen)
+
         with cached(screened) if self.screen_has_joins else nullcontext():
             written, _ = in_parallel(
                 self.update.spark,
                 [
-                    lambda: self.store(accepted(screened)),
-                    lambda: set_aside(self.update, name, rejected(screened).where(is_new)),
+                    lambda: self.store(accepted(screened).drop(*AUDIT_COLUMNS)),
+                    lambda: set_aside(self.update, name, newly_left_out),
                 ],
             )
         return written
@@ -217,7 +218,7 @@ class OrdersLoad(StagedLoad):
 
     def screen(self, rows: DataFrame) -> DataFrame:
         parents = [self.stored(parent, rows, *parent.key) for parent in self.parents]
-        return dimensions.screen_orders(rows, *parents)
+        return dimensions.screen_orders(dimensions.distinct_versions(rows), *parents)
 
     def store(self, rows: DataFrame) -> Written:
         new_orders = self.absent(dimensions.orders(rows), rows)
@@ -238,18 +239,18 @@ class SalesLoad(StagedLoad):
 
     def screen(self, rows: DataFrame) -> DataFrame:
         orders = self.stored(DM_ORDERS, rows, "order_key")
-        return facts.screen_sale_lines(rows, orders, self.stored(DM_PRODUCTS, rows, "product_id"))
+        products = self.stored(DM_PRODUCTS, rows, "product_id")
+        return facts.screen_sale_lines(facts.first_lines(rows), orders, products)
 
     def store(self, rows: DataFrame) -> Written:
         update, table, product = self.update, self.table, DM_PRODUCTS.key
         if not update.folders(table):
-            written = update.append(table, facts.sales(rows))
-            return replace(written, latest=latest_time(rows, "event_ts"))
+            return update.append(table, rows, latest="last_event_ts")
 
         # A sale lies in the month of its order, so only those months can hold the same key.
         stored = sift(update.read(table, partitions_of(table, rows)), rows, "order_key")
-        written = update.append(table, not_among(facts.sales(rows), stored, *table.key))
-        last_lines = rows.groupBy(*product).agg(F.max("event_ts").alias("event_ts"))
+        written = update.append(table, not_among(rows, stored, *table.key))
+        last_lines = rows.groupBy(*product).agg(F.max("last_event_ts").alias("event_ts"))
         sold = update.read_new(table).select(*product).distinct()
         return replace(written, latest=latest_time(among(last_lines, sold, *product), "event_ts"))
 

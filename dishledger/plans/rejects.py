@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.model import facts
+from dishledger.model import dimensions, facts
 from dishledger.model.star import Star
 from dishledger.operators.joins import lookup
 from dishledger.operators.screening import accepted, rejected
@@ -33,8 +33,8 @@ def store_rejected_orders(warehouse: Warehouse, star: Star, raw_orders: DataFram
     """Store the finished order documents that are not their order's winner, as they were staged."""
     winners = star.orders.select("order_key", F.col("row_id").alias("winning_row_id"))
     reason = F.expr("coalesce(reason, if(row_id = winning_row_id, null, 'superseded'))")
-    versions = lookup(star.screened_orders, winners, "order_key")
-    losers = rejected(versions.withColumn("reason", reason))
+    versions = dimensions.screen_orders(star.order_documents, *star.order_parents)
+    losers = rejected(lookup(versions, winners, "order_key").withColumn("reason", reason))
     payloads = raw_orders.select("row_id", "object_value")
     return warehouse.store(REJECTED_ORDERS, payloads.join(losers, "row_id"))
 

@@ -118,10 +118,8 @@ def update_sales(update: Update, arrived: Frames) -> DataFrame:
 
     events = search(facts.sale_events(sound_rows(update, staging.EVENTS)), affected, "order_key")
     lines = facts.sale_lines(events)
-    screened = facts.screen_sale_lines(
-        lines, ORDERS.read(update, affected), PRODUCTS.keys(update, lines, "product_id")
-    )
-    SALES.upsert(update, facts.sales(accepted(screened)))
+    listed = PRODUCTS.keys(update, lines, "product_id")
+    SALES.upsert(update, facts.sales(lines, ORDERS.read(update, affected), listed))
     return affected
 
 
@@ -162,7 +160,7 @@ def _update_products(update: Update, documents: DataFrame) -> DataFrame:
 def _update_orders(update: Update, documents: DataFrame) -> DataFrame:
     versions = _with_waiting(update, WAITING_ORDERS, documents)
     screened = dimensions.screen_orders(
-        versions,
+        dimensions.distinct_versions(versions),
         USERS.keys(update, versions, "user_id"),
         RESTAURANTS.keys(update, versions, "restaurant_id"),
         TIMESTAMPS.keys(update, versions, "ts"),

@@ -56,7 +56,8 @@ def test_a_hot_key_is_split_even_against_freshly_aggregated_parents(spark):
 
 @pytest.mark.parametrize("mart", ["named_settlement", "named_ledger"])
 def test_the_marts_need_no_broadcast_window_or_python(spark, star, mart):
-    frames = [getattr(star, mart).select("*"), dimensions.orders(accepted(star.screened_orders))]
+    versions = dimensions.screen_orders(star.order_documents, *star.order_parents)
+    frames = [getattr(star, mart).select("*"), dimensions.orders(accepted(versions))]
     with settings(spark, NO_BROADCASTS):
         plans = "".join(map(plan_of, frames))
     assert not re.search("Broadcast|Cartesian|SinglePartition|Window|Python", plans)
@@ -69,6 +70,12 @@ def test_sales_are_grouped_without_a_shuffle_after_their_join(spark, star):
     assert "Aggregate" in above_the_join and "Exchange" not in above_the_join
 
 
+def test_copies_of_a_sale_line_are_merged_before_its_first_shuffle(spark, star):
+    with settings(spark, NO_BROADCASTS):
+        down_to_the_lines = plan_of(star.sales.select("*")).split("posexplode(lines")[0]
+    assert "partial_min" in down_to_the_lines.rsplit("Exchange", 1)[1]
+
+
 def test_a_ranking_is_cut_before_its_shuffle(star):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(top_products(star)))
 
