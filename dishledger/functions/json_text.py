@@ -15,6 +15,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A number with a fraction and more than the 15 digits that survive in a double.
+_LONG_FRACTION = r"[:,\[]-?(?=\d+\.)[\d.]{17}"
+
 # Options for `to_json` and the JSON writer that keep nulls and microseconds.
 LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -55,11 +58,14 @@ def type_name(value: Column) -> Column:
 def array_elements(text: Column) -> Column:
     """The elements of a JSON array, each as JSON text; null if the text is not one array.
 
-    Objects keep their key order and tell 4.0 from 4, which a variant would not.
+    Objects are copied by `from_json`, which keeps their key order and tells 4.0 from 4. It passes
+    fractions through a double, though, so an object with a longer one is written from its variant.
     """
 
     def as_json(copied: Column, value: Column) -> Column:
-        return F.when(_is_object(value), _unescape_emoji(copied)).otherwise(F.to_json(value))
+        exact = F.to_json(value)
+        copy_is_exact = _is_object(value) & ~exact.rlike(_LONG_FRACTION)
+        return F.when(copy_is_exact, _unescape_emoji(copied)).otherwise(exact)
 
     values = as_variant(text).try_cast("array<variant>")
     return F.zip_with(F.from_json(text, "array<string>"), values, as_json)

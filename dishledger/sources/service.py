@@ -17,7 +17,8 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from itertools import count
+from http.client import HTTPException
+from itertools import count, groupby, islice
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -42,6 +43,7 @@ SORT_FIELDS = {"deliveries": "date", "couriers": "_id"}
 
 _RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
 _TIMEOUT_SECONDS = 60
+_MOST_IDENTICAL_PAGES = 10
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -89,7 +91,7 @@ class _Endpoint:
             try:
                 status, body = self.transport(url, headers)
                 records = json.loads(body) if status == 200 else None
-            except (OSError, ValueError) as error:
+            except (OSError, HTTPException, ValueError) as error:
                 problem = repr(error)
                 continue
             if isinstance(records, list):
@@ -165,6 +167,15 @@ def _time_slices(options: Mapping[str, str], start: str, end: str) -> list[_Time
     return [_TimeSlice(begin, min(begin + length, last)) for begin in starts]
 
 
+def _read(partition: _TimeSlice | _Stripe | None, endpoint: _Endpoint) -> Iterator[tuple]:
+    """A partition's log rows. A service that ignores the offset must not be asked forever."""
+    rows = () if partition is None else partition.pages(endpoint)
+    for _, same_pages in groupby(rows, key=lambda row: row[-1]):
+        yield from islice(same_pages, _MOST_IDENTICAL_PAGES)
+        if next(same_pages, None):
+            raise ServiceError("Paging makes no progress: the service keeps sending the same page")
+
+
 @dataclass
 class _BatchReader(DataSourceReader):
     endpoint: _Endpoint
@@ -177,7 +188,7 @@ class _BatchReader(DataSourceReader):
         return [_Stripe(now, first_page, stripes) for first_page in range(stripes)]
 
     def read(self, partition: _TimeSlice | _Stripe | None) -> Iterator[tuple]:
-        return iter(()) if partition is None else partition.pages(self.endpoint)
+        return _read(partition, self.endpoint)
 
 
 @dataclass
@@ -198,7 +209,7 @@ class _StreamReader(DataSourceStreamReader):
         return _time_slices(self.endpoint.options, start["next_load_ts"], end["next_load_ts"])
 
     def read(self, partition: _TimeSlice | None) -> Iterator[tuple]:
-        return iter(()) if partition is None else partition.pages(self.endpoint)
+        return _read(partition, self.endpoint)
 
 
 class CourierServiceSource(DataSource):

@@ -102,6 +102,11 @@ def test_array_elements_keep_their_values_and_unescape_letters(spark):
     assert found[1:] == [[], None, None, None, None]
 
 
+def test_array_elements_keep_long_fractions(spark):
+    record = '{"latitude":55.75582600000000001234}'
+    assert spark.range(1).select(array_elements(F.lit(f"[{record}]"))).first()[0] == [record]
+
+
 def test_the_field_profile_reports_types_as_written(stage):
     payload = '{"s":"1", "n":1.5, "b":false, "z":null, "l":[1], "o":{"i":1}, "r":1, "r":""}'
     staging = stage(make.altered(make.user("u1"), object_value=payload))

@@ -1,7 +1,10 @@
 """Fetching from the courier service. The transport is replaced, so no server is needed."""
 
 import json
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -9,7 +12,7 @@ import pytest
 from dishledger.plans import ingest
 from dishledger.plans.exchange import pull_feeds
 from dishledger.sources.pages import Feed, read_records
-from dishledger.sources.service import CourierService, CourierServiceSource
+from dishledger.sources.service import CourierService, CourierServiceSource, http_get
 from dishledger.sources.staging import COURIERS
 from dishledger.streaming.feed import FeedIngestStream
 from tests.builders import trip
@@ -26,7 +29,7 @@ TRIPS = [trip(f"d{n:03}", str(time)) for n, time in enumerate([*TIMES, DAY + tim
 ROSTER = [{"_id": f"c{n:03}", "name": "Kim"} for n in range(130)]
 
 
-def connect(spark, headers=HEADERS, failures=0):
+def connect(spark, headers=HEADERS, failures=0, heeds_offset=True):
     """A service that fails each request so many times before it answers."""
     trips, roster, accepted_headers, attempts = TRIPS, ROSTER, HEADERS, {}
 
@@ -40,7 +43,8 @@ def connect(spark, headers=HEADERS, failures=0):
         records = roster
         if urlsplit(url).path == "/v1/deliveries":
             records = [each for each in trips if query["from"] <= each["order_ts"] <= query["to"]]
-        return 200, json.dumps(records[int(query["offset"]) :][: int(query["limit"])])
+        offset = int(query["offset"]) if heeds_offset else 0
+        return 200, json.dumps(records[offset : offset + int(query["limit"])])
 
     class FakeServiceSource(CourierServiceSource):
         transport = staticmethod(answer)
@@ -65,13 +69,34 @@ def test_a_list_is_read_from_an_offset_by_several_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("trouble", "message"), [({"headers": {}}, "status 401"), ({"failures": 9}, "JSONDecodeError")]
+    ("trouble", "message"),
+    [
+        ({"headers": {}}, "failed: status 401"),
+        ({"failures": 9}, "failed: JSONDecodeError"),
+        ({"heeds_offset": False}, "no progress"),
+    ],
 )
 def test_a_lasting_failure_fails_the_job(spark, trouble, message):
-    with pytest.raises(Exception, match=f"couriers.* failed: {message}"):
+    with pytest.raises(Exception, match=message):
         connect(spark, **trouble).listing("couriers").collect()
 
 
+def test_the_default_transport_sends_the_headers_and_reports_the_status(monkeypatch):
+    def open_url(request, timeout):
+        if request.get_header("X-api-key") != HEADERS["X-API-KEY"]:
+            raise HTTPError(request.full_url, 403, "Forbidden", {}, None)
+        return nullcontext(SimpleNamespace(status=200, read='["Юля"]'.encode))
+
+    monkeypatch.setattr("dishledger.sources.service.urlopen", open_url)
+    assert http_get(URL, HEADERS) == (200, '["Юля"]')
+    assert http_get(URL, {}) == (403, "")
+
+
+def test_credentials_do_not_show_in_the_plan(spark):
+    plan = connect(spark).listing("couriers")._jdf.queryExecution().toString()
+    assert HEADERS["X-API-KEY"] not in plan
+
+
 def test_a_stream_resumes_at_its_checkpoint(spark, warehouse):
     job, service = FeedIngestStream(), connect(spark)
     for hours, expected in ((6, 52), (24, len(TRIPS))):
