@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.operators.joins import lookup
+from dishledger.operators.joins import among, lookup
 from dishledger.operators.merge import union_all
 from dishledger.scratch import pin, pin_and_count
 
@@ -22,39 +22,35 @@ def frequent_sets(items: DataFrame, min_baskets: int, min_share: Decimal) -> Dat
     basket costs no more than the frequent sets within it. Equal baskets are handled once, with a
     weight, and all grouping is by set rather than by shop.
     """
-    is_frequent = (F.col("baskets") >= min_baskets) & (
-        F.col("baskets") >= F.lit(min_share) * F.col("all_baskets")
-    )
+    needed = F.greatest(F.lit(min_baskets), F.lit(min_share) * F.col("all_baskets"))
+    is_frequent = F.col("baskets") >= needed
     items = pin(items)
     shops = items.groupBy("shop").agg(F.count_distinct("basket").alias("all_baskets"))
     singles = items.groupBy("shop", "item").agg(F.count("*").alias("baskets"))
     singles = lookup(singles, shops, "shop", how="inner").where(is_frequent)
 
     # A row stands for `weight` baskets that hold the set `items` and, sorting after it, `later`.
-    holders = (
+    holders = _extend(
         lookup(items, singles, "shop", "item", how="inner")
         .groupBy("shop", "all_baskets", "basket")
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
-        .where("size(later) > 1")
         .selectExpr("shop", "all_baskets", "array() as items", "later", "1L as weight")
-        .transform(_extend)
     )
     levels, found = [], True
     while found:
-        holders = pin(
-            holders.where("size(later) > 0")
-            .groupBy("shop", "all_baskets", "items", "later")
-            .agg(F.sum("weight").alias("weight"))
-        ).transform(_extend)
-        counted = holders.groupBy("shop", "items", "all_baskets").agg(
-            F.sum("weight").alias("baskets")
-        )
-        level, found = pin_and_count(counted.where(is_frequent))
+        grown = _extend(pin(_merge_equal(holders.where("size(later) > 0"))))
+        sets = grown.groupBy("shop", "items", "all_baskets").agg(F.sum("weight").alias("baskets"))
+        level, found = pin_and_count(sets.where(is_frequent))
         levels.append(level)
-        holders = holders.join(level, ["shop", "items"], "left_semi")
+        holders = among(grown, level, "shop", "items")
     return union_all(levels)
 
 
+def _merge_equal(holders: DataFrame) -> DataFrame:
+    equal = holders.groupBy("shop", "all_baskets", "items", "later")
+    return equal.agg(F.sum("weight").alias("weight"))
+
+
 def _extend(holders: DataFrame) -> DataFrame:
     """Move each of the later items into the set in turn."""
     return holders.select("*", F.posexplode("later").alias("place", "item")).selectExpr(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dishledger.files import list_names
 from dishledger.operators.merge import union_all
 from dishledger.scratch import cached, scratch_folder, short_lived_scratch
 from dishledger.session import in_parallel
@@ -56,8 +57,11 @@ class StreamJob(ABC):
 
         The checkpoint lies inside the warehouse, which must belong to this job alone.
         """
+        checkpoint = f"{warehouse.root}/_checkpoint"
         if warehouse.version and not warehouse.cursor(self.name):
             raise ValueError(f"{warehouse.root} is in use by another job than {self.name}")
+        if warehouse.version and not list_names(warehouse.spark, checkpoint):
+            raise ValueError(f"{checkpoint} is missing, so new batches would pass for replays")
         tagged = union_all(
             self.upstream(streams[table]).select(F.struct("*").alias(table.name))
             for table in self.inputs
@@ -76,7 +80,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             tagged.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{warehouse.root}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(handle)
             .start()
@@ -120,8 +124,7 @@ def replay(
 ) -> Frames:
     """The tables of an input folder as streams of about `batches` batches each.
 
-    A file is the smallest unit of a stream, so a table with too few is first split in scratch
-    space.
+    A file is the smallest unit of a stream, so a table with too few is split in scratch space.
     """
 
     def as_stream(table: Input) -> DataFrame:

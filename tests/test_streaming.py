@@ -1,12 +1,14 @@
 """Streams across restarts, replays and awkward orders of arrival."""
 
 from datetime import date
-from itertools import count
+from itertools import count, product
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dishledger.plans.drills import StoppingWarehouse
+from dishledger.queries import plain_sql
 from dishledger.sources.staging import DELIVERY_PAGES
 from dishledger.sources.typed import quarantine
 from dishledger.sources.warehouse import Warehouse
@@ -16,12 +18,13 @@ from dishledger.streaming.delivery_match import DeliveryMatchStream
 from dishledger.streaming.feed import DELIVERY_STATES, FeedIngestStream
 from dishledger.streaming.hourly_sales import HourlySalesStream
 from dishledger.streaming.payouts import LedgerStream, SettlementStream, UsersStream
-from dishledger.streaming.runner import follow_folder
+from dishledger.streaming.runner import follow_folder, replay
 from dishledger.streaming.shifts import ShiftsStream
 from dishledger.streaming.stuck_orders import StuckOrdersStream
 from tests import builders as make
 from tests.builders import at, line
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows, run_sql
+from tests.messy import messy_rows
 
 pytestmark = pytest.mark.usefixtures("long_history")
 
@@ -100,6 +103,34 @@ def test_a_batch_that_failed_before_publishing_is_not_lost(spark, landing):
         ShiftsStream().drain(stream.warehouse(), {})
 
 
+def test_a_warehouse_without_its_checkpoint_is_refused(spark, landing, tmp_path):
+    stream = landing(UsersStream())
+    stream.drain(make.user("u1"))
+    copy = copytree(stream.root, tmp_path / "copy", ignore=ignore_patterns("_checkpoint"))
+    with pytest.raises(ValueError, match="_checkpoint is missing"):
+        stream.job.drain(Warehouse(spark, copy), {})
+
+
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [(LedgerStream(), "stream_courier_ledger"), (ShiftsStream(), "stream_courier_shifts")],
+    ids=["ledger", "shifts"],
+)
+def test_other_cuts_and_compactions_give_the_same_result(
+    spark, warehouse, tmp_path, monkeypatch, job, query
+):
+    monkeypatch.setattr("dishledger.streaming.runner._BATCHES_PER_COMPACTION", 2)
+    everything = messy_rows(seed=2)
+    for table, part in product(job.inputs, range(4)):
+        path = tmp_path / "parts" / f"{table.name}.parquet" / f"{part}.parquet"
+        make.write_table(path, table, everything[part::4])
+    found = job.drain(warehouse, replay(spark, job.inputs, tmp_path / "parts", batches=4))
+
+    assert warehouse.cursor(job.name)["batch_id"] == 3
+    whole = make.write_inputs(tmp_path / "whole", everything)
+    assert_same_rows(found.toArrow(), run_sql(plain_sql.statement(query), whole))
+
+
 def test_late_records_unite_and_split_shifts(landing):
     stream = landing(ShiftsStream())
 
