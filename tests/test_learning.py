@@ -70,6 +70,13 @@ def test_cancellations_are_predicted(spark, sample):
     assert area_under_curve(scored.cancel_probability, scored.cancelled) > 0.64
 
 
+def test_orders_with_odd_costs_still_get_a_score(spark, messy_dir):
+    scored = table(predictions.cancellation_model(spark, messy_dir)).set_index("order_key")
+    orders = exact("winning_orders", messy_dir).set_index("order_key").query("ts >= '2024-06-17'")
+    assert orders.cost.isna().any() and scored.cancel_probability.between(0, 1).all()
+    assert scored.cancelled.to_dict() == (orders.order_status == "CANCELLED").to_dict()
+
+
 def test_scores_ignore_the_outcomes_being_scored(spark, messy_dir):
     star = star_of(spark, messy_dir)
     honest = dict(rows(risks.low_rating_scores(star, JUNE_17), "delivery_id", "low_probability"))
@@ -150,9 +157,11 @@ def test_everyone_gets_as_many_new_products_as_exist(spark, messy_dir):
         assert own.score.is_monotonic_decreasing
 
 
-def test_segments_explain_most_of_the_variance(spark, sample):
-    users = table(predictions.customer_segments(spark, sample)).set_index("user_id").sort_index()
-    orders = exact("order_totals", sample).merge(exact("dm_orders", sample))
+@pytest.mark.parametrize("data", ["sample", "messy_dir"])
+def test_segments_explain_most_of_the_variance(spark, request, data):
+    folder = request.getfixturevalue(data)
+    users = table(predictions.customer_segments(spark, folder)).set_index("user_id").sort_index()
+    orders = exact("order_totals", folder).merge(exact("dm_orders", folder))
     per_user = orders.query("order_status == 'CLOSED'").groupby("user_id")
     last_days = per_user.ts.max().dt.normalize()
     assert list(users.orders_count) == list(per_user.size())
