@@ -12,8 +12,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.functions.times import as_moment
+from dishledger.learning import forecast, ratings, recommendations, risks, segments
 from dishledger.model.star import StoredStar, create_views
-from dishledger.plans import daily, exchange, exports, ingest, monthly, repairs
+from dishledger.plans import daily, exchange, exports, housekeeping, ingest, monthly, repairs
 from dishledger.queries.catalog import QUERIES
 from dishledger.reports import (
     audits,
@@ -27,7 +28,7 @@ from dishledger.session import build_session
 from dishledger.sources.database import Database
 from dishledger.sources.pages import Feed
 from dishledger.sources.service import CourierService
-from dishledger.sources.staging import COURIER_PAGES, DELIVERY_PAGES, Staging, input_path
+from dishledger.sources.staging import COURIER_PAGES, DELIVERY_PAGES, EVENTS, Staging, input_path
 from dishledger.sources.warehouse import Warehouse
 from dishledger.streaming.delivery_match import DeliveryMatchStream
 from dishledger.streaming.feed import FeedIngestStream
@@ -67,14 +68,23 @@ REPORTS = {
     "restaurant_service_levels": restaurants.service_levels,
     "courier_pay_per_delivery": couriers.pay_per_delivery,
     "courier_tier_moves": couriers.tier_moves,
+    "courier_rating_adjusted": ratings.adjusted_ratings,
+    "customer_segments": segments.customer_segments,
     "user_bonus_balance": customers.bonus_balance,
     "customer_cohorts": customers.cohorts,
     "linked_accounts": customers.linked_accounts,
     "frequent_baskets": customers.frequent_baskets,
 }
 
+# Each learns from the rows before a date.
+MODELS = {
+    "revenue_forecast": forecast.revenue_forecast,
+    "low_rating_model": risks.low_rating_scores,
+    "cancellation_model": risks.cancellation_scores,
+    "product_recommendations": recommendations.recommend,
+}
+
 REPAIRS = {
-    "dimensions": repairs.rebuild_dimensions,
     "star": repairs.rebuild_star,
     "delivery-keys": repairs.repair_delivery_keys,
     "settlement": repairs.repair_settlement,
@@ -97,6 +107,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int},
     "stream": {"choices": STREAMS},
     "report": {"choices": REPORTS},
+    "model": {"choices": MODELS},
     "part": {"choices": REPAIRS},
     "statement": {"help": "Spark SQL, such as 'select * from dm_courier_ledger'"},
     "query": {"choices": QUERIES, "metavar": "query"},
@@ -178,6 +189,21 @@ def resume_feeds(run: Context) -> None:
     ingest.stage_couriers_from_offset(warehouse, Feed(staging.raw(COURIER_PAGES)))
 
 
+def check_staging(run: Context) -> DataFrame:
+    """Check all staged payloads without loading them, and store the broken ones."""
+    return housekeeping.quarantine_staging(run.warehouse(), run.staging())
+
+
+def load_whole_batches(run: Context) -> DataFrame:
+    """Store as typed tables only the staged batches that hold no broken payload."""
+    return housekeeping.load_whole_batches(run.warehouse(), run.staging())
+
+
+def compact_events(run: Context) -> DataFrame:
+    """Store the event log by day, sorted by time and without its copies."""
+    return housekeeping.compact_events(run.warehouse(), run.staging().raw(EVENTS))
+
+
 def repair(run: Context) -> DataFrame | None:
     """Correct a part of the warehouse for rows that arrived late."""
     return REPAIRS[run.args.part](run.warehouse())
@@ -227,6 +253,11 @@ def report(run: Context) -> DataFrame:
     return REPORTS[run.args.report](StoredStar(run.warehouse()))
 
 
+def predict(run: Context) -> DataFrame:
+    """Fit a model on the stored rows before the run date, and apply it from that day on."""
+    return MODELS[run.args.model](StoredStar(run.warehouse()), run.args.run_date)
+
+
 def sql(run: Context) -> DataFrame:
     """Run SQL over the stored dimensions, facts and marts."""
     create_views(run.warehouse())
@@ -276,6 +307,9 @@ _COMMANDS: dict[Callable[[Context], DataFrame | None], tuple[str, ...]] = {
     pull_feeds: ("--warehouse", "--url", "--secrets", "--first", "--last"),
     stage_days: ("--warehouse", "--since", "--until", *_STAGING),
     resume_feeds: ("--warehouse", *_STAGING),
+    check_staging: ("--warehouse", "--output", *_STAGING),
+    load_whole_batches: ("--warehouse", "--output", *_STAGING),
+    compact_events: ("--warehouse", "--output", *_STAGING),
     repair: ("part", "--warehouse", "--output"),
     reload_late_rows: ("--warehouse", "--since", "--output"),
     export: ("--warehouse",),
@@ -284,6 +318,7 @@ _COMMANDS: dict[Callable[[Context], DataFrame | None], tuple[str, ...]] = {
     stream_result: ("stream", "--warehouse", "--output"),
     compact_stream: ("stream", "--warehouse"),
     report: ("report", "--warehouse", "--output"),
+    predict: ("model", "--warehouse", "--run-date", "--output"),
     sql: ("statement", "--warehouse", "--output"),
     query: ("query", "--input", "--output"),
     status: ("--warehouse",),

@@ -142,6 +142,9 @@ class RestaurantsLoad(StagedLoad):
     source = staging.RESTAURANTS
     selected_by = "update_ts"
 
+    def candidates(self, documents: DataFrame) -> DataFrame:
+        return documents.drop("menu")
+
     def screen(self, rows: DataFrame) -> DataFrame:
         return dimensions.screen_restaurants(rows)
 
@@ -158,6 +161,9 @@ class TimestampsLoad(StagedLoad):
     source = staging.ORDERS
     selected_by = "update_ts"
 
+    def candidates(self, documents: DataFrame) -> DataFrame:
+        return dimensions.finished(documents).drop("order_key", "user_id", "restaurant_id", "cost")
+
     def screen(self, rows: DataFrame) -> DataFrame:
         return dimensions.screen_order_times(rows)
 
@@ -216,6 +222,9 @@ class OrdersLoad(StagedLoad):
     selected_by = "ts"
     screen_has_joins = True
 
+    def candidates(self, documents: DataFrame) -> DataFrame:
+        return dimensions.finished(documents)
+
     def screen(self, rows: DataFrame) -> DataFrame:
         parents = [self.stored(parent, rows, *parent.key) for parent in self.parents]
         return dimensions.screen_orders(dimensions.distinct_versions(rows), *parents)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.model.marts import LEDGER_COLUMNS, SETTLEMENT_COLUMNS
+from dishledger.model.star import RebuiltStar
 from dishledger.model.tables import (
     DM_COURIER_LEDGER,
     DM_SETTLEMENT_REPORT,
@@ -75,8 +76,7 @@ def monthly_close(
 def delivery_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the stored deliveries whose order or courier arrived after them."""
     warehouse = loaded_twice(spark, data_dir, FCT_DELIVERIES).warehouse
-    repairs.rebuild_dimensions(warehouse)
-    return repairs.repair_delivery_keys(warehouse)
+    return repairs.repair_delivery_keys(warehouse, RebuiltStar(warehouse.snapshot()))
 
 
 def settlement_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from dishledger import cli
 from dishledger.model.marts import LEDGER_COLUMNS
 from dishledger.model.tables import DM_COURIER_LEDGER
 from dishledger.queries import plain_sql
-from dishledger.sources.staging import USERS
+from dishledger.sources.staging import DELIVERY_PAGES, USERS
 from dishledger.sources.warehouse import Warehouse
 from tests import builders as make
 from tests.comparing import assert_same_rows, rows, run_sql
@@ -30,7 +32,7 @@ def test_a_month_is_closed_from_the_stored_facts(spark, root, messy_dir):
     assert_same_rows(ledger.toArrow(), run_sql(plain_sql.statement("monthly_close"), messy_dir))
 
 
-@pytest.mark.parametrize("name", cli.REPORTS)
+@pytest.mark.parametrize("name", [name for name in cli.REPORTS if plain_sql.is_stated(name)])
 def test_reports_on_a_warehouse_equal_those_on_staging(spark, root, messy_dir, tmp_path, name):
     run("report", name, "--warehouse", root, "--output", tmp_path / "out")
     written = spark.read.parquet(str(tmp_path / "out"))
@@ -41,6 +43,12 @@ def test_reports_on_a_warehouse_equal_those_on_staging(spark, root, messy_dir, t
     ("words", "shown"),
     [
         (["sql", "select count(*) > 0 from dm_orders join dm_users using (user_id)"], "true"),
+        (["predict", "revenue_forecast", "--run-date", "2024-07-10"], "2024-07-23"),
+        (["predict", "low_rating_model", "--run-date", "2024-07-10"], "|true"),
+        (["predict", "cancellation_model", "--run-date", "2024-07-10"], "|true"),
+        (["predict", "product_recommendations", "--run-date", "2024-07-10"], "|10 "),
+        (["report", "customer_segments"], "|u0"),
+        (["report", "courier_rating_adjusted"], "|c0"),
         (["status"], "dm_settlement_report"),
         (["rows-left-out"], "unknown_user"),
         (["check-integrity"], ""),
@@ -65,6 +73,31 @@ def test_an_export_prints_its_folders(root, capsys):
     assert "/flat_sales/" in printed and "/statements/" in printed
 
 
+def test_the_feeds_can_be_staged_and_loaded_by_separate_commands(spark, tmp_path, capsys):
+    trips = [make.trip("d1", "2024-07-01 10:00:00"), make.trip("d2", "2024-07-02 10:00:00")]
+    inputs = make.write_inputs(tmp_path / "in", make.pull(DELIVERY_PAGES, 1, trips))
+    places = "--input", inputs, "--warehouse", tmp_path / "dwh"
+    run("stage-days", *places, "--until", "2024-07-01")
+    run("resume-feeds", *places)
+    run("daily-load", *places, "--run-date", "2024-07-03")
+    assert re.search(r"fct_deliveries *\|2 ", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    ("command", "query"),
+    [
+        ("check-staging", "staging_quarantine"),
+        ("load-whole-batches", "strict_batch_load"),
+        ("compact-events", "staging_compaction"),
+    ],
+)
+def test_housekeeping_writes_its_account(spark, messy_dir, tmp_path, command, query):
+    places = "--input", messy_dir, "--warehouse", tmp_path / "dwh"
+    run(command, *places, "--output", tmp_path / "out")
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(written.toArrow(), run_sql(plain_sql.statement(query), messy_dir))
+
+
 def test_a_stream_is_drained_and_shown(spark, tmp_path, capsys):
     make.write_table(tmp_path / f"{USERS.name}.parquet/0.parquet", USERS, [make.user("u1", "Ada")])
     run("stream", "users", "--input", tmp_path, "--warehouse", tmp_path / "live")

@@ -1,21 +1,24 @@
 """What cursor loads do with rows that come late or broken, and how the repairs make up for it."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from shutil import copytree
 
 import pytest
 
 from dishledger.model import tables
+from dishledger.model.star import StoredStar
 from dishledger.plans import monthly, repairs
 from dishledger.plans.layers import run_loads
+from dishledger.queries import plain_sql
 from dishledger.reports.warehouse_health import integrity, rows_left_out
+from dishledger.sources.staging import Staging
 from dishledger.sources.typed import quarantine
 from dishledger.sources.warehouse import Warehouse
 from dishledger.sources.writes import rejects_table
 from tests import builders as make
 from tests.builders import line
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows, run_sql
 
 NINE, TEN, LATER = "2024-04-01 09:00:00", "2024-04-01 10:00:00", "2024-04-05 10:00:00"
 
@@ -37,6 +40,7 @@ def staging(stage):
         make.order("at-cursor", TEN, loaded=LATER),
         make.event("at-cursor", TEN, line("p1", 4000), loaded=LATER),
         make.delivery("d2", NINE, "at-cursor", "c2"),
+        make.order("never-finished", NINE, "OPEN", loaded=LATER),
         make.order("orphan", LATER, by="nobody"),
     )
 
@@ -99,7 +103,7 @@ def test_the_ledger_gains_the_courier_who_was_staged_late(loaded):
 
 
 def test_delivery_keys_are_filled_once(loaded):
-    repairs.rebuild_dimensions(loaded)
+    repairs.reload_late_rows(loaded, make.at(NINE))
     assert rows(repairs.repair_delivery_keys(loaded)) == [("d2", "at-cursor", "c2", 2, True)]
     assert repairs.repair_delivery_keys(loaded).isEmpty()
     fact = loaded.read(tables.FCT_DELIVERIES).where("order_ref is not null")
@@ -125,3 +129,20 @@ def test_damage_is_detected_and_a_rebuild_mends_it(loaded):
     repairs.rebuild_star(loaded)
     assert violations(loaded) == []
     assert loaded.read(tables.FCT_PRODUCT_SALES).count() == 2
+
+
+def test_loads_and_corrections_in_turn_never_count_money_twice(spark, warehouse, messy_dir):
+    messy, mart = Staging.in_folder(spark, messy_dir), tables.DM_SETTLEMENT_REPORT
+    columns = [*mart.key, *tables.SETTLEMENT_MEASURES]
+    for cutoff in ("2024-05-16", "2024-07-04", "2024-07-20"):
+        run_loads(warehouse, messy.before(cutoff))
+        repairs.reload_late_rows(warehouse, make.at(cutoff) - timedelta(days=50))
+        from_the_facts = StoredStar(warehouse).settlement
+        assert rows(warehouse.read(mart), *columns) == rows(from_the_facts, *columns)
+    assert violations(warehouse) == []
+
+    repairs.rebuild_star(warehouse)
+    repairs.repair_settlement(warehouse)
+    run_loads(warehouse, messy)
+    expected = run_sql(plain_sql.statement("settlement_report"), messy_dir).select(columns)
+    assert_same_rows(warehouse.read(mart).select(columns).toArrow(), expected)
