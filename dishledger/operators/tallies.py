@@ -33,10 +33,10 @@ class Tally:
         return net.where(" or ".join(f"{name} != 0" for name in self.measures))
 
     def apply(self, totals: DataFrame, change: DataFrame) -> DataFrame:
-        """The totals after a change. Groups without rows vanish; sums without terms are null."""
+        """The totals after a change. A sum that has no terms left is null."""
         combined = self._add_up(totals.select(*change.columns).union(change))
         sums = {name: F.expr(f"if({name}_terms > 0, {name}, null)") for name in self.amounts}
-        return combined.where(F.col(self.counter) > 0).withColumns(sums)
+        return combined.withColumns(sums)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.selectExpr(

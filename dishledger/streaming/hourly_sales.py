@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import TOTAL, array_total, line_total, or_zero
-from dishledger.functions.times import hour_start, month_text
+from dishledger.functions.times import hour_start
 from dishledger.model.facts import sale_events
 from dishledger.operators.tallies import Tally
 from dishledger.operators.winners import first_per_key
 from dishledger.sources.staging import EVENTS
 from dishledger.sources.warehouse import Snapshot, Table, Update, ddl
-from dishledger.sources.writes import rewrite
 from dishledger.streaming.journal import Journal
 from dishledger.streaming.runner import Frames, StreamJob
+from dishledger.streaming.totals import LiveTotals
 
 _TAKINGS = {
     "line_count": "bigint",
@@ -34,12 +34,9 @@ EVENT_TAKINGS = Journal(
     ),
     partial(first_per_key, key=["event_id"], order=["loaded_at"]),
 )
-HOURLY_SALES = Table(
-    "hourly_sales",
-    f"hour_start timestamp_ntz, {ddl(_TALLY.measures)}, month string",
-    key=_TALLY.key,
-    derived={"month": partial(month_text, "hour_start")},
-    partition="month",
+HOURLY_SALES = LiveTotals(
+    _TALLY,
+    Journal(Table("hourly_sales", f"hour_start timestamp_ntz, {ddl(_TALLY.measures)}", _TALLY.key)),
 )
 
 
@@ -48,18 +45,16 @@ class HourlySalesStream(StreamJob):
 
     name = "hourly_sales"
     inputs = (EVENTS,)
-    journals = (EVENT_TAKINGS,)
+    journals = (EVENT_TAKINGS, HOURLY_SALES.journal)
 
     def apply(self, update: Update, batch: Frames) -> None:
         takings = _takings(EVENTS.sound(batch[EVENTS]))
         ids = EVENT_TAKINGS.upsert(update, takings).select("event_id")
-        change = _TALLY.change(
-            added=EVENT_TAKINGS.read(update, ids), withdrawn=EVENT_TAKINGS.read(update.base, ids)
-        )
-        rewrite(update, HOURLY_SALES, change, lambda stored: _TALLY.apply(stored, change))
+        now, before = EVENT_TAKINGS.read(update, ids), EVENT_TAKINGS.read(update.base, ids)
+        HOURLY_SALES.adjust(update, added=now, withdrawn=before)
 
     def result(self, state: Snapshot) -> DataFrame:
-        return state.read(HOURLY_SALES).select("hour_start", "event_count", *_TAKINGS)
+        return HOURLY_SALES.read(state).select("hour_start", "event_count", *_TAKINGS)
 
 
 def _takings(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ contribute now. The result equals one full load, however the input is cut into b
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ from dishledger.model.tables import (
 )
 from dishledger.operators.tallies import Tally
 from dishledger.sources.staging import EVENTS, ORDERS, RESTAURANTS, SOURCES, USERS
-from dishledger.sources.warehouse import Snapshot, Update, ddl
-from dishledger.sources.writes import rewrite
+from dishledger.sources.warehouse import Snapshot, Table, Update, ddl
 from dishledger.streaming import star
+from dishledger.streaming.journal import Journal
 from dishledger.streaming.runner import Frames, StreamJob
+from dishledger.streaming.totals import LiveTotals
 
 _SALES_JOURNALS = (
     star.USERS,
@@ -36,6 +37,7 @@ _SALES_JOURNALS = (
     star.EVENT_LOG,
     star.SALES,
 )
+_DELIVERY_JOURNALS = (star.COURIERS, star.DELIVERY_RECORDS, star.DELIVERIES)
 
 _ORDER_AMOUNTS = {
     "total_sum": "orders_total_sum",
@@ -45,11 +47,10 @@ _ORDER_AMOUNTS = {
 _DAY_TALLY = Tally(
     DM_SETTLEMENT_REPORT.key, "orders_count", dict.fromkeys(_ORDER_AMOUNTS.values(), TOTAL)
 )
-LIVE_SETTLEMENT = replace(
-    DM_SETTLEMENT_REPORT,
-    name="live_dm_settlement_report",
-    columns=f"""restaurant_id string, settlement_date date,
-    {ddl(SETTLEMENT_MEASURES | _DAY_TALLY.measures)}, month string""",
+_DAY_COLUMNS = f"""restaurant_id string, settlement_date date,
+    {ddl(SETTLEMENT_MEASURES | _DAY_TALLY.measures)}"""
+LIVE_SETTLEMENT = LiveTotals(
+    _DAY_TALLY, Journal(Table("live_dm_settlement_report", _DAY_COLUMNS, _DAY_TALLY.key))
 )
 
 _DELIVERY_AMOUNTS = {
@@ -62,11 +63,10 @@ _MONTH_TALLY = Tally(
     "orders_count",
     {"orders_total_sum": TOTAL, "courier_tips_sum": TOTAL, "rate_sum": "bigint"},
 )
-LIVE_LEDGER = replace(
-    DM_COURIER_LEDGER,
-    name="live_dm_courier_ledger",
-    columns=f"""courier_id string, settlement_year int, settlement_month int,
-    {ddl(LEDGER_MEASURES | _MONTH_TALLY.measures)}, month string""",
+_MONTH_COLUMNS = f"""courier_id string, settlement_year int, settlement_month int,
+    {ddl(LEDGER_MEASURES | _MONTH_TALLY.measures)}"""
+LIVE_LEDGER = LiveTotals(
+    _MONTH_TALLY, Journal(Table("live_dm_courier_ledger", _MONTH_COLUMNS, _MONTH_TALLY.key))
 )
 
 
@@ -90,25 +90,22 @@ class SettlementStream(StreamJob):
 
     name = "settlement"
     inputs = (USERS, RESTAURANTS, ORDERS, EVENTS)
-    journals = _SALES_JOURNALS
+    journals = (*_SALES_JOURNALS, LIVE_SETTLEMENT.journal)
 
     tariff: Tariff = STANDARD_TARIFF
 
     def apply(self, update: Update, batch: Frames) -> None:
         affected = star.update_sales(update, star.take_in(update, batch))
         now, before = update.read_new(star.SALES.table), star.SALES.read(update.base, affected)
-        change = _DAY_TALLY.change(
+        LIVE_SETTLEMENT.adjust(
+            update,
             added=marts.settled_orders(now).withColumnsRenamed(_ORDER_AMOUNTS),
             withdrawn=marts.settled_orders(before).withColumnsRenamed(_ORDER_AMOUNTS),
+            derive=lambda totals: marts.with_restaurant_payout(totals, self.tariff),
         )
 
-        def rebuild(stored: DataFrame) -> DataFrame:
-            return marts.with_restaurant_payout(_DAY_TALLY.apply(stored, change), self.tariff)
-
-        rewrite(update, LIVE_SETTLEMENT, change, rebuild)
-
     def result(self, state: Snapshot) -> DataFrame:
-        return state.read(LIVE_SETTLEMENT).select(*LIVE_SETTLEMENT.key, *SETTLEMENT_MEASURES)
+        return LIVE_SETTLEMENT.read(state).select(*_DAY_TALLY.key, *SETTLEMENT_MEASURES)
 
 
 @dataclass(frozen=True)
@@ -117,7 +114,7 @@ class LedgerStream(StreamJob):
 
     name = "ledger"
     inputs = SOURCES
-    journals = (*_SALES_JOURNALS, star.COURIERS, star.DELIVERY_RECORDS, star.DELIVERIES)
+    journals = (*_SALES_JOURNALS, *_DELIVERY_JOURNALS, LIVE_LEDGER.journal)
 
     tariff: Tariff = STANDARD_TARIFF
 
@@ -126,17 +123,16 @@ class LedgerStream(StreamJob):
         affected = star.update_deliveries(update, affected_orders)
         now = update.read_new(star.DELIVERIES.table)
         before = star.DELIVERIES.read(update.base, affected)
-        change = _MONTH_TALLY.change(
+        LIVE_LEDGER.adjust(
+            update,
             added=marts.payable(now).withColumnsRenamed(_DELIVERY_AMOUNTS),
             withdrawn=marts.payable(before).withColumnsRenamed(_DELIVERY_AMOUNTS),
+            derive=self._with_pay,
         )
 
-        def rebuild(stored: DataFrame) -> DataFrame:
-            totals = _MONTH_TALLY.apply(stored, change)
-            rated = totals.withColumn("rate_avg", F.try_divide("rate_sum", "rate_sum_terms"))
-            return marts.with_courier_pay(rated, self.tariff)
-
-        rewrite(update, LIVE_LEDGER, change, rebuild)
-
     def result(self, state: Snapshot) -> DataFrame:
-        return state.read(LIVE_LEDGER).select(*LIVE_LEDGER.key, *LEDGER_MEASURES)
+        return LIVE_LEDGER.read(state).select(*_MONTH_TALLY.key, *LEDGER_MEASURES)
+
+    def _with_pay(self, totals: DataFrame) -> DataFrame:
+        rated = totals.withColumn("rate_avg", F.try_divide("rate_sum", "rate_sum_terms"))
+        return marts.with_courier_pay(rated, self.tariff)

@@ -143,6 +143,7 @@ def test_a_tally_tells_zero_from_nothing_after_a_withdrawal(spark):
     totals = tally.change(added, frame())
     change = tally.change(frame(("new", 2)), frame(("gone", 1), ("null", 5), ("zero", 5)))
     assert rows(tally.apply(totals, change), "key", "n", "amount") == [
+        ("gone", 0, None),
         ("new", 1, 2),
         ("null", 1, None),
         ("zero", 1, 0),
