@@ -1,14 +1,20 @@
 """Strict readers of JSON text.
 
 Spark's JSON functions stop after the first value and ignore whatever follows it. To notice
-trailing text, these readers embed the input in a larger document whose end must be reached.
+trailing text, these readers embed the input in an array whose last element must be reached. That
+element holds a random mark, so an input that closes the array itself cannot supply it.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = f"mark_{uuid4().hex[:16]}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,29 +23,45 @@ _STRICT = {
 
 # A number with a fraction and more than the 15 digits that survive in a double.
 _LONG_FRACTION = r"[:,\[]-?(?=\d+\.)[\d.]{17}"
+_LONG_NUMBER = r"(?=[-.\d]{16})-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 
 # Options for `to_json` and the JSON writer that keep nulls and microseconds.
 LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def parse_strictly(text: Column, sql_type: str) -> Column:
-    """Parse text as `sql_type`, giving a struct for `sole_value` to unwrap.
+def parse_strictly(text: Column, members: str) -> Column:
+    """Parse text as an object with these `members` in DDL, for `sole_value` to unwrap.
 
-    Its field `corrupt` is set if the syntax is bad or an object or array has the wrong shape.
+    The result's field `corrupt` is set if the syntax is bad or a member has the wrong shape.
     """
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"ended":true}'))
-    return F.from_json(framed, f"found array<{sql_type}>, ended boolean, corrupt string", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    schema = f"{_MARK} array<struct<{members}, {_MARK} boolean>>, corrupt string"
+    return F.from_json(framed, schema, _STRICT)
 
 
 def sole_value(parsed: Column) -> Column:
-    """The value that `parse_strictly` found; null unless the text was exactly one value."""
-    return F.when(parsed["ended"] & (F.size(parsed["found"]) == 1), F.get(parsed["found"], 0))
+    """The object that `parse_strictly` found; null unless the text was exactly one."""
+    found = parsed[_MARK]
+    return F.when((F.size(found) == 2) & F.get(found, 1)[_MARK], F.get(found, 0))
 
 
 def as_variant(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON value."""
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).cast("array<variant>")
-    return F.get(F.flatten(F.filter(F.array(values), lambda found: F.size(found) == 2)), 0)
+
+    def is_whole(found: Column) -> Column:
+        return (F.size(found) == 2) & (F.get(found, 1).try_cast("string") == _MARK)
+
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
+    values = F.try_parse_json(framed).cast("array<variant>")
+    return F.get(F.flatten(F.filter(F.array(values), is_whole)), 0)
+
+
+def quote_long_numbers(text: Column, keys: Collection[str]) -> Column:
+    """Quote the numbers under these keys that would lose digits in Spark's doubles."""
+    if not keys:
+        return text
+    key = "|".join(map(re.escape, sorted(keys)))
+    return F.regexp_replace(text, rf'("(?:{key})"\s*+:\s*+)({_LONG_NUMBER})', '$1"$2"')
 
 
 def type_name(value: Column) -> Column:

@@ -12,7 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.json_text import as_variant, parse_strictly, sole_value
+from dishledger.functions.json_text import (
+    as_variant,
+    parse_strictly,
+    quote_long_numbers,
+    sole_value,
+)
 from dishledger.functions.money import AMOUNT
 
 SOUND = "sound"
@@ -72,11 +77,11 @@ def read_payloads(rows: DataFrame, column: str, fields: Sequence[Field]) -> Data
     neither null nor of its type, and otherwise `sound`. Unfit values read as null.
     """
     shape = _text_shape(fields)
-    first, parsed = F.col("_first"), F.col("_parsed")
+    json, first, parsed = F.col("_json"), F.col("_first"), F.col("_parsed")
 
     # Only the few payloads that fail are parsed again, from a canonical copy. That separates bad
     # syntax from a wrong shape, and lets the last of a repeated key override an unfit first one.
-    canonical = F.to_json(as_variant(F.col(column)))
+    canonical = F.to_json(as_variant(json))
     second = parse_strictly(F.when(canonical.startswith("{"), canonical), shape)
 
     misshapen = "_parsed.corrupt is not null"
@@ -89,7 +94,8 @@ def read_payloads(rows: DataFrame, column: str, fields: Sequence[Field]) -> Data
 
     # Filters cannot be pushed below a generator, where each would repeat the parsing.
     return (
-        rows.withColumn("_first", parse_strictly(F.col(column), shape))
+        rows.withColumn("_json", quote_long_numbers(F.col(column), _money_keys(fields)))
+        .withColumn("_first", parse_strictly(json, shape))
         .withColumn("_parsed", F.when(first["corrupt"].isNull(), first).otherwise(second))
         .withColumn("_text", sole_value(parsed))
         .withColumn("_typed", F.expr(_typed_struct(fields, "_text")))
@@ -97,16 +103,21 @@ def read_payloads(rows: DataFrame, column: str, fields: Sequence[Field]) -> Data
     )
 
 
+def _money_keys(fields: Sequence[Field]) -> set[str]:
+    own = {field.keys[-1] for field in fields if field.kind == MONEY}
+    return own.union(*(_money_keys(field.kind) for field in fields if field.is_list))
+
+
 def _text_shape(fields: Sequence[Field]) -> str:
-    """The payload's structure with text in place of every scalar."""
+    """The payload's members in DDL, with text in place of every scalar."""
     members = []
     for field in fields:
         key, *inner_keys = field.keys
-        shape = f"array<{_text_shape(field.kind)}>" if field.is_list else "string"
+        shape = f"array<struct<{_text_shape(field.kind)}>>" if field.is_list else "string"
         for inner_key in reversed(inner_keys):
             shape = f"struct<`{inner_key}` {shape}>"
         members.append(f"`{key}` {shape}")
-    return f"struct<{', '.join(members)}>"
+    return ", ".join(members)
 
 
 def _member(parent: str, field: Field) -> str:

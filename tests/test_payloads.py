@@ -29,6 +29,7 @@ def test_only_exactly_one_object_is_json(check):
     texts = [None, "", " ", "null", "5", '"text"', "plain", "[]", '[{"rate": 5}]', '{"rate": 5']
     texts += ['{"rate": 5} x', '{"rate": 5}}', '{"rate": 5}]', "{}{}", "{},{}", '{},"x":1']
     texts += ["{'rate': 5}", '{"rate": 5,}', '{"rate": NaN}', '{"rate": 05}', '{"a": "\t"}']
+    texts += ['{"delivery_id":"x"}],"z":[{"b":2}', '{},{}]}', "{},0]", '{}],"ended":true}']
     check(DELIVERIES, "rate", dict.fromkeys(texts, ("not_json", None)))
     check(DELIVERIES, "rate", {"{}": ("sound", None), ' \n{"rate": 5} ': ("sound", 5)})
 
@@ -42,7 +43,8 @@ def test_integers_may_be_quoted_but_not_fractional(check):
 
 def test_money_is_rounded_half_away_from_zero(check):
     fit = {"1.005": "1.01", "-1.005": "-1.01", '"2.674"': "2.67", "12345678.9": "12345678.90"}
-    fit["999999999999.99"] = "999999999999.99"
+    fit |= {"999999999999.99": "999999999999.99", "999999999999.99499": "999999999999.99"}
+    fit |= {"2.67499999999999982": "2.67", "-267.499999999999982e-2": "-2.67"}
     unfit = ["999999999999.995", "1e30", '"1,50"', '"NaN"', '"1e-999999999"', "{}"]
     expected = {f'{{"tip_sum": {text}}}': ("sound", Decimal(value)) for text, value in fit.items()}
     expected |= {f'{{"tip_sum": {text}}}': ("bad_field", None) for text in unfit}
