@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import combinations
 from statistics import median
 
 import numpy as np
@@ -20,6 +21,8 @@ from dishledger.model.star import Star
 from dishledger.operators.joins import lookup
 from dishledger.scratch import pin
 
+_HALF_TRUST_DAYS = 28
+
 
 def revenue_forecast(star: Star, origin: date, days: int = 14, half_life: int = 42) -> DataFrame:
     """The expected revenue for `days` days from `origin` on, learnt only from the days before it.
@@ -62,16 +65,16 @@ def _platform_forecast(totals: Mapping[int, float], days: int) -> list[float]:
     """A straight line through the platform's daily revenue, times a factor for each weekday.
 
     All estimates are medians, so a freak day does not move them. The slope is the Theil-Sen
-    estimate, from pairs of days that lie whole weeks apart and at most a year.
+    estimate from all pairs of days that lie whole weeks apart. A short history's trend is mostly
+    noise, so the slope is shrunk smoothly: to half at four weeks, and hardly at all at four months.
     """
     slopes = [
-        (total - totals[day - span]) / span
-        for day, total in totals.items()
-        for span in range(7, 365, 7)
-        if day - span in totals
+        (totals[later] - totals[day]) / (later - day)
+        for day, later in combinations(sorted(totals), 2)
+        if (later - day) % 7 == 0
     ]
-    # A trend seen in less than four weeks is more likely noise.
-    slope = median(slopes) if slopes and len(totals) >= 28 else 0.0
+    # The variance of a fitted slope falls with the cube of the number of days.
+    slope = median(slopes or [0.0]) * len(totals) ** 3 / (len(totals) ** 3 + _HALF_TRUST_DAYS**3)
     level = median([total - slope * day for day, total in totals.items()] or [0.0])
 
     def line(day: int) -> float:

@@ -71,7 +71,13 @@ def _candidates(sales: DataFrame, bought: DataFrame, count: int) -> DataFrame:
     menus = lookup(menus, busy, "restaurant_id")
     familiar = lookup(_top_places(visits, count), menus, "restaurant_id", "place", how="inner")
     users = bought.groupBy("user_id").agg(F.count("*").alias("known"))
-    popular = lookup(_top_places(users, count), charts, "place", how="inner")
+    # Every user asks for the first places, and at most one row in n is for the n-th. Salting them
+    # by that share leaves no key with more rows than a shuffle partition has on average.
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(partitions / (F.col("place") + 1))
+    asked = _top_places(users, count).withColumn("salt", F.pmod(F.xxhash64("user_id"), salts))
+    charts = charts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    popular = lookup(asked, charts, "place", "salt", how="inner")
     return familiar.select("user_id", "product_id", (habit + prior).alias("score")).union(
         popular.select("user_id", "product_id", prior.alias("score"))
     )
