@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
+import pyarrow as pa
 
 from dishledger.sources.staging import input_path
 from tests.builders import INPUTS
@@ -24,8 +25,8 @@ def run_sql(sql, data_dir):
 
 
 def assert_same_rows(actual, expected):
-    """Compare two Arrow tables; floating-point numbers must agree to ten digits."""
-    assert actual.column_names == expected.column_names
+    """Compare two Arrow tables and their types; floating-point numbers to ten digits."""
+    assert _columns(actual) == _columns(expected)
     found, wanted = _multiset(actual), _multiset(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
@@ -47,6 +48,13 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def _columns(table):
+    def plain(kind):
+        return [plain(kind.value_type)] if pa.types.is_list(kind) else str(kind)
+
+    return [(column.name, plain(column.type)) for column in table.schema]
+
+
 def _multiset(table):
     return Counter(tuple(map(_comparable, row.values())) for row in table.to_pylist())
 
