@@ -6,15 +6,24 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.functions.times import as_moment
 from dishledger.learning import forecast, ratings, recommendations, risks, segments
-from dishledger.model.star import StoredStar, create_views
-from dishledger.plans import daily, exchange, exports, housekeeping, ingest, monthly, repairs
+from dishledger.model.star import StagedStar, StoredStar, create_views
+from dishledger.plans import (
+    daily,
+    exchange,
+    exports,
+    housekeeping,
+    ingest,
+    monthly,
+    repairs,
+    takeover,
+)
 from dishledger.queries.catalog import QUERIES
 from dishledger.reports import (
     audits,
@@ -28,7 +37,15 @@ from dishledger.session import build_session
 from dishledger.sources.database import Database
 from dishledger.sources.pages import Feed
 from dishledger.sources.service import CourierService
-from dishledger.sources.staging import COURIER_PAGES, DELIVERY_PAGES, EVENTS, Staging, input_path
+from dishledger.sources.staging import (
+    COURIER_PAGES,
+    DELIVERIES,
+    DELIVERY_PAGES,
+    EVENTS,
+    SETTINGS,
+    Staging,
+    input_path,
+)
 from dishledger.sources.warehouse import Warehouse
 from dishledger.streaming.delivery_match import DeliveryMatchStream
 from dishledger.streaming.feed import FeedIngestStream
@@ -100,7 +117,10 @@ _OPTIONS = {
     "--last": {"required": True, "type": date.fromisoformat, "help": "last date, included"},
     "--since": {"default": date.min, "type": date.fromisoformat, "help": "first date, if not all"},
     "--until": {"default": date.max, "type": date.fromisoformat, "help": "last date, if not all"},
-    "--url": {"required": True},
+    "--look-back": {"type": int, "metavar": "DAYS", "help": "count back from each table's cursor"},
+    "--handed-over": {"type": as_moment, "help": "first build the tables as of this time"},
+    "--url": {"required": True, "help": "in a service's URL, {city} stands for each city's id"},
+    "--cities": {"nargs": "+", "type": int, "default": [0], "metavar": "CITY_ID"},
     "--secrets": {"type": Path, "help": "JSON file of HTTP headers or JDBC properties"},
     "--schema": {"help": "database schema of the tables"},
     "--every": {"help": "keep running with a batch this often, such as '5 minutes'"},
@@ -135,6 +155,11 @@ class Context:
         """The database at a JDBC URL."""
         return Database(self.spark, url, self.secrets(), self.args.schema)
 
+    def services(self) -> list[CourierService]:
+        """Each city's endpoint of the courier service."""
+        urls = {city: self.args.url.replace("{city}", str(city)) for city in self.args.cities}
+        return [CourierService(self.spark, urls[c], self.secrets(), city_id=c) for c in urls]
+
     def staging(self) -> Staging:
         """The input tables."""
         if self.args.input.startswith("jdbc:"):
@@ -155,11 +180,27 @@ def daily_load(run: Context) -> DataFrame:
 
 
 def catch_up(run: Context) -> DataFrame:
-    """Run the daily load for each date of a range that has not been loaded."""
+    """Stage the feeds and run the daily load for each missed date of a range."""
     daily.catch_up(run.warehouse(), run.staging(), run.args.first, run.args.last)
     return status(run)
 
 
+def catch_up_loads(run: Context) -> DataFrame:
+    """Run only the daily load for each missed date, where another system stages the feeds."""
+    daily.catch_up_loads(run.warehouse(), run.staging(), run.args.first, run.args.last)
+    return status(run)
+
+
+def take_over(run: Context) -> DataFrame:
+    """Adopt the cursors in the input's wf_settings, so that the next load goes on from there."""
+    warehouse, staging = run.warehouse(), run.staging()
+    if run.args.handed_over:
+        star = StagedStar(staging.before(run.args.handed_over))
+        takeover.inherit_tables(warehouse, star, staging.raw(SETTINGS))
+    takeover.adopt_cursors(warehouse, staging.raw(SETTINGS))
+    return status(run)
+
+
 def close_month(run: Context) -> None:
     """Compute courier pay for the month of the run date."""
     monthly.close_month(run.warehouse(), run.args.run_date)
@@ -172,8 +213,13 @@ def backfill_ledger(run: Context) -> None:
 
 def pull_feeds(run: Context) -> None:
     """Fetch the roster and a range of days from the live service, and stage them."""
-    service = CourierService(run.spark, run.args.url, run.secrets())
-    exchange.pull_feeds(run.warehouse(), service, run.args.first, run.args.last)
+    exchange.pull_feeds(run.warehouse(), run.services(), run.args.first, run.args.last)
+
+
+def pull_new(run: Context) -> None:
+    """Fetch from the live service what follows each city's saved cursors, and stage it."""
+    staged = run.staging().raw(DELIVERIES)
+    exchange.resume_feeds(run.warehouse(), run.services(), staged_elsewhere=staged)
 
 
 def stage_days(run: Context) -> None:
@@ -185,7 +231,8 @@ def stage_days(run: Context) -> None:
 def resume_feeds(run: Context) -> None:
     """Stage what both response logs hold beyond the saved time cursor and offsets."""
     warehouse, staging = run.warehouse(), run.staging()
-    ingest.stage_next_deliveries(warehouse, Feed(staging.raw(DELIVERY_PAGES)))
+    deliveries = Feed(staging.raw(DELIVERY_PAGES))
+    ingest.stage_next_deliveries(warehouse, deliveries, staged_elsewhere=staging.raw(DELIVERIES))
     ingest.stage_couriers_from_offset(warehouse, Feed(staging.raw(COURIER_PAGES)))
 
 
@@ -204,23 +251,31 @@ def compact_events(run: Context) -> DataFrame:
     return housekeeping.compact_events(run.warehouse(), run.staging().raw(EVENTS))
 
 
+def compact_tables(run: Context) -> None:
+    """Merge the folders that the daily loads have added."""
+    housekeeping.compact_tables(run.warehouse())
+
+
 def repair(run: Context) -> DataFrame | None:
     """Correct a part of the warehouse for rows that arrived late."""
     return REPAIRS[run.args.part](run.warehouse())
 
 
 def reload_late_rows(run: Context) -> DataFrame:
-    """Load the skipped rows from a date on, and restate the settlement."""
-    return repairs.reload_late_rows(run.warehouse(), as_moment(run.args.since))
+    """Load the rows skipped since a date or within a look-back, and restate the settlement."""
+    days = run.args.look_back
+    since = as_moment(run.args.since) if days is None else timedelta(days=days)
+    return repairs.reload_late_rows(run.warehouse(), since)
 
 
 def export(run: Context) -> None:
-    """Write the flat sales table and the monthly statements, and print their folders."""
+    """Write the flat sales table and the monthly statements, and print their file lists."""
     warehouse = run.warehouse()
     star = StoredStar(warehouse)
     exports.export_flat_sales(warehouse, star)
     exports.export_statements(warehouse, star)
-    print(*warehouse.folders(exports.FLAT_SALES), *warehouse.folders(exports.STATEMENTS), sep="\n")
+    for table in (exports.FLAT_SALES, exports.STATEMENTS):
+        print(exports.file_list(warehouse, table))
 
 
 def send_marts(run: Context) -> None:
@@ -302,16 +357,20 @@ _COMMANDS: dict[Callable[[Context], DataFrame | None], tuple[str, ...]] = {
     daily_refresh: ("--warehouse", "--run-date", *_STAGING),
     daily_load: ("--warehouse", "--run-date", *_STAGING),
     catch_up: ("--warehouse", "--first", "--last", *_STAGING),
+    catch_up_loads: ("--warehouse", "--first", "--last", *_STAGING),
+    take_over: ("--warehouse", "--handed-over", *_STAGING),
     close_month: ("--warehouse", "--run-date"),
     backfill_ledger: ("--warehouse", "--since", "--until"),
-    pull_feeds: ("--warehouse", "--url", "--secrets", "--first", "--last"),
+    pull_feeds: ("--warehouse", "--url", "--cities", "--secrets", "--first", "--last"),
+    pull_new: ("--warehouse", "--url", "--cities", *_STAGING),
     stage_days: ("--warehouse", "--since", "--until", *_STAGING),
     resume_feeds: ("--warehouse", *_STAGING),
     check_staging: ("--warehouse", "--output", *_STAGING),
     load_whole_batches: ("--warehouse", "--output", *_STAGING),
     compact_events: ("--warehouse", "--output", *_STAGING),
+    compact_tables: ("--warehouse",),
     repair: ("part", "--warehouse", "--output"),
-    reload_late_rows: ("--warehouse", "--since", "--output"),
+    reload_late_rows: ("--warehouse", "--since", "--look-back", "--output"),
     export: ("--warehouse",),
     send_marts: ("--warehouse", "--url", "--secrets", "--schema"),
     stream: ("stream", "--input", "--warehouse", "--every", "--files-per-batch"),

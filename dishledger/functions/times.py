@@ -43,9 +43,9 @@ def is_after(column: str, cursor: datetime | None) -> Column:
     return F.col(column).isNotNull() if cursor is None else F.col(column) > moment(cursor)
 
 
-def day_of(column: str) -> Column:
+def day_of(column: Column | str) -> Column:
     """The calendar date; midnight belongs to the new day."""
-    return F.col(column).cast("date")
+    return F.to_date(column)
 
 
 def hour_start(column: str) -> Column:
@@ -63,11 +63,16 @@ def month_start(column: str) -> Column:
     return F.trunc(day_of(column), "month")
 
 
-def month_text(column: str) -> Column:
+def month_text(column: Column | str) -> Column:
     """The month as text YYYY-MM."""
     return F.substring(day_of(column).cast("string"), 1, 7)
 
 
+def month_of(day: date) -> str:
+    """What `month_text` gives for that date or time."""
+    return day.isoformat()[:7]
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds from `start` to `end`, as a decimal that is exact to the microsecond."""
     return (end - start).cast("decimal(20,6)")

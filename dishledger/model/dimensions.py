@@ -126,11 +126,20 @@ def screen_orders(
     known_users: DataFrame,
     known_restaurants: DataFrame,
     known_times: DataFrame,
+    times_are_complete: bool = True,
 ) -> DataFrame:
-    """A finished order needs an id, and its time, user and restaurant must be known."""
-    versions = flag_known(finished(documents), known_restaurants, "restaurant_id", "has_restaurant")
+    """A finished order needs an id, and its time, user and restaurant must be known.
+
+    If the times were loaded from all of these documents, each that has an envelope time has
+    supplied its own, and only the few others need to be looked up.
+    """
+    versions = finished(documents)
+    vouches = F.isnotnull("update_ts") & F.lit(times_are_complete)
+    looked_up = flag_known(versions.where(~vouches), known_times, "ts", "has_time")
+    versions = versions.where(vouches).withColumn("has_time", F.isnotnull("ts"))
+    versions = versions.unionByName(looked_up)
+    versions = flag_known(versions, known_restaurants, "restaurant_id", "has_restaurant")
     versions = flag_known(versions, known_users, "user_id", "has_user")
-    versions = flag_known(versions, known_times, "ts", "has_time")
     return screen(
         versions,
         no_key=F.isnull("order_key"),

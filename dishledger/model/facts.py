@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import line_total
-from dishledger.operators.joins import flag_known, lookup
+from dishledger.functions.times import OPEN_END, moment
+from dishledger.operators.joins import among, flag_known, lookup
 from dishledger.operators.screening import accepted, screen
 from dishledger.operators.winners import first_per_key
 
@@ -27,6 +30,8 @@ RECORD_COLUMNS = (
     "tip_sum",
     "address",
 )
+# Of a delivery's records, the lowest in this order is kept.
+RECORD_PRECEDENCE = ("loaded_at", "payload")
 
 
 def sale_events(events: DataFrame) -> DataFrame:
@@ -45,18 +50,10 @@ def sale_lines(events: DataFrame) -> DataFrame:
     )
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The first timed line for each order and product id, with the time of the last repeat.
-
-    Repeats are not added. Lines of one order and product id match the same parents, so the winner
-    can be chosen before any join, and a flood of copies never leaves the task that reads it.
-    """
-    return first_per_key(
-        lines.where("event_ts is not null"),
-        key=["order_key", "product_id"],
-        order=["event_ts", *LINE_KEY],
-        last_event_ts=F.max("event_ts"),
-    )
+def first_lines(lines: DataFrame, key: Sequence[str] = ("order_key", "product_id")) -> DataFrame:
+    """The first timed line for each `key`, with the time of the last repeat. None are added."""
+    timed = lines.where("event_ts is not null")
+    return first_per_key(timed, key, ["event_ts", *LINE_KEY], last_event_ts=F.max("event_ts"))
 
 
 def screen_sale_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -75,7 +72,11 @@ def screen_sale_lines(lines: DataFrame, orders: DataFrame, products: DataFrame)
 
 
 def sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order, product and restaurant that lists the product."""
+    """One row per order, product and restaurant that lists the product.
+
+    Lines of one order and product id match the same parents, so the winner is chosen before any
+    join, and a flood of copies never leaves the task that reads it.
+    """
     matched = accepted(screen_sale_lines(first_lines(lines), orders, products))
     return matched.select(*SALE_KEY, *SALE_MEASURES, "order_status", "ts")
 
@@ -89,10 +90,21 @@ def screen_deliveries(records: DataFrame) -> DataFrame:
 
 
 def first_records(records: DataFrame) -> DataFrame:
-    """The record that was staged first for each delivery; revisions are ignored."""
-    order = ["loaded_at", "payload"]
-    columns = records.select("delivery_id", *order, *RECORD_COLUMNS)
-    return first_per_key(columns, ["delivery_id"], order)
+    """The record that was staged first for each delivery; revisions are ignored.
+
+    The text of a record only settles ties within a load, and is most of its size. It is shuffled
+    just for the deliveries whose first load holds records that differ.
+    """
+    content = F.struct(*RECORD_COLUMNS).alias("content")
+    age = moment(OPEN_END) - F.col("loaded_at")
+    first_loads = records.groupBy("delivery_id").agg(
+        F.min(F.struct("loaded_at", content))["content"].alias("least"),
+        F.max(F.struct(age, content))["content"].alias("greatest"),
+    )
+    tied = among(records, first_loads.where("least != greatest"), "delivery_id")
+    tied = tied.select("delivery_id", *RECORD_PRECEDENCE, *RECORD_COLUMNS)
+    settled = first_per_key(tied, ["delivery_id"], RECORD_PRECEDENCE).drop(*RECORD_PRECEDENCE)
+    return first_loads.where("least = greatest").select("delivery_id", "least.*").union(settled)
 
 
 def deliveries(records: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -101,8 +113,7 @@ def deliveries(records: DataFrame, orders: DataFrame, couriers: DataFrame) -> Da
     known_orders = orders.selectExpr(
         "order_key as recorded_order_id", "order_status", "ts", "user_id", "restaurant_id"
     )
-    linked = records.select("delivery_id", *RECORD_COLUMNS)
-    linked = flag_known(linked, known_couriers, "recorded_courier_id", "has_courier")
+    linked = flag_known(records, known_couriers, "recorded_courier_id", "has_courier")
     linked = lookup(linked, known_orders, "recorded_order_id")
     keys = {
         "order_key": F.when(F.isnotnull("ts"), F.col("recorded_order_id")),

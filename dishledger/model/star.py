@@ -68,9 +68,9 @@ class Star:
 
     @cached_property
     def restaurants(self) -> DataFrame:
-        """The restaurant dimension."""
+        """The restaurant dimension. Products, orders and names need it, so it is computed once."""
         versions = dimensions.screen_restaurants(self.restaurant_documents)
-        return dimensions.restaurants(accepted(versions))
+        return pin(dimensions.restaurants(accepted(versions)))
 
     @cached_property
     def timestamps(self) -> DataFrame:

@@ -31,6 +31,7 @@ DM_USERS = Table(
     row_id bigint""",
     key=("user_id",),
     derived={"id": partial(surrogate_id, "user_id")},
+    versioned=True,
 )
 
 DM_RESTAURANTS = Table(
@@ -39,13 +40,15 @@ DM_RESTAURANTS = Table(
     active_to timestamp_ntz, update_ts timestamp_ntz, row_id bigint""",
     key=("restaurant_id",),
     derived={"id": partial(surrogate_id, "restaurant_id")},
+    versioned=True,
 )
 
 DM_TIMESTAMPS = Table(
     "dm_timestamps",
-    "id string, ts timestamp_ntz, year int, month int",
+    "id string, ts timestamp_ntz, year int, month int, period string",
     key=("ts",),
-    derived={"id": partial(surrogate_id, "ts")},
+    derived={"id": partial(surrogate_id, "ts"), "period": partial(month_text, "ts")},
+    partition="period",
 )
 
 DM_COURIERS = Table(
@@ -53,6 +56,7 @@ DM_COURIERS = Table(
     "id string, courier_id string, courier_name string, loaded_at timestamp_ntz",
     key=("courier_id",),
     derived={"id": partial(surrogate_id, "courier_id")},
+    versioned=True,
 )
 
 DM_PRODUCTS = Table(
@@ -65,6 +69,7 @@ DM_PRODUCTS = Table(
         "id": partial(surrogate_id, "restaurant_id", "product_id"),
         "restaurant_ref": partial(surrogate_id, "restaurant_id"),
     },
+    versioned=True,
 )
 
 DM_ORDERS = Table(

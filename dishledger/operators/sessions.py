@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishledger.functions.times import moment, seconds_between
 
 
 def sessions(
-    rows: DataFrame, key: str, time: str, gap: timedelta, added: Sequence[str]
+    rows: DataFrame, key: Sequence[str], time: str, gap: timedelta, added: Sequence[str]
 ) -> DataFrame:
     """One row per session with its `first_ts`, its `last_ts` and the sums of the `added` columns.
 
@@ -22,16 +22,25 @@ def sessions(
     """
     seconds = int(gap.total_seconds())
     slot = F.floor(seconds_between(moment(datetime.min), F.col(time)).cast("bigint") / seconds)
-    sums = [F.sum(name).alias(name) for name in added]
-    slots = rows.groupBy(key, slot.alias("slot")).agg(
-        F.min(time).alias("first_ts"), F.max(time).alias("last_ts"), *sums
-    )
-    in_order = Window.partitionBy(key).orderBy("slot")
+    slots = rows.groupBy(*key, slot.alias("slot")).agg(*_totals(time, time, added))
+    return join_sessions(slots, key, gap, added)
+
+
+def join_sessions(
+    parts: DataFrame, key: Sequence[str], gap: timedelta, added: Sequence[str]
+) -> DataFrame:
+    """Unite the parts of sessions, which must not overlap, that lie at most `gap` apart."""
+    in_order = Window.partitionBy(*key).orderBy("first_ts")
     pause = seconds_between(F.lag("last_ts").over(in_order), F.col("first_ts"))
     return (
-        slots.withColumn("after_pause", pause > seconds)
+        parts.withColumn("after_pause", pause > int(gap.total_seconds()))
         .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy(key, "session")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *sums)
+        .groupBy(*key, "session")
+        .agg(*_totals("first_ts", "last_ts", added))
         .drop("session")
     )
+
+
+def _totals(start: str, end: str, added: Sequence[str]) -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in added]
+    return [F.min(start).alias("first_ts"), F.max(end).alias("last_ts"), *sums]

@@ -9,42 +9,52 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.money import PAYOUT, total
 from dishledger.functions.tariff import STANDARD_TARIFF, Tariff
-from dishledger.functions.times import moment
+from dishledger.functions.times import as_moment, moment
 from dishledger.model.tables import DM_COURIERS, DM_SETTLEMENT_REPORT, FCT_PRODUCT_SALES
 from dishledger.operators.merge import union_all
-from dishledger.plans.ingest import stage_courier_roster, stage_delivery_days
+from dishledger.plans.ingest import stage_courier_roster, stage_delivery_days, unhandled_responses
 from dishledger.plans.layers import DAILY_TABLES, run_loads
 from dishledger.session import in_parallel
-from dishledger.sources.pages import Feed, recent_pulls
-from dishledger.sources.staging import COURIER_PAGES, DELIVERIES, DELIVERY_PAGES, Input, Staging
-from dishledger.sources.warehouse import Snapshot, Table, Warehouse
+from dishledger.sources.pages import Feed
+from dishledger.sources.staging import (
+    COURIER_PAGES,
+    COURIERS,
+    DELIVERIES,
+    DELIVERY_PAGES,
+    Input,
+    Source,
+    Staging,
+)
+from dishledger.sources.warehouse import AUDIT_COLUMNS, Snapshot, Table, Warehouse
 
 _RUNS = "daily_runs"
+_RUN_DELAY = timedelta(days=1, hours=6)
 _CONTROL_TOTALS = {FCT_PRODUCT_SALES: "total_sum", DM_SETTLEMENT_REPORT: "restaurant_reward_sum"}
 
 
 def refresh(
-    warehouse: Warehouse, staging: Staging, run_date: date, tariff: Tariff = STANDARD_TARIFF
+    warehouse: Warehouse,
+    staging: Staging,
+    run_date: date,
+    tariff: Tariff = STANDARD_TARIFF,
+    last_day: date = date.max,
 ) -> dict[str, int]:
     """Stage both feeds and run the daily load; return the rows changed in each table.
 
-    The first run stages everything. Later ones start at the run date or the day of the feed's
-    cursor, whichever is earlier, and do not parse the pulls that had ended before that day.
+    Every pull that is new or has grown is staged, however old its day. Pulls that were dealt with
+    before are not parsed again. Deliveries ordered after `last_day` are left to a later run.
     """
-    staged_until = warehouse.cursor_time(DELIVERIES.name, "last_order_ts")
-    first_day = min(run_date, staged_until.date()) if staged_until else date.min
-
-    def feed(log: Input) -> Feed:
-        responses = staging.raw(log)
-        return Feed(recent_pulls(responses, first_day) if staged_until else responses)
-
-    in_parallel(
-        warehouse.spark,
-        [
-            lambda: stage_delivery_days(warehouse, feed(DELIVERY_PAGES), first_day),
-            lambda: stage_courier_roster(warehouse, feed(COURIER_PAGES)),
-        ],
-    )
+
+    def feed(source: Source, log: Input) -> Feed:
+        return Feed(unhandled_responses(warehouse, source, staging.raw(log)))
+
+    def deliveries() -> None:
+        stage_delivery_days(warehouse, feed(DELIVERIES, DELIVERY_PAGES), last_day=last_day)
+
+    def couriers() -> None:
+        stage_courier_roster(warehouse, feed(COURIERS, COURIER_PAGES))
+
+    in_parallel(warehouse.spark, [deliveries, couriers])
     return load_day(warehouse, staging, run_date, tariff)
 
 
@@ -66,15 +76,33 @@ def catch_up(
     last_date: date,
     tariff: Tariff = STANDARD_TARIFF,
 ) -> list[date]:
-    """Run the loads that are missing from `first_date` to `last_date`, oldest first.
+    """Run the daily jobs that are missing from `first_date` to `last_date`, oldest first.
 
-    Each sees staging as it was when its day began, and the last sees everything. Finished dates are
-    skipped, so an interrupted catch-up is simply started again. Returns the dates that it ran.
+    Each stages the feeds up to its date, and sees its input as it was when the job would have run,
+    at six the next morning. The last sees everything. Finished dates are skipped, so an interrupted
+    catch-up is simply started again. Returns the dates that it ran.
     """
-    if last_date < first_date:
-        raise ValueError(f"The last run date {last_date} lies before the first, {first_date}")
-    days = (first_date + timedelta(days=n) for n in range((last_date - first_date).days + 1))
-    missing = [day for day in days if day not in finished_runs(warehouse)]
+    missing = missing_runs(warehouse, first_date, last_date)
+    for day in missing:
+        if day == last_date:
+            refresh(warehouse, staging, day, tariff)
+        else:
+            refresh(warehouse, staging.before(as_moment(day) + _RUN_DELAY), day, tariff, day)
+    return missing
+
+
+def catch_up_loads(
+    warehouse: Warehouse,
+    staging: Staging,
+    first_date: date,
+    last_date: date,
+    tariff: Tariff = STANDARD_TARIFF,
+) -> list[date]:
+    """As `catch_up`, where another system stages the feeds and only the loads are missing.
+
+    Each sees staging as it was when its day began, and the last sees everything.
+    """
+    missing = missing_runs(warehouse, first_date, last_date)
     for day in missing:
         load_day(warehouse, staging if day == last_date else staging.before(day), day, tariff)
     return missing
@@ -85,18 +113,38 @@ def finished_runs(state: Snapshot) -> list[date]:
     return [date.fromisoformat(day) for day in state.cursor(_RUNS).get("finished", [])]
 
 
+def missing_runs(state: Snapshot, first_date: date, last_date: date) -> list[date]:
+    """The dates of a range, both ends included, for which the daily load has not succeeded."""
+    if last_date < first_date:
+        raise ValueError(f"The last run date {last_date} lies before the first, {first_date}")
+    days = (first_date + timedelta(days=n) for n in range((last_date - first_date).days + 1))
+    return sorted(set(days) - set(finished_runs(state)))
+
+
 def summary(state: Snapshot) -> DataFrame:
     """Row count, control total and cursor of each table of the daily load, read from storage."""
+    return changes_since(state, state).drop("start_cursor_ts", "rows_inserted", "rows_updated")
+
+
+def changes_since(earlier: Snapshot, state: Snapshot) -> DataFrame:
+    """The `summary` with each table's earlier cursor, and the rows inserted and updated since."""
 
     def describe(table: Table) -> DataFrame:
         amount = _CONTROL_TOTALS.get(table, F.lit(None).cast(PAYOUT))
         # The couriers' cursor is a clock time and says nothing about the data.
-        cursor = None if table is DM_COURIERS else state.cursor_time(table.name)
+        start, end = (
+            moment(None if table is DM_COURIERS else each.cursor_time(table.name))
+            for each in (earlier, state)
+        )
+        inserted, written = (F.col(name) > earlier.version for name in AUDIT_COLUMNS)
         return state.read(table).agg(
             F.lit(table.name).alias("entity_name"),
+            start.alias("start_cursor_ts"),
+            F.count_if(inserted).alias("rows_inserted"),
+            F.count_if(written & ~inserted).alias("rows_updated"),
             F.count("*").alias("row_count"),
             total(amount, PAYOUT).alias("amount_sum"),
-            moment(cursor).alias("cursor_ts"),
+            end.alias("cursor_ts"),
         )
 
     return union_all(map(describe, DAILY_TABLES))

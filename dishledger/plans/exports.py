@@ -1,12 +1,18 @@
-"""Files for people and systems outside the warehouse. `Warehouse.folders` tells where they are."""
+"""Files for people and systems outside the warehouse.
+
+A rerun never deletes files that someone may be reading, so an export's folder also holds superseded
+ones. Readers take the last list in its `_files` folder, which names the current files, one a line.
+"""
 
 from __future__ import annotations
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishledger import files
 from dishledger.functions.money import PAYOUT, array_total
 from dishledger.functions.times import day_of, month_text
 from dishledger.model.marts import with_restaurant_name
@@ -40,6 +46,20 @@ ROSTER_PAGES = Table(
 )
 
 
+def file_list(state: Snapshot, table: Table) -> str:
+    """The path of the newest list of an exported table's files."""
+    folder = f"{state.root}/{table.name}/_files"
+    lists = [name for name in files.list_names(state.spark, folder) if name.endswith(".txt")]
+    return f"{folder}/{lists[-1]}"
+
+
+def publish_file_list(state: Snapshot, table: Table) -> None:
+    """Tell readers outside the library which files hold each of the table's rows exactly once."""
+    listed = "".join(f"{unquote(path)}\n" for path in sorted(state.read(table).inputFiles()))
+    path = f"{state.root}/{table.name}/_files/{state.version:010d}.txt"
+    files.create_text(state.spark, path, listed)
+
+
 def export_flat_sales(warehouse: Warehouse, star: Star) -> DataFrame:
     """Store every sale with the names of its dimensions, replacing only the months written."""
     rows = lookup(star.sales, star.orders.select("order_key", "user_id"), "order_key")
@@ -51,6 +71,7 @@ def export_flat_sales(warehouse: Warehouse, star: Star) -> DataFrame:
         update.replace_partitions(
             FLAT_SALES, rows.withColumn("sale_date", day_of("ts")).drop(*AUDIT_COLUMNS)
         )
+    publish_file_list(warehouse, FLAT_SALES)
     return warehouse.read(FLAT_SALES).drop("month", *AUDIT_COLUMNS)
 
 
@@ -62,6 +83,7 @@ def export_statements(warehouse: Warehouse, star: Star) -> None:
     ).agg(F.sort_array(F.collect_list(day)).alias("days"))
     with warehouse.update() as update:
         update.replace_partitions(STATEMENTS, with_restaurant_name(statements, star.restaurants))
+    publish_file_list(warehouse, STATEMENTS)
 
 
 def read_statements(state: Snapshot) -> DataFrame:
@@ -105,7 +127,9 @@ def export_roster_pages(warehouse: Warehouse, roster: DataFrame, page_size: int
         (F.max("page_offset") + page_size).alias("page_offset"), F.array().alias("records")
     )
     pages = filled.unionByName(endings).withColumn("records", F.transform("records", F.parse_json))
-    return warehouse.store(ROSTER_PAGES, pages).selectExpr(
+    stored = warehouse.store(ROSTER_PAGES, pages)
+    publish_file_list(warehouse, ROSTER_PAGES)
+    return stored.selectExpr(
         "city_id",
         "page_offset",
         "size(records) as record_count",

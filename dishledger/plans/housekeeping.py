@@ -1,4 +1,4 @@
-"""Jobs on staging itself: quarantine, all-or-nothing loading and compaction."""
+"""Jobs that keep staging and warehouse tidy: quarantine, all-or-nothing loading, compaction."""
 
 from __future__ import annotations
 
@@ -12,11 +12,14 @@ from dishledger.operators.joins import not_among
 from dishledger.operators.merge import union_all
 from dishledger.operators.payloads import SOUND
 from dishledger.operators.winners import first_per_key
-from dishledger.plans.layers import take_in
+from dishledger.plans.exports import publish_file_list
+from dishledger.plans.intake import take_in
+from dishledger.plans.layers import DAILY_TABLES
 from dishledger.session import in_parallel
 from dishledger.sources.staging import EVENTS, SOURCES, Source, Staging
 from dishledger.sources.typed import broken_rows, sound_rows, typed_columns, typed_table
 from dishledger.sources.warehouse import AUDIT_COLUMNS, Table, Warehouse
+from dishledger.sources.writes import compact
 
 
 def _event_day() -> Column:
@@ -36,6 +39,7 @@ COMPACTED_EVENTS = Table(
     derived={"event_day": _event_day},
     partition="event_day",
     sorted_by=("event_day", "event_ts"),
+    gathered=True,
 )
 
 
@@ -83,11 +87,21 @@ def load_whole_batches(warehouse: Warehouse, staging: Staging) -> DataFrame:
     return union_all(in_parallel(warehouse.spark, [partial(load, source) for source in SOURCES]))
 
 
+def compact_tables(warehouse: Warehouse) -> None:
+    """Merge the folders that the daily loads have added, and drop superseded dimension rows.
+
+    No reader sees a difference. Run it weekly or monthly.
+    """
+    with warehouse.update() as update:
+        tables = [*DAILY_TABLES, *map(typed_table, SOURCES)]
+        in_parallel(warehouse.spark, [partial(compact, update, table) for table in tables])
+
+
 def compact_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Store the first copy of each event, by day and in time order; return an account per day."""
     table = COMPACTED_EVENTS
-    kept = table.with_derived(first_per_key(events, table.key, ["loaded_at"]))
-    stored = warehouse.store(table, kept.hint("rebalance", "event_day"))
+    stored = warehouse.store(table, first_per_key(events, table.key, ["loaded_at"]))
+    publish_file_list(warehouse, table)
 
     times = events.select("event_id", "loaded_at", "event_ts")
     copies = table.with_derived(first_per_key(times, table.key, ["loaded_at"], copies=F.count("*")))

@@ -7,7 +7,7 @@ left out in one step.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -15,44 +15,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.times import day_of, moment
-from dishledger.operators.joins import lookup
+from dishledger.operators.joins import among, lookup, not_among
+from dishledger.operators.merge import union_all
 from dishledger.operators.ordered import max_of, sum_of, with_preceding
 from dishledger.operators.payloads import TIME, Field, read_payloads
 from dishledger.operators.screening import accepted, rejected, screen
-from dishledger.operators.winners import last_per_key, latest_time
-from dishledger.scratch import cached, pin_and_count
+from dishledger.operators.winners import last_per_key
+from dishledger.scratch import cached, pin, pin_and_count
 from dishledger.session import in_parallel
 from dishledger.sources.pages import RECORD_KEY, Feed, read_records
 from dishledger.sources.staging import COURIERS, DELIVERIES, Source
-from dishledger.sources.warehouse import AUDIT_COLUMNS, Table, Update, Warehouse, Written
-from dishledger.sources.writes import insert_new, merge_into
+from dishledger.sources.warehouse import AUDIT_COLUMNS, Snapshot, Table, Update, Warehouse, Written
+from dishledger.sources.writes import insert_new, merge_into, partitions_of
 
 log = logging.getLogger(__name__)
 
 # Where the delivery feed is read from when no cursor has been saved.
 FEED_START = datetime(2022, 1, 1)
+_SECOND = timedelta(seconds=1)
 
 STG_DELIVERY_DAYS = Table(
     "stg_delivery_days",
-    f"delivery_id string, {DELIVERIES.schema}, load_day date",
+    f"""delivery_id string, {DELIVERIES.schema}, pull_id bigint, page_no int, place int,
+    load_day date""",
     key=("delivery_id",),
     derived={"load_day": partial(day_of, "order_ts")},
     partition="load_day",
+    gathered=True,
 )
-STG_DELIVERIES = Table("stg_deliveries", DELIVERIES.schema)
+STG_DELIVERIES = Table("stg_deliveries", f"{DELIVERIES.schema}, delivery_id string")
 STG_COURIERS = Table(
     "stg_couriers",
     f"{COURIERS.schema}, city_id bigint, pull_id bigint, list_position bigint",
     key=("pull_id", "courier_id"),
 )
 COURIER_OFFSETS = Table("courier_offsets", "city_id bigint, saved_offset bigint", key=("city_id",))
+CITY_CURSORS = Table(
+    "city_cursors", "city_id bigint, last_order_ts timestamp_ntz", key=("city_id",)
+)
 
 # The tables whose rows the daily load reads in addition to the staging table of the same kind.
 FETCHED_TABLES = {DELIVERIES: (STG_DELIVERY_DAYS, STG_DELIVERIES), COURIERS: (STG_COURIERS,)}
 
 
 def failed_pulls_table(source: Source) -> Table:
-    """The incomplete pulls that the last run found. `is_newest` marks a city with stale data."""
+    """The pulls that are still incomplete. `is_newest` marks a city with stale data."""
     return Table(
         f"{source.name}_failed_pulls",
         "pull_id bigint, city_id bigint, resume_page_no int, is_newest boolean",
@@ -68,6 +75,24 @@ def unusable_records_table(source: Source) -> Table:
     )
 
 
+def unhandled_responses(state: Snapshot, source: Source, log: DataFrame) -> DataFrame:
+    """All responses of the pulls that are new or have grown since staging last dealt with them.
+
+    A roster is made of each city's newest complete pull, so for couriers those are included too.
+    """
+    handled = state.read(_handled_pulls_table(source))
+    if not state.folders(_handled_pulls_table(source)):
+        return log
+    sizes = log.groupBy("pull_id").agg(F.count("*").alias("responses"))
+    due = not_among(sizes, handled, "pull_id", "responses")
+    if source is COURIERS:
+        due = union_all([due, _newest_pulls(handled.where("complete"))])
+    due = pin(due.select("pull_id"))
+    # The bound lets Spark skip the files of old pulls.
+    recent = log.where(F.col("pull_id") >= F.lit(due.agg(F.min("pull_id")).first()[0]))
+    return among(recent, due, "pull_id")
+
+
 def screen_delivery_records(feed: Feed) -> DataFrame:
     """The records of complete pulls. Staging asks only for an id and a time."""
     records = read_records(feed.pages_of(feed.complete_pulls), DELIVERIES)
@@ -82,8 +107,8 @@ def latest_deliveries(screened: DataFrame) -> DataFrame:
 
 def screen_roster_records(feed: Feed) -> DataFrame:
     """The records of each city's newest complete pull. They need an id."""
-    newest = feed.complete_pulls.groupBy("city_id").agg(F.max("pull_id").alias("pull_id"))
-    return screen(_courier_records(feed.pages_of(newest)), no_key=F.isnull("courier_id"))
+    pages = feed.pages_of(_newest_pulls(feed.complete_pulls))
+    return screen(_courier_records(pages), no_key=F.isnull("courier_id"))
 
 
 def roster(screened: DataFrame) -> DataFrame:
@@ -96,40 +121,93 @@ def stage_delivery_days(
 ) -> Written:
     """Stage the deliveries ordered from `first_day` to `last_day`, both included.
 
-    A day that has records is replaced, so a rerun repeats nothing; other days are left alone.
+    Each day that the feed has records of is written anew, from those and the rows already staged
+    for it. So a rerun repeats nothing, a revision replaces its delivery, and one city's pull leaves
+    the other cities' rows in place. Other days are left alone.
     """
-
-    def store(update: Update, screened: DataFrame) -> Written:
-        wanted = F.col("load_day").between(str(first_day), str(last_day))
-        rows = STG_DELIVERY_DAYS.with_derived(latest_deliveries(screened)).where(wanted)
-        # Rows that were already staged keep their audit values, so they are not taken in again.
-        identity = ["delivery_id", "loaded_at", "object_value"]
-        stored = update.read(STG_DELIVERY_DAYS).where(wanted).select(*identity, *AUDIT_COLUMNS)
-        by_day = rows.join(stored, identity, "left").hint("rebalance", "load_day")
-        written = update.replace_partitions(STG_DELIVERY_DAYS, by_day, latest="order_ts")
+    table = STG_DELIVERY_DAYS
+    screened = screen_delivery_records(feed)
+    records = table.with_derived(accepted(screened))
+    wanted = F.col("load_day").between(str(first_day), str(last_day))
+
+    def store(update: Update, _: DataFrame) -> Written:
+        days = partitions_of(table, records.where(wanted)) if update.folders(table) else ()
+        rivals = union_all([update.read(table, days), records])
+        # A row that is staged again keeps its audit values, so it is not taken in a second time.
+        winners = last_per_key(rivals, table.key, ["loaded_at", *RECORD_KEY, "created_in"])
+        written = update.replace_partitions(table, winners.where(wanted), days, latest="order_ts")
         _advance_time_cursor(update, written)
         return written
 
-    return _ingest(warehouse, DELIVERIES, feed, screen_delivery_records(feed), store)
+    handled = not_among(feed.pulls, records.where(~wanted), "pull_id")
+    return _ingest(warehouse, DELIVERIES, feed, screened, store, handled)
 
 
 def stage_next_deliveries(
-    warehouse: Warehouse, feed: Feed, default_start: datetime = FEED_START
+    warehouse: Warehouse,
+    feed: Feed,
+    inherited_start: datetime | None = None,
+    staged_elsewhere: DataFrame | None = None,
 ) -> Written:
-    """Append the deliveries ordered at or after the saved cursor, or after `default_start`."""
+    """Append the deliveries ordered at or after the saved cursor, or else `inherited_start`.
+
+    The second before that start may not have been complete when it was fetched. Its deliveries are
+    appended too, unless this job or the raw rows `staged_elsewhere` already hold them.
+    """
 
     def store(update: Update, screened: DataFrame) -> Written:
-        start = update.cursor_time(DELIVERIES.name, "next_load_ts") or default_start
-        rows = latest_deliveries(screened).where(F.col("order_ts") >= moment(start))
-        if rows.isEmpty():
-            return Written()
-        written = update.append(STG_DELIVERIES, rows, latest="order_ts")
-        _advance_time_cursor(update, written)
-        return written
+        start = update.cursor_time(DELIVERIES.name, "next_load_ts") or inherited_start
+        offered, time = latest_deliveries(screened), F.col("order_ts")
+        rows = offered.where(time >= moment(start or FEED_START))
+        if start:
+            last_second = offered.where((time >= moment(start - _SECOND)) & (time < moment(start)))
+            rows = rows.unionByName(_not_staged(update, last_second, staged_elsewhere))
+        return _append_deliveries(update, rows)
+
+    return _ingest(warehouse, DELIVERIES, feed, screen_delivery_records(feed), store)
+
+
+def resume_points(state: Snapshot, cities: Collection[int]) -> dict[int, tuple[datetime, int]]:
+    """For each city, the time from which to ask for deliveries and the offset for couriers.
+
+    The time is the last second staged, of the city or else of the feed as a whole.
+    """
+
+    def saved(table: Table, column: str) -> dict:
+        own = state.read(table).where(F.col("city_id").isin(list(cities)))
+        return dict(own.select("city_id", column).collect())
+
+    times, offsets = saved(CITY_CURSORS, "last_order_ts"), saved(COURIER_OFFSETS, "saved_offset")
+    shared = state.cursor_time(DELIVERIES.name, "next_load_ts")
+    fallback = shared - _SECOND if shared else FEED_START
+    return {
+        city: (times.get(city, fallback).replace(microsecond=0), offsets.get(city, 0))
+        for city in cities
+    }
+
+
+def stage_resumed_deliveries(
+    warehouse: Warehouse, feed: Feed, staged_elsewhere: DataFrame | None = None
+) -> Written:
+    """Append what was fetched from the `resume_points` on, and move each city's cursor."""
+
+    def store(update: Update, screened: DataFrame) -> Written:
+        fetched = lookup(latest_deliveries(screened), feed.complete_pulls, "pull_id")
+        reached = fetched.groupBy("city_id").agg(F.max("order_ts").alias("last_order_ts"))
+        merge_into(update, CITY_CURSORS, reached, overwrite=["last_order_ts"])
+        return update.append(STG_DELIVERIES, _not_staged(update, fetched, staged_elsewhere))
 
     return _ingest(warehouse, DELIVERIES, feed, screen_delivery_records(feed), store)
 
 
+def stage_resumed_couriers(warehouse: Warehouse, feed: Feed) -> Written:
+    """Append one pull per city that began at its saved offset, and move the offsets."""
+    offsets = warehouse.read(COURIER_OFFSETS).drop(*AUDIT_COLUMNS)
+    pulls = lookup(feed.complete_pulls, offsets, "city_id").fillna(0, ["saved_offset"])
+    starts = dict.fromkeys(["skipped", "start"], F.col("saved_offset"))
+    return _append_couriers(warehouse, feed, pulls.withColumns(starts))
+
+
 def append_delivery_records(warehouse: Warehouse, feed: Feed) -> Written:
     """Append every record of the complete pulls as it came, repeats and broken ones included."""
     records = read_records(feed.pages_of(feed.complete_pulls), DELIVERIES)
@@ -149,7 +227,7 @@ def stage_courier_roster(warehouse: Warehouse, feed: Feed) -> Written:
             update.save_cursor(COURIERS.name, roster_fetched_at=written.latest)
         return written
 
-    return _ingest(warehouse, COURIERS, feed, screen_roster_records(feed), store)
+    return _ingest(warehouse, COURIERS, feed, screen_roster_records(feed), store, feed.pulls)
 
 
 def stage_couriers_from_offset(warehouse: Warehouse, feed: Feed) -> Written:
@@ -161,11 +239,54 @@ def stage_couriers_from_offset(warehouse: Warehouse, feed: Feed) -> Written:
     pulls = with_preceding(
         feed.complete_pulls, ["city_id"], ["pull_id"], longest=max_of("record_count")
     )
-    longer_lists, found = pin_and_count(
-        lookup(pulls, warehouse.read(COURIER_OFFSETS).drop(*AUDIT_COLUMNS), "city_id")
-        .withColumn("start", F.greatest("longest", "saved_offset", F.lit(0)))
-        .where("record_count > start")
+    pulls = lookup(pulls, warehouse.read(COURIER_OFFSETS).drop(*AUDIT_COLUMNS), "city_id")
+    starts = {"skipped": F.lit(0), "start": F.greatest("longest", "saved_offset", F.lit(0))}
+    return _append_couriers(warehouse, feed, pulls.withColumns(starts))
+
+
+def inherited_feed_cursor(settings: DataFrame) -> dict[str, datetime]:
+    """The times of the delivery feed's cursor that a table of cursors kept elsewhere holds."""
+    fields = [Field("last_order_ts", TIME), Field("next_load_ts", TIME)]
+    row = read_payloads(settings.where(F.col("entity_name") == DELIVERIES.name), "settings", fields)
+    times = row.agg(*[F.max(field.column).alias(field.column) for field in fields]).first()
+    return {name: time for name, time in times.asDict().items() if time}
+
+
+def _handled_pulls_table(source: Source) -> Table:
+    """The pulls that staging has dealt with, each with the number of `responses` that it had."""
+    return Table(
+        f"{source.name}_handled_pulls",
+        "pull_id bigint, city_id bigint, responses bigint, complete boolean",
+        key=("pull_id", "responses"),
     )
+
+
+def _newest_pulls(pulls: DataFrame) -> DataFrame:
+    return pulls.groupBy("city_id").agg(F.max("pull_id").alias("pull_id"))
+
+
+def _courier_records(pages: DataFrame) -> DataFrame:
+    return read_records(pages, COURIERS).withColumnRenamed("document_id", "courier_id")
+
+
+def _not_staged(update: Update, rows: DataFrame, staged_elsewhere: DataFrame | None) -> DataFrame:
+    held = update.read(STG_DELIVERIES).select("delivery_id")
+    if staged_elsewhere is not None:
+        held = held.union(DELIVERIES.sound(staged_elsewhere).select("delivery_id"))
+    return not_among(rows, among(held, rows, "delivery_id"), "delivery_id")
+
+
+def _append_deliveries(update: Update, rows: DataFrame) -> Written:
+    rows, found = pin_and_count(rows)
+    written = update.append(STG_DELIVERIES, rows, latest="order_ts") if found else Written()
+    _advance_time_cursor(update, written)
+    return written
+
+
+def _append_couriers(warehouse: Warehouse, feed: Feed, pulls: DataFrame) -> Written:
+    """Append the records from `start` on, of pulls that `skipped` so many of their city's list."""
+    pulls = pulls.withColumn("end", F.col("skipped") + F.col("record_count"))
+    longer_lists, found = pin_and_count(pulls.where(F.col("end") > F.col("start")))
     if not found:
         return Written()
 
@@ -174,49 +295,42 @@ def stage_couriers_from_offset(warehouse: Warehouse, feed: Feed) -> Written:
     )
     records = (
         _courier_records(pages)
-        .withColumn("list_position", F.expr("coalesce(page_offset, 0) + place"))
+        .withColumn("list_position", F.expr("skipped + coalesce(page_offset, 0) + place"))
         .where("list_position >= start")
     )
-    ends = longer_lists.groupBy("city_id").agg(F.max("record_count").alias("saved_offset"))
+    ends = longer_lists.groupBy("city_id").agg(F.max("end").alias("saved_offset"))
     with warehouse.update() as update:
         merge_into(update, COURIER_OFFSETS, ends, overwrite=["saved_offset"])
         return update.append(STG_COURIERS, records)
 
 
-def inherited_start(settings: DataFrame) -> datetime:
-    """Where a table of cursors kept elsewhere says that the delivery feed resumes."""
-    row = settings.where(F.col("entity_name") == DELIVERIES.name)
-    parsed = read_payloads(row, "settings", [Field("next_load_ts", TIME)])
-    return latest_time(parsed, "next_load_ts") or FEED_START
-
-
-def _courier_records(pages: DataFrame) -> DataFrame:
-    return read_records(pages, COURIERS).withColumnRenamed("document_id", "courier_id")
-
-
 def _ingest(
     warehouse: Warehouse,
     source: Source,
     feed: Feed,
     screened: DataFrame,
     store: Callable[[Update, DataFrame], Written],
+    handled: DataFrame | None = None,
 ) -> Written:
-    """Run `store`, and record beside it the unusable records and the incomplete pulls."""
-    newest = feed.pulls.groupBy("city_id").agg(F.max("pull_id").alias("newest"))
-    incomplete = lookup(feed.pulls.where("not complete"), newest, "city_id")
-    incomplete = incomplete.withColumn("is_newest", F.expr("pull_id = newest"))
+    """Run `store`, and record beside it the unusable records and the failed and `handled` pulls."""
+    failed_table, handled_table = failed_pulls_table(source), _handled_pulls_table(source)
     with warehouse.update() as update, cached(screened):
-        written, unusable, failed = in_parallel(
-            warehouse.spark,
-            [
-                lambda: store(update, screened),
-                lambda: insert_new(update, unusable_records_table(source), rejected(screened)),
-                lambda: update.replace(failed_pulls_table(source), incomplete),
-            ],
-        )
+        earlier = not_among(update.read(failed_table), feed.pulls, "pull_id")
+        known = union_all([feed.pulls, earlier, update.read(handled_table)])
+        incomplete = union_all([earlier, feed.pulls.where("not complete")])
+        incomplete = lookup(incomplete, _newest_pulls(known).toDF("city_id", "newest"), "city_id")
+        incomplete = incomplete.withColumn("is_newest", F.expr("pull_id = newest"))
+        steps = [
+            lambda: store(update, screened),
+            lambda: insert_new(update, unusable_records_table(source), rejected(screened)),
+            lambda: update.replace(failed_table, incomplete),
+        ]
+        if handled is not None:
+            steps.append(lambda: insert_new(update, handled_table, handled))
+        written, unusable, failed, *_ = in_parallel(warehouse.spark, steps)
     log.info("%s: %d staged, %d quarantined", source.name, written.rows, unusable.rows)
     if failed.rows:
-        log.warning("%d pulls failed; see %s", failed.rows, failed_pulls_table(source).name)
+        log.warning("%d pulls failed; see %s", failed.rows, failed_table.name)
     return written
 
 
@@ -224,5 +338,5 @@ def _advance_time_cursor(update: Update, written: Written) -> None:
     """Resume at the second after the latest order staged. Restaging old days moves nothing."""
     saved = update.cursor_time(DELIVERIES.name, "last_order_ts")
     if written.latest is not None and (saved is None or written.latest > saved):
-        resume_at = written.latest.replace(microsecond=0) + timedelta(seconds=1)
+        resume_at = written.latest.replace(microsecond=0) + _SECOND
         update.save_cursor(DELIVERIES.name, last_order_ts=written.latest, next_load_ts=resume_at)

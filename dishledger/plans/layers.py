@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from dishledger.functions.tariff import STANDARD_TARIFF, Tariff
 from dishledger.plans import loads
-from dishledger.plans.ingest import FETCHED_TABLES
+from dishledger.plans.intake import take_in
 from dishledger.plans.loads import Load
 from dishledger.session import in_parallel
-from dishledger.sources.staging import Source, Staging
-from dishledger.sources.typed import typed_table
+from dishledger.sources.staging import Staging
 from dishledger.sources.warehouse import Table, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
-Layers = Sequence[Sequence[type[Load]]]
-
-DIMENSION_LAYERS = (
-    (loads.UsersLoad, loads.RestaurantsLoad, loads.TimestampsLoad, loads.CouriersLoad),
-    (loads.ProductsLoad, loads.OrdersLoad),
+_INDEPENDENT_DIMENSIONS = (
+    loads.UsersLoad,
+    loads.RestaurantsLoad,
+    loads.TimestampsLoad,
+    loads.CouriersLoad,
 )
-MEASURE_LAYERS = ((loads.SalesLoad, loads.DeliveriesLoad), (loads.SettlementLoad,))
-
-_LOADS = {load.table: load for layer in DIMENSION_LAYERS + MEASURE_LAYERS for load in layer}
+# These read sources that the layer before has parsed.
+_DEPENDENT_DIMENSIONS = (loads.ProductsLoad, loads.OrdersLoad)
+_FACTS = (loads.SalesLoad, loads.DeliveriesLoad)
+_MARTS = (loads.SettlementLoad,)
+
+_LOADS = {
+    load.table: load for load in _INDEPENDENT_DIMENSIONS + _DEPENDENT_DIMENSIONS + _FACTS + _MARTS
+}
 DAILY_TABLES = tuple(_LOADS)
 
 
@@ -46,52 +48,54 @@ def run_loads(
     """
     spark, needed, changed = warehouse.spark, _with_ancestors(targets), {}
 
-    def parse_sources(layers: Layers) -> None:
-        sources = {load.source for layer in layers for load in layer if load in needed} - {None}
-        in_parallel(spark, [partial(take_in, warehouse, staging, source) for source in sources])
+    def parse(load: type[Load]) -> None:
+        take_in(warehouse, staging, load.source)
+
+    def run(load: type[Load]) -> None:
+        changed[load.table.name] = _run(warehouse, load, tariff).rows
 
-    def load_layers(layers: Layers) -> None:
-        for layer in layers:
-            steps = [partial(_run, warehouse, load, tariff) for load in layer if load in needed]
-            changed.update(in_parallel(spark, steps))
+    def parse_and_run(load: type[Load]) -> None:
+        parse(load)
+        run(load)
+
+    def for_layer(layer: Sequence[type[Load]], step: Callable[[type[Load]], None]) -> None:
+        in_parallel(spark, [partial(step, load) for load in layer if load in needed])
 
     def load_dimensions() -> None:
-        parse_sources(DIMENSION_LAYERS)
-        load_layers(DIMENSION_LAYERS)
+        for_layer(_INDEPENDENT_DIMENSIONS, parse_and_run)
+        for_layer(_DEPENDENT_DIMENSIONS, run)
 
-    in_parallel(spark, [load_dimensions, partial(parse_sources, MEASURE_LAYERS)])
-    load_layers(MEASURE_LAYERS)
+    in_parallel(spark, [load_dimensions, partial(for_layer, _FACTS, parse)])
+    for_layer(_FACTS, run)
+    for_layer(_MARTS, run)
+    with warehouse.update() as update:
+        update.save_cursor(loads.LAST_RUN, seen=update.version)
     return changed
 
 
-def reload_since(warehouse: Warehouse, since: datetime) -> None:
+def reload_since(warehouse: Warehouse, since: datetime | timedelta) -> None:
     """Load dimensions and facts once more as if no cursor had got further than `since`.
 
-    This picks up the late rows after that time, and those whose parents have come in meanwhile.
+    This picks up the late rows after that time, and those whose parents have come in meanwhile. A
+    span of time counts back from each table's own cursor: the earliest that one of its loads has
+    started from since the last reload, or else the present one.
     """
-    for layer in DIMENSION_LAYERS + MEASURE_LAYERS:
-        steps = [partial(_run, warehouse, load, since=since) for load in layer if load.source]
-        in_parallel(warehouse.spark, steps)
 
+    def reload(kind: type[Load]) -> None:
+        name = kind.table.name
+        with warehouse.update() as update:
+            start = cursor = update.cursor_time(name)
+            if cursor and isinstance(since, timedelta):
+                start = min(cursor, update.cursor_time(name, "look_back_from") or cursor) - since
+            elif cursor:
+                start = min(cursor, since)
+            written = kind(update, start, STANDARD_TARIFF).run()
+            update.save_cursor(name, seen=update.version, started_from=start, look_back_from=None)
+            update.advance_cursor(name, written.latest)
+        log.info("%s: %d rows reloaded", name, written.rows)
 
-def take_in(warehouse: Warehouse, staging: Staging, source: Source) -> Written:
-    """Parse the rows that have reached staging since the last run, quarantining the broken ones.
-
-    Rows are recognised as new by `loaded_at`, so those that share one must appear together.
-    """
-    table = typed_table(source)
-    with warehouse.update() as update:
-        raw = staging.arrived_after(source, update.cursor_time(table.name))
-        arrived = raw.withColumn("staged_at", F.col("loaded_at"))
-        for fetched in FETCHED_TABLES.get(source, ()):
-            rows = update.read(fetched).where(F.col("created_in") > update.seen(table.name))
-            arrived = arrived.unionByName(rows.select(*raw.columns), allowMissingColumns=True)
-
-        written = update.append(table, source.parse(arrived), latest="staged_at")
-        if written.rows:
-            update.save_cursor(table.name, seen=update.version)
-            update.advance_cursor(table.name, written.latest)
-    return written
+    for layer in (_INDEPENDENT_DIMENSIONS, _DEPENDENT_DIMENSIONS, _FACTS):
+        in_parallel(warehouse.spark, [partial(reload, load) for load in layer])
 
 
 def _with_ancestors(targets: Iterable[Table]) -> set[type[Load]]:
@@ -99,22 +103,20 @@ def _with_ancestors(targets: Iterable[Table]) -> set[type[Load]]:
     return direct.union(*(_with_ancestors(load.parents) for load in direct))
 
 
-def _run(
-    warehouse: Warehouse,
-    kind: type[Load],
-    tariff: Tariff = STANDARD_TARIFF,
-    since: datetime | None = None,
-) -> tuple[str, int]:
+def _run(warehouse: Warehouse, kind: type[Load], tariff: Tariff) -> Written:
     name, written = kind.table.name, Written()
     with warehouse.update() as update:
         cursor = update.cursor_time(name)
-        load = kind(update, min(cursor, since) if cursor and since else cursor, tariff)
-        if since:
-            written = load.run()
-            update.save_cursor(name, seen=update.version)
-            update.advance_cursor(name, written.latest)
-        elif load.has_new_input():
+        load = kind(update, cursor, tariff)
+        if load.has_new_input():
             written = load.run()
-            update.save_cursor(name, seen=update.version, update_ts=written.latest or cursor)
+            starts = filter(None, [cursor, update.cursor_time(name, "look_back_from")])
+            update.save_cursor(
+                name,
+                seen=update.version,
+                update_ts=written.latest or cursor,
+                started_from=cursor,
+                look_back_from=min(starts, default=None),
+            )
     log.info("%s: %s", name, f"{written.rows} rows written" if written.rows else "unchanged")
-    return name, written.rows
+    return written

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.tariff import Tariff
-from dishledger.functions.times import is_after, moment, utc_now
+from dishledger.functions.times import day_of, is_after, moment, month_of, utc_now
 from dishledger.model import dimensions, facts, marts
 from dishledger.model.tables import (
     DM_COURIERS,
@@ -34,7 +34,6 @@ from dishledger.model.tables import (
 from dishledger.operators.joins import among, not_among
 from dishledger.operators.merge import union_all, unseen
 from dishledger.operators.screening import accepted, rejected, screen
-from dishledger.operators.sieve import sift
 from dishledger.operators.winners import latest_time
 from dishledger.scratch import cached
 from dishledger.session import in_parallel
@@ -44,6 +43,12 @@ from dishledger.sources.typed import sound_rows, typed_table
 from dishledger.sources.warehouse import AUDIT_COLUMNS, Table, Update, Written
 from dishledger.sources.writes import merge_into, partitions_of, set_aside
 
+# The entity whose cursor tells when a run of the loads last came to its end.
+LAST_RUN = "last_run"
+
+# The restaurant-days with sales that came after the settlement's cursor had passed their order.
+UNSETTLED_DAYS = Table("unsettled_days", "restaurant_id string, settlement_date date")
+
 
 @dataclass(frozen=True)
 class Load(ABC):
@@ -86,6 +91,10 @@ class StagedLoad(Load):
     def store(self, rows: DataFrame) -> Written:
         """Write the accepted rows."""
 
+    def rejects(self, screened: DataFrame) -> DataFrame:
+        """The screened rows to set aside."""
+        return rejected(screened)
+
     def run(self) -> Written:
         """Store the accepted rows, and set aside the others unless an earlier run has."""
         name, seen, time = self.table.name, self.update.seen(self.table.name), self.selected_by
@@ -93,9 +102,10 @@ class StagedLoad(Load):
         rows = self.candidates(documents)
         screened = self.screen(rows.where(is_after(time, self.cursor)) if time else rows)
 
-        left_out = [rejected(screened)]
+        left_out = [self.rejects(screened)]
         if time:
-            is_late = F.col(time) <= moment(self.cursor)
+            # A cursor that is there before the first run was adopted with the rows behind it.
+            is_late = F.col(time) <= moment(self.cursor if seen else None)
             left_out.append(rejected(screen(rows, no_time=F.isnull(time), behind_cursor=is_late)))
         newly_left_out = union_all(left_out).where(F.col("created_in") > seen)
 
@@ -109,14 +119,19 @@ class StagedLoad(Load):
             )
         return written
 
-    def stored(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
-        """At least those rows of a stored table that share a key with `rows`."""
-        history = self.update.read(table)
-        return sift(history, rows, key) if self.cursor else history
+    def stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` belong to."""
+        touched = partitions_of(self.table, rows) if self.update.folders(self.table) else ()
+        return self.update.read(self.table, touched)
 
     def absent(self, winners: DataFrame, rows: DataFrame) -> DataFrame:
-        """The winners among `rows` whose key is not stored yet: the first write wins."""
-        return not_among(winners, self.stored(self.table, rows, *self.table.key), *self.table.key)
+        """The winners among `rows` whose key is not stored yet: the first write wins.
+
+        An anti join must shuffle all stored keys. The semi join before it lets Spark discard the
+        others while it scans them.
+        """
+        key = self.table.key
+        return not_among(winners, among(self.update.read(self.table), rows, *key), *key)
 
 
 class UsersLoad(StagedLoad):
@@ -161,6 +176,11 @@ class TimestampsLoad(StagedLoad):
     source = staging.ORDERS
     selected_by = "update_ts"
 
+    def has_new_input(self) -> bool:
+        """A cursor that has moved back makes old rows due, so only a restart passes over it."""
+        is_new_run = self.update.seen(LAST_RUN) > self.update.seen(self.table.name)
+        return is_new_run or super().has_new_input()
+
     def candidates(self, documents: DataFrame) -> DataFrame:
         return dimensions.finished(documents).drop("order_key", "user_id", "restaurant_id", "cost")
 
@@ -168,7 +188,7 @@ class TimestampsLoad(StagedLoad):
         return dimensions.screen_order_times(rows)
 
     def store(self, rows: DataFrame) -> Written:
-        new_times = self.absent(dimensions.timestamps(rows), rows)
+        new_times = not_among(dimensions.timestamps(rows), self.stored_beside(rows), "ts")
         return self.update.append(self.table, new_times, latest="ts")
 
 
@@ -226,8 +246,14 @@ class OrdersLoad(StagedLoad):
         return dimensions.finished(documents)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        parents = [self.stored(parent, rows, *parent.key) for parent in self.parents]
-        return dimensions.screen_orders(dimensions.distinct_versions(rows), *parents)
+        update, first_month = self.update, month_of(self.cursor or datetime.min)
+        return dimensions.screen_orders(
+            dimensions.distinct_versions(rows),
+            update.read(DM_USERS),
+            update.read(DM_RESTAURANTS),
+            update.scan(DM_TIMESTAMPS, lambda _, month: month >= first_month),
+            times_are_complete=update.cursor_time(DM_TIMESTAMPS.name, "started_from") is None,
+        )
 
     def store(self, rows: DataFrame) -> Written:
         new_orders = self.absent(dimensions.orders(rows), rows)
@@ -247,19 +273,22 @@ class SalesLoad(StagedLoad):
         return facts.sale_lines(documents)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        orders = self.stored(DM_ORDERS, rows, "order_key")
-        products = self.stored(DM_PRODUCTS, rows, "product_id")
-        return facts.screen_sale_lines(facts.first_lines(rows), orders, products)
+        orders, products = map(self.update.read, self.parents)
+        return facts.screen_sale_lines(rows, orders, products)
+
+    def rejects(self, screened: DataFrame) -> DataFrame:
+        """Every line that lacks a parent, once, however often it was copied or matched."""
+        return rejected(screened).drop("restaurant_id").distinct()
 
     def store(self, rows: DataFrame) -> Written:
         update, table, product = self.update, self.table, DM_PRODUCTS.key
+        sales = facts.first_lines(rows, table.key)
         if not update.folders(table):
-            return update.append(table, rows, latest="last_event_ts")
+            return update.append(table, sales, latest="last_event_ts")
 
         # A sale lies in the month of its order, so only those months can hold the same key.
-        stored = sift(update.read(table, partitions_of(table, rows)), rows, "order_key")
-        written = update.append(table, not_among(rows, stored, *table.key))
-        last_lines = rows.groupBy(*product).agg(F.max("last_event_ts").alias("event_ts"))
+        written = update.append(table, not_among(sales, self.stored_beside(rows), *table.key))
+        last_lines = rows.groupBy(*product).agg(F.max("event_ts").alias("event_ts"))
         sold = update.read_new(table).select(*product).distinct()
         return replace(written, latest=latest_time(among(last_lines, sold, *product), "event_ts"))
 
@@ -276,12 +305,8 @@ class DeliveriesLoad(StagedLoad):
         return facts.screen_deliveries(rows)
 
     def store(self, rows: DataFrame) -> Written:
-        order_keys = rows.select(F.col("recorded_order_id").alias("order_key"))
-        new_deliveries = facts.deliveries(
-            self.absent(facts.first_records(rows), rows),
-            self.stored(DM_ORDERS, order_keys, "order_key"),
-            self.update.read(DM_COURIERS),
-        )
+        records = self.absent(facts.first_records(rows), rows)
+        new_deliveries = facts.deliveries(records, *map(self.update.read, self.parents))
         written = self.update.append(self.table, new_deliveries)
         return replace(written, latest=latest_time(rows, "order_ts"))
 
@@ -293,9 +318,16 @@ class SettlementLoad(Load):
     parents = (FCT_PRODUCT_SALES, DM_RESTAURANTS)
 
     def run(self) -> Written:
+        update = self.update
         # Earlier runs have moved the cursor past all the sales they saw, so those are not read.
-        is_new = F.col("created_in") > self.update.seen(self.table.name)
-        sales = self.update.read(FCT_PRODUCT_SALES).where(is_new & is_after("ts", self.cursor))
+        sales = update.read_since(FCT_PRODUCT_SALES, update.seen(self.table.name))
+        steps = [lambda: self._add(sales.where(is_after("ts", self.cursor)))]
+        if update.seen(self.table.name):
+            late = sales.where(F.col("ts") <= moment(self.cursor))
+            steps.append(lambda: update.append(UNSETTLED_DAYS, settlement_days(late)))
+        return in_parallel(update.spark, steps)[0]
+
+    def _add(self, sales: DataFrame) -> Written:
         days = marts.settlement(marts.settled_orders(sales), self.tariff)
         return merge_into(
             self.update,
@@ -305,3 +337,9 @@ class SettlementLoad(Load):
             add=list(SETTLEMENT_MEASURES),
             latest="last_order_ts",
         )
+
+
+def settlement_days(sales: DataFrame) -> DataFrame:
+    """The restaurant-days to which sales count."""
+    days = dimensions.closed(sales).select("restaurant_id", day_of("ts").alias("settlement_date"))
+    return days.distinct()

@@ -51,8 +51,9 @@ def ingest_deliveries_day(
 def ingest_deliveries_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the deliveries from the stored cursor on, and give them with the new cursor."""
     staging, warehouse = Staging.in_folder(spark, data_dir), scratch_warehouse(spark)
-    start = ingest.inherited_start(staging.raw(SETTINGS))
-    ingest.stage_next_deliveries(warehouse, Feed(staging.raw(DELIVERY_PAGES)), start)
+    start = ingest.inherited_feed_cursor(staging.raw(SETTINGS)).get("next_load_ts")
+    feed = Feed(staging.raw(DELIVERY_PAGES))
+    ingest.stage_next_deliveries(warehouse, feed, start, staging.raw(DELIVERIES))
     cursor = warehouse.cursor(DELIVERIES.name)
     return DELIVERIES.with_fields(warehouse.read(ingest.STG_DELIVERIES)).select(
         "delivery_id",
@@ -84,7 +85,8 @@ def ingest_couriers_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all fetched records to a copy of staging, and count old and new rows per day."""
     staging, warehouse = Staging.in_folder(spark, data_dir), scratch_warehouse(spark)
-    warehouse.store(ingest.STG_DELIVERIES, staging.raw(DELIVERIES))
+    copy = staging.raw(DELIVERIES).withColumn("delivery_id", F.lit(None))
+    warehouse.store(ingest.STG_DELIVERIES, copy)
     is_old = F.col("created_in") <= warehouse.version
     ingest.append_delivery_records(warehouse, Feed(staging.raw(DELIVERY_PAGES)))
 

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.model.marts import LEDGER_COLUMNS, SETTLEMENT_COLUMNS
-from dishledger.model.star import RebuiltStar
+from dishledger.model.star import RebuiltStar, StagedStar
 from dishledger.model.tables import (
     DM_COURIER_LEDGER,
     DM_SETTLEMENT_REPORT,
     FCT_DELIVERIES,
     FCT_PRODUCT_SALES,
 )
-from dishledger.plans import daily, drills, monthly, repairs
+from dishledger.plans import daily, drills, monthly, repairs, takeover
 from dishledger.plans.layers import DAILY_TABLES, run_loads
 from dishledger.queries.common import FIRST_RUN_CUTOFF, loaded_twice, scratch_warehouse
 from dishledger.reports import warehouse_health
-from dishledger.sources.staging import Staging
+from dishledger.sources.staging import SETTINGS, Staging
 from dishledger.sources.warehouse import Warehouse
 
 
@@ -47,10 +47,42 @@ def daily_catchup(
 ) -> DataFrame:
     """Run the daily load for each of several missed days, and give the settlement they leave."""
     warehouse = _warehouse(spark, warehouse_dir)
-    daily.catch_up(warehouse, Staging.in_folder(spark, data_dir), first_date, last_date)
+    daily.catch_up_loads(warehouse, Staging.in_folder(spark, data_dir), first_date, last_date)
     return warehouse.read(DM_SETTLEMENT_REPORT).select(*SETTLEMENT_COLUMNS)
 
 
+def feed_catchup_close(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = date(2024, 7, 11),
+    last_date: date = date(2024, 7, 14),
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Stage the feeds and load each missed day, then close all months and give the ledger."""
+    warehouse = _warehouse(spark, warehouse_dir)
+    daily.catch_up(warehouse, Staging.in_folder(spark, data_dir), first_date, last_date)
+    monthly.close_all_months(warehouse, first_date, last_date)
+    return warehouse.read(DM_COURIER_LEDGER).select(*LEDGER_COLUMNS)
+
+
+def warehouse_takeover(
+    spark: SparkSession,
+    data_dir: str,
+    handed_over: datetime = datetime(2024, 6, 16),
+    cursors: DataFrame | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Inherit a warehouse with its cursors, load on from there, and tell what each table gained."""
+    staging, warehouse = Staging.in_folder(spark, data_dir), _warehouse(spark, warehouse_dir)
+    cursors = staging.raw(SETTINGS) if cursors is None else cursors
+    takeover.inherit_tables(warehouse, StagedStar(staging.before(handed_over)), cursors)
+    takeover.adopt_cursors(warehouse, cursors)
+
+    continued = Warehouse(spark, warehouse.root)
+    run_loads(continued, staging)
+    return daily.changes_since(warehouse, continued)
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a daily load twice between data and cursor, restart it, and summarise the tables."""
     staging, warehouse = Staging.in_folder(spark, data_dir), scratch_warehouse(spark)
@@ -96,7 +128,7 @@ def late_rows_reload(
 ) -> DataFrame:
     """Load the rows that fell up to `look_back` behind the cursors, and list the adjustments."""
     warehouse = loaded_twice(spark, data_dir, *DAILY_TABLES).warehouse
-    return repairs.reload_late_rows(warehouse, FIRST_RUN_CUTOFF - look_back)
+    return repairs.reload_late_rows(warehouse, look_back)
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ defines one relation and may select from the others by name.
 A file `load_<table>.sql` states one run of a cursor load. It is used as
 `load_<table>__<schedule><n>` for run n of a schedule, and refers to its own run and the one before
 as `__now` and `__before`. It sees the rows staged before `:cutoff` and takes those after `:cursor`.
+Of the feeds it sees the responses before `:fetched_before`, and the deliveries up to `:last_day`.
 """
 
 from __future__ import annotations
@@ -19,9 +20,15 @@ _FOLDER = files(__package__) / "sql"
 _SCHEDULES = {
     "run": ("2024-05-15 15:00:00", "infinity", "infinity"),
     "day": ("2024-07-12", "2024-07-13", "2024-07-14", "infinity"),
+    "fed": ("2024-07-12 06:00:00", "2024-07-13 06:00:00", "2024-07-14 06:00:00", "infinity"),
+    "heir": ("2024-06-16", "infinity"),
 }
-# The third run repeats the second, looking back to this time.
-_LOOK_BACK = {"run3": "2024-05-01 15:00:00"}
+# Only these runs stage the feeds, up to these days.
+_LAST_DAYS = {"fed1": "2024-07-11", "fed2": "2024-07-12", "fed3": "2024-07-13", "fed4": "infinity"}
+# This run repeats the second, looking 14 days behind the cursors of the first two.
+_RELOAD = "run3"
+# This run starts from the cursors in `wf_settings`, and the one before it settles up to there.
+_TAKEOVER, _HANDOVER = "heir2", "heir1"
 
 # `as_time(column)` and its like read text as a payload type, giving null if it does not fit.
 _PAYLOAD_TYPES = {
@@ -55,18 +62,34 @@ def is_stated(name: str) -> bool:
 def _definition(relation: str) -> str:
     stem, _, run = relation.partition("__")
     text = (_FOLDER / f"{stem}.sql").read_text(encoding="utf-8").strip()
-    if run:
-        schedule, number = run[:-1], int(run[-1])
-        if number == 0:
-            table = stem.removeprefix("load_")
-            return f"SELECT *, '' AS action, NULL::TIMESTAMP AS cursor_ts FROM {table} WHERE false"
-        text = text.replace("__now", f"__{run}").replace("__before", f"__{schedule}{number - 1}")
-        saved = "coalesce((FROM saved), '-infinity')"
-        text = text.replace(":cursor", f"least({saved}, '{_LOOK_BACK.get(run, 'infinity')}')")
-        text = text.replace(":cutoff", f"TIMESTAMP '{_SCHEDULES[schedule][number - 1]}'")
+    if run.endswith("0"):
+        table = stem.removeprefix("load_")
+        return f"SELECT *, '' AS action, NULL::TIMESTAMP AS cursor_ts FROM {table} WHERE false"
+    for placeholder, value in _placeholders(stem, run).items() if run else ():
+        text = text.replace(placeholder, value)
     return re.sub(r"as_(time|int|money)\((\w+)\)", _expand_reader, text)
 
 
+def _placeholders(stem: str, run: str) -> dict[str, str]:
+    schedule, number = run[:-1], int(run[-1])
+    cutoff = _SCHEDULES[schedule][number - 1]
+    entity = stem.removeprefix("load_").replace("settlement", "dm_settlement")
+    inherited = f"SELECT max(update_ts) FROM wf_settings WHERE entity_name = '{entity}'"
+    start = "(FROM saved)"
+    if run == _RELOAD:
+        start = f"least({start}, (SELECT max(cursor_ts) FROM {stem}__run1)) - INTERVAL 14 DAYS"
+    return {
+        ":saved": inherited if run == _TAKEOVER else f"SELECT max(cursor_ts) FROM {stem}__before",
+        ":cursor": f"coalesce({start}, '-infinity')",
+        ":cutoff": f"TIMESTAMP '{cutoff}'",
+        ":settled_until": f"({inherited})" if run == _HANDOVER else "TIMESTAMP 'infinity'",
+        ":fetched_before": f"TIMESTAMP '{cutoff if run in _LAST_DAYS else '-infinity'}'",
+        ":last_day": f"DATE '{_LAST_DAYS.get(run, 'infinity')}'",
+        "__now": f"__{run}",
+        "__before": f"__{schedule}{number - 1}",
+    }
+
+
 def _expand_reader(call: re.Match[str]) -> str:
     (spelling, sql_type), column = _PAYLOAD_TYPES[call[1]], call[2]
     return f"if(regexp_full_match({column}, '{spelling}'), TRY_CAST({column} AS {sql_type}), NULL)"

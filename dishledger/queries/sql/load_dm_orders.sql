@@ -1,4 +1,4 @@
-WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_dm_orders__before),
+WITH saved AS (:saved),
 fresh AS (
     SELECT * FROM finished_versions
     SEMI JOIN load_dm_users__now USING (user_id)

@@ -1,4 +1,4 @@
-WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_dm_products__before),
+WITH saved AS (:saved),
 taken AS (
     SELECT * FROM listed_products
     SEMI JOIN load_dm_restaurants__now USING (restaurant_id)

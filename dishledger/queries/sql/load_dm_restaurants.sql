@@ -1,4 +1,4 @@
-WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_dm_restaurants__before),
+WITH saved AS (:saved),
 taken AS (
     SELECT object_id AS restaurant_id, restaurant_name, update_ts,
         min(update_ts) OVER (PARTITION BY object_id) AS active_from

@@ -1,4 +1,4 @@
-WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_dm_timestamps__before),
+WITH saved AS (:saved),
 fresh AS (
     SELECT ts FROM finished_versions
     WHERE ts IS NOT NULL AND loaded_at < :cutoff AND update_ts > :cursor

@@ -1,4 +1,4 @@
-WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_dm_users__before),
+WITH saved AS (:saved),
 taken AS (
     SELECT * FROM user_documents
     WHERE sound AND user_id IS NOT NULL AND loaded_at < :cutoff

@@ -1,6 +1,6 @@
-WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_fct_deliveries__before),
+WITH saved AS (:saved),
 taken AS (
-    SELECT * FROM usable_deliveries
+    SELECT * FROM (FROM usable_deliveries UNION ALL BY NAME FROM fetched_deliveries__now)
     WHERE loaded_at < :cutoff AND order_ts > :cursor
 )
 SELECT * REPLACE (coalesce((SELECT max(order_ts) FROM taken), (FROM saved)) AS cursor_ts)

@@ -1,4 +1,4 @@
-WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_fct_product_sales__before),
+WITH saved AS (:saved),
 usable AS (
     SELECT sale_lines.*, restaurant_id FROM sale_lines
     SEMI JOIN load_dm_orders__now USING (order_key)

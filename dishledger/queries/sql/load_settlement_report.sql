@@ -1,4 +1,4 @@
-WITH saved AS (SELECT max(cursor_ts) AS mark FROM load_settlement_report__before),
+WITH saved AS (:saved),
 added AS (
     SELECT s.restaurant_id, restaurant_name, ts::DATE AS settlement_date, max(ts) AS latest_ts,
         count(DISTINCT order_key) AS orders_count,
@@ -10,7 +10,7 @@ added AS (
     FROM load_fct_product_sales__now s
     JOIN load_dm_restaurants__now USING (restaurant_id)
     JOIN load_dm_orders__now USING (order_key)
-    WHERE order_status = 'CLOSED' AND ts > :cursor
+    WHERE order_status = 'CLOSED' AND ts > :cursor AND ts <= :settled_until
     GROUP BY 1, 2, 3
 )
 SELECT restaurant_id, first(restaurant_name ORDER BY latest_ts NULLS FIRST) AS restaurant_name,

@@ -7,10 +7,11 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.files import PARQUET_OPTIONS, hadoop_location
@@ -53,9 +54,14 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """As `pin`, also counting the rows while they are written."""
-    seen = Observation()
-    pinned = pin(rows.observe(seen, F.count("*").alias("rows")))
-    return pinned, seen.get["rows"]
+    return _pin_and_observe(rows, F.count("*"))
+
+
+def pin_and_list(rows: DataFrame, period: str) -> tuple[DataFrame, set[str]]:
+    """As `pin`, also noting as text the distinct values of a column of days or months."""
+    listed = F.array_join(F.collect_set(F.col(period).cast("string")), " ")
+    pinned, values = _pin_and_observe(rows, listed)
+    return pinned, set(values.split())
 
 
 @contextmanager
@@ -68,6 +74,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _pin_and_observe(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    seen = Observation()
+    pinned = pin(rows.observe(seen, aggregate.alias("value")))
+    return pinned, seen.get["value"]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -32,7 +32,11 @@ PREFERRED_SETTINGS = {
     # Cached frames are mostly random ids, which do not compress.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Write tables that have a handful of partitions without sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
+    # Let Spark's Bloom filter keep stored history out of a join with a day's new rows.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
     # Keep streaming state off the heap, and checkpoint only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -252,6 +252,11 @@ class CourierService:
         self._format = source.name()
         self._options = {"url": url, "secret_headers": json.dumps(dict(headers or {})), **options}
 
+    @property
+    def city_id(self) -> int:
+        """The city under which the responses are logged."""
+        return int(self._options.get("city_id", 0))
+
     def deliveries(self, start: datetime, end: datetime | None = None) -> DataFrame:
         """The responses for the deliveries ordered from `start` to `end`, by default to now."""
         return self._spark.read.load(format=self._format, **self._by_time(start, end))

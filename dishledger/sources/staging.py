@@ -9,17 +9,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.files import estimated_bytes
-from dishledger.functions.times import is_after, moment
+from dishledger.functions.times import moment
 from dishledger.operators.payloads import INT, MONEY, SOUND, TEXT, TIME, Field, read_payloads
 from dishledger.session import prepare
 
-# Spark reads at least this much of a file in one task, which is a second or more of JSON parsing.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 400 << 10
-# From this size on it pays to find out first which files hold new rows.
-LARGE_TABLE_BYTES = 256 << 20
-
 
 @dataclass(frozen=True)
 class Input:
@@ -54,6 +47,11 @@ class Source(Input):
         bare = raw.drop(*(field.column for field in self.fields))
         return read_payloads(bare, self.payload, self.fields)
 
+    def skim(self, raw: DataFrame, *columns: str) -> DataFrame:
+        """Just these columns, for less than a full parse costs. Broken rows may be among them."""
+        fields = tuple(field for field in self.fields if field.column in columns)
+        return replace(self, fields=fields).with_fields(raw).select(*columns)
+
     def parse(self, raw: DataFrame) -> DataFrame:
         """As `with_fields`, but keeping the text, as `payload`, only where it is still needed."""
         is_needed = F.lit(True) if self.keeps_text else F.col("verdict") != SOUND
@@ -194,26 +192,18 @@ class Staging:
         """Inputs kept as `<folder>/<name>.parquet`, each a file or a folder of files."""
 
         def read(table: Input) -> DataFrame:
-            return _spread(spark.read.schema(table.schema).parquet(input_path(folder, table)))
+            return spark.read.schema(table.schema).parquet(input_path(folder, table))
 
         return cls(spark, read, is_in_files=True)
 
     def before(self, cutoff: datetime | date | str) -> Staging:
-        """The staging tables as they were just before `cutoff`."""
-        arrived = F.col("loaded_at") < moment(cutoff)
-        return replace(self, raw=lambda source: self.raw(source).where(arrived))
-
-    def arrived_after(self, source: Source, cursor: datetime | None) -> DataFrame:
-        """The raw rows that reached a staging table after `cursor`.
-
-        Spark cannot skip Parquet data by a zoneless timestamp. A pass over `loaded_at` alone
-        therefore finds the oldest file with a new row, and no payload is read from older files.
-        """
-        rows = self.raw(source).where(is_after("loaded_at", cursor))
-        if cursor is None or not self.is_in_files or estimated_bytes(rows) < LARGE_TABLE_BYTES:
-            return rows
-        written_at = F.unix_micros("_metadata.file_modification_time")
-        return rows.where(written_at >= F.lit(rows.agg(F.min(written_at)).first()[0]))
+        """The staging tables and response logs as they were just before `cutoff`."""
+
+        def read(table: Input) -> DataFrame:
+            arrival = "loaded_at" if isinstance(table, Source) else "fetched_at"
+            return self.raw(table).where(F.col(arrival) < moment(cutoff))
+
+        return replace(self, raw=read)
 
     def parsed(self, source: Source) -> DataFrame:
         """All rows of a staging table, typed and with their verdict."""
@@ -227,11 +217,3 @@ class Staging:
 def input_path(folder: str, table: Input) -> str:
     """Where an input folder keeps a table."""
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Share out a table that is too small to occupy the cores. Larger ones are never shuffled."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    splits = max(size // _SMALLEST_SPLIT_BYTES, 1)
-    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows

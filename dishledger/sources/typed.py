@@ -1,24 +1,26 @@
 """Staged rows after parsing, as a warehouse keeps them.
 
-Each payload is parsed once, when it arrives. The rows are partitioned by their verdict, so the
-broken ones form the quarantine and loads never read them.
+Each payload is parsed once, when it arrives. Sound rows are shelved by the month of their latest
+time, so a load opens no folder from before its cursor. The broken ones form the quarantine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.times import day_of
+from dishledger.functions.times import day_of, month_of, month_text
 from dishledger.operators.merge import union_all
 from dishledger.operators.payloads import SOUND
 from dishledger.sources.staging import SOURCES, Source
 from dishledger.sources.warehouse import Snapshot, Table, ddl
 
+_BROKEN, _UNDATED = "broken", "undated"
+
 
 def typed_columns(source: Source) -> str:
     """A source's envelope columns and payload fields in DDL."""
@@ -33,13 +35,17 @@ def typed_table(source: Source) -> Table:
     """
 
     def latest_day() -> Column:
-        return F.array_max(F.array(F.lit(None), *map(day_of, source.times)))
+        return F.array_max(F.array(F.lit(None).cast("date"), *map(day_of, source.times)))
+
+    def shelf() -> Column:
+        month = F.coalesce(month_text(latest_day()), F.lit(_UNDATED))
+        return F.when(F.col("verdict") == SOUND, month).otherwise(_BROKEN)
 
     return Table(
         f"typed_{source.name}",
-        f"{typed_columns(source)}, payload string, latest_day date, verdict string",
-        derived={"latest_day": latest_day},
-        partition="verdict",
+        f"{typed_columns(source)}, payload string, verdict string, latest_day date, shelf string",
+        derived={"latest_day": latest_day, "shelf": shelf},
+        partition="shelf",
     )
 
 
@@ -50,10 +56,19 @@ def sound_rows(
 
     With `since`, rows from before its day are left out unless they came after the update `seen`.
     """
-    rows = state.read(typed_table(source), [SOUND])
+
+    def wanted(load: int, shelf: str) -> bool:
+        return since is None or load > seen or (shelf != _UNDATED and shelf >= month_of(since))
+
+    rows = _shelved(state, source, wanted)
     if since is not None:
         rows = rows.where((F.col("created_in") > seen) | (F.col("latest_day") >= str(since.date())))
-    return source.keep_sound(rows).drop("latest_day")
+    return rows.drop("latest_day")
+
+
+def sound_rows_of(state: Snapshot, source: Source, months: Collection[str]) -> DataFrame:
+    """The sound rows whose latest time lies in one of the months."""
+    return _shelved(state, source, lambda load, shelf: shelf in months).drop("latest_day")
 
 
 def broken_rows(parsed: Mapping[Source, DataFrame]) -> DataFrame:
@@ -68,4 +83,10 @@ def broken_rows(parsed: Mapping[Source, DataFrame]) -> DataFrame:
 
 def quarantine(state: Snapshot) -> DataFrame:
     """All broken payloads that the warehouse has taken in."""
-    return broken_rows({source: state.read(typed_table(source)) for source in SOURCES})
+    return broken_rows({source: state.read(typed_table(source), [_BROKEN]) for source in SOURCES})
+
+
+def _shelved(state: Snapshot, source: Source, wanted: Callable[[int, str], bool]) -> DataFrame:
+    table = typed_table(source)
+    rows = state.scan(table, lambda load, shelf: shelf != _BROKEN and wanted(load, shelf))
+    return source.keep_sound(rows).drop("shelf")

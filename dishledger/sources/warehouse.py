@@ -13,6 +13,7 @@ Nothing is ever overwritten or removed. There is one writing application at a ti
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -28,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from dishledger import files
 from dishledger.functions.json_text import LOSSLESS
+from dishledger.operators.winners import last_per_key
 from dishledger.session import prepare
 
 # Every stored row notes the number of the update that inserted it and that last wrote it.
@@ -45,7 +47,9 @@ def ddl(types: Mapping[str, str]) -> str:
 class Table:
     """A stored table. `derived` computes some of its `columns` from the others at each write.
 
-    Tables in the format `json` are documents for outsiders and have no audit columns.
+    A `versioned` table is updated by appending the changed rows, and the last version of a key
+    counts. A `gathered` one is shuffled by its partition before a write, to get few files for many
+    partitions. Tables in the format `json` are documents for outsiders and have no audit columns.
     """
 
     name: str
@@ -55,6 +59,8 @@ class Table:
     partition: str | None = None
     sorted_by: tuple[str, ...] = ()
     format: str = "parquet"
+    versioned: bool = False
+    gathered: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -71,6 +77,10 @@ class Table:
         """Add the derived columns to rows that are about to be stored."""
         return rows.withColumns({name: build() for name, build in self.derived.items()})
 
+    def last_versions(self, versions: DataFrame) -> DataFrame:
+        """Of stored rows, the one of each key that was written last."""
+        return last_per_key(versions, self.key, ["changed_in"]).select(*versions.columns)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the table's columns, types and order within files."""
         casts = [f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.types.items()]
@@ -111,17 +121,30 @@ class Snapshot:
         """The values of the partition column that have rows, as text."""
         return sorted({_partition_value(folder) for folder in self.folders(table)})
 
+    def fragmented(self, table: Table) -> list[str]:
+        """The partitions that lie in more than one folder."""
+        folders = Counter(map(_partition_value, self.folders(table)))
+        return sorted(partition for partition, count in folders.items() if count > 1)
+
     def last_written(self, table: Table) -> int:
         """The number of the update that wrote the table's newest files; 0 if it is empty."""
-        loads = [folder.removeprefix("load=") for folder in self._folders.get(table.name, [])]
-        return max((int(load.partition("-")[0]) for load in loads), default=0)
+        return max(map(_load_number, self.folders(table)), default=0)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given partitions."""
+        """The table's current rows, or only those of the given partitions."""
+        rows = self.scan(table, lambda _, partition: partitions is None or partition in partitions)
+        has_versions = table.versioned and len(self.folders(table)) > 1
+        return table.last_versions(rows) if has_versions else rows
+
+    def read_since(self, table: Table, seen: int) -> DataFrame:
+        """The rows that were inserted after the update `seen`. Older folders are not opened."""
+        return self.scan(table, lambda load, _: load > seen).where(F.col("created_in") > seen)
+
+    def scan(self, table: Table, wanted: Callable[[int, str], bool] = lambda *_: True) -> DataFrame:
+        """All rows in the folders that are `wanted`, given their update's number and partition."""
         folders = self.folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_value(folder) in partitions]
-        return self._read_folders(table, folders)
+        chosen = [name for name in folders if wanted(_load_number(name), _partition_value(name))]
+        return self._read_folders(table, chosen)
 
     def cursor(self, entity: str) -> dict[str, Any]:
         """What an entity's job has saved about its progress; empty before its first run."""
@@ -197,6 +220,8 @@ class Update(Snapshot):
         self, table: Table, rows: DataFrame, latest: str | None
     ) -> tuple[Written, list[str]]:
         """Write into a new folder. Rows that already carry audit values keep them."""
+        if table.gathered:
+            rows = table.with_derived(rows).hint("rebalance", table.partition)
         stamps = {
             name: F.expr(f"coalesce({name if name in rows.columns else 'null'}, {self.version})")
             for name in AUDIT_COLUMNS
@@ -285,5 +310,9 @@ class Warehouse(Snapshot):
         return unused
 
 
+def _load_number(folder: str) -> int:
+    return int(folder.rpartition("load=")[2].partition("-")[0])
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]

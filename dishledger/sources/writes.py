@@ -1,4 +1,4 @@
-"""Keyed writes to stored tables. A partitioned table is rewritten only where it changes."""
+"""Keyed writes to stored tables. Only the rows or the partitions that change are written."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.json_text import LOSSLESS
-from dishledger.operators.joins import not_among
+from dishledger.operators.joins import among, not_among
 from dishledger.operators.merge import upsert
 from dishledger.scratch import cached
 from dishledger.sources.warehouse import AUDIT_COLUMNS, Table, Update, Written
@@ -33,6 +33,9 @@ def merge_into(
         stamped = incoming.withColumns({name: F.lit(update.version) for name in AUDIT_COLUMNS})
         return upsert(stored, stamped, table.key, [*overwrite, "changed_in"], add)
 
+    if table.versioned:
+        touched = among(update.scan(table), incoming, *table.key)
+        return update.append(table, rebuild(table.last_versions(touched)), latest)
     return rewrite(update, table, incoming, rebuild, latest)
 
 
@@ -72,6 +75,20 @@ def rewrite(
         return update.replace_partitions(table, rows, touched, latest)
 
 
+def compact(
+    update: Update, table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Merge the folders that appending has left, keeping the rows that `reduce` returns.
+
+    A partition that lies in one folder is not touched, so closed months are not written again.
+    """
+    if table.partition is None:
+        if len(update.folders(table)) > 1:
+            update.replace(table, reduce(update.read(table)))
+    elif fragmented := update.fragmented(table):
+        update.replace_partitions(table, reduce(update.read(table, fragmented)), fragmented)
+
+
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions that rows would go to. They are days or months, so the set is small."""
     values = table.with_derived(rows).select(F.col(table.partition).cast("string")).distinct()

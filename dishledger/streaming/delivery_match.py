@@ -4,34 +4,41 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishledger.functions.times import day_of, month_text
 from dishledger.model.dimensions import closed
 from dishledger.operators.joins import lookup
-from dishledger.session import in_parallel
+from dishledger.operators.merge import union_all
 from dishledger.sources.staging import DELIVERIES, ORDERS
 from dishledger.sources.warehouse import Snapshot, Table, Update
 from dishledger.streaming.journal import Journal
-from dishledger.streaming.runner import Frames, StreamJob
+from dishledger.streaming.runner import TOUCHED, Frames, StreamJob, periods_in
 
 _TRIP = ("order_key", "delivery_id", "order_ts")
 
-CLOSINGS = Journal(
-    Table("closings", "order_key string, closed_ts timestamp_ntz", key=("order_key",)),
-    lambda rows: rows.groupBy("order_key").agg(F.min("closed_ts").alias("closed_ts")),
-)
 TRIPS = Journal(
-    Table("trips", "order_key string, delivery_id string, order_ts timestamp_ntz", key=_TRIP),
+    Table(
+        "trips",
+        "order_key string, delivery_id string, order_ts timestamp_ntz, day date",
+        key=_TRIP,
+        derived={"day": partial(day_of, "order_ts")},
+        partition="day",
+        gathered=True,
+    ),
     lambda rows: rows.select(*_TRIP).distinct(),
 )
 MATCHES = Journal(
     Table(
         "order_matches",
         """order_key string, closed_ts timestamp_ntz, delivery_count bigint,
-        first_order_ts timestamp_ntz, matched boolean""",
+        first_order_ts timestamp_ntz, matched boolean, month string""",
         key=("order_key",),
+        derived={"month": partial(month_text, "closed_ts")},
+        partition="month",
     )
 )
 
@@ -42,27 +49,28 @@ class DeliveryMatchStream(StreamJob):
 
     Spark's own outer join of two streams reports an order as unmatched only after a watermark and
     cannot revise that. Here the order is stored at once, and matched again whenever a side changes.
+    The state store keeps its closing time, and only the days of its window are searched.
     """
 
     name = "delivery_match"
     inputs = (ORDERS, DELIVERIES)
-    journals = (CLOSINGS, TRIPS, MATCHES)
+    journals = (TRIPS, MATCHES)
 
     window: timedelta = timedelta(hours=24)
 
+    def upstream(self, streams: Frames) -> Frames:
+        closings = closed(ORDERS.sound(streams[ORDERS])).select("order_key", "ts").dropna()
+        records = DELIVERIES.sound(streams[DELIVERIES]).withColumnRenamed("order_id", "order_key")
+        trips = records.select(*_TRIP).dropna()
+        orders = union_all([closings, trips.select("order_key")]).groupBy("order_key")
+        return {DELIVERIES: trips, TOUCHED: orders.agg(F.min("ts").alias("closed_ts"))}
+
     def apply(self, update: Update, batch: Frames) -> None:
-        closings = closed(ORDERS.sound(batch[ORDERS])).selectExpr("order_key", "ts as closed_ts")
-        trips = DELIVERIES.sound(batch[DELIVERIES]).withColumnRenamed("order_id", "order_key")
-        new_closings, new_trips = in_parallel(
-            update.spark,
-            [
-                lambda: CLOSINGS.upsert(update, closings.dropna()),
-                lambda: TRIPS.upsert(update, trips.dropna(subset=_TRIP)),
-            ],
-        )
-        affected = new_closings.select("order_key").union(new_trips.select("order_key")).distinct()
-        matches = self._match(CLOSINGS.read(update, affected), TRIPS.read(update, affected))
-        MATCHES.upsert(update, matches)
+        TRIPS.upsert(update, batch[DELIVERIES])
+        orders = batch[TOUCHED].dropna()
+        window = F.sequence(day_of(F.col("closed_ts") - self.window), day_of("closed_ts"))
+        trips = TRIPS.read(update, orders.select("order_key"), periods_in(orders, window))
+        MATCHES.upsert(update, self._match(orders, trips))
 
     def result(self, state: Snapshot) -> DataFrame:
         return MATCHES.read(state)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import TOTAL, array_total, line_total, or_zero
-from dishledger.functions.times import hour_start
+from dishledger.functions.times import day_of, hour_start, month_text
 from dishledger.model.facts import sale_events
 from dishledger.operators.tallies import Tally
 from dishledger.operators.winners import first_per_key
 from dishledger.sources.staging import EVENTS
 from dishledger.sources.warehouse import Snapshot, Table, Update, ddl
 from dishledger.streaming.journal import Journal
-from dishledger.streaming.runner import Frames, StreamJob
+from dishledger.streaming.runner import TOUCHED, Frames, StreamJob, periods_in
 from dishledger.streaming.totals import LiveTotals
 
 _TAKINGS = {
@@ -29,28 +29,48 @@ _TALLY = Tally(("hour_start",), "event_count", _TAKINGS)
 EVENT_TAKINGS = Journal(
     Table(
         "event_takings",
-        f"event_id bigint, loaded_at timestamp_ntz, hour_start timestamp_ntz, {ddl(_TAKINGS)}",
+        f"event_id bigint, hour_start timestamp_ntz, {ddl(_TAKINGS)}, day date",
         key=("event_id",),
-    ),
-    partial(first_per_key, key=["event_id"], order=["loaded_at"]),
+        derived={"day": partial(day_of, "hour_start")},
+        partition="day",
+        gathered=True,
+    )
 )
 HOURLY_SALES = LiveTotals(
     _TALLY,
-    Journal(Table("hourly_sales", f"hour_start timestamp_ntz, {ddl(_TALLY.measures)}", _TALLY.key)),
+    Journal(
+        Table(
+            "hourly_sales",
+            f"hour_start timestamp_ntz, {ddl(_TALLY.measures)}, month string",
+            key=_TALLY.key,
+            derived={"month": partial(month_text, "hour_start")},
+            partition="month",
+        )
+    ),
 )
 
 
 class HourlySalesStream(StreamJob):
-    """Counts each event once, by the copy that was loaded first, and in its own hour."""
+    """Counts each event once, by the copy that was loaded first, and in its own hour.
+
+    The state store picks that copy. Only for events with several copies is anything taken back, and
+    only their own days are searched for it.
+    """
 
     name = "hourly_sales"
     inputs = (EVENTS,)
     journals = (EVENT_TAKINGS, HOURLY_SALES.journal)
 
+    def upstream(self, streams: Frames) -> Frames:
+        takings = _takings(EVENTS.sound(streams[EVENTS]))
+        seen = {"copies": F.count("*"), "days": F.collect_set(day_of("hour_start"))}
+        return {TOUCHED: first_per_key(takings, ["event_id"], ["loaded_at"], **seen)}
+
     def apply(self, update: Update, batch: Frames) -> None:
-        takings = _takings(EVENTS.sound(batch[EVENTS]))
-        ids = EVENT_TAKINGS.upsert(update, takings).select("event_id")
-        now, before = EVENT_TAKINGS.read(update, ids), EVENT_TAKINGS.read(update.base, ids)
+        repeated = batch[TOUCHED].where("copies > 1")
+        ids, days = repeated.select("event_id"), periods_in(repeated, "days")
+        before = EVENT_TAKINGS.read(update.base, ids, days)
+        now = EVENT_TAKINGS.upsert(update, batch[TOUCHED])
         HOURLY_SALES.adjust(update, added=now, withdrawn=before)
 
     def result(self, state: Snapshot) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from dishledger.operators.sieve import search, sift
-from dishledger.operators.winners import last_per_key
+from dishledger.operators.joins import among
 from dishledger.sources.warehouse import AUDIT_COLUMNS, Snapshot, Table, Update
+from dishledger.sources.writes import compact
 
 
 @dataclass(frozen=True)
@@ -27,19 +27,28 @@ class Journal:
         update.append(self.table, self.choose(rows) if self.choose else rows.drop(*AUDIT_COLUMNS))
         return update.read_new(self.table)
 
-    def read(self, state: Snapshot, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match `wanted`, whose columns are key columns."""
-        versions = state.read(self.table).drop(*self.table.derived)
+    def read(
+        self,
+        state: Snapshot,
+        wanted: DataFrame | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The current rows, or those that match `wanted`, whose columns must follow from the key.
+
+        If `partitions` are given, no others are opened; they must hold all versions of those rows.
+        """
+        versions = state.read(self.table, partitions)
         if wanted is not None:
-            versions = search(versions, wanted, *wanted.columns)
-        if self.choose:
-            return self.choose(versions)
-        return last_per_key(versions, self.table.key, ["created_in"]).drop(*AUDIT_COLUMNS)
+            versions = among(versions, wanted, *wanted.columns)
+        return self._current(versions).drop(*AUDIT_COLUMNS)
 
-    def keys(self, state: Snapshot, children: DataFrame, column: str) -> DataFrame:
-        """Keys that have a row: at least all to which `children` refer by `column`."""
-        return sift(state.read(self.table).select(*self.table.key), children, column).distinct()
+    def keys(self, state: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
+        """The keys that have a row."""
+        return state.read(self.table, partitions).select(*self.table.key).distinct()
 
     def compact(self, update: Update) -> None:
-        """Keep only the current rows."""
-        update.replace(self.table, self.read(update))
+        """Drop superseded versions from the partitions that have been appended to."""
+        compact(update, self.table, self._current)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return (self.choose or self.table.last_versions)(versions.drop(*self.table.derived))

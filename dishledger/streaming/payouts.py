@@ -6,7 +6,7 @@ contribute now. The result equals one full load, however the input is cut into b
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +34,18 @@ _SALES_JOURNALS = (
     star.TIMESTAMPS,
     star.PRODUCTS,
     star.ORDERS,
+    star.ORDER_LOG,
     star.EVENT_LOG,
+    star.PRODUCT_MONTHS,
     star.SALES,
 )
-_DELIVERY_JOURNALS = (star.COURIERS, star.DELIVERY_RECORDS, star.DELIVERIES)
+_DELIVERY_JOURNALS = (star.COURIERS, star.DELIVERIES)
+
+
+def _live(mart: Table, types: dict[str, str], tally: Tally) -> LiveTotals:
+    columns = ddl(types | tally.measures | {mart.partition: "string"})
+    return LiveTotals(tally, Journal(replace(mart, name=f"live_{mart.name}", columns=columns)))
+
 
 _ORDER_AMOUNTS = {
     "total_sum": "orders_total_sum",
@@ -47,10 +55,10 @@ _ORDER_AMOUNTS = {
 _DAY_TALLY = Tally(
     DM_SETTLEMENT_REPORT.key, "orders_count", dict.fromkeys(_ORDER_AMOUNTS.values(), TOTAL)
 )
-_DAY_COLUMNS = f"""restaurant_id string, settlement_date date,
-    {ddl(SETTLEMENT_MEASURES | _DAY_TALLY.measures)}"""
-LIVE_SETTLEMENT = LiveTotals(
-    _DAY_TALLY, Journal(Table("live_dm_settlement_report", _DAY_COLUMNS, _DAY_TALLY.key))
+LIVE_SETTLEMENT = _live(
+    DM_SETTLEMENT_REPORT,
+    {"restaurant_id": "string", "settlement_date": "date", **SETTLEMENT_MEASURES},
+    _DAY_TALLY,
 )
 
 _DELIVERY_AMOUNTS = {
@@ -63,10 +71,10 @@ _MONTH_TALLY = Tally(
     "orders_count",
     {"orders_total_sum": TOTAL, "courier_tips_sum": TOTAL, "rate_sum": "bigint"},
 )
-_MONTH_COLUMNS = f"""courier_id string, settlement_year int, settlement_month int,
-    {ddl(LEDGER_MEASURES | _MONTH_TALLY.measures)}"""
-LIVE_LEDGER = LiveTotals(
-    _MONTH_TALLY, Journal(Table("live_dm_courier_ledger", _MONTH_COLUMNS, _MONTH_TALLY.key))
+LIVE_LEDGER = _live(
+    DM_COURIER_LEDGER,
+    {"courier_id": "string", "settlement_year": "int", "settlement_month": "int"} | LEDGER_MEASURES,
+    _MONTH_TALLY,
 )
 
 
@@ -78,7 +86,7 @@ class UsersStream(StreamJob):
     journals = (star.USERS,)
 
     def apply(self, update: Update, batch: Frames) -> None:
-        star.take_in(update, batch)
+        star.take_in(update, batch, USERS)
 
     def result(self, state: Snapshot) -> DataFrame:
         return star.USERS.read(state).select("user_id", "user_name", "user_login", "update_ts")
@@ -94,9 +102,13 @@ class SettlementStream(StreamJob):
 
     tariff: Tariff = STANDARD_TARIFF
 
+    def upstream(self, streams: Frames) -> Frames:
+        return star.follow_months(streams)
+
     def apply(self, update: Update, batch: Frames) -> None:
-        affected = star.update_sales(update, star.take_in(update, batch))
-        now, before = update.read_new(star.SALES.table), star.SALES.read(update.base, affected)
+        affected = star.update_sales(update, batch)
+        now = update.read_new(star.SALES.table)
+        before = star.SALES.read(update.base, affected.orders.select("order_key"), affected.months)
         LIVE_SETTLEMENT.adjust(
             update,
             added=marts.settled_orders(now).withColumnsRenamed(_ORDER_AMOUNTS),
@@ -118,11 +130,11 @@ class LedgerStream(StreamJob):
 
     tariff: Tariff = STANDARD_TARIFF
 
+    def upstream(self, streams: Frames) -> Frames:
+        return star.follow_months(streams)
+
     def apply(self, update: Update, batch: Frames) -> None:
-        affected_orders = star.update_sales(update, star.take_in(update, batch))
-        affected = star.update_deliveries(update, affected_orders)
-        now = update.read_new(star.DELIVERIES.table)
-        before = star.DELIVERIES.read(update.base, affected)
+        now, before = star.update_deliveries(update, star.update_sales(update, batch))
         LIVE_LEDGER.adjust(
             update,
             added=marts.payable(now).withColumnsRenamed(_DELIVERY_AMOUNTS),

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from functools import partial
 from math import ceil
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +22,10 @@ from dishledger.streaming.journal import Journal
 
 Frames = Mapping[Input, DataFrame]
 
+# Stands for the stream of keys whose entry in the state store a batch has changed.
+TOUCHED = Input("touched", "")
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _BATCHES_PER_COMPACTION = 100
 # Small row groups let several tasks share one replayed file.
 _REPLAY_ROW_GROUP_BYTES = 2 << 20
@@ -31,16 +34,17 @@ _REPLAY_ROW_GROUP_BYTES = 2 << 20
 class StreamJob(ABC):
     """A job that keeps stored tables current from streams of its `inputs`.
 
-    No job uses a watermark, because rows come in weeks late and must still count.
+    No job uses a watermark, because rows come in weeks late and must still count. The state store
+    tells a batch instead which days or months of the stored tables its keys reach into.
     """
 
     name: ClassVar[str]
     inputs: ClassVar[tuple[Input, ...]]
     journals: ClassVar[tuple[Journal, ...]] = ()
 
-    def upstream(self, stream: DataFrame) -> DataFrame:
-        """Transform an input before it is cut into batches, for instance by stateful operators."""
-        return stream
+    def upstream(self, streams: Frames) -> Frames:
+        """Turn the inputs into the streams that `apply` gets, with at most one aggregation."""
+        return streams
 
     @abstractmethod
     def apply(self, update: Update, batch: Frames) -> None:
@@ -62,20 +66,22 @@ class StreamJob(ABC):
             raise ValueError(f"{warehouse.root} is in use by another job than {self.name}")
         if warehouse.version and not list_names(warehouse.spark, checkpoint):
             raise ValueError(f"{checkpoint} is missing, so new batches would pass for replays")
+        followed = self.upstream(streams)
         tagged = union_all(
-            self.upstream(streams[table]).select(F.struct("*").alias(table.name))
-            for table in self.inputs
+            rows.select(F.struct("*").alias(table.name)) for table, rows in followed.items()
         )
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) if len(self.inputs) > 1 else nullcontext():
+            with cached(batch):
+                # Stateful operators must run once for each batch, even one that is then skipped.
+                batch.write.format("noop").mode("append").save()
+                # Spark turns this off for stateful queries, but what follows has no state.
+                batch.sparkSession.conf.set(_ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE))
                 frames = {
                     table: batch.where(F.isnotnull(table.name)).select(f"{table.name}.*")
-                    for table in self.inputs
+                    for table in followed
                 }
-                if not self.process(warehouse, frames, batch_id):
-                    # Stateful operators upstream save their state only if the batch is read.
-                    batch.write.format("noop").mode("append").save()
+                self.process(warehouse, frames, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -109,6 +115,12 @@ class StreamJob(ABC):
                 journal.compact(update)
 
 
+def periods_in(rows: DataFrame, periods: Column | str) -> set[str]:
+    """The distinct days or months in a column of arrays, as text."""
+    values = rows.select(F.explode(periods).alias("period")).distinct()
+    return {str(value) for (value,) in values.collect()}
+
+
 def follow_folder(
     spark: SparkSession, table: Input, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,34 +4,48 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.functions.money import TOTAL
-from dishledger.model.facts import screen_deliveries
-from dishledger.operators.joins import lookup
+from dishledger.functions.money import AMOUNT, TOTAL
+from dishledger.functions.times import day_of
+from dishledger.model.facts import RECORD_PRECEDENCE, screen_deliveries
 from dishledger.operators.merge import differences
 from dishledger.operators.screening import accepted
-from dishledger.operators.sessions import sessions
-from dishledger.scratch import pin
+from dishledger.operators.sessions import join_sessions, sessions
+from dishledger.operators.winners import first_per_key
+from dishledger.scratch import pin_and_list
 from dishledger.sources.staging import DELIVERIES
 from dishledger.sources.warehouse import Snapshot, Table, Update, ddl
 from dishledger.streaming.journal import Journal
-from dishledger.streaming.runner import Frames, StreamJob
-from dishledger.streaming.star import DELIVERY_RECORDS
-
-_KEY = ("courier_id", "shift_start")
-_MEASURES = {
-    "shift_end": "timestamp_ntz",
-    "delivery_count": "bigint",
-    "tip_sum": TOTAL,
-    "rate_avg": "double",
-}
-
-# A shift that late records have dissolved is written once more, without an end.
+from dishledger.streaming.runner import TOUCHED, Frames, StreamJob, periods_in
+
+_ADDED = {"delivery_count": "bigint", "tip_sum": TOTAL, "rate": "bigint", "rated": "bigint"}
+_RECORD = {"delivery_count": "int", "rate": "int", "tip_sum": AMOUNT}
+
+# In both tables, a row that late records have undone is written once more, without a count.
+COUNTED_RECORDS = Journal(
+    Table(
+        "shift_records",
+        f"courier_id string, order_ts timestamp_ntz, delivery_id string, {ddl(_RECORD)}, day date",
+        key=("courier_id", "order_ts", "delivery_id"),
+        derived={"day": partial(day_of, "order_ts")},
+        partition="day",
+        gathered=True,
+    )
+)
 SHIFTS = Journal(
-    Table("courier_shifts", f"courier_id string, shift_start timestamp_ntz, {ddl(_MEASURES)}", _KEY)
+    Table(
+        "courier_shifts",
+        f"""courier_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, {ddl(_ADDED)},
+        day date""",
+        key=("courier_id", "first_ts"),
+        derived={"day": partial(day_of, "first_ts")},
+        partition="day",
+        gathered=True,
+    )
 )
 
 
@@ -40,37 +54,54 @@ class ShiftsStream(StreamJob):
     """A pause of more than `gap` ends a shift.
 
     A late record can unite two shifts, or displace a revision and so split one, which Spark's
-    session windows cannot undo. A batch therefore reopens each courier's shifts from the earliest
-    record that it adds or displaces, and forms them anew.
+    session windows cannot undo. So the state store picks each delivery's record, and a batch forms
+    the shifts of the courier-days that it changes anew. A shift that passes midnight is stored as
+    one row for each day, and those are joined on reading. Even a fleet that never pauses thus costs
+    a batch only the days that it touches.
     """
 
     name = "shifts"
     inputs = (DELIVERIES,)
-    journals = (DELIVERY_RECORDS, SHIFTS)
+    journals = (COUNTED_RECORDS, SHIFTS)
 
     gap: timedelta = timedelta(hours=2)
 
-    def apply(self, update: Update, batch: Frames) -> None:
-        usable = accepted(screen_deliveries(DELIVERIES.sound(batch[DELIVERIES])))
-        arrived = DELIVERY_RECORDS.upsert(update, usable)
-        displaced = DELIVERY_RECORDS.read(update.base, arrived.select("delivery_id"))
-        touched = _by_courier(arrived.select(*displaced.columns).union(displaced))
-        changed = _earliest(touched.selectExpr("courier_id", "order_ts as since"))
-
-        reopened = pin(_current_since(update, SHIFTS, F.col("shift_end") + self.gap, changed))
-        starts = _earliest(changed.union(reopened.select(*_KEY)))
-        records = _current_since(update, DELIVERY_RECORDS, F.col("order_ts"), starts)
+    def upstream(self, streams: Frames) -> Frames:
+        records = accepted(screen_deliveries(DELIVERIES.sound(streams[DELIVERIES]))).selectExpr(
+            "delivery_id",
+            *RECORD_PRECEDENCE,
+            "recorded_courier_id as courier_id",
+            "order_ts",
+            "rate",
+            "tip_sum",
+        )
+        days = F.collect_set(day_of("order_ts"))
+        winners = first_per_key(records, ["delivery_id"], RECORD_PRECEDENCE, days=days)
+        return {TOUCHED: winners.drop(*RECORD_PRECEDENCE)}
 
-        changes = differences(reopened, self._shifts(records), _KEY, _MEASURES)
-        SHIFTS.upsert(update, changes.select(*_KEY, *[f"new.{name}" for name in _MEASURES]))
+    def apply(self, update: Update, batch: Frames) -> None:
+        winners, table = batch[TOUCHED], COUNTED_RECORDS.table
+        ids, days = winners.select("delivery_id"), periods_in(winners, "days")
+        before = COUNTED_RECORDS.read(update, ids, days).dropna(subset="delivery_count")
+        now = winners.dropna(subset="courier_id").withColumn("delivery_count", F.lit(1))
+        changes = differences(before, now, table.key, _RECORD)
+        changes = changes.select(*table.key, *[f"new.{name}" for name in _RECORD])
+        changes, days = pin_and_list(table.with_derived(changes), "day")
+        COUNTED_RECORDS.upsert(update, changes)
+
+        reopened, measures = changes.select("courier_id", "day").distinct(), ["last_ts", *_ADDED]
+        records, stored = (
+            journal.read(update, reopened, days).dropna(subset="delivery_count")
+            for journal in (COUNTED_RECORDS, SHIFTS)
+        )
+        counted = table.with_derived(records).withColumn("rated", F.isnotnull("rate").cast("int"))
+        formed = sessions(counted, ["courier_id", "day"], "order_ts", self.gap, list(_ADDED))
+        altered = differences(stored, formed, SHIFTS.table.key, measures)
+        SHIFTS.upsert(update, altered.select(*SHIFTS.table.key, *[f"new.{m}" for m in measures]))
 
     def result(self, state: Snapshot) -> DataFrame:
-        return SHIFTS.read(state).where("shift_end is not null")
-
-    def _shifts(self, records: DataFrame) -> DataFrame:
-        counted = records.selectExpr("*", "1 as delivery_count", "int(rate is not null) as rated")
-        added = ["delivery_count", "tip_sum", "rate", "rated"]
-        return sessions(counted, "courier_id", "order_ts", self.gap, added).selectExpr(
+        by_day = SHIFTS.read(state).dropna(subset="delivery_count")
+        return join_sessions(by_day, ["courier_id"], self.gap, list(_ADDED)).selectExpr(
             "courier_id",
             "first_ts as shift_start",
             "last_ts as shift_end",
@@ -78,23 +109,3 @@ class ShiftsStream(StreamJob):
             f"cast(tip_sum as {TOTAL}) as tip_sum",
             "try_divide(rate, rated) as rate_avg",
         )
-
-
-def _by_courier(rows: DataFrame) -> DataFrame:
-    return rows.withColumnRenamed("recorded_courier_id", "courier_id").dropna(subset="courier_id")
-
-
-def _earliest(times: DataFrame) -> DataFrame:
-    return pin(times.groupBy("courier_id").agg(F.min("since").alias("since")))
-
-
-def _current_since(state: Snapshot, journal: Journal, time: Column, starts: DataFrame) -> DataFrame:
-    """The current rows whose `time` is at or after the `since` of their courier in `starts`."""
-
-    def recent(rows: DataFrame) -> DataFrame:
-        unexpired = _by_courier(rows).where(time >= starts.agg(F.min("since")).scalar())
-        joined = lookup(unexpired, starts, "courier_id", how="inner")
-        return joined.where(time >= F.col("since")).drop("since")
-
-    candidates = recent(state.read(journal.table)).select(*journal.table.key)
-    return recent(journal.read(state, candidates))

@@ -2,35 +2,41 @@
 
 The rules are those of `model`. What differs from cursor loads is that a row waits for a parent
 that has not arrived yet, and that a winner which arrives late displaces the stored row.
+
+The unit of work is the order. Spark's state store remembers the months in which each order has
+rows, and passes them on for the orders that a batch touches. Those orders are worked out anew from
+just these months of the stored tables, so old months cost a batch nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import TOTAL
+from dishledger.functions.times import month_text
 from dishledger.model import dimensions, facts, marts, tables
-from dishledger.operators.joins import lookup, not_among
+from dishledger.operators.joins import among, flag_known, lookup, not_among
 from dishledger.operators.merge import union_all
 from dishledger.operators.screening import accepted, rejected
-from dishledger.operators.sieve import search, sift
-from dishledger.scratch import cached, pin
+from dishledger.operators.winners import first_per_key
+from dishledger.scratch import cached, pin, pin_and_list
 from dishledger.session import in_parallel
 from dishledger.sources import staging
 from dishledger.sources.staging import Source
-from dishledger.sources.typed import sound_rows, typed_table
-from dishledger.sources.warehouse import Table, Update
+from dishledger.sources.typed import sound_rows_of, typed_table
+from dishledger.sources.warehouse import AUDIT_COLUMNS, Table, Update
+from dishledger.sources.writes import set_aside
 from dishledger.streaming.journal import Journal
-from dishledger.streaming.runner import Frames
+from dishledger.streaming.runner import TOUCHED, Frames
 
 
 def _journal(table: Table, choose: Callable[[DataFrame], DataFrame] | None = None) -> Journal:
-    return Journal(replace(table, name=f"live_{table.name}", partition=None), choose)
+    return Journal(replace(table, name=f"live_{table.name}", versioned=False), choose)
 
 
 USERS = _journal(tables.DM_USERS, dimensions.users)
@@ -38,149 +44,242 @@ RESTAURANTS = _journal(tables.DM_RESTAURANTS, dimensions.restaurants)
 TIMESTAMPS = _journal(tables.DM_TIMESTAMPS, dimensions.timestamps)
 COURIERS = _journal(tables.DM_COURIERS, dimensions.couriers)
 PRODUCTS = _journal(tables.DM_PRODUCTS, dimensions.products)
-ORDERS = _journal(tables.DM_ORDERS, dimensions.orders)
+ORDERS = _journal(
+    replace(
+        tables.DM_ORDERS,
+        columns=f"{tables.DM_ORDERS.columns}, month string",
+        derived={**tables.DM_ORDERS.derived, "month": partial(month_text, "ts")},
+        partition="month",
+    ),
+    dimensions.orders,
+)
 SALES = _journal(tables.FCT_PRODUCT_SALES)
+# A record that an earlier one has displaced is written once more, without a `loaded_at`.
 DELIVERIES = _journal(
-    replace(tables.FCT_DELIVERIES, columns=f"{tables.FCT_DELIVERIES.columns}, revenue {TOTAL}")
-)
-DELIVERY_RECORDS = Journal(
-    Table(
-        "live_delivery_records",
-        """delivery_id string, loaded_at timestamp_ntz, payload string, recorded_order_id string,
-        recorded_courier_id string, order_ts timestamp_ntz, delivery_ts timestamp_ntz, rate int,
-        tip_sum decimal(14,2), address string""",
-        key=("delivery_id",),
-    ),
-    facts.first_records,
+    replace(
+        tables.FCT_DELIVERIES,
+        columns=f"""loaded_at timestamp_ntz, payload string, revenue {TOTAL},
+            {tables.FCT_DELIVERIES.columns}""",
+        key=("delivery_id", "order_ts"),
+        derived={**tables.FCT_DELIVERIES.derived, "month": partial(month_text, "order_ts")},
+    )
 )
-# Every event stays, because a product that is listed later can still match its lines.
+# Every version and event stays, because a parent that arrives later can still make it count.
+ORDER_LOG = Journal(typed_table(staging.ORDERS), lambda versions: versions)
 EVENT_LOG = Journal(typed_table(staging.EVENTS), lambda events: events)
+# The months of the orders that have a line with each product id, listed or not.
+PRODUCT_MONTHS = Journal(
+    Table("product_months", "product_id string, month string", key=("product_id", "month")),
+    lambda rows: rows.select("product_id", "month").distinct(),
+)
 
 WAITING_MENU_ENTRIES = Table(
     "waiting_menu_entries",
     """restaurant_id string, product_id string, product_name string, product_price decimal(14,2),
-    active_from timestamp_ntz, row_id bigint, place int, reason string""",
-)
-WAITING_ORDERS = Table(
-    "waiting_orders",
-    """order_key string, order_status string, user_id string, restaurant_id string,
-    ts timestamp_ntz, cost decimal(14,2), row_id bigint, reason string""",
+    active_from timestamp_ntz, row_id bigint, place int""",
 )
+# Orders to work out again when the `awaited` id or time arrives, with each of their months.
+_WAITING = "awaited string, order_key string, month string"
+WAITING_ORDERS = Table("waiting_orders", _WAITING)
+WAITING_DELIVERIES = Table("waiting_deliveries", _WAITING)
 
-# The tables that need no parent: their source and how its rows are screened.
+# For each source, the table that needs no parent, and how its rows are screened.
 _INDEPENDENT = {
-    USERS: (staging.USERS, dimensions.screen_users),
-    RESTAURANTS: (staging.RESTAURANTS, dimensions.screen_restaurants),
-    TIMESTAMPS: (staging.ORDERS, dimensions.screen_order_times),
-    COURIERS: (staging.COURIERS, dimensions.screen_couriers),
-    DELIVERY_RECORDS: (staging.DELIVERIES, facts.screen_deliveries),
+    staging.USERS: (USERS, dimensions.screen_users),
+    staging.RESTAURANTS: (RESTAURANTS, dimensions.screen_restaurants),
+    staging.ORDERS: (TIMESTAMPS, dimensions.screen_order_times),
+    staging.COURIERS: (COURIERS, dimensions.screen_couriers),
 }
 
 
-def take_in(update: Update, batch: Frames) -> Frames:
-    """Parse a batch, quarantine what is broken and update the tables that need no parent.
+@dataclass(frozen=True)
+class Affected:
+    """The `orders` that a batch works out anew, each with its `month`s, and all those `months`."""
+
+    orders: DataFrame
+    months: set[str]
+
+
+def follow_months(streams: Frames) -> Frames:
+    """Add the stream of touched orders and deliveries, each with all the months of its rows."""
+
+    def mentions(rows: DataFrame, source: Source, key: str, name: str) -> DataFrame:
+        keyed = source.skim(rows, key, *source.times).dropna(subset=key)
+        months = F.array_compact(F.array(*map(month_text, source.times)))
+        return keyed.select(F.col(key).alias(name), F.explode(months).alias("month"))
+
+    events = facts.sale_events(streams[staging.EVENTS])
+    mentioned = [
+        mentions(streams[staging.ORDERS], staging.ORDERS, "order_key", "order_key"),
+        mentions(events, staging.EVENTS, "order_key", "order_key"),
+    ]
+    if (records := streams.get(staging.DELIVERIES)) is not None:
+        mentioned.append(mentions(records, staging.DELIVERIES, "order_id", "order_key"))
+        mentioned.append(mentions(records, staging.DELIVERIES, "delivery_id", "delivery_id"))
+    rows = union_all(mentioned)
+    by_key = rows.groupBy(*rows.drop("month").columns)
+    return {**streams, TOUCHED: by_key.agg(F.collect_set("month").alias("months"))}
 
-    Returns the batch's sound rows.
-    """
 
-    def take(source: Source) -> DataFrame:
-        update.append(typed_table(source), source.parse(batch[source]))
-        documents = source.keep_sound(update.read_new(typed_table(source)))
-        for journal, (its_source, screen) in _INDEPENDENT.items():
-            if its_source == source:
-                journal.upsert(update, accepted(screen(documents)))
-        return documents
+def take_in(update: Update, batch: Frames, source: Source) -> DataFrame:
+    """Parse a source's rows, quarantine the broken ones and update the table that needs no parent.
 
-    return dict(zip(batch, in_parallel(update.spark, [partial(take, source) for source in batch])))
+    Returns the sound rows.
+    """
+    update.append(typed_table(source), source.parse(batch[source]))
+    documents = _arrived(update, source)
+    if source in _INDEPENDENT:
+        journal, screen = _INDEPENDENT[source]
+        journal.upsert(update, accepted(screen(documents)))
+    return documents
 
 
-def update_sales(update: Update, arrived: Frames) -> DataFrame:
-    """Update products, orders and sales; return the keys of the orders that were affected.
+def update_sales(update: Update, batch: Frames) -> Affected:
+    """Take in a batch, and update products, orders and sales.
 
     All sales of an affected order are written again, so they can be compared with the old ones.
     """
-    products, orders = in_parallel(
+    others = [source for source in batch if source not in (staging.RESTAURANTS, TOUCHED)]
+    relisted, *_ = in_parallel(
         update.spark,
         [
-            lambda: _update_products(update, arrived[staging.RESTAURANTS]),
-            lambda: _update_orders(update, arrived[staging.ORDERS]),
+            lambda: _update_products(update, take_in(update, batch, staging.RESTAURANTS)),
+            *[partial(take_in, update, batch, source) for source in others],
         ],
     )
-    listed_before = sift(update.base.read(PRODUCTS.table), products, "product_id")
-    first_listed = not_among(products, listed_before, *PRODUCTS.table.key)
-    earlier_lines = facts.sale_lines(sound_rows(update.base, staging.EVENTS))
-    causes = [
-        orders,
-        facts.sale_events(arrived[staging.EVENTS]),
-        search(earlier_lines, first_listed, "product_id"),
-    ]
-    affected = pin(union_all(rows.select("order_key") for rows in causes).distinct())
+    touched = batch[TOUCHED].select("order_key", F.explode("months").alias("month"))
+    causes = union_all([relisted, _woken(update), touched]).select(*touched.columns)
+    affected = Affected(*pin_and_list(causes.distinct(), "month"))
 
-    events = search(facts.sale_events(sound_rows(update, staging.EVENTS)), affected, "order_key")
-    lines = facts.sale_lines(events)
-    listed = PRODUCTS.keys(update, lines, "product_id")
-    SALES.upsert(update, facts.sales(lines, ORDERS.read(update, affected), listed))
-    return affected
+    lines = facts.sale_lines(_rows_of(update, staging.EVENTS, affected))
+    sold = lookup(lines.dropna(subset="product_id"), affected.orders, "order_key", how="inner")
 
+    def store_sales(orders: DataFrame) -> None:
+        SALES.upsert(update, facts.sales(lines, orders, PRODUCTS.keys(update)))
 
-def update_deliveries(update: Update, affected_orders: DataFrame) -> DataFrame:
-    """Rewrite each delivery whose record, order, revenue or courier changed; return their ids."""
-    first_seen = not_among(
-        update.read_new(COURIERS.table), update.base.read(COURIERS.table), "courier_id"
+    in_parallel(
+        update.spark,
+        [
+            lambda: _update_orders(update, affected, then=store_sales),
+            lambda: PRODUCT_MONTHS.upsert(update, sold),
+        ],
     )
-    stored = update.read(DELIVERIES.table)
-    causes = [
-        update.read_new(DELIVERY_RECORDS.table),
-        search(stored, affected_orders.toDF("recorded_order_id"), "recorded_order_id"),
-        search(
-            stored.where("courier_id is null"),
-            first_seen.select(F.col("courier_id").alias("recorded_courier_id")),
-            "recorded_courier_id",
-        ),
-    ]
-    affected = pin(union_all(rows.select("delivery_id") for rows in causes).distinct())
-    records = pin(DELIVERY_RECORDS.read(update, affected).drop("payload"))
-
-    their_orders = records.select(F.col("recorded_order_id").alias("order_key")).distinct()
-    their_couriers = records.select(F.col("recorded_courier_id").alias("courier_id"))
-    couriers = COURIERS.keys(update, their_couriers, "courier_id")
-    linked = facts.deliveries(records, ORDERS.read(update, their_orders), couriers)
-    revenue = marts.order_revenue(SALES.read(update, their_orders))
-    DELIVERIES.upsert(update, lookup(linked, revenue, "order_key"))
     return affected
 
 
-def _update_products(update: Update, documents: DataFrame) -> DataFrame:
-    entries = _with_waiting(update, WAITING_MENU_ENTRIES, dimensions.menu_entries(documents))
-    restaurants = RESTAURANTS.keys(update, entries, "restaurant_id")
-    screened = dimensions.screen_menu_entries(entries, restaurants)
-    return _admit(update, PRODUCTS, WAITING_MENU_ENTRIES, screened)
+def update_deliveries(update: Update, affected: Affected) -> tuple[DataFrame, DataFrame]:
+    """After `update_sales`, link the affected orders' deliveries; return them now and before."""
+    sound = _arrived(update, staging.DELIVERIES)
+    columns = ["delivery_id", *facts.RECORD_PRECEDENCE, *facts.RECORD_COLUMNS]
+    arrived = accepted(facts.screen_deliveries(sound)).select(*columns)
+    orders = affected.orders.select(F.col("order_key").alias("recorded_order_id")).distinct()
+    theirs = among(update.read(DELIVERIES.table, affected.months), orders, "recorded_order_id")
+    concerned = theirs.select("delivery_id").union(arrived.select("delivery_id"))
+    stored = pin(DELIVERIES.read(update, concerned, affected.months).dropna(subset="loaded_at"))
 
+    rivals = stored.select(*columns).union(arrived)
+    winners = first_per_key(rivals, ["delivery_id"], facts.RECORD_PRECEDENCE)
+    # A stored winner whose order is not affected has only beaten a revision, and stays as it is.
+    due = flag_known(winners, orders, "recorded_order_id", "is_affected")
+    due = due.where("is_affected or recorded_order_id is null")
+    linked = facts.deliveries(due, update.read_new(ORDERS.table), COURIERS.keys(update))
+    now = pin(lookup(linked, marts.order_revenue(update.read_new(SALES.table)), "order_key"))
 
-def _update_orders(update: Update, documents: DataFrame) -> DataFrame:
-    versions = _with_waiting(update, WAITING_ORDERS, documents)
-    screened = dimensions.screen_orders(
-        dimensions.distinct_versions(versions),
-        USERS.keys(update, versions, "user_id"),
-        RESTAURANTS.keys(update, versions, "restaurant_id"),
-        TIMESTAMPS.keys(update, versions, "ts"),
+    before, key = among(stored, now, "delivery_id"), DELIVERIES.table.key
+    displaced = not_among(before, now, *key).select(*key)
+    unpaid = now.where("courier_id is null").selectExpr(
+        "recorded_courier_id as awaited", "recorded_order_id as order_key"
     )
-    return _admit(update, ORDERS, WAITING_ORDERS, screened)
+    in_parallel(
+        update.spark,
+        [
+            lambda: DELIVERIES.upsert(update, union_all([now, displaced])),
+            lambda: _wait(update, WAITING_DELIVERIES, affected, unpaid.dropna()),
+        ],
+    )
+    return now, before
 
 
-def _with_waiting(update: Update, waiting: Table, arrived: DataFrame) -> DataFrame:
-    earlier = update.read(waiting).drop("reason")
-    return earlier.union(arrived.select(*earlier.columns))
+def _update_products(update: Update, documents: DataFrame) -> DataFrame:
+    """Store the batch's menus. Returns the earlier orders that sold a newly listed product."""
+    waiting = update.read(WAITING_MENU_ENTRIES).drop(*AUDIT_COLUMNS)
+    entries = waiting.union(dimensions.menu_entries(documents).select(*waiting.columns))
+    screened = dimensions.screen_menu_entries(entries, RESTAURANTS.keys(update))
+    can_wait = _has_all("product_id", "active_from", "restaurant_id")
+    with cached(screened):
+        listed, *_ = in_parallel(
+            update.spark,
+            [
+                lambda: PRODUCTS.upsert(update, accepted(screened)),
+                lambda: update.replace(WAITING_MENU_ENTRIES, rejected(screened).where(can_wait)),
+                lambda: set_aside(update, tables.DM_PRODUCTS.name, screened.where(~can_wait)),
+            ],
+        )
+
+    first_listed = not_among(listed, update.base.read(PRODUCTS.table), *PRODUCTS.table.key)
+    sold_before = among(update.base.read(PRODUCT_MONTHS.table), first_listed, "product_id")
+    sold_before, months = pin_and_list(PRODUCT_MONTHS.choose(sold_before), "month")
+    earlier_lines = facts.sale_lines(sound_rows_of(update.base, staging.EVENTS, months))
+    relisted = lookup(earlier_lines, sold_before, "product_id", how="inner")
+    return relisted.select("order_key", "month")
+
 
+def _update_orders(update: Update, affected: Affected, then: Callable[[DataFrame], None]) -> None:
+    """Store the winning version of each affected order, and call `then` with those rows.
 
-def _admit(update: Update, journal: Journal, waiting: Table, screened: DataFrame) -> DataFrame:
-    """Store the accepted rows and return them; the others wait for the next batch."""
+    A version waits if a parent could still arrive, and is set aside if it does not name one.
+    """
+    screened = dimensions.screen_orders(
+        dimensions.distinct_versions(_rows_of(update, staging.ORDERS, affected)),
+        USERS.keys(update),
+        RESTAURANTS.keys(update),
+        TIMESTAMPS.keys(update, affected.months),
+    )
+    can_wait = _has_all("order_key", "ts", "user_id", "restaurant_id")
+    awaited = F.expr(
+        "decode(reason, 'no_time', string(ts), 'unknown_user', user_id, restaurant_id) as awaited"
+    )
+    awaiting = rejected(screened).where(can_wait).select(awaited, "order_key")
+    hopeless = screened.where(~can_wait & (F.col("created_in") == update.version))
     with cached(screened):
-        stored, _ = in_parallel(
+        in_parallel(
             update.spark,
             [
-                lambda: journal.upsert(update, accepted(screened)),
-                lambda: update.replace(waiting, rejected(screened)),
+                lambda: then(ORDERS.upsert(update, accepted(screened))),
+                lambda: _wait(update, WAITING_ORDERS, affected, awaiting),
+                lambda: set_aside(update, tables.DM_ORDERS.name, hopeless),
             ],
         )
-    return stored
+
+
+def _has_all(*columns: str) -> Column:
+    return F.expr(" and ".join(f"{name} is not null" for name in columns))
+
+
+def _rows_of(update: Update, source: Source, affected: Affected) -> DataFrame:
+    """The batch's own sound rows, and the earlier ones of the affected orders."""
+    earlier = sound_rows_of(update.base, source, affected.months)
+    return _arrived(update, source).unionByName(among(earlier, affected.orders, "order_key"))
+
+
+def _arrived(update: Update, source: Source) -> DataFrame:
+    table = typed_table(source)
+    return source.keep_sound(update.read_new(table)).drop(*table.derived)
+
+
+def _woken(update: Update) -> DataFrame:
+    """The waiting orders for which this batch has brought a parent."""
+    brought = union_all(
+        update.read_new(journal.table).select(F.col(key).cast("string").alias("awaited"))
+        for journal, _ in _INDEPENDENT.values()
+        for key in journal.table.key
+    )
+    waiting = update.read(WAITING_ORDERS).union(update.read(WAITING_DELIVERIES))
+    return among(waiting, brought, "awaited")
+
+
+def _wait(update: Update, table: Table, affected: Affected, awaiting: DataFrame) -> None:
+    """Replace what the affected orders are waiting for."""
+    entries = awaiting.select("awaited", "order_key").distinct()
+    others = not_among(update.read(table), affected.orders, "order_key")
+    update.replace(table, union_all([others, lookup(entries, affected.orders, "order_key")]))

@@ -12,14 +12,12 @@ from dishledger.functions.times import moment
 from dishledger.model.dimensions import FINAL_STATUSES, OPEN
 from dishledger.operators.joins import among, not_among
 from dishledger.operators.screening import first_true
-from dishledger.operators.sieve import sift
 from dishledger.operators.winners import latest_time
-from dishledger.scratch import pin
 from dishledger.session import in_parallel
 from dishledger.sources.staging import ORDERS
 from dishledger.sources.warehouse import Snapshot, Table, Update
 from dishledger.streaming.journal import Journal
-from dishledger.streaming.runner import Frames, StreamJob
+from dishledger.streaming.runner import TOUCHED, Frames, StreamJob
 
 _TIMELINE = "order_key string, opened_ts timestamp_ntz, finished_ts timestamp_ntz"
 
@@ -43,10 +41,10 @@ class StuckOrdersStream(StreamJob):
 
     patience: timedelta = timedelta(hours=2)
 
-    def upstream(self, stream: DataFrame) -> DataFrame:
+    def upstream(self, streams: Frames) -> Frames:
         status, time = F.col("order_status"), F.col("ts")
-        return (
-            ORDERS.sound(stream)
+        timelines = (
+            ORDERS.sound(streams[ORDERS])
             .dropna(subset=["order_key", "ts"])
             .groupBy("order_key")
             .agg(
@@ -55,9 +53,10 @@ class StuckOrdersStream(StreamJob):
                 F.max(time).alias("latest_ts"),
             )
         )
+        return {TOUCHED: timelines}
 
     def apply(self, update: Update, batch: Frames) -> None:
-        touched = pin(batch[ORDERS])
+        touched = batch[TOUCHED]
         update.advance_cursor(self.name, latest_time(touched, "latest_ts"))
         touched = touched.drop("latest_ts")
         waiting = not_among(update.read(PENDING_ORDERS), touched, "order_key")
@@ -65,7 +64,7 @@ class StuckOrdersStream(StreamJob):
         orders = orders.withColumn("state", self._state(update.cursor_time(self.name)))
 
         in_time = orders.where("state is null")
-        alerted = sift(update.read(ALERTS.table), touched, "order_key")
+        alerted = among(update.read(ALERTS.table), touched, "order_key")
         news = orders.where("state is not null").unionByName(among(in_time, alerted, "order_key"))
         pending = in_time.where("opened_ts is not null and finished_ts is null")
         in_parallel(

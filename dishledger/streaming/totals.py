@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.operators.tallies import Tally
-from dishledger.scratch import pin
+from dishledger.scratch import pin_and_list
 from dishledger.sources.warehouse import Snapshot, Update
 from dishledger.streaming.journal import Journal
 
 
 @dataclass(frozen=True)
 class LiveTotals:
-    """A tally kept in a journal. A group that has lost all its rows is stored with a count of 0."""
+    """A tally kept in a journal by month. A group that has lost all its rows has a count of 0."""
 
     tally: Tally
     journal: Journal
@@ -29,8 +29,11 @@ class LiveTotals:
         derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
     ) -> None:
         """Add some rows and take others back. `derive` computes further columns from the totals."""
-        change = pin(self.tally.change(added, withdrawn))
-        stored = self.journal.read(update, change.select(*self.tally.key))
+        table = self.journal.table
+        change = table.with_derived(self.tally.change(added, withdrawn))
+        change, months = pin_and_list(change, table.partition)
+        change = change.drop(table.partition)
+        stored = self.journal.read(update, change.select(*self.tally.key), months)
         self.journal.upsert(update, derive(self.tally.apply(stored, change)))
 
     def read(self, state: Snapshot) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from dishledger.session import build_session
 from dishledger.sources.staging import Staging
-from dishledger.sources.warehouse import Warehouse
+from dishledger.sources.warehouse import Snapshot, Warehouse
 from tests.builders import write_inputs
 from tests.messy import messy_rows
 
@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample inputs")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -37,13 +39,17 @@ def messy_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("messy"), messy_rows(seed=1))
 
 
-@pytest.fixture(scope="module")
-def long_history():
-    """Make the jobs treat even the smallest table as they would a very large one."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("dishledger.operators.sieve.LARGE_HISTORY_BYTES", 1)
-        patch.setattr("dishledger.sources.staging.LARGE_TABLE_BYTES", 1)
-        yield
+@pytest.fixture
+def opened(monkeypatch):
+    """A list that gains every warehouse folder which a job goes on to read."""
+    folders, read = [], Snapshot._read_folders
+
+    def noting(state, table, wanted):
+        folders.extend(wanted)
+        return read(state, table, wanted)
+
+    monkeypatch.setattr(Snapshot, "_read_folders", noting)
+    return folders
 
 
 @pytest.fixture

@@ -22,7 +22,7 @@ def run(*words):
 def root(spark, messy_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cli")
     dates = ["--first", "2024-07-15", "--last", "2024-07-15"]
-    run("catch-up", "--input", messy_dir, "--warehouse", folder, *dates)
+    run("catch-up-loads", "--input", messy_dir, "--warehouse", folder, *dates)
     return folder
 
 
@@ -53,6 +53,8 @@ def test_reports_on_a_warehouse_equal_those_on_staging(spark, root, messy_dir, t
         (["rows-left-out"], "unknown_user"),
         (["check-integrity"], ""),
         (["unused-folders"], ""),
+        (["compact-tables"], ""),
+        (["reload-late-rows", "--look-back", "14"], "reward_adjustment"),
     ],
 )
 def test_a_warehouse_can_be_inspected(root, capsys, words, shown):
@@ -67,10 +69,10 @@ def test_the_backlog_is_measured_from_the_warehouses_cursors(spark, root, messy_
     assert len(pending) == 7 and pending["dm_timestamps"] == 0
 
 
-def test_an_export_prints_its_folders(root, capsys):
+def test_an_export_prints_its_file_lists(root, capsys):
     run("export", "--warehouse", root)
     printed = capsys.readouterr().out
-    assert "/flat_sales/" in printed and "/statements/" in printed
+    assert "/flat_sales/_files/" in printed and "/statements/_files/" in printed
 
 
 def test_the_feeds_can_be_staged_and_loaded_by_separate_commands(spark, tmp_path, capsys):
@@ -106,6 +108,18 @@ def test_a_stream_is_drained_and_shown(spark, tmp_path, capsys):
     assert "Ada" in capsys.readouterr().out
 
 
+def test_cursors_are_taken_over_from_the_input(spark, tmp_path, capsys):
+    inputs = make.write_inputs(tmp_path / "in", [make.setting("dm_users", "2024-06-10 08:15:00")])
+    run("take-over", "--input", inputs, "--warehouse", tmp_path / "dwh")
+    assert re.search("dm_users .*2024-06-10 08:15:00", capsys.readouterr().out)
+
+
+def test_each_city_has_its_own_endpoint(spark):
+    words = "pull-new --warehouse w --input i --url https://c{city}.invalid --cities 3 4".split()
+    services = cli.Context(spark, cli.build_parser().parse_args(words)).services()
+    assert [service.city_id for service in services] == [3, 4]
+
+
 def test_a_malformed_date_is_refused(tmp_path):
     with pytest.raises(SystemExit):
         run("close-month", "--warehouse", tmp_path, "--run-date", "April")

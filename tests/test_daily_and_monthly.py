@@ -16,8 +16,6 @@ from tests import builders as make
 from tests.builders import at, line
 from tests.comparing import rows
 
-pytestmark = pytest.mark.usefixtures("long_history")
-
 APRIL_1, APRIL_2, APRIL_3 = date(2024, 4, 1), date(2024, 4, 2), date(2024, 4, 3)
 NOON = "2024-04-01 12:00:00"
 
@@ -125,10 +123,11 @@ def test_a_stop_before_the_cursor_hides_the_rows_and_halts_later_layers(spark, a
     assert settlement(restarted) == SETTLEMENT
 
 
-def test_a_catch_up_skips_finished_dates(at_noon, staging):
+@pytest.mark.parametrize("catch_up", [daily.catch_up, daily.catch_up_loads])
+def test_a_catch_up_skips_finished_dates(at_noon, staging, catch_up):
     daily.load_day(at_noon, staging.before(APRIL_2), APRIL_2)
-    assert daily.catch_up(at_noon, staging, APRIL_2, APRIL_3) == [APRIL_3]
-    assert daily.catch_up(at_noon, staging, APRIL_2, APRIL_3) == []
+    assert catch_up(at_noon, staging, APRIL_2, APRIL_3) == [APRIL_3]
+    assert catch_up(at_noon, staging, APRIL_2, APRIL_3) == []
     assert settlement(at_noon) == SETTLEMENT
 
 

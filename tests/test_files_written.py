@@ -3,6 +3,7 @@
 import json
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,10 @@ def test_a_flat_export_replaces_only_its_months(warehouse, staging):
     (replaced,) = before - set(warehouse.folders(exports.FLAT_SALES))
     assert replaced.endswith("month=2024-05")
 
+    listed = Path(exports.file_list(warehouse, exports.FLAT_SALES)).read_text().splitlines()
+    counts = [pq.read_metadata(urlsplit(path).path).num_rows for path in listed]
+    assert sum(counts) == len(everything)
+
 
 def test_roster_pages_replay_as_the_same_roster(warehouse, staging, stage):
     def roster(inputs):

@@ -1,13 +1,14 @@
 """Staging the feeds."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from dishledger.model.tables import FCT_DELIVERIES
-from dishledger.plans import daily, ingest
+from dishledger.plans import daily, ingest, repairs
 from dishledger.reports.feeds import deliveries_between
+from dishledger.reports.warehouse_health import rows_left_out
 from dishledger.sources.pages import Feed
 from dishledger.sources.staging import COURIER_PAGES, COURIERS, DELIVERIES, DELIVERY_PAGES, SETTINGS
 from dishledger.sources.typed import quarantine
@@ -56,20 +57,55 @@ def test_a_rerun_replaces_only_its_day(warehouse, feed):
     }
 
 
-def test_resuming_from_the_saved_cursor_stages_nothing_twice(warehouse, feed):
+def test_resuming_from_the_saved_cursor_stages_nothing_twice(warehouse, feed, stage):
     deliveries = feed(*FIRST_PULL)
-    start = datetime(2024, 7, 1, 23, 59, 59, 700000)
-    assert ingest.stage_next_deliveries(warehouse, deliveries, start).rows == 2
+    elsewhere = stage(make.delivery("d1", "2024-07-01 23:59:59.5")).raw(DELIVERIES)
+    start = datetime(2024, 7, 2)
+    assert ingest.stage_next_deliveries(warehouse, deliveries, start, elsewhere).rows == 2
     before = warehouse.snapshot()
     assert ingest.stage_next_deliveries(warehouse, deliveries).rows == 0
     assert warehouse.folders(ingest.STG_DELIVERIES) == before.folders(ingest.STG_DELIVERIES)
     assert warehouse.cursor(DELIVERIES.name) == before.cursor(DELIVERIES.name)
 
 
+def test_a_straggler_of_the_last_second_is_staged_once(warehouse, feed):
+    ingest.stage_next_deliveries(warehouse, feed(*FIRST_PULL))
+    straggler = make.pull(DELIVERY_PAGES, 2, [MIDNIGHT, trip("d5", "2024-07-02 00:00:00")])
+    cursor, deliveries = warehouse.cursor(DELIVERIES.name), feed(*FIRST_PULL, *straggler)
+    assert [ingest.stage_next_deliveries(warehouse, deliveries).rows for _ in range(2)] == [1, 0]
+    assert warehouse.cursor(DELIVERIES.name) == cursor
+
+
 @pytest.mark.parametrize("text", [None, "{}", "text", '{"next_load_ts": "2024-02-30 00:00:00"}'])
-def test_an_unreadable_cursor_means_the_start_of_the_feed(stage, text):
+def test_an_unreadable_cursor_is_no_cursor(stage, text):
     settings = stage(make.setting("deliveries", settings=text)).raw(SETTINGS)
-    assert ingest.inherited_start(settings) == datetime(2022, 1, 1)
+    assert ingest.inherited_feed_cursor(settings) == {}
+
+
+def test_one_citys_pull_leaves_the_other_cities_deliveries(warehouse, feed):
+    for city, record in enumerate([EVENING, SAME_SECOND]):
+        own_pull = feed(*make.pull(DELIVERY_PAGES, city, [record], city=city))
+        ingest.stage_delivery_days(warehouse, own_pull, JULY_1, JULY_1)
+    assert rows(warehouse.read(ingest.STG_DELIVERY_DAYS), "delivery_id") == [("d1",), ("d2",)]
+
+
+def test_a_retried_pull_of_an_old_day_is_staged_and_accounted_for(warehouse, stage):
+    first_try = {"city": 2, "fetched": "2024-07-02 01:00:00"}
+    retried = trip("retried", "2024-07-01 10:00:00")
+    responses = [*FIRST_PULL, make.response(DELIVERY_PAGES, 2, 0, [retried], **first_try)]
+    daily.refresh(warehouse, stage(*responses), JULY_2)
+    assert rows(warehouse.read(ingest.failed_pulls_table(DELIVERIES)), "pull_id") == [(2,)]
+
+    later = stage(*responses, make.response(DELIVERY_PAGES, 2, 1, [], fetched="2024-07-03"))
+    parsed_again = ingest.unhandled_responses(warehouse, DELIVERIES, later.raw(DELIVERY_PAGES))
+    assert rows(parsed_again, "pull_id") == [(2,), (2,)]
+    daily.refresh(warehouse, later, date(2024, 7, 3))
+    assert warehouse.read(ingest.STG_DELIVERY_DAYS).count() == 4
+    assert warehouse.read(ingest.failed_pulls_table(DELIVERIES)).isEmpty()
+    assert ("fct_deliveries", "behind_cursor", 1) in rows(rows_left_out(warehouse))
+
+    repairs.reload_late_rows(warehouse, timedelta(days=2))
+    assert ("retried",) in rows(warehouse.read(FCT_DELIVERIES), "delivery_id")
 
 
 def test_offsets_resume_across_runs_and_miss_early_ids(warehouse, feed):

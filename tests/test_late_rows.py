@@ -121,6 +121,36 @@ def test_a_reload_reaches_only_as_far_as_it_looks_back(loaded):
     assert rows(rows_left_out(loaded)) == left_out
 
 
+def test_a_look_back_counts_from_the_cursor_that_skipped_the_row(loaded):
+    adjustments = repairs.reload_late_rows(loaded, timedelta(hours=1))
+    assert rows(adjustments, "action", "reward_adjustment") == [("update", 3000)]
+
+
+def test_only_days_with_uncounted_sales_are_restated(warehouse, stage):
+    mart, may = tables.DM_SETTLEMENT_REPORT, "2024-05-02 10:00:00"
+    staging = stage(
+        make.user("u1"),
+        make.restaurant("r1", {"p1": 100, "p2": 40}),
+        make.order("o1", NINE),
+        make.event("o1", NINE, line("p1", 100, paid=None)),
+        make.order("o2", TEN),
+        make.event("o2", TEN, line("p1", 100)),
+        make.order("o3", may),
+        make.event("o3", may, line("p1", 100)),
+        make.event("o3", "2024-05-09 10:00:00", line("p2", 40)),
+    )
+    for cutoff in (TEN, "2024-05-03"):
+        run_loads(warehouse, staging.before(cutoff), [mart])
+    april, _ = folders = sorted(warehouse.folders(mart))
+    assert repairs.reload_late_rows(warehouse, timedelta(days=14)).isEmpty()
+    assert sorted(warehouse.folders(mart)) == folders
+
+    run_loads(warehouse, staging, [mart])
+    adjustments = repairs.reload_late_rows(warehouse, timedelta(0))
+    assert rows(adjustments, "settlement_date", "reward_adjustment") == [(date(2024, 5, 2), 30)]
+    assert april in warehouse.folders(mart)
+
+
 def test_damage_is_detected_and_a_rebuild_mends_it(loaded):
     users = loaded.read(tables.DM_USERS)
     loaded.store(tables.DM_USERS, users.union(users))

@@ -129,7 +129,7 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
 
     data = [("c", time, 1) for time in times]
     frame = spark.createDataFrame(data, "c string, t timestamp_ntz, n int")
-    found = sessions(frame, "c", "t", gap, ["n"])
+    found = sessions(frame, ["c"], "t", gap, ["n"])
     assert rows(found, "first_ts", "last_ts", "n") == list(map(tuple, expected))
 
 

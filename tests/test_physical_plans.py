@@ -1,19 +1,19 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import os
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from dishledger.learning.recommendations import recommend
 from dishledger.model import dimensions, facts, marts
-from dishledger.operators import sieve
 from dishledger.operators.joins import lookup
 from dishledger.operators.screening import accepted
 from dishledger.queries.common import star_of
 from dishledger.reports.restaurants import top_products
-from dishledger.sources.staging import EVENTS, USERS, Staging
-from tests import builders as make
+from dishledger.scratch import pin
+from dishledger.sources.staging import DELIVERIES, EVENTS, Staging
 from tests.comparing import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -80,25 +80,24 @@ def test_a_ranking_is_cut_before_its_shuffle(star):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(top_products(star)))
 
 
-def test_a_sieve_loses_no_wanted_row_and_shuffles_no_history(spark, monkeypatch):
-    monkeypatch.setattr(sieve, "LARGE_HISTORY_BYTES", 0)
-    history = spark.range(200_000).selectExpr("string(id) as key", "id")
-    wanted = spark.range(0, 400_000, 10).selectExpr("string(id) as key")
-    sifted = sieve.sift(history, wanted, "key")
-    assert "Exchange hashpartitioning(key" not in plan_of(sifted)
-    kept = {row.id for row in sifted.collect()}
-    assert kept >= set(range(0, 200_000, 10)) and len(kept) < 20_100
-
-
-def test_only_files_from_the_first_with_a_new_row_are_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("dishledger.sources.staging.LARGE_TABLE_BYTES", 0)
-    for number, days in enumerate([(1, 2), (3,), (3, 5), (1,), (6,)]):
-        path = tmp_path / f"{USERS.name}.parquet" / f"{number}.parquet"
-        make.write_table(path, USERS, [make.user("u", loaded=f"2024-04-0{day}") for day in days])
-        os.utime(path, (number, number))
-    staging = Staging.in_folder(spark, tmp_path)
-    arrived = staging.arrived_after(USERS, make.at("2024-04-04"))
-    assert sorted(row.loaded_at.day for row in arrived.collect()) == [5, 6]
-    scan = arrived._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 3
-    assert staging.arrived_after(USERS, make.at("2024-04-06")).isEmpty()
+def test_only_orders_without_an_envelope_time_are_shuffled_by_their_time(spark, star):
+    versions = dimensions.distinct_versions(star.order_documents)
+    parents = map(pin, star.order_parents)
+    orders = dimensions.orders(accepted(dimensions.screen_orders(versions, *parents)))
+    with settings(spark, NO_BROADCASTS):
+        above_the_union, below = plan_of(orders).split("Union")
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", above_the_union)
+    assert keys == ["order_key", "user_id", "restaurant_id"]
+    assert re.search(r"hashpartitioning\(ts#\d+, \d+\).*\n.*\n.*Filter isnull\(update_ts", below)
+
+
+def test_delivery_texts_are_not_sorted_unless_they_settle_a_tie(spark, star):
+    records = pin(accepted(facts.screen_deliveries(star.sound(DELIVERIES))))
+    untied, tied = plan_of(facts.first_records(records)).split("FileScan", 1)
+    assert "payload" not in untied and "LeftSemi" in tied
+
+
+def test_the_first_places_of_the_charts_are_salted(spark, star):
+    with settings(spark, NO_BROADCASTS):
+        plan = plan_of(recommend(star, date(2024, 7, 1)))
+    assert re.search(r"hashpartitioning\(place#\w+, salt#", plan)

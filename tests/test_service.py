@@ -10,10 +10,11 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from dishledger.plans import ingest
-from dishledger.plans.exchange import pull_feeds
+from dishledger.plans.exchange import pull_feeds, resume_feeds
 from dishledger.sources.pages import Feed, read_records
 from dishledger.sources.service import CourierService, CourierServiceSource, http_get
-from dishledger.sources.staging import COURIERS
+from dishledger.sources.staging import COURIERS, DELIVERY_PAGES
+from dishledger.sources.warehouse import Table
 from dishledger.streaming.feed import FeedIngestStream
 from tests.builders import trip
 from tests.comparing import rows
@@ -29,9 +30,9 @@ TRIPS = [trip(f"d{n:03}", str(time)) for n, time in enumerate([*TIMES, DAY + tim
 ROSTER = [{"_id": f"c{n:03}", "name": "Kim"} for n in range(130)]
 
 
-def connect(spark, headers=HEADERS, failures=0, heeds_offset=True):
+def connect(spark, headers=HEADERS, failures=0, heeds_offset=True, roster=ROSTER, city_id=0):
     """A service that fails each request so many times before it answers."""
-    trips, roster, accepted_headers, attempts = TRIPS, ROSTER, HEADERS, {}
+    trips, accepted_headers, attempts = TRIPS, HEADERS, {}
 
     def answer(url, sent_headers):
         attempts[url] = attempts.get(url, 0) + 1
@@ -49,18 +50,37 @@ def connect(spark, headers=HEADERS, failures=0, heeds_offset=True):
     class FakeServiceSource(CourierServiceSource):
         transport = staticmethod(answer)
 
-    options = {"slice_minutes": 720, "stripes": 3, "pause_seconds": 0}
+    options = {"slice_minutes": 720, "stripes": 3, "pause_seconds": 0, "city_id": city_id}
     return CourierService(spark, URL, headers, FakeServiceSource, **options)
 
 
 def test_a_day_is_fetched_whole_despite_ties_and_passing_failures(spark, warehouse):
-    pull_feeds(warehouse, connect(spark, failures=2), date(2024, 7, 1), date(2024, 7, 1))
+    pull_feeds(warehouse, [connect(spark, failures=2)], date(2024, 7, 1), date(2024, 7, 1))
     staged = rows(warehouse.read(ingest.STG_DELIVERY_DAYS), "delivery_id", "object_value")
     assert [json.loads(text) for _, text in staged] == TRIPS[:-1]
     couriers = rows(warehouse.read(ingest.STG_COURIERS), "courier_id")
     assert couriers == [(record["_id"],) for record in ROSTER]
 
 
+def test_a_fetch_starts_at_each_citys_saved_cursors(spark, warehouse):
+    six, noon, evening = (DAY.replace(hour=hour) for hour in (6, 12, 18))
+    with warehouse.update() as update:
+        update.save_cursor("deliveries", next_load_ts=six + timedelta(seconds=1))
+    resume_feeds(warehouse, [connect(spark, roster=ROSTER[:45], city_id=1)], noon)
+    seen = warehouse.version
+    cities = [connect(spark, city_id=1), connect(spark, roster=ROSTER[:3], city_id=2)]
+    resume_feeds(warehouse, cities, evening)
+
+    asked = warehouse.read_since(Table(DELIVERY_PAGES.name, DELIVERY_PAGES.schema), seen)
+    assert rows(asked.where("page_no = 0"), "city_id", "from_ts") == [(1, noon), (2, six)]
+    staged = rows(warehouse.read(ingest.STG_DELIVERIES), "delivery_id")
+    assert staged == [(record["delivery_id"],) for record in TRIPS[52:-1]]
+    couriers = warehouse.read(ingest.STG_COURIERS).where("city_id = 1")
+    listed = [(position, record["_id"]) for position, record in enumerate(ROSTER)]
+    assert rows(couriers, "list_position", "courier_id") == listed
+    assert ingest.resume_points(warehouse, [1, 2]) == {1: (noon, 130), 2: (noon, 3)}
+
+
 def test_a_list_is_read_from_an_offset_by_several_tasks(spark):
     responses = connect(spark).listing("couriers", offset=45)
     assert responses.rdd.getNumPartitions() == 3

@@ -2,13 +2,16 @@
 
 from datetime import date
 from itertools import count, product
+from pathlib import Path
 from shutil import copytree, ignore_patterns
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dishledger.plans.drills import StoppingWarehouse
 from dishledger.queries import plain_sql
+from dishledger.reports.warehouse_health import rows_left_out
 from dishledger.sources.staging import DELIVERY_PAGES
 from dishledger.sources.typed import quarantine
 from dishledger.sources.warehouse import Warehouse
@@ -26,8 +29,6 @@ from tests.builders import at, line
 from tests.comparing import assert_same_rows, rows, run_sql
 from tests.messy import messy_rows
 
-pytestmark = pytest.mark.usefixtures("long_history")
-
 
 class Landing:
     """Folders into which files arrive. Each drain restarts the job from what is stored."""
@@ -78,6 +79,53 @@ def test_sales_wait_for_parents_and_move_with_a_late_winner(spark, landing):
     assert stream.drain() == [("r1", date(2024, 3, 31), 1, None, 0, 0, None, None)]
 
 
+def test_a_product_listed_later_matches_the_lines_of_old_months(landing):
+    stream = landing(SettlementStream())
+    sale = make.event("o1", "2024-02-29 23:00:00", line("p1", 100), line("p2", 40))
+    stream.drain(make.user("u1"), make.restaurant("r1", {"p1": 1}), sale)
+    stream.drain(make.order("o1", hour(10)))
+    found = stream.drain(make.restaurant("r2", {"p1": 1, "p2": 1}))
+    assert [(row[0], row[2], row[3]) for row in found] == [("r1", 1, 100), ("r2", 1, 140)]
+
+
+def test_rows_that_no_parent_could_admit_are_set_aside_once(landing):
+    stream = landing(SettlementStream())
+    hopeless = [make.order(None, hour(1)), make.order("o1", hour(1), by=None)]
+    hopeless.append(make.order("o2", None, loaded=hour(1)))
+    stream.drain(*hopeless, make.order("o3", hour(1)), make.restaurant("r1", {None: 1}))
+    stream.drain(make.event("o1", hour(2), line("p1", 1)))
+    state = stream.warehouse()
+    assert rows(state.read(star.WAITING_ORDERS), "order_key", "awaited") == [("o3", "u1")]
+    assert state.read(star.WAITING_MENU_ENTRIES).isEmpty()
+    assert rows(rows_left_out(state)) == [
+        *[("dm_orders", reason, 1) for reason in ("no_key", "no_time", "unknown_user")],
+        ("dm_products", "no_key", 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [SettlementStream, LedgerStream, HourlySalesStream, DeliveryMatchStream, ShiftsStream],
+)
+def test_a_batch_reads_about_as_much_on_a_history_ten_times_as_long(spark, tmp_path, opened, job):
+    def business(month, name):
+        for number in range(20):
+            key, time = f"{name}-{month}-{number}", f"2024-{month:02}-09 {number:02}:00:00"
+            yield from (make.order(key, time), make.event(key, time, line("p1", 1)))
+            yield make.delivery(key, time, key)
+
+    def rows_read(months):
+        stream = Landing(spark, tmp_path / f"{months}-months", job())
+        known = [make.user("u1"), make.restaurant("r1", {"p1": 1}), make.courier("c1")]
+        stream.drain(*known, *[row for n in range(months) for row in business(10 - n, "old")])
+        opened.clear()
+        stream.drain(*business(10, "new"), *business(10, "old"))
+        files = [path for folder in opened for path in Path(folder).glob("*.parquet")]
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    assert 0 < rows_read(10) < 1.1 * rows_read(1)
+
+
 def test_the_tier_follows_the_ratings_and_a_cancellation_withdraws_pay(landing):
     stream = landing(LedgerStream())
     known = [make.user("u1"), make.restaurant("r1", {"p1": 1}), make.courier("c1")]
