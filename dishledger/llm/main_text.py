@@ -21,7 +21,7 @@ from dishledger.scratch import pin
 
 _SEPARATOR = " > "
 # The part of a container's score that counts for the one around it.
-_DECAY = 0.5
+_DECAY = 1 / 3
 # The places on a page's ballot.
 _CHOICES = 3
 
@@ -104,8 +104,8 @@ def _extract(html: str, path: str | None) -> tuple[str, str | None]:
     return "", None
 
 
-def _best_paths(page: Page) -> list[tuple[str, float]]:
-    """The paths whose containers hold most prose outside links, best first, with their scores.
+def _scores(page: Page) -> dict[Element, float]:
+    """How much prose outside links each element holds.
 
     Prose counts fully for its nearest container and less for each further one. Sections pass it on
     in full, and so does everything inside an article or inside the container of the headline.
@@ -122,22 +122,32 @@ def _best_paths(page: Page) -> list[tuple[str, float]]:
         part = element.tag == "section" or element.parent in in_article
         decay = _DECAY if element.tag in CONTAINERS and not part else 1
         scores[element.parent] += scores[element] * decay
+    return scores
+
 
+def _best_paths(page: Page) -> list[tuple[str, float]]:
+    """The container paths that score highest, best first. None lies inside another."""
+    scores, (root, *elements) = _scores(page), page.elements
     # Elements with one path are represented by the first of them.
     first_of, by_step, totals = {None: None}, {}, Counter()
     for element in page.elements:
         first_of[element] = by_step.setdefault((first_of[element.parent], element.step), element)
         if scores[element] and (element.tag in CONTAINERS or element is root):
             totals[first_of[element]] += scores[element]
-    return [(_path_of(element), score) for element, score in totals.most_common(_CHOICES)]
-
 
-def _path_of(element: Element | None) -> str:
-    steps = []
-    while element is not None:
-        steps.append(element.step)
-        element = element.parent
-    return _SEPARATOR.join(reversed(steps))
+    choices = []
+    while totals and len(choices) < _CHOICES:
+        ((best, score),) = totals.most_common(1)
+        around, inside = [best], {best}
+        while around[-1] is not root:
+            around.append(first_of[around[-1].parent])
+        for element in elements:
+            if first_of[element.parent] in inside:
+                inside.add(first_of[element])
+        for nested in inside.union(around):
+            totals.pop(nested, None)
+        choices.append((_SEPARATOR.join(element.step for element in reversed(around)), score))
+    return choices
 
 
 def _blocks_at(page: Page, path: str) -> list[str] | None:
