@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from dishledger.files import hadoop_location
 from dishledger.scratch import scratch_folder
 
+_TEXT_BYTES = 1 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _served_applications: set[str] = set()
 
@@ -25,7 +26,7 @@ def map_batches(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Sequence],
     schema: str,
-    text_bytes: int = 1 << 20,
+    text_bytes: int = _TEXT_BYTES,
 ) -> DataFrame:
     """Apply `work`, which returns one array or list for each column of `schema`, to each batch.
 
@@ -37,13 +38,24 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _cut(batch, text_bytes):
+            for part in cut_batch(batch, text_bytes):
                 columns = map(_as_type, work(part), layout.types)
                 yield pa.RecordBatch.from_arrays(list(columns), schema=layout)
 
     return rows.mapInArrow(run, schema)
 
 
+def cut_batch(batch: pa.RecordBatch, text_bytes: int = _TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts, each with at most `text_bytes` of `text` before its last row."""
+    sizes = np.zeros(batch.num_rows, np.int64)
+    if "text" in batch.schema.names:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+    _, firsts, counts = np.unique(
+        offsets(sizes)[:-1] // text_bytes, return_index=True, return_counts=True
+    )
+    return map(batch.slice, firsts, counts)
+
+
 def texts_of(batch: pa.RecordBatch) -> list[str]:
     """The `text` column, with null read as empty."""
     return batch["text"].fill_null("").to_pylist()
@@ -79,15 +91,5 @@ def ship_package(spark: SparkSession) -> None:
     _served_applications.add(application)
 
 
-def _cut(batch: pa.RecordBatch, text_bytes: int) -> Iterator[pa.RecordBatch]:
-    sizes = np.zeros(batch.num_rows, np.int64)
-    if "text" in batch.schema.names:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-    _, firsts, counts = np.unique(
-        offsets(sizes)[:-1] // text_bytes, return_index=True, return_counts=True
-    )
-    return map(batch.slice, firsts, counts)
-
-
 def _as_type(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -13,10 +13,10 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.batches import map_batches, texts_of
+from dishledger.llm.batches import cut_batch, map_batches, ship_package, texts_of
 from dishledger.llm.simhash import MAX_WINDOW, HammingIndex, window_fingerprints
 from dishledger.llm.words import Words, letters_and_digits, mix
 from dishledger.operators.joins import lookup
@@ -26,51 +26,54 @@ from dishledger.scratch import pin
 _LEAK_COLUMNS = "doc_id long, item_id long, start int, end int, similarity double"
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    radius: int = 11,
-    min_words: int = 8,
-    block_chars: int = 2_000_000,
-) -> DataFrame:
-    """The best place of each item in each document: `doc_id`, `item_id`, span and `similarity`.
+@dataclass(frozen=True)
+class LeakRule:
+    """What counts as a leak, and how it is looked for.
+
+    Every window of about an item's size, at every word of every document, gets a SimHash of its
+    word pairs. All windows within `radius` bits of the item's are candidates, so a verbatim copy is
+    always found and a lightly edited one nearly always. A candidate is a leak if the cosine of the
+    two vectors of `shingle_words`-word shingles, in which a shingle weighs as much as its letters,
+    reaches `threshold`.
+
+    Items with fewer than `min_words` words match nothing, since any corpus holds such phrases by
+    chance. The benchmark goes to the executors in blocks of `block_chars` plus at most one item.
+    Each block costs one scan of the documents, which are never shuffled.
+    """
 
-    The `benchmark` has an `item_id` and a `text`. Every window of about an item's size, at every
-    word of every document, gets a SimHash of its word pairs. All windows within `radius` bits of
-    the item's are candidates, so a verbatim copy is always found and a lightly edited one nearly
-    always. A candidate is a leak if the cosine of the two shingle vectors, in which a shingle
-    weighs as much as its letters, reaches `threshold`. Of equally good places the first is given.
+    threshold: float = 0.8
+    shingle_words: int = 5
+    radius: int = 11
+    min_words: int = 8
+    block_chars: int = 2_000_000
 
-    The benchmark goes to the executors in blocks of `block_chars` plus at most one item. Each block
-    costs one scan of the documents, which are never shuffled.
 
-    Items that are null or have fewer than `min_words` words match nothing, since any corpus holds
-    such phrases by chance. Repeated items count once. Null and empty documents have no leaks, and
+STANDARD_RULE = LeakRule()
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = STANDARD_RULE) -> DataFrame:
+    """The best place of each item in each document: `doc_id`, `item_id`, span and `similarity`.
+
+    The `benchmark` has an `item_id` and a `text`. Of equally good places the first is given. Null
+    items match nothing and repeated ones count once. Null and empty documents have no leaks, and
     long ones are searched whole. Each row is searched by itself, whatever its id.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    sized = items.withColumn("chars", F.length("text") + 1)
-    placed = with_preceding(sized, [], ["item_id", "text"], before=sum_of("chars"))
-    blocked = pin(placed.withColumn("block", F.expr(f"nvl(before, 0) div {block_chars}")))
-
-    searches = []
-    for block in range((blocked.agg(F.max("block")).first()[0] or 0) + 1):
-        own = blocked.where(F.col("block") == block).toArrow().to_pydict()
-        matcher = _Matcher(own["item_id"], own["text"], threshold, shingle_words, radius, min_words)
-        searches.append(pin(map_batches(docs.select("doc_id", "text"), matcher, _LEAK_COLUMNS)))
+    searches = [
+        pin(map_batches(docs.select("doc_id", "text"), matcher.describe, _LEAK_COLUMNS))
+        for matcher in _matchers(benchmark, rule)
+    ]
     return reduce(DataFrame.union, searches)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = STANDARD_RULE
+) -> DataFrame:
     """Each `doc_id` with `contaminated`, its highest `similarity` or 0, and its `leaks`.
 
     See `find_leaks`. Rows without an id are left out, and a repeated row is answered each time.
     """
     leak = F.struct("start", "end", "item_id", "similarity")
-    found = find_leaks(docs, benchmark, **options).groupBy("doc_id")
+    found = find_leaks(docs, benchmark, rule).groupBy("doc_id")
     leaks = found.agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
     return lookup(docs.select("doc_id").dropna(), leaks, "doc_id").select(
         "doc_id",
@@ -80,10 +83,25 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` that have an id under which `find_leaks` finds nothing."""
-    leaks = find_leaks(docs, benchmark, **options).select("doc_id")
-    return docs.dropna(subset="doc_id").join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = STANDARD_RULE
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
+    ship_package(docs.sparkSession)
+    for block, matcher in enumerate(_matchers(benchmark, rule)):
+        # Storing the rows between blocks keeps one index at a time in a task's memory.
+        docs = (pin(docs) if block else docs).where(matcher.is_clean("text"))
+    return docs
+
+
+def _matchers(benchmark: DataFrame, rule: LeakRule) -> Iterator[_Matcher]:
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
+    sized = items.withColumn("chars", F.length("text") + 1)
+    placed = with_preceding(sized, [], ["item_id", "text"], before=sum_of("chars"))
+    blocked = pin(placed.withColumn("block", F.expr(f"nvl(before, 0) div {rule.block_chars}")))
+    for block in range((blocked.agg(F.max("block")).first()[0] or 0) + 1):
+        own = blocked.where(F.col("block") == block).toArrow().to_pydict()
+        yield _Matcher(own["item_id"], own["text"], rule)
 
 
 @dataclass(frozen=True)
@@ -92,22 +110,36 @@ class _Matcher:
 
     item_ids: list[int | None]
     item_texts: list[str]
-    threshold: float
-    shingle_words: int
-    radius: int
-    min_words: int
+    rule: LeakRule
+
+    def describe(self, batch: pa.RecordBatch) -> list:
+        """The `_LEAK_COLUMNS` of a batch."""
+        leaks = self._leaks(batch)
+        rows, *columns = zip(*leaks) if leaks else [()] * 5
+        return [batch["doc_id"].take(pa.array(rows, pa.int64())), *columns]
+
+    def is_clean(self, column: str) -> Column:
+        """Whether a text holds none of the items."""
 
-    def __call__(self, batch: pa.RecordBatch) -> list:
+        def judge(texts: pa.Array) -> pa.Array:
+            clean = []
+            for part in cut_batch(pa.record_batch({"text": texts})):
+                leaky = {row for row, *_ in self._leaks(part)}
+                clean += [row not in leaky for row in range(part.num_rows)]
+            return pa.array(clean, pa.bool_())
+
+        return F.arrow_udf(judge, "boolean")(column)
+
+    def _leaks(self, batch: pa.RecordBatch) -> list[tuple]:
         words, items = Words.of(texts_of(batch), letters_and_digits), self._items
         best: dict[tuple[int, int], tuple] = {}
         for row, item, first, after in sorted(set(self._candidates(words))):
             wanted = self._vector(items, items.bounds[item], items.bounds[item + 1])
             similarity = _cosine(wanted, self._vector(words, first, after))
-            if similarity >= self.threshold and similarity > best.get((row, item), [0])[-1]:
+            if similarity >= self.rule.threshold and similarity > best.get((row, item), [0])[-1]:
                 span = words.starts[first], words.ends[after - 1]
                 best[row, item] = (row, self.item_ids[item], *span, similarity)
-        rows, *columns = zip(*best.values()) if best else [()] * 5
-        return [batch["doc_id"].take(pa.array(rows, pa.int64())), *columns]
+        return list(best.values())
 
     @cached_property
     def _items(self) -> Words:
@@ -118,7 +150,7 @@ class _Matcher:
         """By size, the first, middle and last windows of the items, and their items and offsets."""
         fingerprints, origins = defaultdict(list), defaultdict(list)
         for item, words in enumerate(np.split(self._items.hashes, self._items.bounds[1:-1])):
-            if len(words) >= max(self.min_words, 2):
+            if len(words) >= max(self.rule.min_words, 2):
                 features = _word_pairs(words)
                 size = _window_size(len(features))
                 own = np.concatenate([part for *_, part in window_fingerprints(features, [size])])
@@ -126,7 +158,7 @@ class _Matcher:
                     fingerprints[size].append(own[offset])
                     origins[size].append((item, offset))
         return {
-            size: (HammingIndex(np.array(fingerprints[size]), self.radius), origins[size])
+            size: (HammingIndex(np.array(fingerprints[size]), self.rule.radius), origins[size])
             for size in origins
         }
 
@@ -145,7 +177,7 @@ class _Matcher:
     def _vector(self, words: Words, first: int, after: int) -> Counter:
         hashes = words.hashes[first:after].tolist()
         letters = (words.ends[first:after] - words.starts[first:after]).tolist()
-        width, vector = self.shingle_words, Counter()
+        width, vector = self.rule.shingle_words, Counter()
         for at in range(max(len(hashes) - width + 1, 1)):
             vector[tuple(hashes[at : at + width])] += sum(letters[at : at + width])
         return vector

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishledger.llm.spans import merge_spans, replace_spans
+from dishledger.llm.steps import attach
 from dishledger.operators.joins import lookup
 from dishledger.scratch import pin
 
@@ -97,11 +98,27 @@ def scan_secrets(docs: DataFrame, *, rules: Sequence[Rule] = RULES, reach: int =
 def redact_secrets(
     docs: DataFrame, *, mask: str = "[REDACTED]", rules: Sequence[Rule] = RULES, reach: int = 200
 ) -> DataFrame:
-    """All rows and columns of `docs`, with `mask` in `text` wherever `scan_secrets` finds one."""
-    spans = pin(merge_spans(_findings(docs, rules, reach), "source"))
-    rows = lookup(docs.select(F.struct("*").alias("row"), _source()), spans, "source")
-    masked = replace_spans(F.col("row.text"), F.col("spans"), mask)
-    return rows.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    """All rows and columns of `docs`, with `mask` in `text` wherever `scan_secrets` finds one.
+
+    Only the few texts in which a pattern matches are shuffled to meet their spans.
+    """
+    suspects = pin(docs.where(_is_suspect(rules)))
+    spans = merge_spans(_findings(suspects, rules, reach), "source")
+    rows = attach(suspects.select(F.struct("*").alias("row"), _source()), spans, "source")
+    masked = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans"), mask))
+    return docs.where(~_is_suspect(rules)).union(rows.select(masked.alias("row")).select("row.*"))
+
+
+def _is_suspect(rules: Sequence[Rule]) -> Column:
+    """Whether a text has a strong match, or a weak secret that could be linked."""
+    needed = [_occurs(rule) for rule in rules if not rule.weak or rule.role == SECRET]
+    return F.coalesce(reduce(operator.or_, needed, F.lit(False)), F.lit(False))
+
+
+def _occurs(rule: Rule) -> Column:
+    text = F.col("text")
+    hinted = reduce(operator.or_, map(text.contains, rule.hints), F.lit(not rule.hints))
+    return hinted & text.rlike(rule.pattern)
 
 
 def _source() -> Column:
@@ -174,12 +191,11 @@ def _matches(rule: Rule, number: int) -> Column:
     def lengths(pattern: str, group: int) -> Column:
         return F.transform(F.regexp_extract_all(text, F.lit(pattern), group), lambda x: F.length(x))
 
-    hinted = reduce(operator.or_, map(text.contains, rule.hints), F.lit(not rule.hints))
     matches = F.arrays_zip(
         lengths(rf"\G(?s:.*?)(?:{rule.pattern})", 0), lengths(rule.pattern, 1)
     ).cast("array<struct<advance: int, length: int>>")
     return F.struct(
         F.lit(number).alias("rule"),
         *[F.lit(getattr(rule, n)).alias(n) for n in ("kind", "role", "weak", "min_length")],
-        F.when(hinted & text.rlike(rule.pattern), matches).alias("matches"),
+        F.when(_occurs(rule), matches).alias("matches"),
     )

@@ -1,9 +1,10 @@
-"""Break a long job into steps that each leave only a small table behind."""
+"""The steps that long jobs over a corpus are made of."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from dishledger.operators.joins import lookup
 from dishledger.scratch import pin
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,3 +23,12 @@ def settle(rows: DataFrame) -> DataFrame:
         return pin(rows)
     finally:
         conf.set(_FREE_SHUFFLES, before)
+
+
+def attach(texts: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join texts with `notes` that have one short row for each key.
+
+    The notes grow with the corpus, so they are not broadcast at any size. They are hashed partition
+    by partition instead, which spares sorting the texts.
+    """
+    return lookup(texts, notes.hint("shuffle_hash"), key, how=how)
