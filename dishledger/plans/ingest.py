@@ -192,10 +192,11 @@ def stage_resumed_deliveries(
     """Append what was fetched from the `resume_points` on, and move each city's cursor."""
 
     def store(update: Update, screened: DataFrame) -> Written:
-        fetched = lookup(latest_deliveries(screened), feed.complete_pulls, "pull_id")
+        fetched = lookup(accepted(screened), feed.complete_pulls, "pull_id")
         reached = fetched.groupBy("city_id").agg(F.max("order_ts").alias("last_order_ts"))
         merge_into(update, CITY_CURSORS, reached, overwrite=["last_order_ts"])
-        return update.append(STG_DELIVERIES, _not_staged(update, fetched, staged_elsewhere))
+        new = _not_staged(update, latest_deliveries(screened), staged_elsewhere)
+        return update.append(STG_DELIVERIES, new)
 
     return _ingest(warehouse, DELIVERIES, feed, screen_delivery_records(feed), store)
 

@@ -50,6 +50,10 @@ def connect(spark, headers=HEADERS, failures=0, heeds_offset=True, roster=ROSTER
     class FakeServiceSource(CourierServiceSource):
         transport = staticmethod(answer)
 
+        @classmethod
+        def name(cls):
+            return f"service_of_city_{city_id}"
+
     options = {"slice_minutes": 720, "stripes": 3, "pause_seconds": 0, "city_id": city_id}
     return CourierService(spark, URL, headers, FakeServiceSource, **options)
 

@@ -40,13 +40,17 @@ class Landing:
     def warehouse(self):
         return Warehouse(self.spark, self.root)
 
-    def drain(self, *arrivals, warehouse=None):
+    def deliver(self, *arrivals, warehouse=None):
         name, streams = f"{next(self.numbers)}.parquet", {}
         for table in self.job.inputs:
             if arrivals:
                 make.write_table(self.folder / table.name / name, table, arrivals)
             streams[table] = follow_folder(self.spark, table, str(self.folder / table.name))
-        return rows(self.job.drain(warehouse or self.warehouse(), streams))
+        self.job.start(warehouse or self.warehouse(), streams).awaitTermination()
+
+    def drain(self, *arrivals, warehouse=None):
+        self.deliver(*arrivals, warehouse=warehouse)
+        return rows(self.job.result(self.warehouse()))
 
 
 class DyingAfterPublishing(Warehouse):
@@ -117,9 +121,9 @@ def test_a_batch_reads_about_as_much_on_a_history_ten_times_as_long(spark, tmp_p
     def rows_read(months):
         stream = Landing(spark, tmp_path / f"{months}-months", job())
         known = [make.user("u1"), make.restaurant("r1", {"p1": 1}), make.courier("c1")]
-        stream.drain(*known, *[row for n in range(months) for row in business(10 - n, "old")])
+        stream.deliver(*known, *[row for n in range(months) for row in business(10 - n, "old")])
         opened.clear()
-        stream.drain(*business(10, "new"), *business(10, "old"))
+        stream.deliver(*business(10, "new"), *business(10, "old"))
         files = [path for folder in opened for path in Path(folder).glob("*.parquet")]
         return sum(pq.read_metadata(path).num_rows for path in files)
 
