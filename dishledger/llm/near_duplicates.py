@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dishledger.llm.jaccard import Jaccard
-from dishledger.llm.similar_groups import similar_groups
+from dishledger.llm.similar_groups import Candidates
 from dishledger.llm.sketches import Banding
 
 
@@ -30,8 +30,8 @@ def near_duplicates(
     left out, and a repeated row gets the same answer each time.
     """
     texts = docs.selectExpr("cast(doc_id as long) as id", "text").where("id is not null")
-    measure = Jaccard(threshold, shingle_words)
-    groups = similar_groups(texts, measure, Banding.tuned(threshold, miss_rate, sketch_size))
+    banding = Banding.tuned(threshold, miss_rate, sketch_size)
+    groups = Candidates.among(texts, Jaccard(threshold, shingle_words), banding).groups(texts)
     return groups.selectExpr(
         "id as doc_id", "n_shingles", "component as component_id", "id = component as kept"
     )
@@ -39,5 +39,5 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of `docs`, with all its columns, for each group that `near_duplicates` finds."""
-    kept = near_duplicates(docs, **options).where("kept").select("doc_id")
+    kept = near_duplicates(docs, **options).where("kept").select("doc_id").hint("shuffle_hash")
     return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])

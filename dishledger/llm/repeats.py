@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dishledger.llm.batches import map_batches, offsets, texts_of
 from dishledger.llm.collisions import COLLISION_COLUMNS, colliding, local_collisions, preceded
 from dishledger.llm.jaccard import Jaccard
-from dishledger.llm.similar_groups import similar_groups
+from dishledger.llm.similar_groups import Candidates
 from dishledger.llm.sketches import Banding
 from dishledger.llm.spans import merge_spans, replace_spans
 from dishledger.llm.steps import settle
@@ -75,7 +75,8 @@ def paragraph_clusters(
         "doc_id long, start int, end int, text string",
     ).select(F.struct("doc_id", "start", "end").alias("id"), "text")
     measure = Jaccard(threshold, shingle_words, letters_and_digits)
-    groups = similar_groups(paragraphs, measure, Banding.tuned(threshold, miss_rate, sketch_size))
+    banding = Banding.tuned(threshold, miss_rate, sketch_size)
+    groups = Candidates.among(paragraphs, measure, banding).groups(paragraphs)
     return groups.selectExpr("id.*", "component as cluster")
 
 

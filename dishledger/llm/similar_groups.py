@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
 
@@ -25,57 +26,73 @@ from dishledger.llm.batches import map_batches, offsets, texts_of
 from dishledger.llm.collisions import COLLISION_COLUMNS, colliding, local_collisions
 from dishledger.llm.jaccard import Jaccard
 from dishledger.llm.sketches import Banding, sketch_sets
-from dishledger.llm.steps import settle
+from dishledger.llm.steps import attach, settle
 from dishledger.llm.words import Words, distinct_by_row
 from dishledger.operators.components import connected_components
-from dishledger.operators.joins import among, lookup
+from dishledger.operators.joins import lookup
 
 # A short text counts as this many characters, which bounds the rows of a tile too.
 _LEAST_WEIGHT = 1024
 
 
-def similar_groups(
-    texts: DataFrame, measure: Jaccard, banding: Banding, slice_chars: int = 1 << 19
-) -> DataFrame:
-    """Give each row (`id`, `text`) its `n_shingles` and `component`, the least id that it reaches.
+@dataclass(frozen=True)
+class Candidates:
+    """What banding proposes. Confirming it takes the texts of the `compared` nodes alone."""
+
+    measure: Jaccard
+    sketches: DataFrame
+    circles: DataFrame
+
+    @classmethod
+    def among(cls, texts: DataFrame, measure: Jaccard, banding: Banding) -> Candidates:
+        """Band rows of `id` and `text`. Ids may be of any type that sorts, and must not be null."""
+        id_type = texts.schema["id"].dataType.simpleString()
+        sketches = settle(
+            map_batches(
+                texts.select("id", "text"),
+                partial(_sketch, measure=measure, banding=banding),
+                f"id {id_type}, n_shingles long, fingerprint binary, keys array<long>",
+            )
+        )
+        nodes = _distinct_sets(sketches).drop("fingerprint")
+        banded = map_batches(nodes, _band, f"node {id_type}, {COLLISION_COLUMNS}")
+        return cls(measure, sketches, settle(_circles(settle(colliding(banded, "node")))))
+
+    @property
+    def compared(self) -> DataFrame:
+        """The id, as `node`, of each text that has to be compared with another."""
+        return self.circles.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+
+    def groups(self, texts: DataFrame, slice_chars: int = 1 << 19) -> DataFrame:
+        """Each banded `id` with its `n_shingles` and `component`, the least id that it reaches.
+
+        A tile holds two slices of about `slice_chars` characters. The result is the same for any.
+        """
+        id_type = self.sketches.schema["id"].dataType.simpleString()
+        nodes = texts.selectExpr("id as node", "text")
+        suspects = settle(attach(nodes, self.compared, "node", "left_semi"))
+        checked = settle(_compare_with_pivots(self.circles, suspects, self.measure, id_type))
+        members = settle(_with_classes(checked))
+        bridges = map_batches(
+            _tiles(members, suspects, slice_chars),
+            partial(_bridges, measure=self.measure),
+            f"class {id_type}, other_class {id_type}",
+        )
+        links = members.where("similar").select("class", "pivot_class").union(bridges)
+        components = _components(members, connected_components(links))
 
-    Ids may be of any type that sorts, and must not be null. A tile holds two slices of about
-    `slice_chars` characters; the result does not depend on that.
-    """
-    id_type = texts.schema["id"].dataType.simpleString()
-    sketches = settle(
-        map_batches(
-            texts.select("id", "text"),
-            partial(_sketch, measure=measure, banding=banding),
-            f"id {id_type}, n_shingles long, fingerprint binary, keys array<long>",
+        labelled = lookup(_distinct_sets(self.sketches), components, "node").select(
+            "fingerprint", F.coalesce("component", "node").alias("component")
+        )
+        return lookup(self.sketches, labelled, "fingerprint").select(
+            "id", "n_shingles", F.coalesce("component", "id").alias("component")
         )
-    )
-    sets = (
-        sketches.where("n_shingles > 0")
-        .groupBy("fingerprint")
-        .agg(F.min("id").alias("node"), F.first("keys").alias("keys"))
-    )
-    banded = map_batches(sets.drop("fingerprint"), _band, f"node {id_type}, {COLLISION_COLUMNS}")
-    circles = settle(_circles(settle(colliding(banded, "node"))))
-
-    compared = circles.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    suspects = settle(among(texts.selectExpr("id as node", "text"), compared, "node"))
-    checked = settle(_compare_with_pivots(circles, suspects, measure, id_type))
-    members = settle(_with_classes(checked))
-    bridges = map_batches(
-        _tiles(members, suspects, slice_chars),
-        partial(_bridges, measure=measure),
-        f"class {id_type}, other_class {id_type}",
-    )
-    links = members.where("similar").select("class", "pivot_class").union(bridges)
-    components = _components(members, connected_components(links))
 
-    labelled = lookup(sets.drop("keys"), components, "node").select(
-        "fingerprint", F.coalesce("component", "node").alias("component")
-    )
-    return lookup(sketches.drop("keys"), labelled, "fingerprint").select(
-        "id", "n_shingles", F.coalesce("component", "id").alias("component")
-    )
+
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One `node` for each set that is not empty: the least id that has it."""
+    by_set = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    return by_set.agg(F.min("id").alias("node"), F.first("keys").alias("keys"))
 
 
 def _sketch(batch: pa.RecordBatch, measure: Jaccard, banding: Banding) -> list:
