@@ -11,6 +11,7 @@ Words are runs of letters and digits, so case and punctuation make no difference
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,26 +24,33 @@ from dishledger.llm.jaccard import Jaccard
 from dishledger.llm.similar_groups import Candidates
 from dishledger.llm.sketches import Banding
 from dishledger.llm.spans import merge_spans, replace_spans
-from dishledger.llm.steps import settle
+from dishledger.llm.steps import attach, settle
 from dishledger.llm.words import Shingles, Words, count_words, distinct_by_row, letters_and_digits
-from dishledger.operators.joins import lookup
+from dishledger.operators.merge import union_all
 
 
-def remove_repeats(docs: DataFrame, *, min_words: int = 50, **paragraph_options) -> DataFrame:
+class Repeats(NamedTuple):
+    """Both tables have a `doc_id`, and a `start` and `end` in its text."""
+
+    # Each long paragraph with its `cluster`: the first one, by id and start, that it is linked to.
+    paragraphs: DataFrame
+    # Each window of words that a document with a smaller id has too.
+    passages: DataFrame
+
+
+def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     """Each document's `doc_id`, remaining `text`, `removed` spans and `removed_chars`.
 
-    What goes is every paragraph whose cluster in `paragraph_clusters` begins in another document,
-    and all `repeated_passages`. So of repeated text the document with the least id keeps its copy,
-    and what repeats only inside one document stays. Spans refer to the original text.
+    Of what `find_repeats` finds, all passages go, and the paragraphs whose cluster begins in
+    another document. So of repeated text the document with the least id keeps its copy, and what
+    repeats only inside one document stays. Spans refer to the original text.
 
     A null or empty text stays as it is, and texts of any length are read whole. Rows without an id
     are left out. A repeated row is no repeat of itself and gets the same answer each time.
     """
-    texts = _texts(docs)
-    paragraphs = paragraph_clusters(texts, min_words=min_words, **paragraph_options)
-    copies = paragraphs.where("doc_id != cluster.doc_id").select("doc_id", "start", "end")
-    removals = copies.unionByName(repeated_passages(texts, min_words=min_words))
-    cut = lookup(texts, settle(merge_spans(removals, "doc_id")), "doc_id")
+    paragraphs, passages = find_repeats(docs, **options)
+    copies = paragraphs.where("doc_id != cluster.doc_id").select(*passages.columns)
+    cut = attach(_texts(docs), settle(merge_spans(copies.union(passages), "doc_id")), "doc_id")
     removed = F.coalesce("spans", F.array())
     return cut.select(
         "doc_id",
@@ -54,7 +62,7 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, **paragraph_options)
     )
 
 
-def paragraph_clusters(
+def find_repeats(
     docs: DataFrame,
     *,
     min_words: int = 50,
@@ -62,42 +70,43 @@ def paragraph_clusters(
     threshold: float = 0.8,
     miss_rate: float = 1e-3,
     sketch_size: int = 128,
-) -> DataFrame:
-    """Each line of at least `min_words` words: `doc_id`, `start`, `end` and its `cluster`.
-
-    Paragraphs are linked if the exact Jaccard similarity of their shingles reaches `threshold`.
-    The bands are tuned to overlook at most `miss_rate` of the links at the very threshold. A
-    cluster is a connected component, named by its first paragraph in the order of id and start.
-    """
-    paragraphs = map_batches(
-        _texts(docs),
-        partial(_paragraphs, min_words=min_words),
-        "doc_id long, start int, end int, text string",
-    ).select(F.struct("doc_id", "start", "end").alias("id"), "text")
-    measure = Jaccard(threshold, shingle_words, letters_and_digits)
-    banding = Banding.tuned(threshold, miss_rate, sketch_size)
-    groups = Candidates.among(paragraphs, measure, banding).groups(paragraphs)
-    return groups.selectExpr("id.*", "component as cluster")
+) -> Repeats:
+    """Cluster the lines of at least `min_words` words, and find the repeated windows of that many.
 
-
-def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
-    """Every window of `min_words` words that a document with a smaller id has too.
+    Paragraphs are linked if the exact Jaccard similarity of their shingles reaches `threshold`, and
+    a cluster is a connected component. The bands are tuned to overlook at most `miss_rate` of the
+    links at the very threshold.
 
     Neighbouring windows mostly share their MinHash, so a first pass shuffles about one key for a
     dozen words. Only the windows whose key another document holds are then compared, by a hash of
     all their words. Equal windows have equal keys, so none is missed.
     """
-    texts = _texts(docs)
+    texts, measure = _texts(docs), Jaccard(threshold, shingle_words, letters_and_digits)
+
+    def paragraphs_of(some: DataFrame) -> DataFrame:
+        schema = "doc_id long, start int, end int, text string"
+        lines = map_batches(some, partial(_paragraphs, min_words=min_words), schema)
+        return lines.select(F.struct("doc_id", "start", "end").alias("id"), "text")
+
+    banding = Banding.tuned(threshold, miss_rate, sketch_size)
+    candidates = Candidates.among(paragraphs_of(texts), measure, banding)
     keys = map_batches(
         texts, partial(_window_keys, width=min_words), f"doc_id long, {COLLISION_COLUMNS}"
     )
-    shared = colliding(keys, "doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # One shuffle of the corpus fetches the texts for both kinds of verification.
+    collided = union_all([colliding(keys, "doc_id"), candidates.compared.select("node.doc_id")])
+    notes = settle(collided.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+    suspects = settle(attach(texts, notes, "doc_id", "inner"))
+
     windows = map_batches(
-        settle(lookup(texts, settle(shared), "doc_id", how="inner")),
+        suspects,
         partial(_suspect_windows, width=min_words),
         f"doc_id long, start int, end int, {COLLISION_COLUMNS}",
     )
-    return preceded(windows, "doc_id").drop("key")
+    groups = candidates.groups(paragraphs_of(suspects.drop("keys")))
+    return Repeats(
+        groups.selectExpr("id.*", "component as cluster"), preceded(windows, "doc_id").drop("key")
+    )
 
 
 def _texts(docs: DataFrame) -> DataFrame:
