@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dishledger.llm.batches import map_batches, texts_of
 from dishledger.llm.kneser_ney import ALL_BIGRAMS, ClassModels, count_ngrams
 from dishledger.llm.steps import settle
+from dishledger.operators.winners import first_per_key
 
 # A text weighs as if it had at most this many bigrams, however long it is.
 _NORMAL_LENGTH = 50
@@ -27,12 +28,12 @@ def fit_toxicity(
     """Learn from the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
     Up to `max_examples` labels are used, chosen by a hash of the id. That bound lets them be
-    broadcast, so the unlabelled corpus is never shuffled. Spark counts the n-grams of the whole
+    broadcast, so no text has to be shuffled to meet one. Spark counts the n-grams of the whole
     texts. Those seen once, or with less than `min_frequency` of all, enter the model through its
     backoff counts; so it stores at most `1 / min_frequency` bigrams and as many words and contexts.
 
-    Null ids, labels and texts are ignored. An id that is labelled both ways is toxic, and copies of
-    a text count once. Without examples, every text scores below one half.
+    Null ids, labels and texts are ignored. An id that is labelled both ways is toxic, and of several
+    ids with one text only the least counts. Without examples, every text scores below one half.
     """
     verdicts = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
@@ -43,10 +44,16 @@ def fit_toxicity(
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(_HASH_RANGE)) / _HASH_RANGE
     drawn = verdicts.where(lot * verdicts.count() < max_examples)
     sample = drawn.orderBy(lot, "doc_id").limit(max_examples)
-    labelled = docs.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id")
 
+    texts = docs.select("doc_id", "text").dropna()
+    originals = settle(
+        texts.join(F.broadcast(sample), "doc_id")
+        .groupBy(F.xxhash64("text"), "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "toxic")
+    )
     partial = map_batches(
-        labelled.select("text", "toxic").distinct(),
+        texts.join(F.broadcast(originals), "doc_id").select("text", "toxic"),
         lambda batch: count_ngrams(texts_of(batch), batch["toxic"].to_numpy(zero_copy_only=False)),
         "key long, total long, positive long",
         text_bytes=2 << 20,
