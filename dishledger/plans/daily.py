@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,10 @@ def refresh(
     def couriers() -> None:
         stage_courier_roster(warehouse, feed(COURIERS, COURIER_PAGES))
 
-    in_parallel(warehouse.spark, [deliveries, couriers])
-    return load_day(warehouse, staging, run_date, tariff)
+    stage_feeds = partial(in_parallel, warehouse.spark, [deliveries, couriers])
+    changed = run_loads(warehouse, staging, tariff=tariff, stage_feeds=stage_feeds)
+    _record_run(warehouse, run_date)
+    return changed
 
 
 def load_day(
@@ -63,9 +66,7 @@ def load_day(
 ) -> dict[str, int]:
     """Load dimensions, facts and settlement from staging, then record the run as finished."""
     changed = run_loads(warehouse, staging, tariff=tariff)
-    with warehouse.update() as update:
-        days = sorted({*finished_runs(update), run_date})
-        update.save_cursor(_RUNS, finished=[day.isoformat() for day in days])
+    _record_run(warehouse, run_date)
     return changed
 
 
@@ -148,3 +149,9 @@ def changes_since(earlier: Snapshot, state: Snapshot) -> DataFrame:
         )
 
     return union_all(map(describe, DAILY_TABLES))
+
+
+def _record_run(warehouse: Warehouse, run_date: date) -> None:
+    with warehouse.update() as update:
+        days = sorted({*finished_runs(update), run_date})
+        update.save_cursor(_RUNS, finished=[day.isoformat() for day in days])

@@ -3,34 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from functools import partial
 
 from dishledger.functions.tariff import STANDARD_TARIFF, Tariff
 from dishledger.plans import loads
+from dishledger.plans.ingest import FETCHED_TABLES
 from dishledger.plans.intake import take_in
 from dishledger.plans.loads import Load
-from dishledger.session import in_parallel
-from dishledger.sources.staging import Staging
+from dishledger.session import background, in_parallel
+from dishledger.sources.staging import Source, Staging
 from dishledger.sources.warehouse import Table, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
-_INDEPENDENT_DIMENSIONS = (
-    loads.UsersLoad,
-    loads.RestaurantsLoad,
-    loads.TimestampsLoad,
-    loads.CouriersLoad,
+_LAYERS = (
+    (loads.UsersLoad, loads.RestaurantsLoad, loads.TimestampsLoad, loads.CouriersLoad),
+    (loads.ProductsLoad, loads.OrdersLoad),
+    (loads.SalesLoad, loads.DeliveriesLoad),
+    (loads.SettlementLoad,),
 )
-# These read sources that the layer before has parsed.
-_DEPENDENT_DIMENSIONS = (loads.ProductsLoad, loads.OrdersLoad)
-_FACTS = (loads.SalesLoad, loads.DeliveriesLoad)
-_MARTS = (loads.SettlementLoad,)
-
-_LOADS = {
-    load.table: load for load in _INDEPENDENT_DIMENSIONS + _DEPENDENT_DIMENSIONS + _FACTS + _MARTS
-}
+_LOADS = {load.table: load for layer in _LAYERS for load in layer}
 DAILY_TABLES = tuple(_LOADS)
 
 
@@ -39,35 +33,33 @@ def run_loads(
     staging: Staging,
     targets: Iterable[Table] = DAILY_TABLES,
     tariff: Tariff = STANDARD_TARIFF,
+    stage_feeds: Callable[[], object] = lambda: None,
 ) -> dict[str, int]:
     """Bring the `targets` and all they depend on up to date; return the rows changed in each.
 
-    The tables of a layer load side by side. If one fails, no later layer starts, and a restart
-    passes over the tables that were finished. The facts' sources are parsed while the dimensions
-    load.
+    `stage_feeds` runs before the first layer. The tables of a layer load side by side. If a step
+    fails, no later layer starts, and a restart passes over the tables that were finished. All the
+    while, each source is parsed as early as it can be.
     """
     spark, needed, changed = warehouse.spark, _with_ancestors(targets), {}
+    sources = {load.source for load in needed} - {None}
 
-    def parse(load: type[Load]) -> None:
-        take_in(warehouse, staging, load.source)
+    def parse(source: Source) -> None:
+        if source in FETCHED_TABLES:
+            feeds.result()
+        take_in(warehouse, staging, source)
 
     def run(load: type[Load]) -> None:
+        if load.source:
+            parsed[load.source].result()
         changed[load.table.name] = _run(warehouse, load, tariff).rows
 
-    def parse_and_run(load: type[Load]) -> None:
-        parse(load)
-        run(load)
-
-    def for_layer(layer: Sequence[type[Load]], step: Callable[[type[Load]], None]) -> None:
-        in_parallel(spark, [partial(step, load) for load in layer if load in needed])
-
-    def load_dimensions() -> None:
-        for_layer(_INDEPENDENT_DIMENSIONS, parse_and_run)
-        for_layer(_DEPENDENT_DIMENSIONS, run)
-
-    in_parallel(spark, [load_dimensions, partial(for_layer, _FACTS, parse)])
-    for_layer(_FACTS, run)
-    for_layer(_MARTS, run)
+    with background(spark) as start:
+        feeds = start(stage_feeds)
+        parsed = {source: start(partial(parse, source)) for source in sources}
+        feeds.result()
+        for layer in _LAYERS:
+            in_parallel(spark, [partial(run, load) for load in layer if load in needed])
     with warehouse.update() as update:
         update.save_cursor(loads.LAST_RUN, seen=update.version)
     return changed
@@ -94,8 +86,8 @@ def reload_since(warehouse: Warehouse, since: datetime | timedelta) -> None:
             update.advance_cursor(name, written.latest)
         log.info("%s: %d rows reloaded", name, written.rows)
 
-    for layer in (_INDEPENDENT_DIMENSIONS, _DEPENDENT_DIMENSIONS, _FACTS):
-        in_parallel(warehouse.spark, [partial(reload, load) for load in layer])
+    for layer in _LAYERS:
+        in_parallel(warehouse.spark, [partial(reload, load) for load in layer if load.source])
 
 
 def _with_ancestors(targets: Iterable[Table]) -> set[type[Load]]:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_MOST_THREADS = 32
+
 # Results depend on these, so they are always applied.
 REQUIRED_SETTINGS = {
     # Of a repeated JSON key the last one counts.
@@ -65,6 +68,10 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # One daily run generates more classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Share those classes between streams, which would otherwise each compile their own.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Adaptive execution describes the plan anew after every stage, though nobody reads it.
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("dishledger")
@@ -81,9 +88,13 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T
     steps = list(steps)
     if len(steps) <= 1:
         return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
-        ]
+    with background(spark) as start:
+        futures = list(map(start, steps))
     return [future.result() for future in futures]
+
+
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """A function that starts a step in its own thread. The block waits for all to end."""
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
+        yield lambda step: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))

@@ -175,6 +175,7 @@ class Update(Snapshot):
         self.base = base
         self.changed_tables: set[str] = set()
         self.changed_cursors: set[str] = set()
+        self._opened: dict[tuple, DataFrame] = {}
 
     def append(self, table: Table, rows: DataFrame, latest: str | None = None) -> Written:
         """Add rows, leaving the stored files alone. `latest` names a time column to report."""
@@ -216,6 +217,13 @@ class Update(Snapshot):
         if time is not None:
             self.save_cursor(entity, update_ts=max(time, self.cursor_time(entity) or time))
 
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        """Folders never change, so an update lists the same ones only once."""
+        key = (table, *folders)
+        if key not in self._opened:
+            self._opened[key] = super()._read_folders(table, folders)
+        return self._opened[key]
+
     def _write(
         self, table: Table, rows: DataFrame, latest: str | None
     ) -> tuple[Written, list[str]]:
