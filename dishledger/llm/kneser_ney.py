@@ -21,14 +21,14 @@ import pandas as pd
 
 from dishledger.llm.words import Words, distinct_by_row, letters_and_digits
 
-# An n-gram is two 32-bit word numbers in one key. The first three numbers are not words:
-# (_ANY, w) and (v, _ANY) total the bigrams with that word, and (_TEXTS, w) counts texts with w.
+# An n-gram is two 32-bit word numbers in one key. The first three numbers are not words: they make
+# the keys of totals, such as (_ANY, w) for all bigrams that end in w, and mark the start of a text.
 _ANY, _TEXTS, _START = range(3)
 _LOW = 0xFFFFFFFF
 ALL_BIGRAMS, ALL_TEXTS = _ANY << 32 | _ANY, _TEXTS << 32 | _ANY
 
 # The share of expressions expected to tell the classes apart.
-_TELLING = 1e-3
+_TELLING = 0.01
 # How closely the others follow the predicted division. Languages and topics make them stray.
 _CONCENTRATION = 20
 
@@ -45,13 +45,11 @@ def bigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 def count_ngrams(texts: Sequence[str], positive: np.ndarray) -> list[np.ndarray]:
     """Keys of bigrams and of their totals, with the count in all texts and in positive ones."""
     pairs, row = bigrams(texts)
-    words, word_row = distinct_by_row(pairs & _LOW, row)
     events = [
         (pairs, row),
         (pairs & _LOW, row),
         (pairs & ~_LOW, row),
         (np.full(len(row), ALL_BIGRAMS), row),
-        (_TEXTS << 32 | words, word_row),
         (np.full(len(texts), ALL_TEXTS), np.arange(len(texts))),
     ]
     keys, rows = map(np.concatenate, zip(*events))
@@ -91,11 +89,11 @@ class ClassModels:
 
         (positive_pairs, positive_texts), (all_pairs, all_texts) = look_up([ALL_BIGRAMS, ALL_TEXTS])
         overall = (positive_pairs + 0.5) / (all_pairs + 1)
-        word_share = _divide(*look_up(_TEXTS << 32 | slots), np.full(len(slots), overall))
+        positive_uses, uses = look_up(slots)
+        word_share = _divide(positive_uses, uses, np.full(len(slots), overall))
         pair_positive, pair_total = look_up(pairs)
         discounted = pair_total - discount
 
-        uses = look_up(slots)[1]
         uses[-1] = all_pairs - uses.sum()
         backoff = word_share * np.maximum(uses - by(word, discounted), discount)
         backoff /= backoff.sum(axis=1, keepdims=True)

@@ -13,7 +13,7 @@ from dishledger.llm.steps import settle
 from dishledger.operators.winners import first_per_key
 
 # A text weighs as if it had at most this many bigrams, however long it is.
-_NORMAL_LENGTH = 50
+_NORMAL_LENGTH = 250
 _HASH_RANGE = 1 << 40
 
 
@@ -69,14 +69,14 @@ def score_toxicity(docs: DataFrame, models: ClassModels) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, and `predicted`: 1 from a score of one half.
 
     `log_ratio` is the toxic less the ordinary log-likelihood for each distinct bigram of the whole
-    text. The score rests on that mean in a long text, and leans on the share of toxic examples in a
-    short one. A null or empty text gets that share. Every row is scored from its text alone, also a
-    repeated one or one without an id.
+    text. The score starts from the share of toxic examples, which a null or empty text gets, and
+    moves with that mean. Every row is scored from its text alone, also a repeated one or one
+    without an id.
     """
 
     def score(batch: pa.RecordBatch) -> list:
         ratios, lengths = models.log_ratios(texts_of(batch))
-        log_odds = (ratios + models.prior_log_odds) * _NORMAL_LENGTH / (lengths + _NORMAL_LENGTH)
+        log_odds = models.prior_log_odds + ratios * _NORMAL_LENGTH / (lengths + _NORMAL_LENGTH)
         scores = np.exp(-np.logaddexp(0, -log_odds))
         return [batch["doc_id"], scores, np.int32(scores >= 0.5), ratios / np.maximum(lengths, 1)]
 
