@@ -30,6 +30,9 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
+# One of these is a menu if it has several links and next to no other text.
+_LINK_HOLDERS = frozenset("center div ol section td ul".split())
+_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
 _SITE_HEADER_WORDS = frozenset("banner header masthead".split())
 _POST_WORDS = frozenset("article entry post story".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -54,6 +57,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_PART = re.compile(r"(?<![^\W_])(?:[^\W\d_]*+\d++[^\W_]++)|\d++")
+# Classes that tell a page's state or topic rather than an element's purpose.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S*+")
 # Python refuses to convert numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -66,10 +71,15 @@ class Element:
     step: str
     parent: Element | None
     furniture: bool = False
-    # Only its name speaks against it: a form or a "with-sidebar" may wrap the whole page.
+    # Only its name speaks against it: a form or a "sidebar-layout" may wrap the whole page.
     doubted: bool = False
     linked: bool = False
 
+    @property
+    def is_named(self) -> bool:
+        """Whether it has a class or an id."""
+        return self.step != self.tag
+
 
 class Run(NamedTuple):
     """Text between two tags. The runs of one block have the same `block` number."""
@@ -88,7 +98,7 @@ class Page:
         self._open_blocks = self.elements.copy()
         self._open_tags: Counter[str] = Counter()
         runs = list(self._read(html.removeprefix("\ufeff")))
-        self._settle_furniture()
+        self._settle_furniture(runs)
         self.runs = [run for run in runs if not run.element.furniture]
 
     def _read(self, html: str) -> Iterator[Run]:
@@ -138,15 +148,28 @@ class Page:
             if closed is self._open_blocks[-1]:
                 self._open_blocks.pop()
 
-    def _settle_furniture(self) -> None:
-        """What is doubted is furniture unless it holds the headline or the main element."""
-        cleared = set()
+    def _settle_furniture(self, runs: list[Run]) -> None:
+        """Menus, and what is doubted, are furniture unless they hold the headline or main part."""
+        cleared, links, linked_chars, chars = set(), Counter(), Counter(), Counter()
+        for text, element, _ in runs:
+            chars[element] += len(text.strip())
+            linked_chars[element] = chars[element] * element.linked
         for element in reversed(self.elements):
+            is_menu = (
+                element.tag in _LINK_HOLDERS
+                and links[element] >= _MENU_LINKS
+                and linked_chars[element] > _MENU_LINK_SHARE * chars[element]
+            )
             if not element.furniture and (element.tag in ("h1", "main") or element in cleared):
-                cleared.update((element, element.parent))
+                cleared.add(element.parent)
+            else:
+                element.furniture |= element.doubted or is_menu
+            if not element.furniture:
+                links[element] += element.tag == "a"
+                for tally in (links, linked_chars, chars):
+                    tally[element.parent] += tally[element]
         for element in self.elements[1:]:
-            condemned = element.doubted and element not in cleared
-            element.furniture |= condemned or element.parent.furniture
+            element.furniture |= element.parent.furniture
 
 
 @lru_cache(maxsize=1024)
@@ -154,7 +177,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, frozenset[str]]:
     """An element's step in a path, whether it is hidden, and the words that it is named by."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, name, role = (
-        _GENERATED_PART.sub("", values.get(attribute, "")) for attribute in ("class", "id", "role")
+        _GENERATED_PART.sub("", _STATE_CLASS.sub("", values.get(attribute, "")))
+        for attribute in ("class", "id", "role")
     )
     step = ".".join([tag, *sorted(set((classes or name).split()))])
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -129,11 +129,18 @@ def _best_paths(page: Page) -> list[tuple[str, float]]:
     """The container paths that score highest, best first. None lies inside another."""
     scores, (root, *elements) = _scores(page), page.elements
     # Elements with one path are represented by the first of them.
-    first_of, by_step, totals = {None: None}, {}, Counter()
+    first_of, by_step, alike = {None: None}, {}, defaultdict(list)
     for element in page.elements:
         first_of[element] = by_step.setdefault((first_of[element.parent], element.step), element)
         if scores[element] and (element.tag in CONTAINERS or element is root):
-            totals[first_of[element]] += scores[element]
+            alike[first_of[element]].append(scores[element])
+    # A text in many like parts is more often a list of comments or teasers than an article.
+    totals = Counter(
+        {
+            first: sum(parts) / len(parts) ** 0.5 if first.is_named else max(parts)
+            for first, parts in alike.items()
+        }
+    )
 
     choices = []
     while totals and len(choices) < _CHOICES:
@@ -151,16 +158,26 @@ def _best_paths(page: Page) -> list[tuple[str, float]]:
 
 
 def _blocks_at(page: Page, path: str) -> list[str] | None:
-    """The blocks inside the elements with that path, or None if the page has no such element."""
+    """The blocks inside the elements with that path, or None if the page has no such element.
+
+    A path cannot tell nameless siblings apart, so of those only the best is taken.
+    """
     steps = path.split(_SEPARATOR)
     matched: dict[Element | None, int] = {None: 0}
     for element in page.elements:
-        if (done := matched.get(element.parent)) == len(steps):
-            matched[element] = done
-        elif done is not None and element.step == steps[done]:
+        done = matched.get(element.parent, len(steps))
+        if done < len(steps) and element.step == steps[done]:
             matched[element] = done + 1
-    if len(steps) not in matched.values():
+    found = [element for element, done in matched.items() if done == len(steps)]
+    if not found:
         return None
-    inside = (run for run in page.runs if matched.get(run.element) == len(steps))
+    if len(found) > 1 and not found[0].is_named:
+        found = [max(found, key=_scores(page).__getitem__)]
+
+    within = set(found)
+    for element in page.elements:
+        if element.parent in within:
+            within.add(element)
+    inside = (run for run in page.runs if run.element in within)
     blocks = ("".join(run.text for run in runs) for _, runs in groupby(inside, lambda r: r.block))
     return list(filter(None, (" ".join(block.split()) for block in blocks)))

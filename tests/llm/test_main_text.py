@@ -16,12 +16,17 @@ TEMPLATES = {
         <aside>{noise}</aside><footer>{noise}</footer><form><p>{noise}<input></form>
         <section id="comments"><article><p>{noise}</p></article></section></article></main>
         <!-- <p>{noise}</p> --><footer>{noise}</footer>""",
-    "classes": """<form id="page"><div class="layout with-sidebar"><div id="header">{noise}</div>
+    "classes": """<form id="page"><div class="sidebar-layout"><div id="header">{noise}</div>
         <div class="cookieBanner">{noise}</div><div class="post post-{number}" title="a > b">
         <h1>{title}</h1><div class="text">{body}</div><span style="display: none">{noise}</span>
         </div><div class="sidebar"><p>{noise}</p></div></div></form>""",
     "unnamed": """<BODY><TABLE><TR><TD class=a><A href=x>{noise}</A><TD class=b><H2>{title}</H2>
         {body}<TR><TD class=c>All rights reserved</TABLE>""",
+    "nameless": """<div>We use cookies.</div><div><h2>{title}</h2>{body}<div>Share:
+        <a href=a>Mail</a> | <a href=b>Printer</a> | <a href=c>Messenger app</a></div></div>
+        <div><p>All rights reserved.</div>""",
+    "remarks": """<div class="text has-comments tag-ads-{number}"><h2>{title}</h2>{body}</div>
+        <div class="k">{remarks}</div>""",
     "sections": """<div class="css-{number}x9f"><section><h2>{title}</h2></section>
         <section>{body}</section></div><div class="z"><a href="/">{noise}</a></div>""",
 }
@@ -38,7 +43,9 @@ def test_articles_come_back_from_every_template(spark):
         closing, number = rng.choice(["</p>", ""]), len(pages)
         marked = (escape(block).replace(" ", " \n <b>", 1) for block in blocks)
         body = "".join(f"<p> {block}{closing}" for block in marked)
-        html = template.format(title=escape(title), body=body, noise=prose(rng, 400), number=number)
+        remarks = "".join(f"<div class=r><p>{prose(rng, 30)}</div>" for _ in range(6))
+        parts = {"noise": prose(rng, 400), "number": number, "remarks": remarks}
+        html = template.format(title=escape(title), body=body, **parts)
         pages.append((number, f"https://{host}.invalid/{number}", html))
         expected[number] = "\n".join([title, *blocks])
     assert extracted(spark, pages) == expected
