@@ -25,9 +25,9 @@ SECRET, IDENTIFIER, ENDPOINT, _SCOPE = "secret", "identifier", "endpoint", "scop
 
 @dataclass(frozen=True)
 class Rule:
-    """A Java pattern whose one group, which must end the match, is the span to report.
+    """A Java pattern whose one group, which must end the match, is the value to protect.
 
-    Matches are leftmost and do not overlap; those with a span under `min_length` are then dropped.
+    Matches are leftmost and do not overlap; those with a value under `min_length` are then dropped.
     To save time, the pattern runs only on texts that contain one of the `hints`, if any are given.
     """
 
@@ -58,12 +58,12 @@ STRONG_RULES = (
     Rule("hex", SECRET, "([0-9a-f]{32,})"),
 )
 WEAK_RULES = (
+    Rule("account", IDENTIFIER, _assigned(_ACCOUNT_NAMES, _UNQUOTED), 2, _SIGNS, weak=True),
+    Rule("url_account", IDENTIFIER, f"://({_URL_PART})(?=:{_URL_PART}@|@)", 1, _URL, weak=True),
     Rule("password", SECRET, _assigned(_WEAK_SECRET_NAMES, _UNQUOTED), 4, _SIGNS, weak=True),
     Rule("url_password", SECRET, f"://{_URL_PART}:({_URL_PART})(?=@)", 1, _URL, weak=True),
     # A bare key has no sign of its own, but whatever could vouch for it does.
     Rule("key", SECRET, _BARE_KEY, 20, (*_SIGNS, "AKIA"), weak=True),
-    Rule("account", IDENTIFIER, _assigned(_ACCOUNT_NAMES, _UNQUOTED), 2, _SIGNS, weak=True),
-    Rule("url_account", IDENTIFIER, f"://({_URL_PART})(?=:{_URL_PART}@|@)", 1, _URL, weak=True),
     Rule("host", ENDPOINT, _assigned(_HOST_NAMES, _UNQUOTED), 2, _SIGNS, weak=True),
     Rule("url_host", ENDPOINT, r"://(?:[^\s/@]++@)?([\w.-]++(?::\d++)?)", 2, _URL, weak=True),
 )
@@ -72,24 +72,24 @@ _BLANK_LINE = Rule("blank_line", _SCOPE, r"(\n[\x20\t\r]*+\n)", 1, ("\n\n", "\n
 
 
 def scan_secrets(docs: DataFrame, *, rules: Sequence[Rule] = RULES, reach: int = 200) -> DataFrame:
-    """Each row's `doc_id` and its `secrets`: `kind`, `start`, `end` and whether it is `weak`.
+    """Each row's `doc_id` and its `secrets`: `kind`, `start`, `end`, `value_start` and `weak`.
 
-    Places are code points with the end exclusive; the order is by start, then by rule. A weak
-    match is listed if a complementary part lies at most `reach` characters away in its scope, and
-    no strong match already covers it.
+    A span is a whole match, such as `token=...`, whose value begins at `value_start`. Places are
+    code points with the end exclusive; the order is by start, then by rule. A weak match is listed
+    if the value of a complementary part lies at most `reach` characters from its own in the same
+    scope, and no strong value already covers it.
 
     A null or empty text has no secrets, and texts of any length are scanned whole. Every row is
     answered from its own text, also a repeated one or one without an id.
     """
-    found = F.struct("start", "rule", "end", "kind", "weak")
+    found = F.struct("start", "rule", "end", "value_start", "kind", "weak")
     listed = (
         _findings(docs, rules, reach)
         .groupBy("source")
         .agg(F.sort_array(F.collect_list(found)).alias("found"))
     )
-    secrets = F.transform(
-        "found", lambda x: F.struct(*[x[n].alias(n) for n in ("kind", "start", "end", "weak")])
-    )
+    shown = ("kind", "start", "end", "value_start", "weak")
+    secrets = F.transform("found", lambda x: F.struct(*[x[name].alias(name) for name in shown]))
     return lookup(docs.select("doc_id", _source()), listed, "source").select(
         "doc_id", F.coalesce(secrets, F.array()).alias("secrets")
     )
@@ -98,12 +98,13 @@ def scan_secrets(docs: DataFrame, *, rules: Sequence[Rule] = RULES, reach: int =
 def redact_secrets(
     docs: DataFrame, *, mask: str = "[REDACTED]", rules: Sequence[Rule] = RULES, reach: int = 200
 ) -> DataFrame:
-    """All rows and columns of `docs`, with `mask` in `text` wherever `scan_secrets` finds one.
+    """All rows and columns of `docs`, with `mask` for each value that `scan_secrets` finds.
 
     Only the few texts in which a pattern matches are shuffled to meet their spans.
     """
     suspects = pin(docs.where(_is_suspect(rules)))
-    spans = merge_spans(_findings(suspects, rules, reach), "source")
+    values = _findings(suspects, rules, reach).withColumn("start", F.col("value_start"))
+    spans = merge_spans(values, "source")
     rows = attach(suspects.select(F.struct("*").alias("row"), _source()), spans, "source")
     masked = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans"), mask))
     return docs.where(~_is_suspect(rules)).union(rows.select(masked.alias("row")).select("row.*"))
@@ -135,15 +136,15 @@ def _findings(docs: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
     parts = pin(_parts(docs, rules))
 
     def cells(margin: int) -> Column:
-        first, last = (F.col("start") - margin) / (reach + 1), (F.col("end") + margin) / (reach + 1)
-        return F.explode(F.sequence(F.floor(first), F.floor(last)))
+        ends = F.col("value_start") - margin, F.col("end") + margin
+        return F.explode(F.sequence(*[F.floor(place / (reach + 1)) for place in ends]))
 
     seekers = parts.where("weak").withColumn("cell", cells(reach)).alias("a")
     offers = parts.withColumn("cell", cells(0)).alias("b")
     complements = F.expr(
         f"""a.source = b.source and a.scope = b.scope and a.cell = b.cell
         and (a.role = '{SECRET}') != (b.role = '{SECRET}')
-        and b.start <= a.end + {reach} and a.start <= b.end + {reach}"""
+        and b.value_start <= a.end + {reach} and a.value_start <= b.end + {reach}"""
     )
     linked = seekers.join(offers, complements, "left_semi").drop("cell").distinct()
     return parts.where("not weak").unionByName(linked)
@@ -164,9 +165,10 @@ def _parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     placed = (
         matches.withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
-        .where("length >= min_length")
+        .withColumn("value_start", F.col("end") - F.col("value_length"))
+        .where("value_length >= min_length")
     )
-    so_far = Window.partitionBy("source").orderBy("start")
+    so_far = Window.partitionBy("source").orderBy("value_start")
     is_border = F.col("role") == _SCOPE
     scoped = placed.withColumns(
         {
@@ -176,12 +178,12 @@ def _parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     wanted = ~is_border & (~F.col("weak") | (F.col("end") > F.col("covered")))
     return scoped.where(wanted).select(
-        "source", "scope", "rule", "kind", "role", "weak", "start", "end"
+        "source", "scope", "rule", "kind", "role", "weak", "start", "value_start", "end"
     )
 
 
 def _matches(rule: Rule, number: int) -> Column:
-    """A rule's matches as the `length` of each span and its end's `advance` on the one before.
+    """A rule's matches: their `length`, `value_length`, and the `advance` of each one's end.
 
     Spark has no function for the places of all matches. Extracting each together with the text
     since the previous one gives pieces whose lengths add up to those places.
@@ -191,9 +193,10 @@ def _matches(rule: Rule, number: int) -> Column:
     def lengths(pattern: str, group: int) -> Column:
         return F.transform(F.regexp_extract_all(text, F.lit(pattern), group), lambda x: F.length(x))
 
-    matches = F.arrays_zip(
-        lengths(rf"\G(?s:.*?)(?:{rule.pattern})", 0), lengths(rule.pattern, 1)
-    ).cast("array<struct<advance: int, length: int>>")
+    advances = lengths(rf"\G(?s:.*?)(?:{rule.pattern})", 0)
+    matches = F.arrays_zip(advances, lengths(rule.pattern, 0), lengths(rule.pattern, 1)).cast(
+        "array<struct<advance: int, length: int, value_length: int>>"
+    )
     return F.struct(
         F.lit(number).alias("rule"),
         *[F.lit(getattr(rule, n)).alias(n) for n in ("kind", "role", "weak", "min_length")],

@@ -27,7 +27,7 @@ PATTERNS = [
 
 def plain_scan(text):
     found = [
-        (match.start(1), number, match.end(1), kind)
+        (match.start(), number, match.end(), kind)
         for number, (kind, pattern, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -61,7 +61,7 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
     }
     texts = list(expected)
     found = rows(scan_secrets(table(spark, enumerate(texts))))
-    weak = [[texts[key][x.start : x.end] for x in secrets if x.weak] for key, secrets in found]
+    weak = [[texts[key][x.value_start : x.end] for x in own if x.weak] for key, own in found]
     assert dict(zip(texts, weak)) == expected
 
 
