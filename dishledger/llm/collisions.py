@@ -3,6 +3,9 @@
 Nearly all keys have one owner, and a few have very many. The task that makes the keys marks the
 collisions inside its own batch with `local_collisions`. Of each batch only the first owner of a key
 then has to meet the other batches; the rest already know their answer and are spread by owner.
+
+Where a row goes thus depends on its batch. A task that is run again must see the same batches, so
+the marked rows, or the rows that they are made from, have to be stored or sorted.
 """
 
 from __future__ import annotations

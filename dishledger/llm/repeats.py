@@ -90,9 +90,8 @@ def find_repeats(
 
     banding = Banding.tuned(threshold, miss_rate, sketch_size)
     candidates = Candidates.among(paragraphs_of(texts), measure, banding)
-    keys = map_batches(
-        texts, partial(_window_keys, width=min_words), f"doc_id long, {COLLISION_COLUMNS}"
-    )
+    window_keys = partial(_window_keys, width=min_words)
+    keys = settle(map_batches(texts, window_keys, f"doc_id long, {COLLISION_COLUMNS}"))
     # One shuffle of the corpus fetches the texts for both kinds of verification.
     collided = union_all([colliding(keys, "doc_id"), candidates.compared.select("node.doc_id")])
     notes = settle(collided.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))

@@ -54,7 +54,7 @@ class Candidates:
                 f"id {id_type}, n_shingles long, fingerprint binary, keys array<long>",
             )
         )
-        nodes = _distinct_sets(sketches).drop("fingerprint")
+        nodes = _distinct_sets(sketches).sortWithinPartitions("fingerprint").drop("fingerprint")
         banded = map_batches(nodes, _band, f"node {id_type}, {COLLISION_COLUMNS}")
         return cls(measure, sketches, settle(_circles(settle(colliding(banded, "node")))))
 
