@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from dishledger.llm.batches import map_batches, texts_of
 from dishledger.llm.kneser_ney import ALL_BIGRAMS, ClassModels, count_ngrams
 from dishledger.llm.steps import settle
-from dishledger.operators.winners import first_per_key
 
 # A text weighs as if it had at most this many bigrams, however long it is.
 _NORMAL_LENGTH = 250
@@ -32,8 +31,8 @@ def fit_toxicity(
     texts. Those seen once, or with less than `min_frequency` of all, enter the model through its
     backoff counts; so it stores at most `1 / min_frequency` bigrams and as many words and contexts.
 
-    Null ids, labels and texts are ignored. An id that is labelled both ways is toxic, and of several
-    ids with one text only the least counts. Without examples, every text scores below one half.
+    Null ids, labels and texts are ignored. An id that is labelled both ways is toxic, and of
+    several ids with one text only the least counts. Without examples, no text is toxic.
     """
     verdicts = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))

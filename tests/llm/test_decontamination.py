@@ -23,11 +23,9 @@ def test_a_fingerprint_is_the_majority_of_its_window(size):
     features = np.random.default_rng(1).integers(0, 2**64, 40_000, np.uint64)
     features[100:900] = 2**64 - 1
     found = np.concatenate([part for *_, part in window_fingerprints(features, [size])])
-    expected = sum(
-        (np.convolve(features >> bit & 1, np.ones(size), "valid") > size / 2).astype(np.uint64) << bit
-        for bit in range(64)
-    )
-    assert np.array_equal(found, expected)
+    for bit in range(64):
+        ones = np.convolve(features >> bit & 1, np.ones(size), "valid")
+        assert np.array_equal(found >> bit & 1, ones > size / 2)
 
 
 @pytest.mark.parametrize("radius", [0, 2, 3, 6, 9, 11])

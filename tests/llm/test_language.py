@@ -44,7 +44,8 @@ def test_held_out_texts_get_their_language(docs, model):
 
 def test_a_long_text_is_judged_whole_and_in_any_case(spark, model):
     rng = Random(2)
-    text = prose(rng, 5000, syllables=SYLLABLES["bb"]) + prose(rng, 50_000, syllables=SYLLABLES["aa"])
+    text = prose(rng, 5000, syllables=SYLLABLES["bb"])
+    text += prose(rng, 50_000, syllables=SYLLABLES["aa"])
     found = identify_languages(table(spark, [(1, text), (1, text.upper())]), model)
     assert rows(found, "doc_id", "lang_pred", "rejected") == [(1, "aa", False)] * 2
 

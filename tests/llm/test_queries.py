@@ -47,7 +47,8 @@ def test_a_query_agrees_with_its_sql(spark, folder, query, table, sql):
 
 def test_components_are_rounded_down_and_must_be_finite(spark, tmp_path):
     vectors = [(0, [1.0, 1.0]), (1, [-0.001, 0.5]), (2, [np.nan, 1.0]), (20, [np.inf, 1.0])]
-    frame = spark.createDataFrame([*vectors, (3, [3e38, 3e38])], "vec_id long, embedding array<float>")
+    vectors.append((3, [3e38, 3e38]))
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
     frame.write.parquet(f"{tmp_path}/embeddings.parquet")
     found = queries.nearest_vectors(spark, str(tmp_path))
     assert rows(found) == [(0, 1, 3, 2**63 - 1), (0, 2, 1, 64 * 31)]
