@@ -2,7 +2,7 @@
 
 It yields a log of responses, one row per page, in the form that `sources.pages` reads.
 
-    GET <url>/deliveries?sort_field=date&sort_direction=asc&from=..&to=..&limit=..&offset=..
+    GET <url>/deliveries?sort_field=date&sort_direction=asc&from=..&to=..&limit=..
     GET <url>/couriers?sort_field=_id&sort_direction=asc&limit=..&offset=..
 
 This module imports nothing from the library and is sent to the executors by value, so the library
@@ -79,11 +79,11 @@ class _Endpoint:
     def page_size(self) -> int:
         return int(self.options.get("limit", PAGE_SIZES[self.options["feed"]]))
 
-    def fetch(self, offset: int, **bounds: str) -> tuple[str, list]:
+    def fetch(self, position: Mapping[str, object]) -> tuple[str, list]:
         """A page's body and records. Passing trouble is retried with growing pauses."""
         feed = self.options["feed"]
-        query = {"sort_field": SORT_FIELDS[feed], "sort_direction": "asc", **bounds}
-        query |= {"limit": self.page_size, "offset": offset}
+        query = {"sort_field": SORT_FIELDS[feed], "sort_direction": "asc", "limit": self.page_size}
+        query |= position
         url = f"{self.options['url'].rstrip('/')}/{feed}?{urlencode(query, quote_via=quote)}"
         headers = json.loads(self.options.get("secret_headers", "{}"))
         for attempt in range(1 + int(self.options.get("retries", 3))):
@@ -114,19 +114,24 @@ class _TimeSlice(InputPartition):
     end: datetime
 
     def pages(self, endpoint: _Endpoint) -> Iterator[tuple]:
-        """Continue from the last second seen, skipping the records already had of that second.
+        """Start each page at the last second seen, so that none of its records is lost.
 
-        Offsets thus stay small, and no record is lost however many share a second.
+        Staging removes the repeats. An offset is sent only where one second fills a whole page.
         """
         pull_id = _pull_id(endpoint, self.start)
-        since, offset = _as_second(self.start), 0
+        since, offset = self.start, 0
         for page_no in count():
-            body, records = endpoint.fetch(offset, **{"from": since, "to": _as_second(self.end)})
-            yield endpoint.log_row(pull_id, page_no, body, datetime.fromisoformat(since), self.end)
+            span = {"from": _as_second(since), "to": _as_second(self.end)}
+            body, records = endpoint.fetch(span | {"offset": offset} if offset else span)
+            yield endpoint.log_row(pull_id, page_no, body, since, self.end)
             if not records:
                 return
-            for second in map(_order_second, records):
-                since, offset = (second, 1) if second > since else (since, offset + 1)
+            if (last := max(map(_order_second, records))) > since:
+                since, offset = last, 0
+            elif len(records) < endpoint.page_size:
+                since, offset = since + timedelta(seconds=1), 0
+            else:
+                offset += len(records)
 
 
 @dataclass
@@ -141,7 +146,7 @@ class _Stripe(InputPartition):
         """Read on until a page is empty."""
         skipped = int(endpoint.options.get("offset", 0))
         for page_no in count(self.first_page, self.step):
-            body, records = endpoint.fetch(skipped + page_no * endpoint.page_size)
+            body, records = endpoint.fetch({"offset": skipped + page_no * endpoint.page_size})
             yield endpoint.log_row(_pull_id(endpoint, self.started), page_no, body, None, None)
             if not records:
                 return
@@ -153,11 +158,11 @@ def _pull_id(endpoint: _Endpoint, moment: datetime) -> int:
     return seconds * 1_000_000 + int(endpoint.options.get("city_id", 0))
 
 
-def _order_second(record: object) -> str:
+def _order_second(record: object) -> datetime:
     try:
-        return _as_second(datetime.fromisoformat(record["order_ts"]))
+        return datetime.fromisoformat(record["order_ts"]).replace(microsecond=0, tzinfo=None)
     except (KeyError, TypeError, ValueError):
-        return ""
+        return datetime.min
 
 
 def _time_slices(options: Mapping[str, str], start: str, end: str) -> list[_TimeSlice]:

@@ -44,7 +44,7 @@ def connect(spark, headers=HEADERS, failures=0, heeds_offset=True, roster=ROSTER
         records = roster
         if urlsplit(url).path == "/v1/deliveries":
             records = [each for each in trips if query["from"] <= each["order_ts"] <= query["to"]]
-        offset = int(query["offset"]) if heeds_offset else 0
+        offset = int(query.get("offset", 0)) if heeds_offset else 0
         return 200, json.dumps(records[offset : offset + int(query["limit"])])
 
     class FakeServiceSource(CourierServiceSource):
