@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import TOTAL
@@ -22,7 +22,7 @@ from dishledger.functions.times import month_text
 from dishledger.model import dimensions, facts, marts, tables
 from dishledger.operators.joins import among, flag_known, lookup, not_among
 from dishledger.operators.merge import union_all
-from dishledger.operators.screening import accepted, rejected
+from dishledger.operators.screening import accepted, rejected, screen
 from dishledger.operators.winners import first_per_key
 from dishledger.scratch import cached, pin, pin_and_list
 from dishledger.session import in_parallel
@@ -83,6 +83,14 @@ _WAITING = "awaited string, order_key string, month string"
 WAITING_ORDERS = Table("waiting_orders", _WAITING)
 WAITING_DELIVERIES = Table("waiting_deliveries", _WAITING)
 
+# The reasons to reject an order, and the column that each is about.
+_ORDER_NEEDS = {
+    "no_key": "order_key",
+    "no_time": "ts",
+    "unknown_user": "user_id",
+    "unknown_restaurant": "restaurant_id",
+}
+
 # For each source, the table that needs no parent, and how its rows are screened.
 _INDEPENDENT = {
     staging.USERS: (USERS, dimensions.screen_users),
@@ -129,8 +137,8 @@ def take_in(update: Update, batch: Frames, source: Source) -> DataFrame:
     update.append(typed_table(source), source.parse(batch[source]))
     documents = _arrived(update, source)
     if source in _INDEPENDENT:
-        journal, screen = _INDEPENDENT[source]
-        journal.upsert(update, accepted(screen(documents)))
+        journal, its_screen = _INDEPENDENT[source]
+        journal.upsert(update, accepted(its_screen(documents)))
     return documents
 
 
@@ -139,11 +147,12 @@ def update_sales(update: Update, batch: Frames) -> Affected:
 
     All sales of an affected order are written again, so they can be compared with the old ones.
     """
-    others = [source for source in batch if source not in (staging.RESTAURANTS, TOUCHED)]
+    others = batch.keys() - {staging.RESTAURANTS, staging.ORDERS, TOUCHED}
     relisted, *_ = in_parallel(
         update.spark,
         [
             lambda: _update_products(update, take_in(update, batch, staging.RESTAURANTS)),
+            lambda: _set_hopeless_orders_aside(update, take_in(update, batch, staging.ORDERS)),
             *[partial(take_in, update, batch, source) for source in others],
         ],
     )
@@ -151,19 +160,40 @@ def update_sales(update: Update, batch: Frames) -> Affected:
     causes = union_all([relisted, _woken(update), touched]).select(*touched.columns)
     affected = Affected(*pin_and_list(causes.distinct(), "month"))
 
+    versions = _rows_of(update, staging.ORDERS, affected).dropna(subset=list(_ORDER_NEEDS.values()))
+    screened = dimensions.screen_orders(
+        dimensions.distinct_versions(versions),
+        USERS.keys(update),
+        RESTAURANTS.keys(update),
+        TIMESTAMPS.keys(update, affected.months),
+    )
+    awaited = F.coalesce(
+        *[
+            F.when(F.col("reason") == reason, F.col(column).cast("string"))
+            for reason, column in _ORDER_NEEDS.items()
+        ]
+    )
+    awaiting = rejected(screened).withColumn("awaited", awaited)
     lines = facts.sale_lines(_rows_of(update, staging.EVENTS, affected))
-    sold = lookup(lines.dropna(subset="product_id"), affected.orders, "order_key", how="inner")
 
-    def store_sales(orders: DataFrame) -> None:
+    def store_sales() -> None:
+        orders = dimensions.orders(accepted(screened))
         SALES.upsert(update, facts.sales(lines, orders, PRODUCTS.keys(update)))
 
-    in_parallel(
-        update.spark,
-        [
-            lambda: _update_orders(update, affected, then=store_sales),
-            lambda: PRODUCT_MONTHS.upsert(update, sold),
-        ],
-    )
+    def note_products() -> None:
+        named = lines.dropna(subset="product_id")
+        PRODUCT_MONTHS.upsert(update, lookup(named, affected.orders, "order_key", how="inner"))
+
+    with cached(screened):
+        in_parallel(
+            update.spark,
+            [
+                lambda: ORDERS.upsert(update, accepted(screened)),
+                lambda: _wait(update, WAITING_ORDERS, affected, awaiting),
+                store_sales,
+                note_products,
+            ],
+        )
     return affected
 
 
@@ -205,7 +235,7 @@ def _update_products(update: Update, documents: DataFrame) -> DataFrame:
     waiting = update.read(WAITING_MENU_ENTRIES).drop(*AUDIT_COLUMNS)
     entries = waiting.union(dimensions.menu_entries(documents).select(*waiting.columns))
     screened = dimensions.screen_menu_entries(entries, RESTAURANTS.keys(update))
-    can_wait = _has_all("product_id", "active_from", "restaurant_id")
+    can_wait = F.isnotnull("product_id") & F.isnotnull("active_from") & F.isnotnull("restaurant_id")
     with cached(screened):
         listed, *_ = in_parallel(
             update.spark,
@@ -224,36 +254,11 @@ def _update_products(update: Update, documents: DataFrame) -> DataFrame:
     return relisted.select("order_key", "month")
 
 
-def _update_orders(update: Update, affected: Affected, then: Callable[[DataFrame], None]) -> None:
-    """Store the winning version of each affected order, and call `then` with those rows.
-
-    A version waits if a parent could still arrive, and is set aside if it does not name one.
-    """
-    screened = dimensions.screen_orders(
-        dimensions.distinct_versions(_rows_of(update, staging.ORDERS, affected)),
-        USERS.keys(update),
-        RESTAURANTS.keys(update),
-        TIMESTAMPS.keys(update, affected.months),
-    )
-    can_wait = _has_all("order_key", "ts", "user_id", "restaurant_id")
-    awaited = F.expr(
-        "decode(reason, 'no_time', string(ts), 'unknown_user', user_id, restaurant_id) as awaited"
-    )
-    awaiting = rejected(screened).where(can_wait).select(awaited, "order_key")
-    hopeless = screened.where(~can_wait & (F.col("created_in") == update.version))
-    with cached(screened):
-        in_parallel(
-            update.spark,
-            [
-                lambda: then(ORDERS.upsert(update, accepted(screened))),
-                lambda: _wait(update, WAITING_ORDERS, affected, awaiting),
-                lambda: set_aside(update, tables.DM_ORDERS.name, hopeless),
-            ],
-        )
-
-
-def _has_all(*columns: str) -> Column:
-    return F.expr(" and ".join(f"{name} is not null" for name in columns))
+def _set_hopeless_orders_aside(update: Update, documents: DataFrame) -> None:
+    """A version that does not name a parent cannot wait for it."""
+    lacks = {reason: F.isnull(column) for reason, column in _ORDER_NEEDS.items()}
+    hopeless = rejected(screen(dimensions.finished(documents), **lacks))
+    set_aside(update, tables.DM_ORDERS.name, hopeless)
 
 
 def _rows_of(update: Update, source: Source, affected: Affected) -> DataFrame:
