@@ -78,8 +78,9 @@ def test_superseded_loads_are_listed_but_kept(warehouse, frame):
     assert warehouse.unused_folders() == [str(first_load)] and first_load.exists()
 
 
-def test_a_cluster_must_name_a_shared_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_scratch_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
