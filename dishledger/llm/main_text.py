@@ -107,8 +107,8 @@ def _extract(html: str, path: str | None) -> tuple[str, str | None]:
 def _scores(page: Page) -> dict[Element, float]:
     """How much prose outside links each element holds.
 
-    Prose counts fully for its nearest container and less for each further one. Sections pass it on
-    in full, and so does everything inside an article or inside the container of the headline.
+    Prose counts fully for its nearest container and less for each further one. Nameless sections
+    pass it on in full, and so does everything inside an article or the container of the headline.
     """
     scores: dict[Element, float] = defaultdict(float)
     for run in page.runs:
@@ -119,7 +119,7 @@ def _scores(page: Page) -> dict[Element, float]:
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
     for element in reversed(elements):
-        part = element.tag == "section" or element.parent in in_article
+        part = element.step == "section" or element.parent in in_article
         decay = _DECAY if element.tag in CONTAINERS and not part else 1
         scores[element.parent] += scores[element] * decay
     return scores
