@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from dishledger.files import hadoop_location
 from dishledger.scratch import scratch_folder
 
+BATCH_BYTES = 8 << 20
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_BYTES = 1 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _served_applications: set[str] = set()
@@ -33,7 +35,7 @@ def map_batches(
     Batches with a `text` column are first cut to about `text_bytes`, though never inside a row,
     so a task's memory follows that figure and its longest text, not the size of its partition.
     """
-    ship_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +74,9 @@ def offsets(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once for each application."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Have Python get small batches, unless a size was chosen, and let it import this library."""
+    spark.conf.set(_BATCH_SIZE_SETTING, spark.conf.get(_BATCH_SIZE_SETTING, str(BATCH_BYTES)))
     application = spark.sparkContext.applicationId
     if application in _served_applications or not _PACKAGE.is_dir():
         return

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.batches import cut_batch, map_batches, ship_package, texts_of
+from dishledger.llm.batches import cut_batch, map_batches, prepare_executors, texts_of
 from dishledger.llm.simhash import MAX_WINDOW, HammingIndex, window_fingerprints
 from dishledger.llm.words import Words, letters_and_digits, mix
 from dishledger.operators.joins import lookup
@@ -87,7 +87,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = STANDARD_RULE
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing."""
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     for block, matcher in enumerate(_matchers(benchmark, rule)):
         # Storing the rows between blocks keeps one index at a time in a task's memory.
         docs = (pin(docs) if block else docs).where(matcher.is_clean("text"))

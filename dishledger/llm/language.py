@@ -7,15 +7,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from dishledger.llm.batches import ship_package
+from dishledger.llm.batches import prepare_executors
 
 UNDETERMINED = "und"
 
+_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 _HASH_RANGE = 1 << 40
 _NEUTRAL = (string.digits + string.punctuation).encode()
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
@@ -102,14 +104,14 @@ def drop_unidentified(
 
 
 def _verdict(spark: SparkSession, model: LanguageModel, min_margin: float) -> Column:
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = {lang: _compressor(sample) for lang, sample in model.dictionaries.items()}
         for texts in batches:
-            guesses = [_guess(text, compressors, min_margin) for text in texts.fillna("")]
-            yield pd.DataFrame(guesses, columns=["lang_pred", "score", "rejected"])
+            guesses = [_guess(text.as_py() or "", compressors, min_margin) for text in texts]
+            yield pa.array(guesses, _VERDICT)
 
-    ship_package(spark)
-    return F.pandas_udf(judge, "lang_pred string, score double, rejected boolean")("text")
+    prepare_executors(spark)
+    return F.arrow_udf(judge, from_arrow_type(_VERDICT))("text")
 
 
 def _guess(

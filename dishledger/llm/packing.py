@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from dishledger.llm.batches import map_batches, offsets, ranges, ship_package
+from dishledger.llm.batches import BATCH_BYTES, map_batches, offsets, prepare_executors, ranges
 from dishledger.llm.bins import place_items
-from dishledger.llm.tokens import BATCH_BYTES, Encoder
+from dishledger.llm.tokens import Encoder
 from dishledger.scratch import pin
 
 ID_TYPE = np.dtype("<u4")
@@ -53,7 +53,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_pieces: int =
     Other columns are carried along; any with the two new names are replaced. A length that is null
     or outside 1 to `capacity` is an error. An empty table gives no rows.
     """
-    ship_package(pieces.sparkSession)
+    prepare_executors(pieces.sparkSession)
     fits = F.col("length").between(1, capacity)
     size = F.when(fits, F.col("length")).otherwise(F.raise_error(F.lit("A piece does not fit")))
     # Numbered once and stored, so that a task which is run again sees the same numbers.

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.batches import map_batches
-from dishledger.llm.tokens import BATCH_BYTES, Encoder
+from dishledger.llm.batches import BATCH_BYTES, map_batches
+from dishledger.llm.tokens import Encoder
 from dishledger.operators.ordered import sum_of, with_preceding
 from dishledger.scratch import pin
 

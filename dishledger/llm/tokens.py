@@ -13,11 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dishledger.llm.batches import offsets, ranges
+from dishledger.llm.batches import offsets
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# The more text a batch holds, the more often its words repeat.
-BATCH_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -34,16 +32,18 @@ class Encoder:
         self._by_words = _encodes_words_apart(json.loads(self._definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets of each text in them. Null is empty."""
+        """The ids of all texts in a row, and the offsets of each text in them. Null is empty.
+
+        Large batches are fastest, because their words repeat most.
+        """
         texts = texts.fill_null("")
         if not self._by_words:
             return self._encode_plainly(texts.to_pylist())
         words, first_words = _split_before_spaces(texts)
         coded = words.dictionary_encode()
         ids, bounds = self._encode_words(coded.dictionary)
-        word = coded.indices.to_numpy()
-        counts = np.diff(bounds)[word]
-        return ids[ranges(bounds[word], counts)], offsets(counts)[first_words]
+        by_word = pa.LargeListArray.from_arrays(bounds, ids).take(coded.indices)
+        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words]
 
     def _encode_plainly(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = _load(self._definition)[0].encode_batch_fast

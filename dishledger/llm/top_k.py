@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from dishledger.llm import kd_tree
-from dishledger.llm.batches import ship_package
+from dishledger.llm.batches import prepare_executors
 from dishledger.llm.kd_tree import InnerProduct, Metric
 from dishledger.scratch import pin, pin_and_count
 
@@ -47,7 +47,7 @@ def top_k(
     than `k` candidates all are returned, so an empty table gives no rows.
     """
     spark = corpus.sparkSession
-    ship_package(spark)
+    prepare_executors(spark)
     kinds = [rows.schema["embedding"].dataType.elementType for rows in (queries, corpus)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     points, n_points = pin_and_count(_usable(corpus, number))
