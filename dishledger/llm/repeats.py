@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from dishledger.llm.batches import map_batches, offsets, texts_of
 from dishledger.llm.collisions import COLLISION_COLUMNS, colliding, local_collisions, preceded
 from dishledger.llm.jaccard import Jaccard
-from dishledger.llm.similar_groups import Candidates
+from dishledger.llm.similar_groups import SKETCH_COLUMNS, Candidates, sketch_texts
 from dishledger.llm.sketches import Banding
 from dishledger.llm.spans import merge_spans, replace_spans
 from dishledger.llm.steps import attach, settle
 from dishledger.llm.words import Shingles, Words, count_words, distinct_by_row, letters_and_digits
 from dishledger.operators.merge import union_all
 
+_PARAGRAPH_ID = "id struct<doc_id: long, start: int, end: int>"
+
 
 class Repeats(NamedTuple):
     """Both tables have a `doc_id`, and a `start` and `end` in its text."""
@@ -82,14 +84,14 @@ def find_repeats(
     all their words. Equal windows have equal keys, so none is missed.
     """
     texts, measure = _texts(docs), Jaccard(threshold, shingle_words, letters_and_digits)
+    banding = Banding.tuned(threshold, miss_rate, sketch_size)
 
-    def paragraphs_of(some: DataFrame) -> DataFrame:
-        schema = "doc_id long, start int, end int, text string"
-        lines = map_batches(some, partial(_paragraphs, min_words=min_words), schema)
-        return lines.select(F.struct("doc_id", "start", "end").alias("id"), "text")
+    def sketch(batch: pa.RecordBatch) -> list:
+        places, paragraphs = _paragraphs(batch, min_words)
+        return [places, *sketch_texts(paragraphs, measure, banding)]
 
-    banding = Banding.tuned(threshold, miss_rate, sketch_size)
-    candidates = Candidates.among(paragraphs_of(texts), measure, banding)
+    sketches = map_batches(texts, sketch, f"{_PARAGRAPH_ID}, {SKETCH_COLUMNS}")
+    candidates = Candidates.from_sketches(sketches, measure)
     window_keys = partial(_window_keys, width=min_words)
     keys = settle(map_batches(texts, window_keys, f"doc_id long, {COLLISION_COLUMNS}"))
     # One shuffle of the corpus fetches the texts for both kinds of verification.
@@ -102,7 +104,8 @@ def find_repeats(
         partial(_suspect_windows, width=min_words),
         f"doc_id long, start int, end int, {COLLISION_COLUMNS}",
     )
-    groups = candidates.groups(paragraphs_of(suspects.drop("keys")))
+    split = partial(_paragraphs, min_words=min_words)
+    groups = candidates.groups(map_batches(suspects, split, f"{_PARAGRAPH_ID}, text string"))
     return Repeats(
         groups.selectExpr("id.*", "component as cluster"), preceded(windows, "doc_id").drop("key")
     )
@@ -121,8 +124,9 @@ def _paragraphs(batch: pa.RecordBatch, min_words: int) -> list:
     places = offsets(lengths + 1)
     starts = places[:-1] - places[offsets(counts)[row]]
     long = np.flatnonzero(count_words(lines, letters_and_digits) >= min_words)
-    texts = [lines[line] for line in long]
-    return [batch["doc_id"].take(row[long]), starts[long], (starts + lengths)[long], texts]
+    where = [batch["doc_id"].take(row[long]), starts[long], (starts + lengths)[long]]
+    ids = pa.StructArray.from_arrays(where, ["doc_id", "start", "end"])
+    return [ids, [lines[line] for line in long]]
 
 
 def _window_keys(batch: pa.RecordBatch, width: int) -> list:

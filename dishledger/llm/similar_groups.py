@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -31,6 +32,8 @@ from dishledger.llm.words import Words, distinct_by_row
 from dishledger.operators.components import connected_components
 from dishledger.operators.joins import lookup
 
+SKETCH_COLUMNS = "n_shingles long, fingerprint binary, keys array<long>"
+
 # A short text counts as this many characters, which bounds the rows of a tile too.
 _LEAST_WEIGHT = 1024
 
@@ -46,14 +49,17 @@ class Candidates:
     @classmethod
     def among(cls, texts: DataFrame, measure: Jaccard, banding: Banding) -> Candidates:
         """Band rows of `id` and `text`. Ids may be of any type that sorts, and must not be null."""
-        id_type = texts.schema["id"].dataType.simpleString()
-        sketches = settle(
-            map_batches(
-                texts.select("id", "text"),
-                partial(_sketch, measure=measure, banding=banding),
-                f"id {id_type}, n_shingles long, fingerprint binary, keys array<long>",
-            )
-        )
+
+        def sketch(batch: pa.RecordBatch) -> list:
+            return [batch["id"], *sketch_texts(texts_of(batch), measure, banding)]
+
+        schema = f"id {_id_type(texts)}, {SKETCH_COLUMNS}"
+        return cls.from_sketches(map_batches(texts.select("id", "text"), sketch, schema), measure)
+
+    @classmethod
+    def from_sketches(cls, sketches: DataFrame, measure: Jaccard) -> Candidates:
+        """As `among`, for rows that already have an `id` and the `SKETCH_COLUMNS`."""
+        sketches, id_type = settle(sketches), _id_type(sketches)
         nodes = _distinct_sets(sketches).sortWithinPartitions("fingerprint").drop("fingerprint")
         banded = map_batches(nodes, _band, f"node {id_type}, {COLLISION_COLUMNS}")
         return cls(measure, sketches, settle(_circles(settle(colliding(banded, "node")))))
@@ -68,7 +74,7 @@ class Candidates:
 
         A tile holds two slices of about `slice_chars` characters. The result is the same for any.
         """
-        id_type = self.sketches.schema["id"].dataType.simpleString()
+        id_type = _id_type(self.sketches)
         nodes = texts.selectExpr("id as node", "text")
         suspects = settle(attach(nodes, self.compared, "node", "left_semi"))
         checked = settle(_compare_with_pivots(self.circles, suspects, self.measure, id_type))
@@ -89,23 +95,27 @@ class Candidates:
         )
 
 
+def sketch_texts(texts: Sequence[str], measure: Jaccard, banding: Banding) -> list:
+    """The `SKETCH_COLUMNS`: the size of each text's set, a digest of it, and its bucket keys."""
+    shingles = Words.of(texts, measure.spelling).shingles(measure.width, short_texts=True)
+    elements, row = distinct_by_row(shingles.hashes, shingles.row)
+    sizes = np.bincount(row, minlength=len(texts))
+    fingerprints = [xxhash.xxh3_128_digest(elements[a:b]) for a, b in pairwise(offsets(sizes))]
+    keys = banding.keys(sketch_sets(elements, row, len(texts), banding.size))
+    key_lists = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), banding.bands)
+    return [sizes, fingerprints, key_lists]
+
+
+def _id_type(rows: DataFrame) -> str:
+    return rows.schema["id"].dataType.simpleString()
+
+
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One `node` for each set that is not empty: the least id that has it."""
     by_set = sketches.where("n_shingles > 0").groupBy("fingerprint")
     return by_set.agg(F.min("id").alias("node"), F.first("keys").alias("keys"))
 
 
-def _sketch(batch: pa.RecordBatch, measure: Jaccard, banding: Banding) -> list:
-    words = Words.of(texts_of(batch), measure.spelling)
-    shingles = words.shingles(measure.width, short_texts=True)
-    elements, row = distinct_by_row(shingles.hashes, shingles.row)
-    sizes = np.bincount(row, minlength=batch.num_rows)
-    fingerprints = [xxhash.xxh3_128_digest(elements[a:b]) for a, b in pairwise(offsets(sizes))]
-    keys = banding.keys(sketch_sets(elements, row, batch.num_rows, banding.size))
-    key_lists = pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), banding.bands)
-    return [batch["id"], sizes, fingerprints, key_lists]
-
-
 def _band(batch: pa.RecordBatch) -> list:
     row = batch["keys"].value_parent_indices().to_numpy()
     return [batch["node"].take(row), *local_collisions(batch["keys"].flatten().to_numpy(), row)]
