@@ -8,54 +8,107 @@ For class c, with d the discount and s the part of an expression's pooled count
 A word's continuations are d for each stored bigram that ends in it, plus its uses in bigrams too
 rare to store. An expression is divided as its observed counts suggest only as far as the evidence
 goes. Otherwise it is divided as the backoff predicts, so that it favours neither class.
+
+A bigram backs off to its word, and a word to ever shorter stems. A word that is too rare to store
+is read as its longest stored stem, so an unseen form of an insult counts like the forms seen.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
-from dishledger.llm.words import Words, distinct_by_row, letters_and_digits
+from dishledger.llm.batches import offsets, ranges
+from dishledger.llm.words import Words, distinct_by_row, letters_and_digits, stem_hashes
 
 # An n-gram is two 32-bit word numbers in one key. The first three numbers are not words: they make
-# the keys of totals, such as (_ANY, w) for all bigrams that end in w, and mark the start of a text.
+# the keys of totals, such as (v, _ANY) for all bigrams that begin with v, and mark a text's start.
+# The uses of a word or stem have a negative key: the complement of (its next shorter stem, itself).
 _ANY, _TEXTS, _START = range(3)
 _LOW = 0xFFFFFFFF
 ALL_BIGRAMS, ALL_TEXTS = _ANY << 32 | _ANY, _TEXTS << 32 | _ANY
 
+_STEM_LETTERS = (3, 5, 7)
 # The share of expressions expected to tell the classes apart.
 _TELLING = 0.01
 # How closely the others follow the predicted division. Languages and topics make them stray.
 _CONCENTRATION = 20
 
 
-def bigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each text's distinct bigrams, and their rows. Repeating one adds no weight."""
-    words = Words.of(texts, letters_and_digits)
-    numbers = np.maximum(words.hashes >> 33, _START + 1).astype(np.int64)
-    row = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    contexts = np.where(np.diff(row, prepend=-1) != 0, _START, np.roll(numbers, 1))
-    return distinct_by_row(contexts << 32 | numbers, row)
+@dataclass(frozen=True)
+class NumberedWords:
+    """The words of several texts in order, as places in the batch's own `vocabulary` of numbers."""
+
+    places: np.ndarray
+    row: np.ndarray
+    vocabulary: np.ndarray
+    # For each length of stem, its number in each word of the vocabulary, or `_ANY` if too short.
+    stems: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> NumberedWords:
+        """Split and number all texts at once."""
+        words = Words.of(texts, letters_and_digits)
+        row = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        places, vocabulary = pd.factorize(_numbers(words.hashes))
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(places), prepend=-1))
+        starts, ends = words.starts[first], words.ends[first]
+        spelt = [texts[own][start:end] for own, start, end in zip(row[first], starts, ends)]
+        stems = _numbers(stem_hashes(spelt, letters_and_digits, _STEM_LETTERS))
+        stems[np.greater.outer(_STEM_LETTERS, ends - starts)] = _ANY
+        return cls(places, row, vocabulary, stems)
+
+    def bigrams(self, numbers: np.ndarray) -> np.ndarray:
+        """The key of each word with the one before it, given the `numbers` of the vocabulary."""
+        own = numbers[self.places]
+        return np.where(np.diff(self.row, prepend=-1) != 0, _START, np.roll(own, 1)) << 32 | own
+
+    def use_keys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the shortest stems up to the words: their keys, and which words have one."""
+        shorter = np.full(len(self.vocabulary), _ANY)
+        for numbers in [*self.stems, self.vocabulary]:
+            present = numbers != _ANY
+            yield ~(shorter << 32 | numbers)[present], present
+            shorter = np.where(present, numbers, shorter)
 
 
 def count_ngrams(texts: Sequence[str], positive: np.ndarray) -> list[np.ndarray]:
-    """Keys of bigrams and of their totals, with the count in all texts and in positive ones."""
-    pairs, row = bigrams(texts)
+    """Keys of bigrams, words, stems and totals, with the count in all texts and positive ones."""
+    words = NumberedWords.of(texts)
+    pairs, row = distinct_by_row(words.bigrams(words.vocabulary), words.row)
+    weights = np.stack([np.ones(len(texts)), positive])
+    last_word = pd.Index(words.vocabulary).get_indexer(pairs & _LOW)
+    uses = np.stack([np.bincount(last_word, own) for own in weights[:, row]])
     events = [
-        (pairs, row),
-        (pairs & _LOW, row),
-        (pairs & ~_LOW, row),
-        (np.full(len(row), ALL_BIGRAMS), row),
-        (np.full(len(texts), ALL_TEXTS), np.arange(len(texts))),
+        (pairs, weights[:, row]),
+        (pairs & ~_LOW, weights[:, row]),
+        *((keys, uses[:, present]) for keys, present in words.use_keys()),
+        (np.full(len(words.vocabulary), ALL_BIGRAMS), uses),
+        (np.full(len(texts), ALL_TEXTS), weights),
     ]
-    keys, rows = map(np.concatenate, zip(*events))
+    keys, amounts = map(np.hstack, zip(*events))
     codes, distinct = pd.factorize(keys)
-    in_positive = np.bincount(codes[positive[rows]], minlength=len(distinct))
-    return [distinct, np.bincount(codes), in_positive]
+    return [distinct, *(np.bincount(codes, own).astype(np.int64) for own in amounts)]
+
+
+@dataclass(frozen=True)
+class Passages:
+    """Each passage's text, its positive less its negative log-likelihood, and its bigrams."""
+
+    row: np.ndarray
+    log_ratio: np.ndarray
+    length: np.ndarray
+
+    def overlapped(self) -> Passages:
+        """Each passage joined with the next of its text. A text's only passage stays as it is."""
+        continued = np.diff(self.row, append=-1) == 0
+        wanted = continued | (np.diff(self.row, prepend=-1) != 0)
+        joined = (own + np.roll(own, -1) * continued for own in (self.log_ratio, self.length))
+        return Passages(self.row[wanted], *(own[wanted] for own in joined))
 
 
 @dataclass(frozen=True)
@@ -79,23 +132,27 @@ class ClassModels:
             return np.array([found["positive"], found["total"]], float)
 
         keys = counts.index.to_numpy(np.int64)
+        links, keys = ~keys[keys < 0], keys[keys >= 0]
         pairs = keys[(keys >> 32 >= _START) & (keys & _LOW != _ANY)]
-        known = np.setdiff1d(np.concatenate([keys >> 32, keys & _LOW]), [_ANY, _TEXTS])
+        known = np.setdiff1d(np.hstack([keys >> 32, keys & _LOW, links & _LOW]), [_ANY, _TEXTS])
         words, slots = pd.Index(known), np.append(known, -1)
         context, word = words.get_indexer(pairs >> 32), words.get_indexer(pairs & _LOW)
 
         def by(place: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(place, amounts, len(slots))
+            return np.bincount(place % len(slots), amounts, len(slots))
 
         (positive_pairs, positive_texts), (all_pairs, all_texts) = look_up([ALL_BIGRAMS, ALL_TEXTS])
+        linked, stem = words.get_indexer(links & _LOW), np.full(len(known), -1)
+        stem[linked] = words.get_indexer(links >> 32)
+        positive_uses, uses = (by(linked, amounts) for amounts in look_up(~links))
         overall = (positive_pairs + 0.5) / (all_pairs + 1)
-        positive_uses, uses = look_up(slots)
-        word_share = _divide(positive_uses, uses, np.full(len(slots), overall))
+        word_share = _divide_by_stems(positive_uses, uses, stem, overall)
         pair_positive, pair_total = look_up(pairs)
         discounted = pair_total - discount
 
-        uses[-1] = all_pairs - uses.sum()
-        backoff = word_share * np.maximum(uses - by(word, discounted), discount)
+        uses[-1] = all_pairs
+        continuations = uses - by(stem, uses[:-1]) - by(word, discounted)
+        backoff = word_share * np.maximum(continuations, discount)
         backoff /= backoff.sum(axis=1, keepdims=True)
 
         predicted = word_share[:, context] * backoff[:, word]
@@ -113,12 +170,38 @@ class ClassModels:
         lower = self.backoff_weight.take(context, axis=1) * self.backoff.take(word, axis=1)
         return self.direct.take(self.pairs.get_indexer(pairs), axis=1) + lower
 
-    def log_ratios(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's positive less its negative log-likelihood, and its number of bigrams."""
-        pairs, row = bigrams(texts)
+    def passages(self, texts: Sequence[str], most_words: int) -> Passages:
+        """Cut each text into equal passages, at least one, and weigh their distinct bigrams."""
+        words = NumberedWords.of(texts)
+        numbers = words.vocabulary
+        for stems in words.stems[::-1]:
+            unknown = self.words.get_indexer(numbers) < 0
+            numbers = np.where(unknown & (self.words.get_indexer(stems) >= 0), stems, numbers)
+
+        lengths = np.bincount(words.row, minlength=len(texts))
+        parts = np.maximum(-(-lengths // most_words), 1)
+        part = ranges(np.zeros_like(lengths), lengths) * parts[words.row] // lengths[words.row]
+        pairs, passage = distinct_by_row(words.bigrams(numbers), offsets(parts)[words.row] + part)
         negative, positive = self.probabilities(pairs)
-        ratios = np.bincount(row, np.log(positive / negative), len(texts))
-        return ratios, np.bincount(row, minlength=len(texts))
+        row = np.repeat(np.arange(len(texts)), parts)
+        ratios = np.bincount(passage, np.log(positive / negative), len(row))
+        return Passages(row, ratios, np.bincount(passage, minlength=len(row)))
+
+
+def _numbers(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum(hashes >> 33, _START + 1).astype(np.int64)
+
+
+def _divide_by_stems(
+    positive: np.ndarray, total: np.ndarray, stem: np.ndarray, overall: float
+) -> np.ndarray:
+    """Divide the shortest stems first, so that each predicts the longer ones and their words."""
+    share = np.full(len(total), overall)
+    level = np.flatnonzero(stem < 0)
+    while len(level):
+        share[level] = _divide(positive[level], total[level], share[stem[level]])[1]
+        level = np.flatnonzero(np.isin(stem, level))
+    return np.stack([1 - share, share])
 
 
 def _divide(positive: np.ndarray, total: np.ndarray, predicted: np.ndarray) -> np.ndarray:

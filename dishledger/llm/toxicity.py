@@ -11,7 +11,7 @@ from dishledger.llm.batches import map_batches, texts_of
 from dishledger.llm.kneser_ney import ALL_BIGRAMS, ClassModels, count_ngrams
 from dishledger.llm.steps import settle
 
-# A text weighs as if it had at most this many bigrams, however long it is.
+# A passage weighs as if it had at most this many bigrams, however long it is.
 _NORMAL_LENGTH = 250
 _HASH_RANGE = 1 << 40
 
@@ -29,7 +29,8 @@ def fit_toxicity(
     Up to `max_examples` labels are used, chosen by a hash of the id. That bound lets them be
     broadcast, so no text has to be shuffled to meet one. Spark counts the n-grams of the whole
     texts. Those seen once, or with less than `min_frequency` of all, enter the model through its
-    backoff counts; so it stores at most `1 / min_frequency` bigrams and as many words and contexts.
+    backoff counts. So it stores at most `1 / min_frequency` bigrams, and as many words, contexts
+    and stems of each length.
 
     Null ids, labels and texts are ignored. An id that is labelled both ways is toxic, and of
     several ids with one text only the least counts. Without examples, no text is toxic.
@@ -64,19 +65,25 @@ def fit_toxicity(
     return ClassModels.estimate(frequent.toArrow().to_pandas(), discount)
 
 
-def score_toxicity(docs: DataFrame, models: ClassModels) -> DataFrame:
+def score_toxicity(docs: DataFrame, models: ClassModels, *, passage_words: int = 500) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, and `predicted`: 1 from a score of one half.
 
-    `log_ratio` is the toxic less the ordinary log-likelihood for each distinct bigram of the whole
-    text. The score starts from the share of toxic examples, which a null or empty text gets, and
-    moves with that mean. Every row is scored from its text alone, also a repeated one or one
-    without an id.
+    The whole text is read in passages of at most `passage_words`, which overlap by half. Each gets
+    the ratio of its toxic to its ordinary likelihood, normalised by its length. The text's odds are
+    those of the examples times the mean ratio, so a toxic passage shows in a long harmless text.
+    `log_ratio` is the toxic less the ordinary log-likelihood for each bigram of the whole text.
+
+    A null or empty text scores the share of toxic examples. Every row is scored from its text
+    alone, also a repeated one or one without an id.
     """
 
     def score(batch: pa.RecordBatch) -> list:
-        ratios, lengths = models.log_ratios(texts_of(batch))
-        log_odds = models.prior_log_odds + ratios * _NORMAL_LENGTH / (lengths + _NORMAL_LENGTH)
-        scores = np.exp(-np.logaddexp(0, -log_odds))
+        passages = models.passages(texts_of(batch), (passage_words + 1) // 2).overlapped()
+        _, firsts, counts = np.unique(passages.row, return_index=True, return_counts=True)
+        normalised = passages.log_ratio * _NORMAL_LENGTH / (passages.length + _NORMAL_LENGTH)
+        evidence = np.logaddexp.reduceat(normalised, firsts) - np.log(counts)
+        scores = np.exp(-np.logaddexp(0, -models.prior_log_odds - evidence))
+        ratios, lengths = np.add.reduceat([passages.log_ratio, passages.length], firsts, axis=1)
         return [batch["doc_id"], scores, np.int32(scores >= 0.5), ratios / np.maximum(lengths, 1)]
 
     schema = "doc_id long, score double, predicted int, log_ratio double"

@@ -99,6 +99,12 @@ def count_words(texts: Sequence[str], spelling: Spelling) -> np.ndarray:
     return np.diff(np.searchsorted(starts, text_starts))
 
 
+def stem_hashes(words: Sequence[str], spelling: Spelling, lengths: Sequence[int]) -> np.ndarray:
+    """For each of the `lengths`, a row with the hash of so many first letters of each word."""
+    points, _, starts, ends = _locate(words, spelling)
+    return mix(_span_hashes(points, starts, np.minimum(np.add.outer(lengths, starts), ends)))
+
+
 def distinct_by_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values, ascending, and their rows. `row` must be sorted."""
     values = values.copy()

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from dishledger.llm.kneser_ney import bigrams
+from dishledger.llm.kneser_ney import NumberedWords
 from dishledger.llm.toxicity import fit_toxicity, score_toxicity
 from tests.comparing import rows
 from tests.llm.corpus import table, words
@@ -48,10 +48,10 @@ def test_held_out_texts_are_told_apart(examples, models):
 
 @pytest.mark.parametrize("context", ["wet", "baba", "grubnik", "unheard"])
 def test_each_model_is_a_distribution_after_any_word(models, context):
-    (number,), _ = bigrams([context])
+    (number,) = NumberedWords.of([context]).vocabulary
     any_unknown_word = 2**31 - 1
     following = np.append(models.words, any_unknown_word)
-    totals = models.probabilities((number & 0xFFFFFFFF) << 32 | following).sum(axis=1)
+    totals = models.probabilities(number << 32 | following).sum(axis=1)
     assert totals == pytest.approx([1, 1])
 
 
@@ -63,6 +63,21 @@ def test_order_counts_but_neither_length_nor_copied_examples_do(spark, models):
     assert [flag for _, flag in rows(scored, "doc_id", "predicted")] == [1, 0, 0, 1, 0]
 
 
+def test_a_toxic_passage_shows_anywhere_in_a_long_harmless_text(spark, models):
+    rng = Random(3)
+    outburst, calm = write(rng, True, 200), write(rng, False, 20_000)
+    texts = [f"{outburst} {calm}", f"{calm} {outburst} {calm}", f"{calm} {outburst}", calm]
+    scored = score_toxicity(table(spark, enumerate(texts)), models)
+    assert [flag for _, flag in rows(scored, "doc_id", "predicted")] == [1, 1, 1, 0]
+    assert scored.where("log_ratio >= 0").isEmpty()
+
+
+def test_an_unseen_word_counts_like_its_stem(spark, models):
+    texts = ["baba grubniks cedi", "baba SNARFLING cedi", "baba unheard cedi", "baba cedixx cedi"]
+    scored = score_toxicity(table(spark, enumerate(texts)), models)
+    assert [flag for _, flag in rows(scored, "doc_id", "predicted")] == [1, 1, 0, 0]
+
+
 def test_texts_without_words_score_the_share_of_toxic_examples(spark, models):
     scored = score_toxicity(table(spark, [(1, None), (1, None), (None, ""), (2, "?!")]), models)
     assert rows(scored, "score", "predicted") == [(pytest.approx(0.2, abs=0.01), 0)] * 4
@@ -73,7 +88,9 @@ def test_the_sample_and_the_model_keep_to_their_bounds(examples):
     assert 0 < len(fit_toxicity(*examples, min_frequency=1e-3).pairs) <= 1000
 
 
-def test_without_examples_nothing_is_toxic(spark):
-    models = fit_toxicity(table(spark, []), table(spark, [], LABELS))
+@pytest.mark.parametrize("texts", [[], ["", "?!"]])
+def test_without_examples_nothing_is_toxic(spark, texts):
+    labels = table(spark, [(key, key) for key in range(len(texts))], LABELS)
+    models = fit_toxicity(table(spark, enumerate(texts)), labels)
     assert rows(score_toxicity(table(spark, []), models)) == []
     assert rows(score_toxicity(table(spark, [(1, "grubnik")]), models), "predicted") == [(0,)]
