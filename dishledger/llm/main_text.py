@@ -24,9 +24,13 @@ _SEPARATOR = " > "
 _DECAY = 1 / 3
 # The places on a page's ballot.
 _CHOICES = 3
+# The most bytes that a host and its path may take in a broadcast.
+_BROADCAST_ROW_BYTES = 1024
 
 
-def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, paths: DataFrame | None = None, *, busy_hosts: int = 50_000
+) -> DataFrame:
     """Each page's `page_id`, `url`, main `text`, and the `path` at which that was found.
 
     The text is taken from the host's row in `paths`, by default the `host_paths` of these pages. A
@@ -35,6 +39,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     inside the article. Character references are decoded, white space in a block becomes one space,
     and blocks are joined by line breaks.
 
+    The paths of the `busy_hosts` with the most pages are broadcast, so those pages stay where they
+    are. Only the others are shuffled to meet their path, and none of their hosts can be hot.
+
     Pages of any size are read whole. A page whose `html` is null or holds no article has an empty
     text. Every row is answered, also a repeated one or one without an id or URL.
     """
@@ -45,7 +52,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     paths = pin(host_paths(pages)) if paths is None else paths
     hosted = pages.select("page_id", "url", F.col("html").alias("text"), _host())
-    guided = lookup(hosted, paths.select("host", "path"), "host")
+    guided = _with_paths(hosted, paths.select("host", "path"), busy_hosts)
     return map_batches(guided, extract, "page_id long, url string, text string, path string")
 
 
@@ -78,6 +85,16 @@ def host_paths(pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_paths(pages: DataFrame, paths: DataFrame, busy_hosts: int) -> DataFrame:
+    """Give each page its host's `path`. Pages without a host count as one host that has none."""
+    pages = pages.fillna("", "host")
+    sized = lookup(pages.groupBy("host").count(), paths, "host")
+    small = sized.where(F.octet_length(F.concat_ws("", "host", "path")) <= _BROADCAST_ROW_BYTES)
+    busy = F.broadcast(pin(small.orderBy(F.desc("count"), "host").limit(busy_hosts).drop("count")))
+    others = lookup(pages.join(busy, "host", "left_anti"), paths, "host")
+    return pages.join(busy, "host").unionByName(others)
+
+
 def _host() -> Column:
     name = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
     return F.nullif(F.lower(name), F.lit("")).alias("host")

@@ -3,6 +3,8 @@
 from html import escape
 from random import Random
 
+import pytest
+
 from dishledger.llm.main_text import extract_main_text, host_paths
 from tests.comparing import rows
 from tests.llm.corpus import prose, table
@@ -32,8 +34,8 @@ TEMPLATES = {
 }
 
 
-def extracted(spark, pages):
-    return dict(rows(extract_main_text(table(spark, pages, SCHEMA)), "page_id", "text"))
+def extracted(spark, pages, **options):
+    return dict(rows(extract_main_text(table(spark, pages, SCHEMA), **options), "page_id", "text"))
 
 
 def test_articles_come_back_from_every_template(spark):
@@ -51,7 +53,8 @@ def test_articles_come_back_from_every_template(spark):
     assert extracted(spark, pages) == expected
 
 
-def test_the_host_outvotes_a_misleading_page_and_a_standing_notice(spark):
+@pytest.mark.parametrize("busy_hosts", [0, 1, 9])
+def test_the_host_outvotes_a_misleading_page_and_a_standing_notice(spark, busy_hosts):
     rng = Random(2)
     articles = ["Brief.", "", *[prose(rng, 60) for _ in range(8)]]
     remarks, standing = [prose(rng, 300), *[prose(rng, 10) for _ in range(9)]], prose(rng, 200)
@@ -70,10 +73,27 @@ def test_the_host_outvotes_a_misleading_page_and_a_standing_notice(spark):
     ]
     other_layout = (10, "http://news.invalid/", "<main>Its own</main>")
     without_host = (11, None, pages[0][2])
-    found = extracted(spark, [*pages, other_layout, without_host])
+    found = extracted(spark, [*pages, other_layout, without_host], busy_hosts=busy_hosts)
     assert list(found.values()) == [*articles, "Its own", remarks[0]]
 
 
+def test_pages_of_busy_hosts_stay_spread_and_every_page_is_answered_once(spark):
+    pages = spark.range(0, 600, numPartitions=6).selectExpr(
+        "id as page_id",
+        "case id % 3 when 0 then '//hot.invalid' when 1 then '//' || id || '.invalid' end as url",
+        "'<main>page ' || id as html",
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = extract_main_text(pages, busy_hosts=2)
+        placed = rows(found.selectExpr("page_id", "text", "spark_partition_id() as task"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [row[:2] for row in placed] == [(key, f"page {key}") for key in range(600)]
+    for hot in (0, 2):
+        assert len({task for key, _, task in placed if key % 3 == hot}) == 6
+
+
 def test_odd_and_broken_pages_have_a_defined_text(spark):
     expected = {
         None: "",
