@@ -31,10 +31,11 @@ class LeakRule:
     """What counts as a leak, and how it is looked for.
 
     Every window of about an item's size, at every word of every document, gets a SimHash of its
-    word pairs. All windows within `radius` bits of the item's are candidates, so a verbatim copy is
-    always found and a lightly edited one nearly always. A candidate is a leak if the cosine of the
-    two vectors of `shingle_words`-word shingles, in which a shingle weighs as much as its letters,
-    reaches `threshold`.
+    word pairs. All windows within `radius` bits of the item's are candidates: a verbatim copy
+    always, and a lightly edited one nearly always. A candidate is a leak if the cosine of the two
+    vectors of `shingle_words`-word shingles, in which a shingle weighs as much as its letters,
+    reaches `threshold`. One edit spoils `shingle_words` shingles, which by default can hide an item
+    of under 30 words. Use shingles of two words where edited copies of short items matter.
 
     Items with fewer than `min_words` words match nothing, since any corpus holds such phrases by
     chance. The benchmark goes to the executors in blocks of `block_chars` plus at most one item.

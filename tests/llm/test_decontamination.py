@@ -70,6 +70,17 @@ def test_light_edits_are_caught_and_mere_likeness_is_not(spark):
     assert all(key == item and 0.8 <= similarity < 1 for key, item, *_, similarity in found)
 
 
+def test_shorter_shingles_catch_edited_copies_of_short_items(spark):
+    rng = Random(5)
+    items = [prose(rng, 20).split() for _ in range(100)]
+    copies = [" ".join([prose(rng, 40), *item[:10], "changed", *item[11:]]) for item in items]
+    docs = table(spark, enumerate(copies))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    assert rows(find_leaks(docs, benchmark)) == []
+    found = rows(find_leaks(docs, benchmark, LeakRule(shingle_words=2)), "doc_id", "item_id")
+    assert len(found) >= 75 and all(key == item for key, item in found)
+
+
 def test_odd_rows_and_short_items_contaminate_nothing(spark):
     item = prose(Random(3), 20)
     benchmark = table(spark, [(None, item), (2, None), (3, ""), (4, "yes or no")], ITEMS)
