@@ -5,11 +5,11 @@ For class c, with d the discount and s the part of an expression's pooled count
     P(w | v, c)  is proportional to  s(v w) * (count(v w) - d)  +  s(v) * unclaimed(v) * B(w | c)
     B(w | c)     is proportional to  s(w) * continuations(w)
 
-A word's continuations are d for each stored bigram that ends in it, plus its uses in bigrams too
-rare to store. An expression is divided as its observed counts suggest only as far as the evidence
+A word's continuations are d for each stored bigram that ends in it, plus its uses in bigrams seen
+only once. An expression is divided as its observed counts suggest only as far as the evidence
 goes. Otherwise it is divided as the backoff predicts, so that it favours neither class.
 
-A bigram backs off to its word, and a word to ever shorter stems. A word that is too rare to store
+A bigram backs off to its word, and a word to ever shorter stems. A word seen at most once
 is read as its longest stored stem, so an unseen form of an insult counts like the forms seen.
 """
 
@@ -17,22 +17,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from dishledger.llm.batches import offsets, ranges
 from dishledger.llm.words import Words, distinct_by_row, letters_and_digits, stem_hashes
 
 # An n-gram is two 32-bit word numbers in one key. The first three numbers are not words: they make
-# the keys of totals, such as (v, _ANY) for all bigrams that begin with v, and mark a text's start.
+# the keys of totals, such as (v, ANY) for all bigrams that begin with v, and mark a text's start.
 # The uses of a word or stem have a negative key: the complement of (its next shorter stem, itself).
-_ANY, _TEXTS, _START = range(3)
-_LOW = 0xFFFFFFFF
-ALL_BIGRAMS, ALL_TEXTS = _ANY << 32 | _ANY, _TEXTS << 32 | _ANY
+ANY, _TEXTS, START = range(3)
+LOW = 0xFFFFFFFF
+ALL_BIGRAMS, ALL_TEXTS = ANY << 32 | ANY, _TEXTS << 32 | ANY
+
+PASSAGE_COLUMNS = """log_ratio double, length long,
+    pending array<int>, words array<long>, pairs array<long>"""
 
 _STEM_LETTERS = (3, 5, 7)
+STEMS = len(_STEM_LETTERS)
+# A word is read as itself or as one of its stems.
+_READINGS = STEMS + 1
 # The share of expressions expected to tell the classes apart.
 _TELLING = 0.01
 # How closely the others follow the predicted division. Languages and topics make them stray.
@@ -46,7 +53,7 @@ class NumberedWords:
     places: np.ndarray
     row: np.ndarray
     vocabulary: np.ndarray
-    # For each length of stem, its number in each word of the vocabulary, or `_ANY` if too short.
+    # For each length of stem, its number in each word of the vocabulary, or `ANY` if too short.
     stems: np.ndarray
 
     @classmethod
@@ -59,19 +66,19 @@ class NumberedWords:
         starts, ends = words.starts[first], words.ends[first]
         spelt = [texts[own][start:end] for own, start, end in zip(row[first], starts, ends)]
         stems = _numbers(stem_hashes(spelt, letters_and_digits, _STEM_LETTERS))
-        stems[np.greater.outer(_STEM_LETTERS, ends - starts)] = _ANY
+        stems[np.greater.outer(_STEM_LETTERS, ends - starts)] = ANY
         return cls(places, row, vocabulary, stems)
 
     def bigrams(self, numbers: np.ndarray) -> np.ndarray:
         """The key of each word with the one before it, given the `numbers` of the vocabulary."""
         own = numbers[self.places]
-        return np.where(np.diff(self.row, prepend=-1) != 0, _START, np.roll(own, 1)) << 32 | own
+        return np.where(np.diff(self.row, prepend=-1) != 0, START, np.roll(own, 1)) << 32 | own
 
     def use_keys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From the shortest stems up to the words: their keys, and which words have one."""
-        shorter = np.full(len(self.vocabulary), _ANY)
+        shorter = np.full(len(self.vocabulary), ANY)
         for numbers in [*self.stems, self.vocabulary]:
-            present = numbers != _ANY
+            present = numbers != ANY
             yield ~(shorter << 32 | numbers)[present], present
             shorter = np.where(present, numbers, shorter)
 
@@ -81,11 +88,11 @@ def count_ngrams(texts: Sequence[str], positive: np.ndarray) -> list[np.ndarray]
     words = NumberedWords.of(texts)
     pairs, row = distinct_by_row(words.bigrams(words.vocabulary), words.row)
     weights = np.stack([np.ones(len(texts)), positive])
-    last_word = pd.Index(words.vocabulary).get_indexer(pairs & _LOW)
+    last_word = pd.Index(words.vocabulary).get_indexer(pairs & LOW)
     uses = np.stack([np.bincount(last_word, own) for own in weights[:, row]])
     events = [
         (pairs, weights[:, row]),
-        (pairs & ~_LOW, weights[:, row]),
+        (pairs & ~LOW, weights[:, row]),
         *((keys, uses[:, present]) for keys, present in words.use_keys()),
         (np.full(len(words.vocabulary), ALL_BIGRAMS), uses),
         (np.full(len(texts), ALL_TEXTS), weights),
@@ -111,100 +118,105 @@ class Passages:
         return Passages(self.row[wanted], *(own[wanted] for own in joined))
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of one hash, the remainder. A full one costs lookups but loses no key."""
+
+    bits: np.ndarray
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """True for each key that was entered, and for some others."""
+        slots = keys % (64 * len(self.bits) - 1)
+        return self.bits[slots >> 6] >> (slots & 63) & 1 == 1
+
+
 @dataclass(frozen=True)
 class ClassModels:
-    """Arrays have a row for each class, negative first, and a last column for what is unknown."""
+    """The part of the models that a task holds in memory.
+
+    Arrays have a row for each class, negative first, and a last column for what is unknown.
+    """
 
     words: pd.Index
     pairs: pd.Index
     direct: np.ndarray
     backoff_weight: np.ndarray
     backoff: np.ndarray
-    prior_log_odds: float
-
-    @classmethod
-    def estimate(cls, counts: pd.DataFrame, discount: float) -> ClassModels:
-        """Build both models from the summed `count_ngrams`: `key`, `total` and `positive`."""
-        counts = counts.set_index("key").sort_index()
-
-        def look_up(keys) -> np.ndarray:
-            found = counts.reindex(keys, fill_value=0)
-            return np.array([found["positive"], found["total"]], float)
-
-        keys = counts.index.to_numpy(np.int64)
-        links, keys = ~keys[keys < 0], keys[keys >= 0]
-        pairs = keys[(keys >> 32 >= _START) & (keys & _LOW != _ANY)]
-        known = np.setdiff1d(np.hstack([keys >> 32, keys & _LOW, links & _LOW]), [_ANY, _TEXTS])
-        words, slots = pd.Index(known), np.append(known, -1)
-        context, word = words.get_indexer(pairs >> 32), words.get_indexer(pairs & _LOW)
-
-        def by(place: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(place % len(slots), amounts, len(slots))
-
-        (positive_pairs, positive_texts), (all_pairs, all_texts) = look_up([ALL_BIGRAMS, ALL_TEXTS])
-        linked, stem = words.get_indexer(links & _LOW), np.full(len(known), -1)
-        stem[linked] = words.get_indexer(links >> 32)
-        positive_uses, uses = (by(linked, amounts) for amounts in look_up(~links))
-        overall = (positive_pairs + 0.5) / (all_pairs + 1)
-        word_share = _divide_by_stems(positive_uses, uses, stem, overall)
-        pair_positive, pair_total = look_up(pairs)
-        discounted = pair_total - discount
-
-        uses[-1] = all_pairs
-        continuations = uses - by(stem, uses[:-1]) - by(word, discounted)
-        backoff = word_share * np.maximum(continuations, discount)
-        backoff /= backoff.sum(axis=1, keepdims=True)
-
-        predicted = word_share[:, context] * backoff[:, word]
-        claimed = discounted * _divide(pair_positive, pair_total, predicted[1] / predicted.sum(0))
-        pooled_unclaimed = look_up(slots << 32)[1] - by(context, discounted)
-        unclaimed = word_share * np.maximum(pooled_unclaimed, discount)
-        mass = unclaimed + np.stack([by(context, own) for own in claimed])
-        direct = np.pad(claimed / mass[:, context], [(0, 0), (0, 1)])
-        prior = math.log((positive_texts + 0.5) / (all_texts - positive_texts + 1))
-        return cls(words, pd.Index(pairs), direct, unclaimed / mass, backoff, prior)
 
     def probabilities(self, pairs: np.ndarray) -> np.ndarray:
         """For each class, the probability of each bigram's word after its context."""
-        context, word = self.words.get_indexer(pairs >> 32), self.words.get_indexer(pairs & _LOW)
+        context, word = self.words.get_indexer(pairs >> 32), self.words.get_indexer(pairs & LOW)
         lower = self.backoff_weight.take(context, axis=1) * self.backoff.take(word, axis=1)
         return self.direct.take(self.pairs.get_indexer(pairs), axis=1) + lower
 
-    def passages(self, texts: Sequence[str], most_words: int) -> Passages:
-        """Cut each text into equal passages, at least one, and weigh their distinct bigrams."""
-        words = NumberedWords.of(texts)
-        numbers = words.vocabulary
-        for stems in words.stems[::-1]:
-            unknown = self.words.get_indexer(numbers) < 0
-            numbers = np.where(unknown & (self.words.get_indexer(stems) >= 0), stems, numbers)
+    def passages(
+        self, texts: Sequence[str], most_words: int, rare_words: KeyFilter, rare_pairs: KeyFilter
+    ) -> list:
+        """Cut each text into equal passages, at least one: their rows and `PASSAGE_COLUMNS`.
 
+        Distinct bigrams of words that can be read here are weighed. The others stay `pending`, as
+        the numbers of both words and their stems. `words` and `pairs` list what to look up.
+        """
+        words = NumberedWords.of(texts)
         lengths = np.bincount(words.row, minlength=len(texts))
         parts = np.maximum(-(-lengths // most_words), 1)
         part = ranges(np.zeros_like(lengths), lengths) * parts[words.row] // lengths[words.row]
-        pairs, passage = distinct_by_row(words.bigrams(numbers), offsets(parts)[words.row] + part)
+        passage, row = offsets(parts)[words.row] + part, np.repeat(np.arange(len(texts)), parts)
+
+        def listed(values: np.ndarray, owner: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(offsets(np.bincount(owner, minlength=len(row))), values)
+
+        def wanted(keys: np.ndarray, owner: np.ndarray, here: pd.Index, rare: KeyFilter):
+            maybe = np.flatnonzero(rare.may_hold(keys))
+            absent = maybe[here.get_indexer(keys[maybe]) < 0]
+            return listed(*distinct_by_row(keys[absent], owner[absent]))
+
+        readings = np.vstack([words.vocabulary, words.stems[::-1]]).T
+        readings = np.vstack([readings, np.full(_READINGS, START)])
+        held = self.words.get_indexer(readings.ravel()).reshape(readings.shape) >= 0
+        numbers = readings[np.arange(len(readings)), held.argmax(axis=1)]
+        stored = rare_words.may_hold(readings) & ~held & (readings != ANY)
+        doubtful = ~held[:, 0] & stored.any(axis=1)
+        # Words that may yet be read as the same stem wait together, so a bigram counts only once.
+        clear = ~np.isin(numbers, numbers[doubtful])
+        before = np.where(np.diff(words.row, prepend=-1) != 0, -1, np.roll(words.places, 1))
+        ready = clear[before] & clear[words.places]
+        pending = np.hstack([readings[before[~ready]], readings[words.places[~ready]]]).ravel()
+        waiting = np.repeat(passage[~ready], 2 * _READINGS)
+        return [
+            row,
+            *self._weigh(words.bigrams(numbers)[ready], passage[ready], len(row)),
+            listed(pending, waiting),
+            wanted(pending, waiting, self.words, rare_words),
+            wanted(words.bigrams(words.vocabulary), passage, self.pairs, rare_pairs),
+        ]
+
+    def weigh_pending(self, pending: pa.ListArray, found: ClassModels) -> list[np.ndarray]:
+        """What each passage's log ratio and length gain, given the words that were `found`."""
+        numbers = pending.flatten().to_numpy().astype(np.int64)
+        own = np.setdiff1d(self.words.get_indexer(numbers), [-1])
+        both = replace(
+            found,
+            words=pd.Index(np.append(self.words[own], found.words)),
+            backoff_weight=np.hstack([self.backoff_weight[:, own], found.backoff_weight]),
+            backoff=np.hstack([self.backoff[:, own], found.backoff]),
+        )
+        longest = (both.words.get_indexer(numbers) >= 0).reshape(-1, _READINGS).argmax(axis=1)
+        read = numbers[np.arange(len(longest)) * _READINGS + longest]
+        passage = np.repeat(np.arange(len(pending)), pending.value_lengths())[:: 2 * _READINGS]
+        return both._weigh(read[::2] << 32 | read[1::2], passage, len(pending))
+
+    def _weigh(self, pairs: np.ndarray, passage: np.ndarray, passages: int) -> list[np.ndarray]:
+        pairs, passage = distinct_by_row(pairs, passage)
         negative, positive = self.probabilities(pairs)
-        row = np.repeat(np.arange(len(texts)), parts)
-        ratios = np.bincount(passage, np.log(positive / negative), len(row))
-        return Passages(row, ratios, np.bincount(passage, minlength=len(row)))
+        return [np.bincount(passage, own, passages) for own in (np.log(positive / negative), None)]
 
 
 def _numbers(hashes: np.ndarray) -> np.ndarray:
-    return np.maximum(hashes >> 33, _START + 1).astype(np.int64)
-
-
-def _divide_by_stems(
-    positive: np.ndarray, total: np.ndarray, stem: np.ndarray, overall: float
-) -> np.ndarray:
-    """Divide the shortest stems first, so that each predicts the longer ones and their words."""
-    share = np.full(len(total), overall)
-    level = np.flatnonzero(stem < 0)
-    while len(level):
-        share[level] = _divide(positive[level], total[level], share[stem[level]])[1]
-        level = np.flatnonzero(np.isin(stem, level))
-    return np.stack([1 - share, share])
+    return np.maximum(hashes >> 33, START + 1).astype(np.int64)
 
 
-def _divide(positive: np.ndarray, total: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+def divide(positive: np.ndarray, total: np.ndarray, predicted: np.ndarray) -> np.ndarray:
     """Each class's share of pooled counts: observed if the expression tells, else as predicted."""
     log_gamma = np.vectorize(math.lgamma, otypes=[float])
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from dishledger.llm.batches import prepare_executors
 from dishledger.operators.joins import lookup
-from dishledger.scratch import pin
+from dishledger.scratch import pin, short_lived_scratch
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,6 +31,15 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what a block settles when it ends. The function given settles rows that outlast it."""
+    prepare_executors(spark)
+    outside = copy_context()
+    with short_lived_scratch(spark):
+        yield partial(outside.run, settle)
+
+
 def attach(texts: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join texts with `notes` that have one short row for each key.
 

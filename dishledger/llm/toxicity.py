@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.llm.batches import map_batches, texts_of
-from dishledger.llm.kneser_ney import ALL_BIGRAMS, ClassModels, count_ngrams
-from dishledger.llm.steps import settle
+from dishledger.llm.kneser_ney import PASSAGE_COLUMNS, Passages, count_ngrams
+from dishledger.llm.model_tables import StoredModels, estimate, key_filter, word_models
+from dishledger.llm.steps import attach, passing_steps, settle
 
 # A passage weighs as if it had at most this many bigrams, however long it is.
 _NORMAL_LENGTH = 250
@@ -23,14 +26,15 @@ def fit_toxicity(
     max_examples: int = 1_000_000,
     min_frequency: float = 1e-6,
     discount: float = 0.75,
-) -> ClassModels:
+) -> StoredModels:
     """Learn from the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
     Up to `max_examples` labels are used, chosen by a hash of the id. That bound lets them be
     broadcast, so no text has to be shuffled to meet one. Spark counts the n-grams of the whole
-    texts. Those seen once, or with less than `min_frequency` of all, enter the model through its
-    backoff counts. So it stores at most `1 / min_frequency` bigrams, and as many words, contexts
-    and stems of each length.
+    texts. All that are seen twice are stored, whatever the size of the input; those seen once enter
+    the model through its backoff counts. Up to `1 / min_frequency` of the most frequent bigrams,
+    and as many words and stems, are held in memory. The rest stay in tables and are joined, so
+    `min_frequency` changes no score.
 
     Null ids, labels and texts are ignored. An id that is labelled both ways is toxic, and of
     several ids with one text only the least counts. Without examples, no text is toxic.
@@ -59,13 +63,13 @@ def fit_toxicity(
         text_bytes=2 << 20,
     )
     summed = partial.groupBy("key").agg(*[F.sum(n).alias(n) for n in ("total", "positive")])
-    counts = settle(summed.where("total > 1"))
-    all_bigrams = counts.where(F.col("key") == ALL_BIGRAMS).select("total").scalar()
-    frequent = counts.where(F.col("total") >= all_bigrams * min_frequency)
-    return ClassModels.estimate(frequent.toArrow().to_pandas(), discount)
+    with passing_steps(docs.sparkSession) as keep:
+        models = estimate(settle(summed.where("total > 1")), discount, min_frequency)
+        words, pairs = keep(models.rare_words), keep(models.rare_pairs)
+    return replace(models, rare_words=words, rare_pairs=pairs)
 
 
-def score_toxicity(docs: DataFrame, models: ClassModels, *, passage_words: int = 500) -> DataFrame:
+def score_toxicity(docs: DataFrame, models: StoredModels, *, passage_words: int = 500) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, and `predicted`: 1 from a score of one half.
 
     The whole text is read in passages of at most `passage_words`, which overlap by half. Each gets
@@ -76,15 +80,57 @@ def score_toxicity(docs: DataFrame, models: ClassModels, *, passage_words: int =
     A null or empty text scores the share of toxic examples. Every row is scored from its text
     alone, also a repeated one or one without an id.
     """
+    prior_log_odds = models.prior_log_odds
 
     def score(batch: pa.RecordBatch) -> list:
-        passages = models.passages(texts_of(batch), (passage_words + 1) // 2).overlapped()
+        row = np.repeat(np.arange(batch.num_rows), batch["passages"].value_lengths())
+        _, *weighed = (own.to_numpy() for own in batch["passages"].flatten().flatten())
+        passages = Passages(row, *weighed).overlapped()
         _, firsts, counts = np.unique(passages.row, return_index=True, return_counts=True)
         normalised = passages.log_ratio * _NORMAL_LENGTH / (passages.length + _NORMAL_LENGTH)
         evidence = np.logaddexp.reduceat(normalised, firsts) - np.log(counts)
-        scores = np.exp(-np.logaddexp(0, -models.prior_log_odds - evidence))
+        scores = np.exp(-np.logaddexp(0, -prior_log_odds - evidence))
         ratios, lengths = np.add.reduceat([passages.log_ratio, passages.length], firsts, axis=1)
         return [batch["doc_id"], scores, np.int32(scores >= 0.5), ratios / np.maximum(lengths, 1)]
 
+    in_order = F.sort_array(F.collect_list(F.struct("passage", "log_ratio", "length")))
+    by_row = _weigh_passages(docs, models, (passage_words + 1) // 2).groupBy("row", "doc_id")
     schema = "doc_id long, score double, predicted int, log_ratio double"
-    return map_batches(docs.select("doc_id", "text"), score, schema)
+    return map_batches(by_row.agg(in_order.alias("passages")), score, schema)
+
+
+def _weigh_passages(docs: DataFrame, models: StoredModels, most_words: int) -> DataFrame:
+    """The `log_ratio` and `length` of each `passage`. Rare n-grams are shuffled, but no text."""
+    frequent = docs.sparkSession.sparkContext.broadcast(models.frequent)
+    filters = key_filter(models.rare_words, "word"), key_filter(models.rare_pairs, "key")
+
+    def begin(batch: pa.RecordBatch) -> list:
+        row, *columns = frequent.value.passages(texts_of(batch), most_words, *filters)
+        return [batch["row"].take(row), batch["doc_id"].take(row), *columns]
+
+    def finish(batch: pa.RecordBatch) -> list:
+        found = pa.Table.from_struct_array(batch["found"].flatten())
+        rare = word_models(found, frequent.value.backoff[:, -1])
+        ratios, lengths = frequent.value.weigh_pending(batch["pending"], rare)
+        return [
+            *batch.select(["row", "doc_id", "passage"]).columns,
+            batch["log_ratio"].to_numpy() + batch["gain"].fill_null(0).to_numpy() + ratios,
+            batch["length"].to_numpy() + lengths,
+        ]
+
+    # Ids may be null or repeated, so rows and passages get numbers, which are stored before use.
+    number = F.monotonically_increasing_id()
+    texts = docs.select(number.alias("row"), "doc_id", "text")
+    begun = map_batches(texts, begin, f"row long, doc_id long, {PASSAGE_COLUMNS}")
+    passages = settle(begun.withColumn("passage", number))
+
+    def fetch(wanted: str, table: DataFrame, key: str, answer: Column) -> DataFrame:
+        asked = passages.select("passage", F.explode(wanted).alias(key))
+        return attach(asked, table, key, "inner").groupBy("passage").agg(answer)
+
+    entries = F.collect_list(F.struct(*models.rare_words.columns)).alias("found")
+    words = fetch("words", models.rare_words, "word", entries)
+    gains = fetch("pairs", models.rare_pairs, "key", F.sum("gain").alias("gain"))
+    answered = attach(attach(passages.drop("words", "pairs"), words, "passage"), gains, "passage")
+    schema = "row long, doc_id long, passage long, log_ratio double, length long"
+    return map_batches(answered, finish, schema)

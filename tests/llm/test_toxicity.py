@@ -88,6 +88,23 @@ def test_the_sample_and_the_model_keep_to_their_bounds(examples):
     assert 0 < len(fit_toxicity(*examples, min_frequency=1e-3).pairs) <= 1000
 
 
+def test_rare_insults_count_however_little_of_the_model_is_in_memory(spark):
+    rng = Random(4)
+    texts = [write(rng, key % 5 == 0) for key in range(400)]
+    texts += [f"{write(rng, False, 5)} zorbleck {write(rng, False, 5)}" for _ in range(20)]
+    labels = [(key, int(key % 5 == 0 or key >= 400)) for key in range(len(texts))]
+    examples = table(spark, enumerate(texts)), table(spark, labels, LABELS)
+    unseen = ["baba zorbleck cedi", "baba zorblings cedi", "baba unheard cedi", None]
+    unseen += ["baba zorbla baba zorblo", write(rng, True, 900), write(rng, False, 900)]
+    docs = table(spark, enumerate(unseen))
+    joined, held = (
+        np.array(rows(score_toxicity(docs, fit_toxicity(*examples, min_frequency=share))))
+        for share in (0.02, 0)
+    )
+    assert joined[:3, 2].tolist() == [1, 1, 0]
+    assert joined == pytest.approx(held, rel=1e-9)
+
+
 @pytest.mark.parametrize("texts", [[], ["", "?!"]])
 def test_without_examples_nothing_is_toxic(spark, texts):
     labels = table(spark, [(key, key) for key in range(len(texts))], LABELS)
