@@ -152,7 +152,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs and passages of 50 words that an earlier one has."""
+    """Each document without the paragraphs, and the 50-word passages, that an earlier one has."""
     return remove_repeats(read_table(spark, data_dir, "documents"))
 
 

@@ -1,58 +1,71 @@
 """Remove the paragraphs and passages that repeat across documents.
 
-Whole paragraphs are matched by MinHash banding, so edited copies are found. A quotation that
-begins in the middle of a paragraph, or runs over several short ones, leaves no two paragraphs
-similar. For those, every window of words counts as a paragraph of its own, with a MinHash of one
-band, and must match exactly.
+Paragraphs of any length are matched by MinHash banding, so edited copies are found. One edit can
+hide a short paragraph, so consecutive short ones are also matched together. A quotation that begins
+in the middle of a paragraph leaves no two paragraphs similar. For those, every window of words
+counts as a paragraph of its own, with a MinHash of one band, and must match exactly.
 
 Words are runs of letters and digits, so case and punctuation make no difference.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dishledger.llm.batches import map_batches, offsets, texts_of
+from dishledger.llm.batches import map_batches, texts_of
 from dishledger.llm.collisions import COLLISION_COLUMNS, colliding, local_collisions, preceded
 from dishledger.llm.jaccard import Jaccard
 from dishledger.llm.similar_groups import SKETCH_COLUMNS, Candidates, sketch_texts
 from dishledger.llm.sketches import Banding
 from dishledger.llm.spans import merge_spans, replace_spans
-from dishledger.llm.steps import attach, settle
+from dishledger.llm.steps import attach, passing_steps, settle
 from dishledger.llm.words import Shingles, Words, count_words, distinct_by_row, letters_and_digits
 from dishledger.operators.merge import union_all
 
-_PARAGRAPH_ID = "id struct<doc_id: long, start: int, end: int>"
+_PLACE_COLUMNS = "id struct<doc_id: long, start: int, end: int>, first int, after int"
 
 
 class Repeats(NamedTuple):
     """Both tables have a `doc_id`, and a `start` and `end` in its text."""
 
-    # Each long paragraph with its `cluster`: the first one, by id and start, that it is linked to.
+    # Each paragraph with its `cluster`: the first one, by id and start, that it is linked to. It
+    # has the words of its text from `first` up to `after`.
     paragraphs: DataFrame
     # Each window of words that a document with a smaller id has too.
     passages: DataFrame
 
 
-def remove_repeats(docs: DataFrame, **options) -> DataFrame:
+class _Paragraph(NamedTuple):
+    start: int
+    end: int
+    first: int
+    after: int
+
+
+def remove_repeats(docs: DataFrame, *, min_run_words: int = 20, **options) -> DataFrame:
     """Each document's `doc_id`, remaining `text`, `removed` spans and `removed_chars`.
 
     Of what `find_repeats` finds, all passages go, and the paragraphs whose cluster begins in
     another document. So of repeated text the document with the least id keeps its copy, and what
-    repeats only inside one document stays. Spans refer to the original text.
+    repeats only inside one document stays. So do stock lines such as headings: copied paragraphs go
+    where they have `min_run_words` words, alone or in a row. Spans refer to the original text.
 
     A null or empty text stays as it is, and texts of any length are read whole. Rows without an id
     are left out. A repeated row is no repeat of itself and gets the same answer each time.
     """
-    paragraphs, passages = find_repeats(docs, **options)
-    copies = paragraphs.where("doc_id != cluster.doc_id").select(*passages.columns)
-    cut = attach(_texts(docs), settle(merge_spans(copies.union(passages), "doc_id")), "doc_id")
+    with passing_steps(docs.sparkSession) as keep:
+        paragraphs, passages = find_repeats(docs, **options)
+        copies = _in_runs(paragraphs.where("doc_id != cluster.doc_id"), min_run_words)
+        spans = keep(merge_spans(copies.select(*passages.columns).union(passages), "doc_id"))
+    cut = attach(_texts(docs), spans, "doc_id")
     removed = F.coalesce("spans", F.array())
     return cut.select(
         "doc_id",
@@ -73,7 +86,10 @@ def find_repeats(
     miss_rate: float = 1e-3,
     sketch_size: int = 128,
 ) -> Repeats:
-    """Cluster the lines of at least `min_words` words, and find the repeated windows of that many.
+    """Cluster all paragraphs, and find the repeated windows of `min_words` words.
+
+    Every line with a word is a paragraph. So are consecutive shorter lines, joined until they have
+    `min_words` words; lines that are left over go with those before them.
 
     Paragraphs are linked if the exact Jaccard similarity of their shingles reaches `threshold`, and
     a cluster is a connected component. The bands are tuned to overlook at most `miss_rate` of the
@@ -87,46 +103,76 @@ def find_repeats(
     banding = Banding.tuned(threshold, miss_rate, sketch_size)
 
     def sketch(batch: pa.RecordBatch) -> list:
-        places, paragraphs = _paragraphs(batch, min_words)
-        return [places, *sketch_texts(paragraphs, measure, banding)]
+        *places, paragraphs = _paragraphs(batch, min_words)
+        return [*places, *sketch_texts(paragraphs, measure, banding)]
 
-    sketches = map_batches(texts, sketch, f"{_PARAGRAPH_ID}, {SKETCH_COLUMNS}")
-    candidates = Candidates.from_sketches(sketches, measure)
+    sketches = map_batches(texts, sketch, f"{_PLACE_COLUMNS}, {SKETCH_COLUMNS}")
+    halves = [f"filter(keys, (key, band) -> band % 2 = {half})" for half in range(2)]
     window_keys = partial(_window_keys, width=min_words)
-    keys = settle(map_batches(texts, window_keys, f"doc_id long, {COLLISION_COLUMNS}"))
-    # One shuffle of the corpus fetches the texts for both kinds of verification.
-    collided = union_all([colliding(keys, "doc_id"), candidates.compared.select("node.doc_id")])
-    notes = settle(collided.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    suspects = settle(attach(texts, notes, "doc_id", "inner"))
+    split = partial(_paragraphs, min_words=min_words)
+    with passing_steps(docs.sparkSession) as keep:
+        candidates = Candidates.from_sketches(sketches, measure, halves)
+        keys = settle(map_batches(texts, window_keys, f"doc_id long, {COLLISION_COLUMNS}"))
+        # One shuffle of the corpus fetches the texts for both kinds of verification.
+        collided = union_all([colliding(keys, "doc_id"), candidates.compared.select("node.doc_id")])
+        notes = settle(collided.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+        suspects = keep(attach(texts, notes, "doc_id", "inner"))
+        groups = candidates.groups(map_batches(suspects, split, f"{_PLACE_COLUMNS}, text string"))
+        placed = attach(groups, candidates.sketches.select("id", "first", "after").distinct(), "id")
+        paragraphs = keep(placed.selectExpr("id.*", "first", "after", "component as cluster"))
 
     windows = map_batches(
         suspects,
         partial(_suspect_windows, width=min_words),
         f"doc_id long, start int, end int, {COLLISION_COLUMNS}",
     )
-    split = partial(_paragraphs, min_words=min_words)
-    groups = candidates.groups(map_batches(suspects, split, f"{_PARAGRAPH_ID}, text string"))
-    return Repeats(
-        groups.selectExpr("id.*", "component as cluster"), preceded(windows, "doc_id").drop("key")
-    )
+    return Repeats(paragraphs, preceded(windows, "doc_id").drop("key"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").where("doc_id is not null")
 
 
+def _in_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """The paragraphs that have `min_words` words together with those that adjoin them."""
+    in_order = Window.partitionBy("doc_id").orderBy("first", "after")
+    covered = F.max("after").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = paragraphs.withColumn("opens", F.col("first") > covered)
+    numbered = marked.withColumn("run", F.count_if("opens").over(in_order))
+    run = Window.partitionBy("doc_id", "run")
+    sized = numbered.withColumn("words", F.max("after").over(run) - F.min("first").over(run))
+    return sized.where(F.col("words") >= min_words)
+
+
 def _paragraphs(batch: pa.RecordBatch, min_words: int) -> list:
-    by_text = [text.split("\n") for text in texts_of(batch)]
-    lines = [line for text_lines in by_text for line in text_lines]
-    counts = np.fromiter(map(len, by_text), np.int64)
-    row = np.repeat(np.arange(batch.num_rows), counts)
-    lengths = np.fromiter(map(len, lines), np.int64)
-    places = offsets(lengths + 1)
-    starts = places[:-1] - places[offsets(counts)[row]]
-    long = np.flatnonzero(count_words(lines, letters_and_digits) >= min_words)
-    where = [batch["doc_id"].take(row[long]), starts[long], (starts + lengths)[long]]
+    """The `_PLACE_COLUMNS` and the text of each paragraph."""
+    texts = texts_of(batch)
+    by_text = [text.split("\n") for text in texts]
+    all_lines = [line for text_lines in by_text for line in text_lines]
+    counts = iter(count_words(all_lines, letters_and_digits).tolist())
+    found = []
+    for row, text_lines in enumerate(by_text):
+        lines, start, first = [], 0, 0
+        for line, count in zip(text_lines, counts):
+            if count:
+                lines.append(_Paragraph(start, start + len(line), first, first + count))
+            start, first = start + len(line) + 1, first + count
+        found += [(row, *own) for own in [*lines, *_joined(lines, min_words)]]
+    rows, starts, ends, firsts, afters = np.array(found, np.int64).reshape(-1, 5).T
+    where = [batch["doc_id"].take(rows), starts, ends]
     ids = pa.StructArray.from_arrays(where, ["doc_id", "start", "end"])
-    return [ids, [lines[line] for line in long]]
+    return [ids, firsts, afters, [texts[row][start:end] for row, start, end, *_ in found]]
+
+
+def _joined(lines: list[_Paragraph], min_words: int) -> Iterator[_Paragraph]:
+    for short, run in groupby(lines, lambda line: line.after - line.first < min_words):
+        if short:
+            run, opening = list(run), None
+            for line in run:
+                opening, left = opening or line, run[-1].after - line.after
+                if line.after - opening.first >= min_words and not 0 < left < min_words:
+                    yield _Paragraph(opening.start, line.end, opening.first, line.after)
+                    opening = None
 
 
 def _window_keys(batch: pa.RecordBatch, width: int) -> list:

@@ -31,6 +31,7 @@ from dishledger.llm.steps import attach, settle
 from dishledger.llm.words import Words, distinct_by_row
 from dishledger.operators.components import connected_components
 from dishledger.operators.joins import lookup
+from dishledger.operators.merge import union_all
 
 SKETCH_COLUMNS = "n_shingles long, fingerprint binary, keys array<long>"
 
@@ -57,12 +58,16 @@ class Candidates:
         return cls.from_sketches(map_batches(texts.select("id", "text"), sketch, schema), measure)
 
     @classmethod
-    def from_sketches(cls, sketches: DataFrame, measure: Jaccard) -> Candidates:
-        """As `among`, for rows that already have an `id` and the `SKETCH_COLUMNS`."""
-        sketches, id_type = settle(sketches), _id_type(sketches)
-        nodes = _distinct_sets(sketches).sortWithinPartitions("fingerprint").drop("fingerprint")
-        banded = map_batches(nodes, _band, f"node {id_type}, {COLLISION_COLUMNS}")
-        return cls(measure, sketches, settle(_circles(settle(colliding(banded, "node")))))
+    def from_sketches(
+        cls, sketches: DataFrame, measure: Jaccard, key_parts: Sequence[str] = ("keys",)
+    ) -> Candidates:
+        """As `among`, for rows that already have an `id` and the `SKETCH_COLUMNS`.
+
+        `key_parts` are SQL expressions that divide the `keys`. Only one takes up disk at a time.
+        """
+        sketches = settle(sketches)
+        buckets = [_buckets(sketches.withColumn("keys", F.expr(part))) for part in key_parts]
+        return cls(measure, sketches, settle(_circles(union_all(buckets))))
 
     @property
     def compared(self) -> DataFrame:
@@ -116,6 +121,13 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return by_set.agg(F.min("id").alias("node"), F.first("keys").alias("keys"))
 
 
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """Each `node` with each `key` that it shares with another."""
+    nodes = _distinct_sets(sketches).sortWithinPartitions("fingerprint").drop("fingerprint")
+    banded = map_batches(nodes, _band, f"node {_id_type(sketches)}, {COLLISION_COLUMNS}")
+    return settle(colliding(banded, "node"))
+
+
 def _band(batch: pa.RecordBatch) -> list:
     row = batch["keys"].value_parent_indices().to_numpy()
     return [batch["node"].take(row), *local_collisions(batch["keys"].flatten().to_numpy(), row)]

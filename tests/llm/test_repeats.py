@@ -62,6 +62,23 @@ def test_removals_equal_those_of_a_plain_search(spark):
     assert [key for key in range(13) if expected[key]] == [1, 10, 12]
 
 
+def test_copies_made_of_short_paragraphs_go_and_stock_lines_stay(spark):
+    rng = Random(3)
+    paragraph, stock = prose(rng, 43), prose(rng, 12)
+    verses = [prose(rng, 6) for _ in range(4)]
+    passage = "\n\n".join(prose(rng, 16) for _ in range(5))
+    retouched = passage.replace(f" {passage.split()[40]} ", " retouched ")
+
+    def amid(*lines):
+        return "\n".join([stock, prose(rng, 60), *lines, prose(rng, 60), stock])
+
+    texts = [amid(passage), amid(paragraph), amid(*verses)]
+    texts += [amid(retouched), amid(paragraph), amid(*verses), amid(verses[0])]
+    found = remove_repeats(table(spark, [*enumerate(texts), (6, texts[6])])).collect()
+    gone = {row.doc_id: [texts[row.doc_id][slice(*span)] for span in row.removed] for row in found}
+    assert gone == {0: [], 1: [], 2: [], 3: [retouched], 4: [paragraph], 5: verses, 6: []}
+
+
 def test_a_chain_of_edits_is_one_cluster_named_by_its_first_paragraph(spark):
     rng = Random(2)
     versions = [prose(rng, 100)]
@@ -69,7 +86,7 @@ def test_a_chain_of_edits_is_one_cluster_named_by_its_first_paragraph(spark):
         versions.append(edited(rng, versions[-1], 1))
     docs = table(spark, [(key, f"Title\n{text}") for key, text in enumerate(versions)])
     clusters = set(rows(find_repeats(docs).paragraphs, "cluster"))
-    assert clusters == {((0, 6, 6 + len(versions[0])),)}
+    assert clusters == {((0, 0, 5),), ((0, 6, 6 + len(versions[0])),)}
 
 
 def test_overlapping_and_touching_spans_are_replaced_as_one(spark):
