@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dishledger.llm.batches import cut_batch, map_batches, prepare_executors, texts_of
+from dishledger.llm.batches import cut_batch, map_batches, offsets, prepare_executors, texts_of
 from dishledger.llm.simhash import MAX_WINDOW, HammingIndex, window_fingerprints
-from dishledger.llm.words import Words, letters_and_digits, mix
+from dishledger.llm.words import Words, count_words, letters_and_digits, mix
 from dishledger.operators.joins import lookup
 from dishledger.operators.ordered import sum_of, with_preceding
 from dishledger.scratch import pin
@@ -37,9 +37,11 @@ class LeakRule:
     reaches `threshold`. One edit spoils `shingle_words` shingles, which by default can hide an item
     of under 30 words. Use shingles of two words where edited copies of short items matter.
 
-    Items with fewer than `min_words` words match nothing, since any corpus holds such phrases by
-    chance. The benchmark goes to the executors in blocks of `block_chars` plus at most one item.
-    Each block costs one scan of the documents, which are never shuffled.
+    Any corpus holds phrases of fewer than `min_words` words by chance. So short an item leaks where
+    its words are exactly those of a whole line, of consecutive lines or of a document.
+
+    The benchmark goes to the executors in blocks of `block_chars` plus at most one item. Each block
+    costs one scan of the documents, which are never shuffled.
     """
 
     threshold: float = 0.8
@@ -55,9 +57,9 @@ STANDARD_RULE = LeakRule()
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = STANDARD_RULE) -> DataFrame:
     """The best place of each item in each document: `doc_id`, `item_id`, span and `similarity`.
 
-    The `benchmark` has an `item_id` and a `text`. Of equally good places the first is given. Null
-    items match nothing and repeated ones count once. Null and empty documents have no leaks, and
-    long ones are searched whole. Each row is searched by itself, whatever its id.
+    The `benchmark` has an `item_id` and a `text`. Of equally good places the first is given. Items
+    without words match nothing and repeated ones count once. Null and empty documents have no
+    leaks, and long ones are searched whole. Each row is searched by itself, whatever its id.
     """
     searches = [
         pin(map_batches(docs.select("doc_id", "text"), matcher.describe, _LEAK_COLUMNS))
@@ -132,9 +134,11 @@ class _Matcher:
         return F.arrow_udf(judge, "boolean")(column)
 
     def _leaks(self, batch: pa.RecordBatch) -> list[tuple]:
-        words, items = Words.of(texts_of(batch), letters_and_digits), self._items
+        texts = texts_of(batch)
+        words, items = Words.of(texts, letters_and_digits), self._items
+        candidates = {*self._candidates(words), *self._whole_lines(texts, words)}
         best: dict[tuple[int, int], tuple] = {}
-        for row, item, first, after in sorted(set(self._candidates(words))):
+        for row, item, first, after in sorted(candidates):
             wanted = self._vector(items, items.bounds[item], items.bounds[item + 1])
             similarity = _cosine(wanted, self._vector(words, first, after))
             if similarity >= self.rule.threshold and similarity > best.get((row, item), [0])[-1]:
@@ -163,6 +167,29 @@ class _Matcher:
             for size in origins
         }
 
+    @cached_property
+    def _short_items(self) -> dict[int, dict[bytes, list[int]]]:
+        """The items that `_indexes` leaves out, by their length and the hashes of their words."""
+        items = defaultdict(dict)
+        for item, words in enumerate(np.split(self._items.hashes, self._items.bounds[1:-1])):
+            if 0 < len(words) < max(self.rule.min_words, 2):
+                items[len(words)].setdefault(words.tobytes(), []).append(item)
+        return items
+
+    def _whole_lines(self, texts: list[str], words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """As `_candidates`, for the short items that begin and end together with a line."""
+        if not self._short_items:
+            return
+        lines = [line for text in texts for line in text.splitlines()]
+        breaks = np.unique(offsets(count_words(lines, letters_and_digits)))
+        for length, items in self._short_items.items():
+            firsts = breaks[np.isin(breaks + length, breaks)]
+            rows = words.bounds.searchsorted(firsts, side="right") - 1
+            inside = firsts + length <= words.bounds[rows + 1]
+            for row, first in zip(rows[inside], firsts[inside]):
+                for item in items.get(words.hashes[first : first + length].tobytes(), ()):
+                    yield row, item, first, first + length
+
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """A row, an item, and the range of the row's words that line up with the item."""
         lengths, features = np.diff(self._items.bounds), _word_pairs(words.hashes)

@@ -81,16 +81,32 @@ def test_shorter_shingles_catch_edited_copies_of_short_items(spark):
     assert len(found) >= 75 and all(key == item for key, item in found)
 
 
-def test_odd_rows_and_short_items_contaminate_nothing(spark):
+def test_odd_rows_contaminate_nothing_but_a_short_item_does(spark):
     item = prose(Random(3), 20)
     benchmark = table(spark, [(None, item), (2, None), (3, ""), (4, "yes or no")], ITEMS)
     docs = table(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "yes or no"), (None, item)])
     assert rows(flag_contaminated(docs, benchmark)) == [
         *[(1, True, 1, [(0, len(item), None, 1)])] * 2,
-        *[(key, False, 0, []) for key in (2, 3, 4)],
+        *[(key, False, 0, []) for key in (2, 3)],
+        (4, True, 1, [(0, 9, 4, 1)]),
     ]
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and rows(kept, "doc_id") == [(2,), (3,), (4,)]
+    assert kept.columns == docs.columns and rows(kept, "doc_id") == [(2,), (3,)]
+
+
+def test_short_items_leak_as_whole_lines_and_not_as_phrases(spark):
+    seven = prose(Random(6), 7)
+    benchmark = table(spark, enumerate(["yes or no", "Baba?", seven, "Yes, or no?", "?!"]), ITEMS)
+    texts = ["cedi\n\nYES or no!\nfogu", "baba", seven.replace(" ", "\n", 2)]
+    texts += ["say yes or no", "yes or no then", "yes or", "no", "?!", f"cedi {seven}"]
+    docs = table(spark, enumerate(texts)).coalesce(1)
+    assert rows(find_leaks(docs, benchmark)) == [
+        (0, 0, 6, 15, 1),
+        (0, 3, 6, 15, 1),
+        (1, 1, 0, 4, 1),
+        (2, 2, 0, len(seven), 1),
+    ]
+    assert rows(drop_contaminated(docs, benchmark), "doc_id") == [(key,) for key in range(3, 9)]
 
 
 def test_empty_tables_have_no_leaks(spark):
