@@ -14,9 +14,11 @@ from __future__ import annotations
 import json
 import sys
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 from http.client import HTTPException
 from itertools import count, groupby, islice
 from urllib.error import HTTPError
@@ -181,19 +183,34 @@ def _read(partition: _TimeSlice | _Stripe | None, endpoint: _Endpoint) -> Iterat
             raise ServiceError("Paging makes no progress: the service keeps sending the same page")
 
 
+@dataclass
+class _Share(InputPartition):
+    """What one task fetches, and the options of the endpoint that it asks."""
+
+    options: Mapping[str, str]
+    part: _TimeSlice | _Stripe
+
+
+def _parts(options: Mapping[str, str], now: datetime) -> list[_TimeSlice] | list[_Stripe]:
+    if "from" in options:
+        return _time_slices(options, options["from"], options.get("to", _as_second(now)))
+    stripes = int(options.get("stripes", 8))
+    return [_Stripe(now, first_page, stripes) for first_page in range(stripes)]
+
+
 @dataclass
 class _BatchReader(DataSourceReader):
-    endpoint: _Endpoint
+    transport: Transport
+    requests: list[Mapping[str, str]]
 
     def partitions(self) -> list[InputPartition]:
-        options, now = self.endpoint.options, _utc_now()
-        if "from" in options:
-            return _time_slices(options, options["from"], options.get("to", _as_second(now)))
-        stripes = int(options.get("stripes", 8))
-        return [_Stripe(now, first_page, stripes) for first_page in range(stripes)]
+        now = _utc_now()
+        return [_Share(options, part) for options in self.requests for part in _parts(options, now)]
 
-    def read(self, partition: _TimeSlice | _Stripe | None) -> Iterator[tuple]:
-        return _read(partition, self.endpoint)
+    def read(self, partition: _Share | None) -> Iterator[tuple]:
+        if partition is None:
+            return iter(())
+        return _read(partition.part, _Endpoint(self.transport, partition.options))
 
 
 @dataclass
@@ -228,8 +245,12 @@ class CourierServiceSource(DataSource):
             to_ts timestamp_ntz, fetched_at timestamp_ntz, http_status int, body string"""
 
     def reader(self, schema: object) -> DataSourceReader:
-        """Read by time if the option `from` is given, otherwise by offset."""
-        return _BatchReader(_Endpoint(self.transport, dict(self.options)))
+        """Read by time if the option `from` is given, otherwise by offset.
+
+        `secret_requests` holds, as a JSON list, the options of several endpoints to read at once.
+        """
+        requests = json.loads(self.options.get("secret_requests", "[]"))
+        return _BatchReader(self.transport, requests or [dict(self.options)])
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
         """Read by time, keeping the position in the stream's checkpoint."""
@@ -274,6 +295,33 @@ class CourierService:
         """The responses for the sorted list of `couriers` or `deliveries` from an offset on."""
         return self._spark.read.load(format=self._format, feed=feed, offset=offset, **self._options)
 
+    @classmethod
+    def deliveries_of(
+        cls, starts: Mapping[CourierService, datetime], end: datetime | None = None
+    ) -> DataFrame:
+        """The `deliveries` of many cities, each from its own start."""
+        return cls._together({each: each._by_time(start, end) for each, start in starts.items()})
+
+    @classmethod
+    def listings_of(cls, feed: str, offsets: Mapping[CourierService, int]) -> DataFrame:
+        """The `listing` of many cities, each from its own offset."""
+        return cls._together(
+            {each: {**each._options, "feed": feed, "offset": at} for each, at in offsets.items()}
+        )
+
+    @staticmethod
+    def _together(requests: Mapping[CourierService, Mapping[str, object]]) -> DataFrame:
+        """One scan for each kind of source, so that the plan does not grow with the cities."""
+        by_source = defaultdict(list)
+        for service, options in requests.items():
+            texts = {name.lower(): str(value) for name, value in options.items()}
+            by_source[service._spark, service._format].append(texts)
+        scans = [
+            spark.read.load(format=source, secret_requests=json.dumps(asked))
+            for (spark, source), asked in by_source.items()
+        ]
+        return reduce(lambda left, right: left.union(right), scans)
+
     def _by_time(self, start: datetime, end: datetime | None) -> dict[str, object]:
         bounds = {"from": start} if end is None else {"from": start, "to": end}
         texts = {name: _as_second(moment) for name, moment in bounds.items()}

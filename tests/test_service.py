@@ -13,8 +13,8 @@ from dishledger.plans import ingest
 from dishledger.plans.exchange import pull_feeds, resume_feeds
 from dishledger.sources.pages import Feed, read_records
 from dishledger.sources.service import CourierService, CourierServiceSource, http_get
-from dishledger.sources.staging import COURIERS, DELIVERY_PAGES
-from dishledger.sources.warehouse import Table
+from dishledger.sources.staging import COURIER_PAGES, COURIERS, DELIVERY_PAGES
+from dishledger.sources.warehouse import Table, Update
 from dishledger.streaming.feed import FeedIngestStream
 from tests.builders import trip
 from tests.comparing import rows
@@ -126,3 +126,49 @@ def test_a_stream_resumes_at_its_checkpoint(spark, warehouse):
     for hours, expected in ((6, 52), (24, len(TRIPS))):
         stream = service.follow_deliveries(DAY, DAY + timedelta(hours=hours))
         assert job.drain(warehouse, {job.inputs[0]: stream}).count() == expected
+
+
+@pytest.fixture
+def cities(spark):
+    """Three cities behind one kind of source, each with one courier and one delivery."""
+    records = {f"city{n}.invalid": (TRIPS[n + 1], ROSTER[n]) for n in range(3)}
+
+    def answer(url, _):
+        address, query = urlsplit(url), dict(parse_qsl(urlsplit(url).query))
+        delivery, courier = records[address.netloc]
+        if address.path == "/couriers":
+            return 200, json.dumps([courier][int(query["offset"]) :])
+        is_asked = query["from"] <= delivery["order_ts"] <= query["to"]
+        return 200, json.dumps([delivery] if is_asked else [])
+
+    class SharedSource(CourierServiceSource):
+        transport = staticmethod(answer)
+
+    options = {"slice_minutes": 1440, "stripes": 1}
+    return [
+        CourierService(spark, f"https://{host}", HEADERS, SharedSource, city_id=city, **options)
+        for city, host in enumerate(records)
+    ]
+
+
+@pytest.fixture
+def fetch_plans(monkeypatch):
+    """A list that gains the plan of every response log that is written."""
+    plans, append = [], Update.append
+
+    def noting(update, table, frame, *args, **kwargs):
+        if table.name in (DELIVERY_PAGES.name, COURIER_PAGES.name):
+            plans.append(frame._jdf.queryExecution().toString())
+        return append(update, table, frame, *args, **kwargs)
+
+    monkeypatch.setattr(Update, "append", noting)
+    return plans
+
+
+def test_all_cities_are_resumed_by_one_scan_per_feed(warehouse, cities, fetch_plans):
+    with warehouse.update() as update:
+        update.save_cursor("deliveries", next_load_ts=DAY)
+    resume_feeds(warehouse, cities, DAY.replace(hour=6))
+    assert [plan.count("BatchScan") for plan in fetch_plans] == [1, 1]
+    assert HEADERS["X-API-KEY"] not in "".join(fetch_plans)
+    assert ingest.resume_points(warehouse, range(3)) == {n: (TIMES[n + 1], 1) for n in range(3)}
