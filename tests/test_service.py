@@ -172,3 +172,12 @@ def test_all_cities_are_resumed_by_one_scan_per_feed(warehouse, cities, fetch_pl
     assert [plan.count("BatchScan") for plan in fetch_plans] == [1, 1]
     assert HEADERS["X-API-KEY"] not in "".join(fetch_plans)
     assert ingest.resume_points(warehouse, range(3)) == {n: (TIMES[n + 1], 1) for n in range(3)}
+
+
+def test_all_cities_are_pulled_by_one_scan_per_feed(warehouse, cities, fetch_plans):
+    pull_feeds(warehouse, cities, DAY.date(), DAY.date())
+    assert [plan.count("BatchScan") for plan in fetch_plans] == [1, 1]
+    staged = rows(warehouse.read(ingest.STG_DELIVERY_DAYS), "delivery_id")
+    assert staged == [(record["delivery_id"],) for record in TRIPS[1:4]]
+    couriers = rows(warehouse.read(ingest.STG_COURIERS), "city_id", "courier_id")
+    assert couriers == [(n, ROSTER[n]["_id"]) for n in range(3)]
