@@ -35,7 +35,7 @@ from dishledger.operators.joins import among, not_among
 from dishledger.operators.merge import union_all, unseen
 from dishledger.operators.screening import accepted, rejected, screen
 from dishledger.operators.winners import latest_time
-from dishledger.scratch import cached
+from dishledger.scratch import cached, pin
 from dishledger.session import in_parallel
 from dishledger.sources import staging
 from dishledger.sources.staging import Source
@@ -95,12 +95,30 @@ class StagedLoad(Load):
         """The screened rows to set aside."""
         return rejected(screened)
 
+    def unstored(self, rows: DataFrame) -> DataFrame:
+        """Of rows that were offered before, at least those that can still change the table."""
+        return rows
+
+    def due(self, rows: DataFrame) -> DataFrame:
+        """The rows after the cursor.
+
+        A reload starts behind the saved cursor, where most rows are stored already. Unless new rows
+        have to be set aside, those are found by their keys alone and never reach a join.
+        """
+        update, name, time = self.update, self.table.name, self.selected_by
+        rows, saved = rows.where(is_after(time, self.cursor)), update.cursor_time(name)
+        has_new_rows = update.last_written(typed_table(self.source)) > update.seen(name)
+        if self.cursor == saved or has_new_rows or not self.parents:
+            return rows
+        behind = self.unstored(rows.where(~is_after(time, saved)))
+        return rows.where(is_after(time, saved)).unionByName(behind)
+
     def run(self) -> Written:
         """Store the accepted rows, and set aside the others unless an earlier run has."""
         name, seen, time = self.table.name, self.update.seen(self.table.name), self.selected_by
         documents = sound_rows(self.update, self.source, seen, self.cursor if time else None)
         rows = self.candidates(documents)
-        screened = self.screen(rows.where(is_after(time, self.cursor)) if time else rows)
+        screened = self.screen(self.due(rows) if time else rows)
 
         left_out = [self.rejects(screened)]
         if time:
@@ -124,6 +142,12 @@ class StagedLoad(Load):
         touched = partitions_of(self.table, rows) if self.update.folders(self.table) else ()
         return self.update.read(self.table, touched)
 
+    def with_new_key(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored. If they are few, only keys are shuffled."""
+        key = self.table.key
+        missing = not_among(rows.select(*key).distinct(), self.update.read(self.table), *key)
+        return among(rows, pin(missing), *key)
+
     def absent(self, winners: DataFrame, rows: DataFrame) -> DataFrame:
         """The winners among `rows` whose key is not stored yet: the first write wins.
 
@@ -245,6 +269,9 @@ class OrdersLoad(StagedLoad):
     def candidates(self, documents: DataFrame) -> DataFrame:
         return dimensions.finished(documents)
 
+    def unstored(self, rows: DataFrame) -> DataFrame:
+        return self.with_new_key(rows)
+
     def screen(self, rows: DataFrame) -> DataFrame:
         update, first_month = self.update, month_of(self.cursor or datetime.min)
         return dimensions.screen_orders(
@@ -272,6 +299,14 @@ class SalesLoad(StagedLoad):
     def candidates(self, documents: DataFrame) -> DataFrame:
         return facts.sale_lines(documents)
 
+    def unstored(self, rows: DataFrame) -> DataFrame:
+        """A sold line still counts if its product is on several menus, as one may be new."""
+        update, pair, first_month = self.update, ("order_key", "product_id"), month_of(self.cursor)
+        shared = update.read(DM_PRODUCTS).groupBy("product_id").count().where("count > 1")
+        sold = update.scan(self.table, lambda _, month: month >= first_month)
+        sold = not_among(sold, pin(shared), "product_id")
+        return among(rows, pin(not_among(rows.select(*pair).distinct(), sold, *pair)), *pair)
+
     def screen(self, rows: DataFrame) -> DataFrame:
         orders, products = map(self.update.read, self.parents)
         return facts.screen_sale_lines(rows, orders, products)
@@ -301,6 +336,9 @@ class DeliveriesLoad(StagedLoad):
     parents = (DM_ORDERS, DM_COURIERS)
     selected_by = "order_ts"
 
+    def unstored(self, rows: DataFrame) -> DataFrame:
+        return self.with_new_key(rows)
+
     def screen(self, rows: DataFrame) -> DataFrame:
         return facts.screen_deliveries(rows)
 

@@ -54,6 +54,23 @@ def opened(monkeypatch):
     return folders
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Watch a function; the list that is returned gains the arguments of each call."""
+
+    def watch(owner, name):
+        calls, function = [], getattr(owner, name)
+
+        def noting(*args, **kwargs):
+            calls.append(args)
+            return function(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, noting)
+        return calls
+
+    return watch
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
