@@ -12,6 +12,7 @@ from dishledger.functions.times import OPEN_END, moment
 from dishledger.operators.joins import among, flag_known, lookup
 from dishledger.operators.screening import accepted, screen
 from dishledger.operators.winners import first_per_key
+from dishledger.scratch import pin
 
 # The type of the loyalty events that carry an order's sale lines.
 SALE_EVENT = "bonus_transaction"
@@ -93,7 +94,8 @@ def first_records(records: DataFrame) -> DataFrame:
     """The record that was staged first for each delivery; revisions are ignored.
 
     The text of a record only settles ties within a load, and is most of its size. It is shuffled
-    just for the deliveries whose first load holds records that differ.
+    just for the deliveries whose first load holds records that differ. Their ids are computed
+    beforehand, since Spark would shuffle all texts before it learnt how few those are.
     """
     content = F.struct(*RECORD_COLUMNS).alias("content")
     age = moment(OPEN_END) - F.col("loaded_at")
@@ -101,10 +103,11 @@ def first_records(records: DataFrame) -> DataFrame:
         F.min(F.struct("loaded_at", content))["content"].alias("least"),
         F.max(F.struct(age, content))["content"].alias("greatest"),
     )
-    tied = among(records, first_loads.where("least != greatest"), "delivery_id")
+    firsts = pin(first_loads.selectExpr("delivery_id", "least.*", "least != greatest as is_tied"))
+    tied = among(records, pin(firsts.where("is_tied").select("delivery_id")), "delivery_id")
     tied = tied.select("delivery_id", *RECORD_PRECEDENCE, *RECORD_COLUMNS)
     settled = first_per_key(tied, ["delivery_id"], RECORD_PRECEDENCE).drop(*RECORD_PRECEDENCE)
-    return first_loads.where("least = greatest").select("delivery_id", "least.*").union(settled)
+    return firsts.where("not is_tied").drop("is_tied").union(settled)
 
 
 def deliveries(records: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:

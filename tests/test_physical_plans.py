@@ -101,3 +101,10 @@ def test_the_first_places_of_the_charts_are_salted(spark, star):
     with settings(spark, NO_BROADCASTS):
         plan = plan_of(recommend(star, date(2024, 7, 1)))
     assert re.search(r"hashpartitioning\(place#\w+, salt#", plan)
+
+
+def test_the_records_of_a_delivery_are_compared_only_once(star):
+    records = pin(accepted(facts.screen_deliveries(star.sound(DELIVERIES))))
+    above_the_ties, below = plan_of(facts.first_records(records)).split("LeftSemi")
+    assert above_the_ties.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning" not in below and "Aggregate" not in below
