@@ -31,11 +31,11 @@ from dishledger.model.tables import (
     FCT_PRODUCT_SALES,
     SETTLEMENT_MEASURES,
 )
-from dishledger.operators.joins import among, not_among
+from dishledger.operators.joins import among, lookup, not_among
 from dishledger.operators.merge import union_all, unseen
 from dishledger.operators.screening import accepted, rejected, screen
 from dishledger.operators.winners import latest_time
-from dishledger.scratch import cached, pin
+from dishledger.scratch import cached, pin, pin_and_count
 from dishledger.session import in_parallel
 from dishledger.sources import staging
 from dishledger.sources.staging import Source
@@ -322,10 +322,21 @@ class SalesLoad(StagedLoad):
             return update.append(table, sales, latest="last_event_ts")
 
         # A sale lies in the month of its order, so only those months can hold the same key.
-        written = update.append(table, not_among(sales, self.stored_beside(rows), *table.key))
-        last_lines = rows.groupBy(*product).agg(F.max("event_ts").alias("event_ts"))
-        sold = update.read_new(table).select(*product).distinct()
-        return replace(written, latest=latest_time(among(last_lines, sold, *product), "event_ts"))
+        # Few of their orders come again, and knowing that spares the new sales another shuffle.
+        orders = pin(rows.select("order_key").distinct())
+        rivals = among(self.stored_beside(rows), orders, "order_key")
+        new_sales = not_among(sales, pin(rivals.select(*table.key)), *table.key)
+        written = update.append(table, new_sales, latest="last_event_ts")
+
+        # Only a line after the last new one can move the cursor further.
+        later = rows.where(F.col("event_ts") > moment(written.latest))
+        last_lines, found = pin_and_count(
+            later.groupBy(*product).agg(F.max("event_ts").alias("event_ts"))
+        )
+        if not found:
+            return written
+        repeats = lookup(update.read_new(table), last_lines, *product, how="inner")
+        return replace(written, latest=latest_time(repeats, "event_ts") or written.latest)
 
 
 class DeliveriesLoad(StagedLoad):

@@ -6,7 +6,7 @@ import pytest
 
 from dishledger.model import dimensions, facts, tables
 from dishledger.plans.layers import reload_since, run_loads
-from dishledger.sources.warehouse import Warehouse
+from dishledger.sources.warehouse import Update, Warehouse
 from tests import builders as make
 from tests.comparing import rows
 
@@ -62,3 +62,19 @@ def test_a_reload_joins_only_the_rows_that_can_add_something(loaded, staging, ca
     assert rows(sales, "order_key", "restaurant_id") == expected
     for table in (tables.DM_ORDERS, tables.FCT_PRODUCT_SALES, tables.FCT_DELIVERIES):
         assert loaded.cursor_time(table.name) == make.at(NEXT_DAY)
+
+
+def test_new_sales_meet_only_the_stored_ones_of_their_orders(loaded, stage, calls_of):
+    fact, repeated, unrelated = tables.FCT_PRODUCT_SALES, "2024-04-11", "2024-04-12"
+    staging = stage(
+        make.event(DAYS[0], NEXT_DAY, make.line("p1", 7), make.line("p2", 8)),
+        make.event("relisted", repeated, make.line("p2", 9)),
+        make.event(DAYS[1], unrelated, make.line("p1", 9)),
+    )
+    seen, appended = loaded.version, calls_of(Update, "append")
+    run_loads(loaded, staging, [fact])
+
+    (sales,) = [frame for _, table, frame, *_ in appended if table is fact]
+    assert not [name for name in sales.inputFiles() if f"/{fact.name}/" in name]
+    assert rows(loaded.read_since(fact, seen), "order_key", "price") == [(DAYS[0], 8)]
+    assert loaded.cursor_time(fact.name) == make.at(repeated)
