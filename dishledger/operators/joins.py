@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishledger.scratch import pin
+
+# Sorting parents out before a join pays if there are at least this many for each row.
+_PARENTS_PER_ROW = 4
+
 
 def lookup(rows: DataFrame, parents: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join `rows`, where one key may be very frequent, to `parents`, where it is not.
@@ -31,3 +36,14 @@ def among(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
 def not_among(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     """The rows whose key does not occur in `others`."""
     return lookup(rows, others.select(*key), *key, how="left_anti")
+
+
+def narrowed(parents: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """Some of `parents`, among them all that `rows` name.
+
+    If the rows are few, such as one day's beside the whole history, their keys are computed first.
+    Spark then knows their size and can drop the other parents while it scans them.
+    """
+    if rows.count() * _PARENTS_PER_ROW > parents.count():
+        return parents
+    return among(parents, pin(rows.select(*key).distinct()), *key)

@@ -31,7 +31,7 @@ from dishledger.model.tables import (
     FCT_PRODUCT_SALES,
     SETTLEMENT_MEASURES,
 )
-from dishledger.operators.joins import among, lookup, not_among
+from dishledger.operators.joins import among, lookup, narrowed, not_among
 from dishledger.operators.merge import union_all, unseen
 from dishledger.operators.screening import accepted, rejected, screen
 from dishledger.operators.winners import latest_time
@@ -151,11 +151,18 @@ class StagedLoad(Load):
     def absent(self, winners: DataFrame, rows: DataFrame) -> DataFrame:
         """The winners among `rows` whose key is not stored yet: the first write wins.
 
-        An anti join must shuffle all stored keys. The semi join before it lets Spark discard the
-        others while it scans them.
+        The stored keys that come again are computed first. They are few, so the winners stay put.
         """
+        if not self.update.folders(self.table):
+            return winners
         key = self.table.key
-        return not_among(winners, among(self.update.read(self.table), rows, *key), *key)
+        stored = narrowed(self.update.read(self.table).select(*key), rows, *key)
+        return not_among(winners, pin(among(stored, rows, *key)), *key)
+
+    def orders_for(self, rows: DataFrame, column: str) -> DataFrame:
+        """At least those stored orders that `rows` name in the column."""
+        orders, named = self.update.read(DM_ORDERS), rows.select(F.col(column).alias("order_key"))
+        return narrowed(orders, named, "order_key") if self.cursor else orders
 
 
 class UsersLoad(StagedLoad):
@@ -355,7 +362,8 @@ class DeliveriesLoad(StagedLoad):
 
     def store(self, rows: DataFrame) -> Written:
         records = self.absent(facts.first_records(rows), rows)
-        new_deliveries = facts.deliveries(records, *map(self.update.read, self.parents))
+        orders = self.orders_for(rows, "recorded_order_id")
+        new_deliveries = facts.deliveries(records, orders, self.update.read(DM_COURIERS))
         written = self.update.append(self.table, new_deliveries)
         return replace(written, latest=latest_time(rows, "order_ts"))
 

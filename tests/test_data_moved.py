@@ -78,3 +78,12 @@ def test_new_sales_meet_only_the_stored_ones_of_their_orders(loaded, stage, call
     assert not [name for name in sales.inputFiles() if f"/{fact.name}/" in name]
     assert rows(loaded.read_since(fact, seen), "order_key", "price") == [(DAYS[0], 8)]
     assert loaded.cursor_time(fact.name) == make.at(repeated)
+
+
+def test_a_days_deliveries_are_joined_to_their_own_orders_only(loaded, staging, calls_of):
+    linked = calls_of(facts, "deliveries")
+    run_loads(loaded, staging, [tables.FCT_DELIVERIES])
+    ((_, orders, _),) = linked
+    assert rows(orders, "order_key") == [("new",)]
+    stored = rows(loaded.read(tables.FCT_DELIVERIES), "order_key")
+    assert stored == [(key,) for key in (*DAYS, "new", "relisted")]
