@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from dishledger.model import tables
 from dishledger.model.star import DIMENSIONS, FACTS, MARTS
+from dishledger.operators.joins import flag_known
 from dishledger.operators.merge import union_all
+from dishledger.scratch import pin
 from dishledger.sources.typed import quarantine
 from dishledger.sources.warehouse import Snapshot, Table
 from dishledger.sources.writes import rejects_table
@@ -43,8 +45,9 @@ def integrity(state: Snapshot) -> DataFrame:
     checks = []
     for table in (DIMENSIONS | FACTS | MARTS).values():
         rows = state.read(table)
-        flawed = " or ".join(["count > 1", *(f"{name} is null" for name in table.key)])
-        checks.append(tally(table, "unique_key", rows.groupBy(*table.key).count(), flawed))
+        flaws = " or ".join(["count > 1", *(f"key.{name} is null" for name in table.key)])
+        violated = f"key is not null and ({flaws})"
+        checks.append(tally(table, "unique_key", _key_counts(table, rows), violated))
         for column in filter(_PARENTS.get, rows.columns):
             held = rows.where(F.isnotnull(column)).groupBy(column).count()
             ids = state.read(_PARENTS[column]).select("id").distinct()
@@ -62,3 +65,18 @@ def rows_left_out(state: Snapshot) -> DataFrame:
     ]
     left_out = union_all([broken, *unusable])
     return left_out.groupBy("entity_name", "reason").agg(F.count("*").alias("row_count"))
+
+
+def _key_counts(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows per `key`. Those known to have a complete and unique one may share a null key.
+
+    Facts are many and their keys long, so only the keys that share a hash are compared in full.
+    """
+    key = F.struct(*table.key)
+    if table not in FACTS.values():
+        return rows.groupBy(*table.key).count().select(key.alias("key"), "count")
+    hashed = rows.withColumn("hash", F.xxhash64(*table.key))
+    shared = pin(hashed.groupBy("hash").count().where("count > 1"))
+    is_doubtful = F.expr(" or ".join(["is_shared", *(f"{name} is null" for name in table.key)]))
+    flagged = flag_known(hashed, shared, "hash", "is_shared")
+    return flagged.groupBy(F.when(is_doubtful, key).alias("key")).count()

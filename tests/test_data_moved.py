@@ -3,9 +3,11 @@
 from shutil import copytree
 
 import pytest
+from pyspark.sql import functions as F
 
 from dishledger.model import dimensions, facts, tables
 from dishledger.plans.layers import reload_since, run_loads
+from dishledger.reports.warehouse_health import _key_counts, integrity
 from dishledger.sources.warehouse import Update, Warehouse
 from tests import builders as make
 from tests.comparing import rows
@@ -87,3 +89,17 @@ def test_a_days_deliveries_are_joined_to_their_own_orders_only(loaded, staging,
     assert rows(orders, "order_key") == [("new",)]
     stored = rows(loaded.read(tables.FCT_DELIVERIES), "order_key")
     assert stored == [(key,) for key in (*DAYS, "new", "relisted")]
+
+
+def test_only_doubtful_keys_of_facts_are_compared_in_full(loaded, monkeypatch):
+    fact = tables.FCT_PRODUCT_SALES
+    sales = loaded.read(fact)
+    copy = sales.where("order_key = 'relisted'")
+    loaded.store(fact, sales.union(copy).union(copy.withColumn("product_id", F.lit(None))))
+    counts = dict(_key_counts(fact, loaded.read(fact)).collect())
+    assert counts == {None: 9, ("relisted", "r1", "p2"): 2, ("relisted", "r1", None): 1}
+
+    # Keys that merely share a hash are no violation.
+    monkeypatch.setattr(F, "xxhash64", lambda first, *_: F.length(first))
+    violated = integrity(loaded).where("violating_rows > 0")
+    assert rows(violated) == [(fact.name, "unique_key", 12, 3)]
