@@ -6,13 +6,16 @@ reduces the accepted rows to one per key. Full rebuilds, cursor loads and stream
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.times import OPEN_END, moment
-from dishledger.operators.joins import flag_known
+from dishledger.operators.joins import flag_known, unknown_keys
 from dishledger.operators.screening import screen
 from dishledger.operators.winners import first_per_key, last_per_key
+from dishledger.session import in_parallel
 
 # Order statuses, spelt exactly as the order system does.
 OPEN = "OPEN"
@@ -131,22 +134,28 @@ def screen_orders(
     """A finished order needs an id, and its time, user and restaurant must be known.
 
     If the times were loaded from all of these documents, each that has an envelope time has
-    supplied its own, and only the few others need to be looked up.
+    supplied its own, and only the few others need to be looked up. Likewise the documents are
+    joined to the few users and restaurants that are unknown, not to the many that are known.
     """
     versions = finished(documents)
+    parents = {"restaurant_id": known_restaurants, "user_id": known_users}
+    strangers = in_parallel(
+        documents.sparkSession,
+        [partial(unknown_keys, versions, known, key) for key, known in parents.items()],
+    )
     vouches = F.isnotnull("update_ts") & F.lit(times_are_complete)
     looked_up = flag_known(versions.where(~vouches), known_times, "ts", "has_time")
     versions = versions.where(vouches).withColumn("has_time", F.isnotnull("ts"))
     versions = versions.unionByName(looked_up)
-    versions = flag_known(versions, known_restaurants, "restaurant_id", "has_restaurant")
-    versions = flag_known(versions, known_users, "user_id", "has_user")
+    for key, unknown in zip(parents, strangers):
+        versions = flag_known(versions, unknown, key, f"strange_{key}")
     return screen(
         versions,
         no_key=F.isnull("order_key"),
         no_time=~F.col("has_time"),
-        unknown_user=~F.col("has_user"),
-        unknown_restaurant=~F.col("has_restaurant"),
-    ).drop("has_time", "has_user", "has_restaurant")
+        unknown_user=F.isnull("user_id") | F.col("strange_user_id"),
+        unknown_restaurant=F.isnull("restaurant_id") | F.col("strange_restaurant_id"),
+    ).drop("has_time", "strange_user_id", "strange_restaurant_id")
 
 
 def orders(versions: DataFrame) -> DataFrame:

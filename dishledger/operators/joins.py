@@ -47,3 +47,8 @@ def narrowed(parents: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     if rows.count() * _PARENTS_PER_ROW > parents.count():
         return parents
     return among(parents, pin(rows.select(*key).distinct()), *key)
+
+
+def unknown_keys(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Compute the distinct keys of `rows` that no parent has, shuffling nothing but keys."""
+    return pin(not_among(rows.select(key).distinct(), parents, key))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dishledger.model import dimensions, facts, tables
 from dishledger.plans.layers import reload_since, run_loads
 from dishledger.reports.warehouse_health import _key_counts, integrity
+from dishledger.sources.staging import ORDERS
 from dishledger.sources.warehouse import Update, Warehouse
 from tests import builders as make
 from tests.comparing import rows
@@ -103,3 +104,18 @@ def test_only_doubtful_keys_of_facts_are_compared_in_full(loaded, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda first, *_: F.length(first))
     violated = integrity(loaded).where("violating_rows > 0")
     assert rows(violated) == [(fact.name, "unique_key", 12, 3)]
+
+
+def test_orders_are_joined_only_to_the_ids_that_are_unknown(loaded, stage):
+    staging = stage(
+        make.order("o1", NEXT_DAY),
+        make.order("o2", NEXT_DAY, by="nobody"),
+        make.order("o3", NEXT_DAY, by=None),
+        make.order("o4", NEXT_DAY, of="nowhere"),
+        make.order("o5", NEXT_DAY, of=None),
+    )
+    parents = map(loaded.read, (tables.DM_USERS, tables.DM_RESTAURANTS, tables.DM_TIMESTAMPS))
+    screened = dimensions.screen_orders(staging.sound(ORDERS), *parents)
+    assert not [name for name in screened.inputFiles() if "/dm_users/" in name]
+    reasons = [reason for _, reason in rows(screened, "order_key", "reason")]
+    assert reasons == [None, *["unknown_user"] * 2, *["unknown_restaurant"] * 2]
