@@ -290,7 +290,8 @@ class OrdersLoad(StagedLoad):
         )
 
     def store(self, rows: DataFrame) -> Written:
-        new_orders = self.absent(dimensions.orders(rows), rows)
+        stored = self.orders_for(rows, "order_key")
+        new_orders = not_among(dimensions.orders(rows), stored, "order_key")
         return self.update.append(self.table, new_orders, latest="ts")
 
 
@@ -315,8 +316,8 @@ class SalesLoad(StagedLoad):
         return among(rows, pin(not_among(rows.select(*pair).distinct(), sold, *pair)), *pair)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        orders, products = map(self.update.read, self.parents)
-        return facts.screen_sale_lines(rows, orders, products)
+        orders = self.orders_for(rows, "order_key")
+        return facts.screen_sale_lines(rows, orders, self.update.read(DM_PRODUCTS))
 
     def rejects(self, screened: DataFrame) -> DataFrame:
         """Every line that lacks a parent, once, however often it was copied or matched."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dishledger.functions.json_text import LOSSLESS
 from dishledger.operators.joins import among, not_among
 from dishledger.operators.merge import upsert
-from dishledger.scratch import cached
+from dishledger.scratch import cached, pin
 from dishledger.sources.warehouse import AUDIT_COLUMNS, Table, Update, Written
 
 
@@ -34,7 +34,9 @@ def merge_into(
         return upsert(stored, stamped, table.key, [*overwrite, "changed_in"], add)
 
     if table.versioned:
-        touched = among(update.scan(table), incoming, *table.key)
+        # Once Spark knows how few keys change, it need not shuffle the stored versions.
+        keys = pin(incoming.select(*table.key)) if update.folders(table) else incoming
+        touched = among(update.scan(table), keys, *table.key)
         return update.append(table, rebuild(table.last_versions(touched)), latest)
     return rewrite(update, table, incoming, rebuild, latest)
 

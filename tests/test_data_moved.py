@@ -119,3 +119,12 @@ def test_orders_are_joined_only_to_the_ids_that_are_unknown(loaded, stage):
     assert not [name for name in screened.inputFiles() if "/dm_users/" in name]
     reasons = [reason for _, reason in rows(screened, "order_key", "reason")]
     assert reasons == [None, *["unknown_user"] * 2, *["unknown_restaurant"] * 2]
+
+
+def test_a_days_sales_are_joined_to_their_own_orders_only(loaded, staging, calls_of):
+    screened = calls_of(facts, "screen_sale_lines")
+    run_loads(loaded, staging, [tables.FCT_PRODUCT_SALES])
+    ((_, orders, _),) = screened
+    assert rows(orders, "order_key") == [("new",)]
+    stored = rows(loaded.read(tables.FCT_PRODUCT_SALES), "order_key")
+    assert stored == [(key,) for key in (*DAYS, "new", "relisted")]
