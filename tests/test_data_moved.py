@@ -1,5 +1,6 @@
 """Which rows reach the joins of the jobs, and how they are written."""
 
+from pathlib import Path
 from shutil import copytree
 
 import pytest
@@ -9,7 +10,7 @@ from dishledger.model import dimensions, facts, tables
 from dishledger.plans.layers import reload_since, run_loads
 from dishledger.reports.warehouse_health import _key_counts, integrity
 from dishledger.sources.staging import ORDERS
-from dishledger.sources.warehouse import Update, Warehouse
+from dishledger.sources.warehouse import Table, Update, Warehouse
 from tests import builders as make
 from tests.comparing import rows
 
@@ -128,3 +129,10 @@ def test_a_days_sales_are_joined_to_their_own_orders_only(loaded, staging, calls
     assert rows(orders, "order_key") == [("new",)]
     stored = rows(loaded.read(tables.FCT_PRODUCT_SALES), "order_key")
     assert stored == [(key,) for key in (*DAYS, "new", "relisted")]
+
+
+def test_ids_are_stored_in_little_more_than_half_their_length(spark, warehouse):
+    ids = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) as id")
+    warehouse.store(Table("ids", "id string"), ids)
+    size = sum(path.stat().st_size for path in Path(warehouse.root).rglob("*.parquet"))
+    assert size < 0.65 * 32 * 20_000
