@@ -18,6 +18,7 @@ from dishledger.session import in_parallel
 # Each user is credited with this many further orders, spread like those of the whole platform.
 _PRIOR_ORDERS = 3.0
 _BLOCK = 10_000
+_PAGE = 20
 
 
 def recommend(star: Star, learnt_before: date, count: int = 10) -> DataFrame:
@@ -68,8 +69,7 @@ def _candidates(sales: DataFrame, bought: DataFrame, count: int) -> DataFrame:
     habit = F.col("visits") * F.col("orders") / F.col("all_visits")
 
     busy = visits.groupBy("restaurant_id").agg(F.sum("visits").alias("all_visits"))
-    menus = lookup(menus, busy, "restaurant_id")
-    familiar = lookup(_top_places(visits, count), menus, "restaurant_id", "place", how="inner")
+    familiar = _top_dishes(visits, menus, busy, count)
     users = bought.groupBy("user_id").agg(F.count("*").alias("known"))
     # Every user asks for the first places, and at most one row in n is for the n-th. Salting them
     # by that share leaves no key with more rows than a shuffle partition has on average.
@@ -83,6 +83,20 @@ def _candidates(sales: DataFrame, bought: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _top_dishes(visits: DataFrame, menus: DataFrame, busy: DataFrame, count: int) -> DataFrame:
+    """Repeat each visit for the first `known` + `count` dishes of its restaurant's ranking.
+
+    Rankings are joined page by page, so a visit is shuffled about once rather than once per dish.
+    """
+    dishes = F.collect_list(F.struct("place", "product_id", "orders")).alias("dishes")
+    pages = menus.groupBy("restaurant_id", F.expr(f"place div {_PAGE} as page")).agg(dishes)
+    last_page = F.expr(f"(known + {count} - 1) div {_PAGE}")
+    asked = visits.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+    pages = lookup(pages, busy, "restaurant_id")
+    found = lookup(asked, pages, "restaurant_id", "page", how="inner")
+    return found.select("*", F.inline("dishes")).where(F.col("place") < F.col("known") + count)
+
+
 def _top_places(rows: DataFrame, count: int) -> DataFrame:
     """Repeat each row for the first `known` + `count` places of a ranking.
 

@@ -14,7 +14,7 @@ from dishledger.queries.common import star_of
 from dishledger.reports.restaurants import top_products
 from dishledger.scratch import pin
 from dishledger.sources.staging import DELIVERIES, EVENTS, Staging
-from tests.comparing import settings
+from tests.comparing import rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -108,3 +108,13 @@ def test_the_records_of_a_delivery_are_compared_only_once(star):
     above_the_ties, below = plan_of(facts.first_records(records)).split("LeftSemi")
     assert above_the_ties.count("Exchange hashpartitioning") == 1
     assert "Exchange hashpartitioning" not in below and "Aggregate" not in below
+
+
+def test_a_visit_is_shuffled_once_per_page_of_a_menu(spark, star, monkeypatch):
+    with settings(spark, NO_BROADCASTS):
+        lists = recommend(star, date(2024, 7, 1), count=3)
+        plan = plan_of(lists)
+    assert re.search(r"hashpartitioning\(restaurant_id#\w+, page#", plan)
+    assert not re.search(r"hashpartitioning\(restaurant_id#\w+, place#", plan)
+    monkeypatch.setattr("dishledger.learning.recommendations._PAGE", 1)
+    assert rows(recommend(star, date(2024, 7, 1), count=3)) == rows(lists)
