@@ -213,7 +213,10 @@ def update_deliveries(update: Update, affected: Affected) -> tuple[DataFrame, Da
     due = flag_known(winners, orders, "recorded_order_id", "is_affected")
     due = due.where("is_affected or recorded_order_id is null")
     linked = facts.deliveries(due, update.read_new(ORDERS.table), COURIERS.keys(update))
-    now = pin(lookup(linked, marts.order_revenue(update.read_new(SALES.table)), "order_key"))
+    # The deliveries already lie by their recorded order, so this join does not move them.
+    revenue = marts.order_revenue(update.read_new(SALES.table))
+    revenue = revenue.withColumnRenamed("order_key", "recorded_order_id")
+    now = pin(lookup(linked, revenue, "recorded_order_id"))
 
     before, key = among(stored, now, "delivery_id"), DELIVERIES.table.key
     displaced = not_among(before, now, *key).select(*key)

@@ -11,8 +11,11 @@ from dishledger.plans.layers import reload_since, run_loads
 from dishledger.reports.warehouse_health import _key_counts, integrity
 from dishledger.sources.staging import ORDERS
 from dishledger.sources.warehouse import Table, Update, Warehouse
+from dishledger.streaming import star
+from dishledger.streaming.payouts import LedgerStream
 from tests import builders as make
-from tests.comparing import rows
+from tests.comparing import rows, settings
+from tests.llm.corpus import plan_of
 
 DAYS = [f"2024-04-{day:02} 12:00:00" for day in range(1, 10)]
 NEXT_DAY = "2024-04-10 12:00:00"
@@ -136,3 +139,18 @@ def test_ids_are_stored_in_little_more_than_half_their_length(spark, warehouse):
     warehouse.store(Table("ids", "id string"), ids)
     size = sum(path.stat().st_size for path in Path(warehouse.root).rglob("*.parquet"))
     assert size < 0.65 * 32 * 20_000
+
+
+def process_at_once(job, warehouse, staging):
+    job.process(warehouse, job.upstream({table: staging.raw(table) for table in job.inputs}), 0)
+    return job.result(warehouse)
+
+
+def test_streamed_deliveries_get_their_revenue_in_place(spark, warehouse, staging, calls_of):
+    pinned = calls_of(star, "pin")
+    ledger = process_at_once(LedgerStream(), warehouse, staging)
+    (linked,) = [frame for (frame,) in pinned if "is_affected" in frame.columns]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        between_the_last_joins = plan_of(linked.select("*")).split("Join")[1]
+    assert "Exchange" not in between_the_last_joins
+    assert rows(ledger, "orders_count", "orders_total_sum") == [(12, 1300)]
