@@ -177,7 +177,7 @@ def update_sales(update: Update, batch: Frames) -> Affected:
     lines = facts.sale_lines(_rows_of(update, staging.EVENTS, affected))
 
     def store_sales() -> None:
-        orders = dimensions.orders(accepted(screened))
+        orders = ORDERS.upsert(update, accepted(screened))
         SALES.upsert(update, facts.sales(lines, orders, PRODUCTS.keys(update)))
 
     def note_products() -> None:
@@ -188,7 +188,6 @@ def update_sales(update: Update, batch: Frames) -> Affected:
         in_parallel(
             update.spark,
             [
-                lambda: ORDERS.upsert(update, accepted(screened)),
                 lambda: _wait(update, WAITING_ORDERS, affected, awaiting),
                 store_sales,
                 note_products,

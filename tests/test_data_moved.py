@@ -12,7 +12,7 @@ from dishledger.reports.warehouse_health import _key_counts, integrity
 from dishledger.sources.staging import ORDERS
 from dishledger.sources.warehouse import Table, Update, Warehouse
 from dishledger.streaming import star
-from dishledger.streaming.payouts import LedgerStream
+from dishledger.streaming.payouts import LedgerStream, SettlementStream
 from tests import builders as make
 from tests.comparing import rows, settings
 from tests.llm.corpus import plan_of
@@ -154,3 +154,10 @@ def test_streamed_deliveries_get_their_revenue_in_place(spark, warehouse, stagin
         between_the_last_joins = plan_of(linked.select("*")).split("Join")[1]
     assert "Exchange" not in between_the_last_joins
     assert rows(ledger, "orders_count", "orders_total_sum") == [(12, 1300)]
+
+
+def test_a_batch_chooses_the_version_of_each_order_once(warehouse, staging, calls_of):
+    chosen = calls_of(dimensions, "first_per_key")
+    settlement = process_at_once(SettlementStream(), warehouse, staging)
+    assert [key for _, key, _ in chosen] == [["order_key"]]
+    assert rows(settlement.agg(F.sum("orders_total_sum"))) == [(1300,)]
