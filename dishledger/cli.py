@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.functions.times import as_moment
 from dishledger.learning import forecast, ratings, recommendations, risks, segments
-from dishledger.model.star import StagedStar, StoredStar, create_views
+from dishledger.model.star import StoredStar, create_views
 from dishledger.plans import (
     daily,
     exchange,
@@ -195,7 +195,7 @@ def take_over(run: Context) -> DataFrame:
     """Adopt the cursors in the input's wf_settings, so that the next load goes on from there."""
     warehouse, staging = run.warehouse(), run.staging()
     if run.args.handed_over:
-        star = StagedStar(staging.before(run.args.handed_over))
+        star = takeover.star_at_handover(warehouse, staging, run.args.handed_over)
         takeover.inherit_tables(warehouse, star, staging.raw(SETTINGS))
     takeover.adopt_cursors(warehouse, staging.raw(SETTINGS))
     return status(run)

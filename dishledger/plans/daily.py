@@ -138,7 +138,7 @@ def changes_since(earlier: Snapshot, state: Snapshot) -> DataFrame:
             for each in (earlier, state)
         )
         inserted, written = (F.col(name) > earlier.version for name in AUDIT_COLUMNS)
-        return state.read(table).agg(
+        return _counted_rows(state, table).agg(
             F.lit(table.name).alias("entity_name"),
             start.alias("start_cursor_ts"),
             F.count_if(inserted).alias("rows_inserted"),
@@ -151,6 +151,13 @@ def changes_since(earlier: Snapshot, state: Snapshot) -> DataFrame:
     return union_all(map(describe, DAILY_TABLES))
 
 
+def _counted_rows(state: Snapshot, table: Table) -> DataFrame:
+    """The table's current rows. Where versions have to be compared, only their keys are moved."""
+    if table.versioned and len(state.folders(table)) > 1:
+        return table.last_versions(state.scan(table).select(*table.key, *AUDIT_COLUMNS))
+    return state.read(table)
+
+
 def _record_run(warehouse: Warehouse, run_date: date) -> None:
     with warehouse.update() as update:
         days = sorted({*finished_runs(update), run_date})

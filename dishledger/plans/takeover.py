@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from copy import copy
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.times import moment
-from dishledger.model import marts
+from dishledger.model import facts, marts
 from dishledger.model.star import DIMENSIONS, FACTS, Star
 from dishledger.model.tables import (
     DM_COURIERS,
@@ -18,11 +19,46 @@ from dishledger.model.tables import (
     DM_SETTLEMENT_REPORT,
     FCT_PRODUCT_SALES,
 )
+from dishledger.operators.screening import accepted
 from dishledger.plans.ingest import inherited_feed_cursor
+from dishledger.plans.intake import take_in
 from dishledger.plans.layers import DAILY_TABLES
 from dishledger.session import in_parallel
-from dishledger.sources.staging import DELIVERIES
-from dishledger.sources.warehouse import Warehouse
+from dishledger.sources.staging import DELIVERIES, EVENTS, SOURCES, Source, Staging
+from dishledger.sources.typed import sound_rows
+from dishledger.sources.warehouse import AUDIT_COLUMNS, Snapshot, Warehouse
+
+_MEMBER_LAYERS = (
+    ("users", "restaurants", "timestamps", "couriers"),
+    ("products", "orders"),
+    ("sales", "deliveries"),
+)
+
+
+class HandedOverStar(Star):
+    """The star of those rows of a warehouse that were staged before the handover."""
+
+    def __init__(self, state: Snapshot, handed_over: datetime):
+        is_earlier = F.col("loaded_at") < moment(handed_over)
+
+        def sound(source: Source) -> DataFrame:
+            return sound_rows(state, source).where(is_earlier).drop(*AUDIT_COLUMNS)
+
+        super().__init__(state.spark, sound)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """As in a load, the winners are chosen after the joins, where they need no shuffle."""
+        lines = facts.sale_lines(self.sound(EVENTS))
+        matched = accepted(facts.screen_sale_lines(lines, self.orders, self.products))
+        return facts.first_lines(matched, facts.SALE_KEY)
+
+
+def star_at_handover(warehouse: Warehouse, staging: Staging, handed_over: datetime) -> Star:
+    """Take staging in and give the star to inherit. The next load need not parse it again."""
+    steps = [partial(take_in, warehouse, staging, source) for source in SOURCES]
+    in_parallel(warehouse.spark, steps)
+    return HandedOverStar(warehouse.snapshot(), handed_over)
 
 
 def inherited_cursors(settings: DataFrame) -> Mapping[str, datetime]:
@@ -35,14 +71,19 @@ def inherited_cursors(settings: DataFrame) -> Mapping[str, datetime]:
 def inherit_tables(warehouse: Warehouse, star: Star, settings: DataFrame) -> None:
     """Store the other system's dimensions and facts, and its settlement up to its cursor.
 
-    A warehouse that already holds any of these tables is left as it is.
+    Each table is built from its stored parents, so none is computed twice. A warehouse that already
+    holds any of these tables is left as it is.
     """
     if any(map(warehouse.folders, DAILY_TABLES)):
         return
     settled_until = inherited_cursors(settings).get(DM_SETTLEMENT_REPORT.name)
+    star, tables = copy(star), DIMENSIONS | FACTS
     with warehouse.update() as update:
-        tables = {table: getattr(star, member) for member, table in (DIMENSIONS | FACTS).items()}
-        in_parallel(warehouse.spark, [partial(update.replace, *pair) for pair in tables.items()])
+        for layer in _MEMBER_LAYERS:
+            steps = [partial(update.replace, tables[name], getattr(star, name)) for name in layer]
+            in_parallel(warehouse.spark, steps)
+            for name in layer:
+                setattr(star, name, update.read(tables[name]))
         settled = update.read(FCT_PRODUCT_SALES).where(F.col("ts") <= moment(settled_until))
         days = marts.settlement(marts.settled_orders(settled), star.tariff)
         named = marts.with_restaurant_name(days, update.read(DM_RESTAURANTS))

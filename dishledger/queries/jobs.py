@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.model.marts import LEDGER_COLUMNS, SETTLEMENT_COLUMNS
-from dishledger.model.star import RebuiltStar, StagedStar
+from dishledger.model.star import RebuiltStar
 from dishledger.model.tables import (
     DM_COURIER_LEDGER,
     DM_SETTLEMENT_REPORT,
@@ -75,7 +75,8 @@ def warehouse_takeover(
     """Inherit a warehouse with its cursors, load on from there, and tell what each table gained."""
     staging, warehouse = Staging.in_folder(spark, data_dir), _warehouse(spark, warehouse_dir)
     cursors = staging.raw(SETTINGS) if cursors is None else cursors
-    takeover.inherit_tables(warehouse, StagedStar(staging.before(handed_over)), cursors)
+    star = takeover.star_at_handover(warehouse, staging, handed_over)
+    takeover.inherit_tables(warehouse, star, cursors)
     takeover.adopt_cursors(warehouse, cursors)
 
     continued = Warehouse(spark, warehouse.root)
