@@ -12,6 +12,11 @@ from pyspark.sql import SparkSession
 # Most columns hold random ids. A small dictionary lets the writer give up on them early, which
 # nearly halves its time, and still serves statuses, rates and prices.
 PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(64 << 10)}
+# Ids written as text use few different characters, which Zstandard exploits and Snappy cannot.
+DENSE_PARQUET_OPTIONS = PARQUET_OPTIONS | {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def hadoop_location(spark: SparkSession, path: str):

@@ -14,7 +14,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.files import PARQUET_OPTIONS, hadoop_location
+from dishledger.files import DENSE_PARQUET_OPTIONS, PARQUET_OPTIONS, hadoop_location
 
 _own_folders: dict[str, str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -41,14 +41,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         remove()
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, *, dense: bool = False) -> DataFrame:
     """Compute `rows` once into scratch Parquet and read them back.
 
-    This cuts the lineage, survives lost executors and gives the planner the true size.
+    This cuts the lineage, survives lost executors and gives the planner the true size. `dense`
+    spends some CPU on smaller files, which pays for many rows of ids.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "pinned")
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    rows.write.options(**(DENSE_PARQUET_OPTIONS if dense else PARQUET_OPTIONS)).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -65,7 +65,7 @@ class Feed:
                 first_good["records"].alias("records"),
             )
         )
-        return pin(grouped.withColumn("record_count", F.array_size("records")))
+        return pin(grouped.withColumn("record_count", F.array_size("records")), dense=True)
 
     @property
     def pages(self) -> DataFrame:
@@ -74,7 +74,10 @@ class Feed:
 
     @cached_property
     def pulls(self) -> DataFrame:
-        """One row per pull: its counts, whether it is complete and where to resume if not."""
+        """One row per pull: its counts, whether it is complete and where to resume if not.
+
+        They are computed once. Spark then knows how few they are, and joins pages where they lie.
+        """
         # Each request also nominates 0 and its successor as numbers that may be missing.
         numbers = (
             self.requests.selectExpr(
@@ -100,7 +103,7 @@ class Feed:
         complete = F.expr("first_gap = page_count and last_size <=> 0")
         resume_page_no = F.when(~complete, F.col("first_gap").cast("int"))
         assessed = pulls.withColumns({"complete": complete, "resume_page_no": resume_page_no})
-        return assessed.drop("first_gap", "last_size")
+        return pin(assessed.drop("first_gap", "last_size"))
 
     @property
     def complete_pulls(self) -> DataFrame:

@@ -35,9 +35,7 @@ from dishledger.session import prepare
 # Every stored row notes the number of the update that inserted it and that last wrote it.
 AUDIT_COLUMNS = ("created_in", "changed_in")
 
-# Ids written as text use few different characters, which Zstandard exploits and Snappy cannot.
-_CODEC = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-_WRITER_OPTIONS = {"parquet": files.PARQUET_OPTIONS | _CODEC, "json": LOSSLESS}
+_WRITER_OPTIONS = {"parquet": files.DENSE_PARQUET_OPTIONS, "json": LOSSLESS}
 
 
 def ddl(types: Mapping[str, str]) -> str:
