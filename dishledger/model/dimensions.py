@@ -117,7 +117,7 @@ def products(entries: DataFrame) -> DataFrame:
 
 
 def distinct_versions(documents: DataFrame) -> DataFrame:
-    """Finished order documents with their copies merged, so that those never reach a join."""
+    """Finished order documents with their copies merged, each under its least row number."""
     content = ["order_key", "order_status", "ts", "user_id", "restaurant_id", "cost"]
     versions = finished(documents)
     firsts = [F.min(name).alias(name) for name in versions.drop(*content).columns]

@@ -99,8 +99,8 @@ class Star:
     def orders(self) -> DataFrame:
         """The order dimension. Nearly everything joins it, so it is computed only once."""
         parents = self.order_parents
-        versions = dimensions.distinct_versions(self.order_documents)
-        return pin(dimensions.orders(accepted(dimensions.screen_orders(versions, *parents))))
+        versions = dimensions.screen_orders(self.order_documents, *parents)
+        return pin(dimensions.orders(accepted(versions)), dense=True)
 
     @cached_property
     def sales(self) -> DataFrame:

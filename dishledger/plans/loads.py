@@ -282,13 +282,17 @@ class OrdersLoad(StagedLoad):
     def screen(self, rows: DataFrame) -> DataFrame:
         update, first_month = self.update, month_of(self.cursor or datetime.min)
         return dimensions.screen_orders(
-            dimensions.distinct_versions(rows),
+            rows,
             update.read(DM_USERS),
             update.read(DM_RESTAURANTS),
             update.scan(DM_TIMESTAMPS, lambda _, month: month >= first_month),
             times_are_complete=update.cursor_time(DM_TIMESTAMPS.name, "started_from") is None,
         )
 
+    def rejects(self, screened: DataFrame) -> DataFrame:
+        """Each rejected version once. Accepted copies are merged when the winner is chosen."""
+        return dimensions.distinct_versions(rejected(screened))
+
     def store(self, rows: DataFrame) -> Written:
         stored = self.orders_for(rows, "order_key")
         new_orders = not_among(dimensions.orders(rows), stored, "order_key")

@@ -11,6 +11,7 @@ from dishledger.plans.layers import reload_since, run_loads
 from dishledger.reports.warehouse_health import _key_counts, integrity
 from dishledger.sources.staging import ORDERS
 from dishledger.sources.warehouse import Table, Update, Warehouse
+from dishledger.sources.writes import rejects_table
 from dishledger.streaming import star
 from dishledger.streaming.payouts import LedgerStream, SettlementStream
 from tests import builders as make
@@ -161,3 +162,22 @@ def test_a_batch_chooses_the_version_of_each_order_once(warehouse, staging, call
     settlement = process_at_once(SettlementStream(), warehouse, staging)
     assert [key for _, key, _ in chosen] == [["order_key"]]
     assert rows(settlement.agg(F.sum("orders_total_sum"))) == [(1300,)]
+
+
+def test_orders_are_screened_unshuffled_and_their_copies_count_once(warehouse, stage, calls_of):
+    staging = stage(
+        make.user("u1"),
+        make.restaurant("r1", {}),
+        *[
+            make.order(key, NEXT_DAY, by=user, envelope=saved)
+            for key, user in [("good", "u1"), ("orphan", "nobody")]
+            for saved in (None, NEXT_DAY, NEXT_DAY)
+        ],
+    )
+    screened = calls_of(dimensions, "screen_orders")
+    run_loads(warehouse, staging, [tables.DM_ORDERS])
+
+    assert "Exchange" not in plan_of(screened[0][0])
+    (first_row,) = min(rows(staging.raw(ORDERS), "row_id"))
+    assert rows(warehouse.read(tables.DM_ORDERS), "order_key", "row_id") == [("good", first_row)]
+    assert rows(warehouse.read(rejects_table("dm_orders")), "reason") == [("unknown_user",)]
