@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.money import line_total
 from dishledger.functions.times import OPEN_END, moment
-from dishledger.operators.joins import among, flag_known, lookup
+from dishledger.operators.joins import among, flag_known, lookup, unknown_keys
 from dishledger.operators.screening import accepted, screen
 from dishledger.operators.winners import first_per_key
 from dishledger.scratch import pin
@@ -42,12 +42,11 @@ def sale_events(events: DataFrame) -> DataFrame:
 
 def sale_lines(events: DataFrame) -> DataFrame:
     """One row per line of each sale event, at the price that the event states."""
-    return (
+    return _with_total(
         sale_events(events)
         .select("*", F.posexplode("lines").alias("line_no", "line"))
         .select("*", "line.*")
         .drop("lines", "line", "event_type", "user_id")
-        .withColumn("total_sum", line_total(F.col("count"), F.col("price")))
     )
 
 
@@ -60,12 +59,13 @@ def first_lines(lines: DataFrame, key: Sequence[str] = ("order_key", "product_id
 def screen_sale_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Match lines with their order, and with their product at every restaurant that lists it.
 
-    Orders are joined last, which leaves the rows partitioned for adding them up by order.
+    Orders are joined last, which leaves the rows partitioned for adding them up by order. A line's
+    total is worked out after the joins, so it is not shuffled.
     """
     matched = lookup(lines, products.select("product_id", "restaurant_id"), "product_id")
     matched = lookup(matched, orders.select("order_key", "order_status", "ts"), "order_key")
     return screen(
-        matched,
+        _with_total(matched),
         no_time=F.isnull("event_ts"),
         unknown_order=F.isnull("ts"),
         unknown_product=F.isnull("restaurant_id"),
@@ -103,23 +103,36 @@ def first_records(records: DataFrame) -> DataFrame:
         F.min(F.struct("loaded_at", content))["content"].alias("least"),
         F.max(F.struct(age, content))["content"].alias("greatest"),
     )
-    firsts = pin(first_loads.selectExpr("delivery_id", "least.*", "least != greatest as is_tied"))
+    firsts = first_loads.selectExpr("delivery_id", "least.*", "least != greatest as is_tied")
+    firsts = pin(firsts, dense=True)
     tied = among(records, pin(firsts.where("is_tied").select("delivery_id")), "delivery_id")
     tied = tied.select("delivery_id", *RECORD_PRECEDENCE, *RECORD_COLUMNS)
     settled = first_per_key(tied, ["delivery_id"], RECORD_PRECEDENCE).drop(*RECORD_PRECEDENCE)
     return firsts.where("not is_tied").drop("is_tied").union(settled)
 
 
-def deliveries(records: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Link records to their order and courier. An unknown parent leaves the key null."""
+def deliveries(
+    records: DataFrame, orders: DataFrame, couriers: DataFrame, chosen_from: DataFrame | None = None
+) -> DataFrame:
+    """Link records to their order and courier. An unknown parent leaves the key null.
+
+    The records are joined to the few couriers that are unknown, not to the many that are known.
+    Those are sought in `chosen_from` if it is given, which spares computing the records twice.
+    """
     known_couriers = couriers.select(F.col("courier_id").alias("recorded_courier_id"))
+    named = records if chosen_from is None else chosen_from
+    strangers = unknown_keys(named, known_couriers, "recorded_courier_id")
     known_orders = orders.selectExpr(
         "order_key as recorded_order_id", "order_status", "ts", "user_id", "restaurant_id"
     )
-    linked = flag_known(records, known_couriers, "recorded_courier_id", "has_courier")
+    linked = flag_known(records, strangers, "recorded_courier_id", "strange_courier")
     linked = lookup(linked, known_orders, "recorded_order_id")
     keys = {
         "order_key": F.when(F.isnotnull("ts"), F.col("recorded_order_id")),
-        "courier_id": F.when(F.col("has_courier"), F.col("recorded_courier_id")),
+        "courier_id": F.when(~F.col("strange_courier"), F.col("recorded_courier_id")),
     }
-    return linked.withColumns(keys).drop("has_courier")
+    return linked.withColumns(keys).drop("strange_courier")
+
+
+def _with_total(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("total_sum", line_total(F.col("count"), F.col("price")))

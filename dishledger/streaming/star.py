@@ -211,7 +211,7 @@ def update_deliveries(update: Update, affected: Affected) -> tuple[DataFrame, Da
     # A stored winner whose order is not affected has only beaten a revision, and stays as it is.
     due = flag_known(winners, orders, "recorded_order_id", "is_affected")
     due = due.where("is_affected or recorded_order_id is null")
-    linked = facts.deliveries(due, update.read_new(ORDERS.table), COURIERS.keys(update))
+    linked = facts.deliveries(due, update.read_new(ORDERS.table), COURIERS.keys(update), rivals)
     # The deliveries already lie by their recorded order, so this join does not move them.
     revenue = marts.order_revenue(update.read_new(SALES.table))
     revenue = revenue.withColumnRenamed("order_key", "recorded_order_id")

@@ -118,3 +118,24 @@ def test_a_visit_is_shuffled_once_per_page_of_a_menu(spark, star, monkeypatch):
     assert not re.search(r"hashpartitioning\(restaurant_id#\w+, place#", plan)
     monkeypatch.setattr("dishledger.learning.recommendations._PAGE", 1)
     assert rows(recommend(star, date(2024, 7, 1), count=3)) == rows(lists)
+
+
+def test_deliveries_are_not_shuffled_by_courier_however_many_couriers_there_are(spark, star):
+    records = facts.first_records(accepted(facts.screen_deliveries(star.sound(DELIVERIES))))
+    others = spark.range(20_000).selectExpr("md5(string(id)) as courier_id")
+    couriers = pin(star.couriers.select("courier_id").union(others))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        linked = facts.deliveries(records, star.orders, couriers)
+        assert "hashpartitioning(recorded_courier_id" not in plan_of(linked)
+    known = {key for (key,) in rows(star.couriers, "courier_id")}
+    found = rows(linked, "recorded_courier_id", "courier_id")
+    assert found == [(key, key if key in known else None) for key, _ in found]
+    assert {key in known for key, _ in found} == {True, False}
+
+
+def test_the_total_of_a_sale_line_is_not_shuffled(spark, star):
+    lines = facts.sale_lines(star.sound(EVENTS))
+    screened = facts.screen_sale_lines(lines, star.orders, star.products)
+    with settings(spark, NO_BROADCASTS):
+        above_the_joins, below = plan_of(screened).split("Join", 1)
+    assert "total_sum" in above_the_joins and "total_sum" not in below
