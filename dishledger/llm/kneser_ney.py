@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ ALL_BIGRAMS, ALL_TEXTS = ANY << 32 | ANY, _TEXTS << 32 | ANY
 PASSAGE_COLUMNS = """log_ratio double, length long,
     pending array<int>, words array<long>, pairs array<long>"""
 
+# Hashing takes dozens of bytes for each character, and a worker keeps its tables of powers.
+_HASHED_CHARACTERS = 100_000
 _STEM_LETTERS = (3, 5, 7)
 STEMS = len(_STEM_LETTERS)
 # A word is read as itself or as one of its stems.
@@ -58,12 +61,12 @@ class NumberedWords:
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> NumberedWords:
-        """Split and number all texts at once."""
-        words = Words.of(texts, letters_and_digits)
-        row = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-        places, vocabulary = pd.factorize(_numbers(words.hashes))
+        """Split the texts a few at a time, and number their words together."""
+        numbers, starts, ends, lengths = map(np.concatenate, zip(*_split_in_parts(texts)))
+        row = np.repeat(np.arange(len(texts)), lengths)
+        places, vocabulary = pd.factorize(numbers)
         first = np.flatnonzero(np.diff(np.maximum.accumulate(places), prepend=-1))
-        starts, ends = words.starts[first], words.ends[first]
+        starts, ends = starts[first], ends[first]
         spelt = [texts[own][start:end] for own, start, end in zip(row[first], starts, ends)]
         stems = _numbers(stem_hashes(spelt, letters_and_digits, _STEM_LETTERS))
         stems[np.greater.outer(_STEM_LETTERS, ends - starts)] = ANY
@@ -84,22 +87,24 @@ class NumberedWords:
 
 
 def count_ngrams(texts: Sequence[str], positive: np.ndarray) -> list[np.ndarray]:
-    """Keys of bigrams, words, stems and totals, with the count in all texts and positive ones."""
+    """Keys of bigrams, words, stems and totals, with the count in all texts and positive ones.
+
+    Each kind of key is added up on its own, so their single uses are never all in memory at once.
+    """
     words = NumberedWords.of(texts)
     pairs, row = distinct_by_row(words.bigrams(words.vocabulary), words.row)
     weights = np.stack([np.ones(len(texts)), positive])
+    pairs, counts = _summed(pairs, weights[:, row])
     last_word = pd.Index(words.vocabulary).get_indexer(pairs & LOW)
-    uses = np.stack([np.bincount(last_word, own) for own in weights[:, row]])
+    uses = np.stack([np.bincount(last_word, own) for own in counts])
     events = [
-        (pairs, weights[:, row]),
-        (pairs & ~LOW, weights[:, row]),
+        (pairs & ~LOW, counts),
         *((keys, uses[:, present]) for keys, present in words.use_keys()),
         (np.full(len(words.vocabulary), ALL_BIGRAMS), uses),
         (np.full(len(texts), ALL_TEXTS), weights),
     ]
-    keys, amounts = map(np.hstack, zip(*events))
-    codes, distinct = pd.factorize(keys)
-    return [distinct, *(np.bincount(codes, own).astype(np.int64) for own in amounts)]
+    keys, amounts = map(np.hstack, zip((pairs, counts), *starmap(_summed, events)))
+    return [keys, *amounts.astype(np.int64)]
 
 
 @dataclass(frozen=True)
@@ -134,20 +139,22 @@ class KeyFilter:
 class ClassModels:
     """The part of the models that a task holds in memory.
 
-    Arrays have a row for each class, negative first, and a last column for what is unknown.
+    `words` and `pairs` ascend and are searched in place, as hash tables would double their worker's
+    copy. The other arrays have a row for each class, negative first, and a last column for what is
+    unknown.
     """
 
-    words: pd.Index
-    pairs: pd.Index
+    words: np.ndarray
+    pairs: np.ndarray
     direct: np.ndarray
     backoff_weight: np.ndarray
     backoff: np.ndarray
 
     def probabilities(self, pairs: np.ndarray) -> np.ndarray:
         """For each class, the probability of each bigram's word after its context."""
-        context, word = self.words.get_indexer(pairs >> 32), self.words.get_indexer(pairs & LOW)
+        context, word = places_in(self.words, pairs >> 32), places_in(self.words, pairs & LOW)
         lower = self.backoff_weight.take(context, axis=1) * self.backoff.take(word, axis=1)
-        return self.direct.take(self.pairs.get_indexer(pairs), axis=1) + lower
+        return self.direct.take(places_in(self.pairs, pairs), axis=1) + lower
 
     def passages(
         self, texts: Sequence[str], most_words: int, rare_words: KeyFilter, rare_pairs: KeyFilter
@@ -166,14 +173,14 @@ class ClassModels:
         def listed(values: np.ndarray, owner: np.ndarray) -> pa.Array:
             return pa.ListArray.from_arrays(offsets(np.bincount(owner, minlength=len(row))), values)
 
-        def wanted(keys: np.ndarray, owner: np.ndarray, here: pd.Index, rare: KeyFilter):
+        def wanted(keys: np.ndarray, owner: np.ndarray, here: np.ndarray, rare: KeyFilter):
             maybe = np.flatnonzero(rare.may_hold(keys))
-            absent = maybe[here.get_indexer(keys[maybe]) < 0]
+            absent = maybe[places_in(here, keys[maybe]) < 0]
             return listed(*distinct_by_row(keys[absent], owner[absent]))
 
         readings = np.vstack([words.vocabulary, words.stems[::-1]]).T
         readings = np.vstack([readings, np.full(_READINGS, START)])
-        held = self.words.get_indexer(readings.ravel()).reshape(readings.shape) >= 0
+        held = places_in(self.words, readings) >= 0
         numbers = readings[np.arange(len(readings)), held.argmax(axis=1)]
         stored = rare_words.may_hold(readings) & ~held & (readings != ANY)
         doubtful = ~held[:, 0] & stored.any(axis=1)
@@ -194,14 +201,16 @@ class ClassModels:
     def weigh_pending(self, pending: pa.ListArray, found: ClassModels) -> list[np.ndarray]:
         """What each passage's log ratio and length gain, given the words that were `found`."""
         numbers = pending.flatten().to_numpy().astype(np.int64)
-        own = np.setdiff1d(self.words.get_indexer(numbers), [-1])
+        own = np.setdiff1d(places_in(self.words, numbers), [-1])
+        words, order = np.unique(np.append(self.words[own], found.words), return_index=True)
+        order = np.append(order, -1)
         both = replace(
             found,
-            words=pd.Index(np.append(self.words[own], found.words)),
-            backoff_weight=np.hstack([self.backoff_weight[:, own], found.backoff_weight]),
-            backoff=np.hstack([self.backoff[:, own], found.backoff]),
+            words=words,
+            backoff_weight=np.hstack([self.backoff_weight[:, own], found.backoff_weight])[:, order],
+            backoff=np.hstack([self.backoff[:, own], found.backoff])[:, order],
         )
-        longest = (both.words.get_indexer(numbers) >= 0).reshape(-1, _READINGS).argmax(axis=1)
+        longest = (places_in(both.words, numbers) >= 0).reshape(-1, _READINGS).argmax(axis=1)
         read = numbers[np.arange(len(longest)) * _READINGS + longest]
         passage = np.repeat(np.arange(len(pending)), pending.value_lengths())[:: 2 * _READINGS]
         return both._weigh(read[::2] << 32 | read[1::2], passage, len(pending))
@@ -212,6 +221,28 @@ class ClassModels:
         return [np.bincount(passage, own, passages) for own in (np.log(positive / negative), None)]
 
 
+def places_in(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands among the `ascending` ones; -1 if it is not among them."""
+    if not len(ascending):
+        return np.full(keys.shape, -1)
+    places = np.searchsorted(ascending, keys)
+    return np.where(ascending.take(places, mode="clip") == keys, places, -1)
+
+
+def _split_in_parts(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each run of texts: its words' numbers, starts and ends, and how many each text has."""
+    sizes = np.fromiter(map(len, texts), np.int64)
+    cuts = np.flatnonzero(np.diff(offsets(sizes)[:-1] // _HASHED_CHARACTERS)) + 1
+    for first, after in pairwise([0, *cuts, len(texts)]):
+        words = Words.of(texts[first:after], letters_and_digits)
+        yield _numbers(words.hashes), words.starts, words.ends, np.diff(words.bounds)
+
+
+def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes, distinct = pd.factorize(keys)
+    return distinct, np.stack([np.bincount(codes, own) for own in amounts])
+
+
 def _numbers(hashes: np.ndarray) -> np.ndarray:
     return np.maximum(hashes >> 33, START + 1).astype(np.int64)
 

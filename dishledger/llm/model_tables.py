@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from dishledger.llm.kneser_ney import (
     ClassModels,
     KeyFilter,
     divide,
+    places_in,
 )
 from dishledger.llm.steps import attach, settle
 from dishledger.operators.merge import union_all
@@ -74,14 +74,12 @@ def estimate(counts: DataFrame, discount: float, min_frequency: float) -> Stored
     word_floor = _floor(words, min_frequency)
     held_word = (F.col("total") > word_floor) | (F.col("word") == START)
     held_pair = F.col("total") > max(word_floor, _floor(pairs, min_frequency))
-    own_words = words.where(held_word).select(*WORD_COLUMNS, *_both("mass")).toArrow()
-    own_pairs = pairs.where(held_pair).select("key", *_both("claimed")).toArrow()
-    held, keys = word_models(own_words, unknown / whole), own_pairs["key"].to_numpy()
-    mass = _classes(own_words, "mass")[:, held.words.get_indexer(keys >> 32)]
+    keys, direct = _direct_probabilities(pairs.where(held_pair), words.where(held_word))
+    held = word_models(words.where(held_word).select(*WORD_COLUMNS).toArrow(), unknown / whole)
     return StoredModels(
         held.words,
-        pd.Index(keys),
-        np.pad(_classes(own_pairs, "claimed") / mass, [(0, 0), (0, 1)]),
+        keys,
+        direct,
         held.backoff_weight,
         held.backoff,
         math.log((positive_texts + 0.5) / (all_texts - positive_texts + 1)),
@@ -92,15 +90,9 @@ def estimate(counts: DataFrame, discount: float, min_frequency: float) -> Stored
 
 def word_models(words: pa.Table, unknown_backoff: np.ndarray) -> ClassModels:
     """Models without bigrams, from rows with the `WORD_COLUMNS`. Repeated rows count once."""
-    numbers = pd.Index(words["word"].to_numpy())
-    first = ~numbers.duplicated()
-    return ClassModels(
-        numbers[first],
-        pd.Index([], np.int64),
-        np.zeros((2, 1)),
-        np.column_stack([_classes(words, "weight")[:, first], np.ones(2)]),
-        np.column_stack([_classes(words, "backoff")[:, first], unknown_backoff]),
-    )
+    numbers, weight, backoff = _by_key(words, "word", "weight", "backoff")
+    weight[:, -1], backoff[:, -1] = 1, unknown_backoff
+    return ClassModels(numbers, np.zeros(0, np.int64), np.zeros((2, 1)), weight, backoff)
 
 
 def key_filter(rows: DataFrame, key: str) -> KeyFilter:
@@ -108,11 +100,37 @@ def key_filter(rows: DataFrame, key: str) -> KeyFilter:
     bits = np.zeros(min(rows.count() + 1, _FILTER_LONGS), np.int64)
     slots = rows.select(F.pmod(key, F.lit(64 * len(bits) - 1)).cast("int").alias("slot"))
     filled = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot % 64))"))
-    places, values = (column.to_numpy() for column in filled.toArrow().columns)
-    bits[places] = values
+    for batch in filled.toArrow().to_batches():
+        places, values = (column.to_numpy() for column in batch.columns)
+        bits[places] = values
     return KeyFilter(bits)
 
 
+def _direct_probabilities(pairs: DataFrame, words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the bigrams, and the part of its context's mass that each claims."""
+    keys, direct = _by_key(pairs.select("key", *_both("claimed")).toArrow(), "key", "claimed")
+    numbers, mass = _by_key(words.select("word", *_both("mass")).toArrow(), "word", "mass")
+    direct[:, :-1] /= mass[:, places_in(numbers, keys >> 32)]
+    return keys, direct
+
+
+def _by_key(rows: pa.Table, key: str, *names: str) -> list[np.ndarray]:
+    """The distinct keys, ascending, and for each name both classes in that order, then a zero.
+
+    The arrays are filled batch by batch, which needs no copy of a whole column of values.
+    """
+    batches = rows.to_batches()
+    keys = np.concatenate([np.zeros(0, np.int64), *(batch[key].to_numpy() for batch in batches)])
+    keys.sort()
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    arrays = {name: np.zeros((2, len(keys) + 1)) for name in names}
+    for batch in batches:
+        places = np.searchsorted(keys, batch[key].to_numpy())
+        for name, array in arrays.items():
+            array[:, places] = _classes(batch, name)
+    return [keys, *arrays.values()]
+
+
 def _tally_words(links: DataFrame, ngrams: DataFrame, discount: float) -> DataFrame:
     """Each word or stem with its next shorter `stem` and its pooled counts."""
     uses = links.groupBy(F.expr(_SECOND).alias("word")).agg(
@@ -206,5 +224,5 @@ def _both(name: str) -> list[str]:
     return [f"{name}0", f"{name}1"]
 
 
-def _classes(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+def _classes(rows: pa.RecordBatch, name: str) -> np.ndarray:
     return np.stack([rows[own].to_numpy() for own in _both(name)])

@@ -101,11 +101,12 @@ def score_toxicity(docs: DataFrame, models: StoredModels, *, passage_words: int
 
 def _weigh_passages(docs: DataFrame, models: StoredModels, most_words: int) -> DataFrame:
     """The `log_ratio` and `length` of each `passage`. Rare n-grams are shuffled, but no text."""
-    frequent = docs.sparkSession.sparkContext.broadcast(models.frequent)
-    filters = key_filter(models.rare_words, "word"), key_filter(models.rare_pairs, "key")
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    frequent = broadcast(models.frequent)
+    rare = broadcast((key_filter(models.rare_words, "word"), key_filter(models.rare_pairs, "key")))
 
     def begin(batch: pa.RecordBatch) -> list:
-        row, *columns = frequent.value.passages(texts_of(batch), most_words, *filters)
+        row, *columns = frequent.value.passages(texts_of(batch), most_words, *rare.value)
         return [batch["row"].take(row), batch["doc_id"].take(row), *columns]
 
     def finish(batch: pa.RecordBatch) -> list:

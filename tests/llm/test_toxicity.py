@@ -1,10 +1,13 @@
 """The two language models, and their accuracy on held-out texts. The insults are made up."""
 
+import tracemalloc
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from dishledger.llm.batches import BATCH_BYTES
 from dishledger.llm.kneser_ney import NumberedWords
 from dishledger.llm.toxicity import fit_toxicity, score_toxicity
 from tests.comparing import rows
@@ -111,3 +114,22 @@ def test_without_examples_nothing_is_toxic(spark, texts):
     models = fit_toxicity(table(spark, enumerate(texts)), labels)
     assert rows(score_toxicity(table(spark, []), models)) == []
     assert rows(score_toxicity(table(spark, [(1, "grubnik")]), models), "predicted") == [(0,)]
+
+
+def test_a_full_batch_of_texts_is_counted_and_weighed_in_little_memory(examples, calls_of):
+    docs, _ = examples
+    mapped = calls_of(type(docs), "mapInArrow")
+    score_toxicity(docs, fit_toxicity(*examples))
+    count, weigh = (run for frame, run, _ in mapped if "text" in frame.columns)
+
+    text = write(Random(5), True, 1000)
+    row = {"row": 0, "doc_id": 0, "text": text, "toxic": True}
+    batch = pa.RecordBatch.from_pylist([row] * (BATCH_BYTES // len(text)))
+    for run in (count, weigh):
+        # The first batch builds the table of letters, which does not grow with the input.
+        list(run([batch.slice(0, 1)]))
+        tracemalloc.start()
+        produced = sum(part.num_rows for part in run([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert produced > 0 and peak < 5 * BATCH_BYTES
